@@ -87,40 +87,15 @@ def build(
             for name, task in tasks.items():
                 tasks[name] = pool.submit(in_job_group(_check_when_built), warehouse, task)
     outcomes = [task.result() for task in tasks.values()]
-    report_checks(warehouse, outcomes)
+    _report_checks(warehouse, outcomes)
     return outcomes
 
 
-def check_table(warehouse: Warehouse, name: str) -> Outcome:
-    """Run the declared checks of a source or model."""
-    if name not in CHECKS:
-        return Outcome(name)
-    results = count_failures({name: CHECKS[name]}, warehouse.read, warehouse.run.started_at)
-    counts = {(row.column_name, row.check_name): row.failures for row in results.collect()}
-    return Outcome(name, {check: counts[check.column, check.name] for check in CHECKS[name]})
-
-
-def report_checks(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
-    """Log the tables that didn't pass, and keep all results in ``<target>_audit/check_results``."""
-    for outcome in outcomes:
-        if outcome.reason:
-            log.warning("%s: %s", outcome.table_name, outcome.reason)
-    results = [
-        {
-            "checked_at": warehouse.run.started_at.isoformat(),
-            "table_name": outcome.table_name,
-            "column_name": check.column,
-            "check_name": check.name,
-            "failures": failures,
-            "passed": failures == 0,
-        }
-        for outcome in outcomes
-        for check, failures in outcome.failures.items()
-    ]
-    if results:
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(results)).coalesce(1)
-        typed = rows.withColumn("checked_at", F.col("checked_at").cast("timestamp_ntz"))
-        warehouse.table_in("audit", "check_results").overwrite(typed)
+def check(warehouse: Warehouse, tables: Sequence[str]) -> list[Outcome]:
+    """Run and report the declared checks of tables as they stand, building nothing."""
+    outcomes = _run_checks(warehouse, [name for name in tables if name in CHECKS])
+    _report_checks(warehouse, outcomes)
+    return outcomes
 
 
 def store_failures(warehouse: Warehouse, name: str, read: TableReader | None = None) -> Table:
@@ -147,8 +122,47 @@ def _refresh(
     if name in MODELS:
         warehouse.refresh(name)
         log.info("%s: up to date", name)
-    return check_table(warehouse, name) if gated else Outcome(name)
+    return _check_table(warehouse, name) if gated else Outcome(name)
 
 
 def _check_when_built(warehouse: Warehouse, built: Future[Outcome]) -> Outcome:
-    return check_table(warehouse, built.result().table_name)
+    return _check_table(warehouse, built.result().table_name)
+
+
+def _check_table(warehouse: Warehouse, name: str) -> Outcome:
+    return _run_checks(warehouse, [name])[0] if name in CHECKS else Outcome(name)
+
+
+def _run_checks(warehouse: Warehouse, names: Sequence[str]) -> list[Outcome]:
+    if not names:
+        return []
+    declared = {name: CHECKS[name] for name in names}
+    results = count_failures(declared, warehouse.read, warehouse.run.started_at).collect()
+    counts = {(row.table_name, row.column_name, row.check_name): row.failures for row in results}
+    return [
+        Outcome(name, {check: counts[name, check.column, check.name] for check in checks})
+        for name, checks in declared.items()
+    ]
+
+
+def _report_checks(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
+    """Log the tables that didn't pass, and keep all results in ``<target>_audit/check_results``."""
+    for outcome in outcomes:
+        if outcome.reason:
+            log.warning("%s: %s", outcome.table_name, outcome.reason)
+    results = [
+        {
+            "checked_at": warehouse.run.started_at.isoformat(),
+            "table_name": outcome.table_name,
+            "column_name": check.column,
+            "check_name": check.name,
+            "failures": failures,
+            "passed": failures == 0,
+        }
+        for outcome in outcomes
+        for check, failures in outcome.failures.items()
+    ]
+    if results:
+        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(results)).coalesce(1)
+        typed = rows.withColumn("checked_at", F.col("checked_at").cast("timestamp_ntz"))
+        warehouse.table_in("audit", "check_results").overwrite(typed)

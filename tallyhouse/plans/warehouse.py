@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ class Warehouse:
     root: str
     run: Run
     lookup_location: str | None = None
+    _tables: dict[str, Table] = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -40,7 +41,8 @@ class Warehouse:
         return self.table_in(MODELS[name].layer, name, MODELS[name].layout)
 
     def table_in(self, layer: str, name: str, layout: Layout | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{self.run.schema(layer)}/{name}", layout)
+        path = f"{self.root}/{self.run.schema(layer)}/{name}"
+        return self._tables.setdefault(path, Table(self.spark, path, layout))
 
     def read(self, name: str) -> DataFrame:
         """The rows of a source, a staging view or a stored model."""

@@ -75,11 +75,12 @@ def warehouse_build_restart(
 def warehouse_dev_build(
     spark: SparkSession,
     source: str,
-    run: Run = replace(DEFAULT_RUN, target="dev"),
+    run: Run = DEFAULT_RUN,
     root: str | None = None,
+    target: str = "dev",
 ) -> DataFrame:
     """Build the customer dimension in the dev target, which stages only new shop customers."""
-    warehouse = open_warehouse(spark, source, run, root)
+    warehouse = open_warehouse(spark, source, replace(run, target=target), root)
     build(warehouse, select_tables(["dim_customers"], upstream=True), Checking.SKIP)
     return warehouse.read("dim_customers").select(
         "customer_id",

@@ -50,13 +50,14 @@ def by_bucket(key: str, buckets: int) -> Layout:
     return Layout("bucket", key, f"cast(pmod(xxhash64({key}), {buckets}) as int)")
 
 
-@dataclass(frozen=True)
 class Table:
     """A folder of Parquet files, optionally partitioned, that any Parquet reader can open."""
 
-    spark: SparkSession
-    path: str
-    layout: Layout | None = None
+    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+        self.spark = spark
+        self.path = path
+        self.layout = layout
+        self._listed: tuple[str, DataFrame] | None = None
 
     def exists(self) -> bool:
         return self._description(self.path) is not None
@@ -66,13 +67,15 @@ class Table:
         return (self._description(self.path) or {}).get("batch_id")
 
     def read(self, partitions: Sequence[Any] | None = None) -> DataFrame:
-        """The stored rows, or only those of the given partitions."""
+        """The stored rows, or only those of some partitions. Files are listed once per write."""
         if self._unpublished():
             raise TableUnavailableError(f"a load of {self.path} is unfinished; run it again")
         description = self._description(self.path)
         if description is None:
             raise TableUnavailableError(f"{self.path} has not been built")
-        rows = self._scan(self.path, description)
+        if self._listed is None or self._listed[0] != description["write_id"]:
+            self._listed = description["write_id"], self._scan(self.path, description)
+        rows = self._listed[1]
         if partitions is not None:
             rows = rows.where(F.col(self.layout.column).isin(list(partitions)))
         return rows.select(*description["columns"])
@@ -99,12 +102,17 @@ class Table:
 
     def _write(self, rows: DataFrame, change: dict[str, Any]) -> None:
         self.recover()
-        laid_out = self._lay_out(rows)
-        description = {"columns": rows.columns, "schema": laid_out.schema.jsonValue(), **change}
+        laid_out, write_id = self._lay_out(rows), uuid.uuid4().hex
+        description = {
+            "write_id": write_id,
+            "columns": rows.columns,
+            "schema": laid_out.schema.jsonValue(),
+            **change,
+        }
         if not self.exists():
             self._create(self.path, laid_out, description)
             return
-        staged = f"{self.path}.staged-{uuid.uuid4().hex}"
+        staged = f"{self.path}.staged-{write_id}"
         self._create(staged, laid_out, description)
         self._publish(staged, description)
         # The description goes first, so that a half-removed copy is never published again.

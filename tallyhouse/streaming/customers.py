@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 
 from tallyhouse.models.staging import stage_customers
@@ -23,7 +25,7 @@ class CustomerHistory(StreamJob):
 
     inputs = (SHOP_CUSTOMERS,)
 
-    @property
+    @cached_property
     def history(self) -> Table:
         return self.table("customer_history", by_bucket("customer_id", self.buckets))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,11 @@ class StockAlerts(StreamJob):
 
     inputs = (ERP_INVENTORY,)
 
-    @property
+    @cached_property
     def levels(self) -> Table:
         return self.table("stock_levels", by_bucket("product_code", self.buckets))
 
-    @property
+    @cached_property
     def alerts(self) -> Table:
         return self.table("stock_alerts", Layout("batch_id"))
 

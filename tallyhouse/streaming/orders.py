@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +31,11 @@ class DailyRevenue(StreamJob):
 
     inputs = (SHOP_ORDERS,)
 
-    @property
+    @cached_property
     def orders(self) -> Table:
         return self.table("orders", by_month("created_at"))
 
-    @property
+    @cached_property
     def days(self) -> Table:
         return self.table("revenue_daily", BY_REVENUE_YEAR)
 
@@ -67,11 +69,11 @@ class OrderTotals(StreamJob):
 
     inputs = (SHOP_ORDERS, SHOP_ORDER_LINE)
 
-    @property
+    @cached_property
     def lines(self) -> Table:
         return self.table("lines", by_month("_loaded_at"))
 
-    @property
+    @cached_property
     def totals(self) -> Table:
         return self.table("order_totals", by_month("_loaded_at"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ class CurrentPayments(StreamJob):
 
     inputs = (PAY_PAYMENTS,)
 
-    @property
+    @cached_property
     def payments(self) -> Table:
         return self.table("payments", by_month("created_at"))
 
@@ -42,7 +44,7 @@ class CustomerTiers(CurrentPayments):
     Totals are kept for every customer id, since a payment may arrive before its customer.
     """
 
-    @property
+    @cached_property
     def totals(self) -> Table:
         return self.table("customer_totals", by_bucket("customer_id", self.buckets))
 

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.session import create_session
+from tests.feeds import write_feeds, write_hostile_feeds
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +16,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.files.minPartitionNum": "2",
     }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -20,5 +24,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_dir():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_feeds():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def large_sample_feeds():
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def hostile_feeds(tmp_path_factory):
+    return write_hostile_feeds(tmp_path_factory.mktemp("hostile"))
+
+
+@pytest.fixture(scope="session")
+def empty_feeds(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("empty"))
