@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.selection import parents_of, select_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.checks import Check, TableReader, count_failures, mark_failures
+from tallyhouse.quality.checks import Check
 from tallyhouse.quality.declared import CHECKS
+from tallyhouse.quality.failures import TableReader, count_failures, mark_failures
 from tallyhouse.storage.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -105,7 +106,7 @@ def store_failures(warehouse: Warehouse, name: str, read: TableReader | None = N
     earlier failures are replaced, so a check that now passes has none. The rows come from
     the warehouse unless ``read`` supplies them.
     """
-    marked = mark_failures(name, CHECKS[name], read or warehouse.read)
+    marked = mark_failures(name, CHECKS[name], read or warehouse.read, warehouse.run.started_at)
     rows = marked.withColumn("failed_check", F.explode("failed_checks")).drop("failed_checks")
     table = warehouse.table_in("audit", f"{name}_failures", Layout("failed_check"))
     table.overwrite(rows)

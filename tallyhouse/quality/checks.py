@@ -1,51 +1,59 @@
-"""The kinds of check, and the queries that count and list what fails them.
+"""The kinds of check. A null value fails ``not_null`` and no other check.
 
-A null value fails ``not_null`` and no other check.
+Every kind is put as a question about counted values, which lets ``failures`` answer all checks
+of a table with one scan and one aggregate. A check says under which text it counts a row, and
+how many failures a text stands for once its ``rows`` have been counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import reduce
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.functions.money import or_zero
-from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.feeds import COPIES
 
-# Gives the rows of a source or model by its name.
-TableReader = Callable[[str], DataFrame]
+# What rows are counted under by the checks that don't care about their values.
+ANY_VALUE = ""
 
 
 @dataclass(frozen=True)
-class Check:
+class Check(ABC):
     column: str
     name: ClassVar[str]
+    failures_per_value: ClassVar[str]
 
     @property
     def label(self) -> str:
         return f"{self.column}.{self.name}"
 
+    @abstractmethod
+    def counted_value(self, checked_at: datetime) -> Column:
+        """The text under which a row is counted, or null to leave the row out."""
+
 
 class RowCheck(Check):
     """A check that each row passes or fails by itself."""
 
+    failures_per_value = "rows"
+
+    @abstractmethod
     def offends(self) -> Column:
-        raise NotImplementedError
+        """True for the rows that fail."""
+
+    def counted_value(self, checked_at: datetime) -> Column:
+        return F.when(self.offends(), ANY_VALUE)
 
 
 class ValueCheck(Check):
-    """A check on a column's distinct values. Counting them first makes a hot value harmless."""
+    """A check that all rows with the same value pass or fail together."""
 
-    def offending_values(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        """From each ``value`` and its number of ``rows``, the bad ones and their ``failures``."""
-        raise NotImplementedError
+    def counted_value(self, checked_at: datetime) -> Column:
+        return F.col(self.column).cast("string")
 
 
 @dataclass(frozen=True)
@@ -53,7 +61,7 @@ class NotNull(RowCheck):
     name = "not_null"
 
     def offends(self) -> Column:
-        return F.col(self.column).isNull()
+        return F.isnull(self.column)
 
 
 @dataclass(frozen=True)
@@ -81,9 +89,7 @@ class Unique(ValueCheck):
     """Each repeated value is one failure, however often it repeats."""
 
     name = "unique"
-
-    def offending_values(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        return counts.where("rows > 1").selectExpr("value", "1L AS failures")
+    failures_per_value = "bigint(rows > 1)"
 
 
 @dataclass(frozen=True)
@@ -93,102 +99,19 @@ class Relationships(ValueCheck):
     parent: str
     parent_column: str
     name = "relationships"
-
-    def offending_values(self, counts: DataFrame, read: TableReader) -> DataFrame:
-        known = read(self.parent).select(F.col(self.parent_column).alias("value")).distinct()
-        return counts.join(known, "value", "left_anti").withColumnRenamed("rows", "failures")
+    failures_per_value = "if(in_parent, 0, rows)"
 
 
 @dataclass(frozen=True)
 class Recency(Check):
-    """The column's greatest time must be recent. A stale or empty table is one failure."""
+    """Some time in the column must be recent. A stale or empty table is one failure."""
 
     max_age: timedelta
     name = "recency"
+    failures_per_value = "bigint(rows = 0)"
+
+    def is_recent(self, moment: Column, checked_at: datetime) -> Column:
+        return F.coalesce(moment >= timestamp(checked_at - self.max_age), F.lit(False))
 
-    def passed(self, most_recent: Column, checked_at: datetime) -> Column:
-        return F.coalesce(most_recent >= timestamp(checked_at - self.max_age), F.lit(False))
-
-
-def count_failures(
-    checks: dict[str, Sequence[Check]], read: TableReader, checked_at: datetime
-) -> DataFrame:
-    """Run the checks of several tables as one query, giving one row per check."""
-    parts = []
-    for table, declared in checks.items():
-        rows = read(table)
-        parts.append(_single_pass_failures(table, rows, declared, checked_at))
-        parts.extend(
-            _offending_values(rows, check, read).select(*_identity(table, check), "failures")
-            for check in declared
-            if isinstance(check, ValueCheck)
-        )
-    return (
-        reduce(DataFrame.union, parts)
-        .groupBy("table_name", "column_name", "check_name")
-        .agg(or_zero(F.sum("failures")).alias("failures"))
-        .withColumn("passed", F.col("failures") == 0)
-    )
-
-
-def mark_failures(table: str, checks: Sequence[Check], read: TableReader) -> DataFrame:
-    """The table's rows, each with the labels of the checks that it fails in ``failed_checks``.
-
-    Recency concerns the table as a whole and marks no row.
-    """
-    rows = marked = read(table)
-    labels = []
-    for position, check in enumerate(checks):
-        if isinstance(check, RowCheck):
-            labels.append(F.when(check.offends(), check.label))
-        elif isinstance(check, ValueCheck):
-            label = f"_label_{position}"
-            values = _offending_values(rows, check, read).select(
-                F.col("value").alias(check.column), F.lit(check.label).alias(label)
-            )
-            marked = lookup(marked, values, check.column)
-            labels.append(F.col(label))
-    failed_checks = F.array_compact(F.array(*labels).cast("array<string>"))
-    return marked.select(*rows.columns, failed_checks.alias("failed_checks"))
-
-
-def row_weight(rows: DataFrame) -> Column:
-    """How many rows a row stands for. Sources fold identical deliveries into one."""
-    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
-
-
-def _single_pass_failures(
-    table: str, rows: DataFrame, checks: Sequence[Check], checked_at: datetime
-) -> DataFrame:
-    """A row for every check, with the failures that one scan without a shuffle can count."""
-    weight = row_weight(rows)
-
-    def failures(check: Check) -> Column:
-        if isinstance(check, RowCheck):
-            return F.sum(F.when(check.offends(), weight))
-        if isinstance(check, Recency):
-            return ~check.passed(F.max(check.column), checked_at)
-        return F.lit(0)
-
-    results = [
-        F.struct(*_identity(table, check), failures(check).cast("bigint").alias("failures"))
-        for check in checks
-    ]
-    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
-
-
-def _offending_values(rows: DataFrame, check: ValueCheck, read: TableReader) -> DataFrame:
-    counts = (
-        rows.where(F.col(check.column).isNotNull())
-        .groupBy(F.col(check.column).alias("value"))
-        .agg(F.sum(row_weight(rows)).alias("rows"))
-    )
-    return check.offending_values(counts, read)
-
-
-def _identity(table: str, check: Check) -> list[Column]:
-    return [
-        F.lit(table).alias("table_name"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.name).alias("check_name"),
-    ]
+    def counted_value(self, checked_at: datetime) -> Column:
+        return F.when(self.is_recent(F.col(self.column), checked_at), ANY_VALUE)

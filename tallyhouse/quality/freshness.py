@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import seconds_between, timestamp
-from tallyhouse.quality.checks import Recency, TableReader
+from tallyhouse.quality.checks import Recency
 from tallyhouse.quality.declared import CHECKS
+from tallyhouse.quality.failures import TableReader
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS, Feed
 
@@ -57,7 +58,7 @@ def _recency(
             F.lit(table).alias("table_name"),
             F.lit(check.column).alias("column_name"),
             "most_recent",
-            check.passed(F.col("most_recent"), checked_at).alias("passed"),
+            check.is_recent(F.col("most_recent"), checked_at).alias("passed"),
         )
         for checked_at in check_times
     ]

@@ -13,7 +13,7 @@ from tallyhouse.functions.money import MONEY, or_zero, total_or_zero
 from tallyhouse.plans.build import Checking, Outcome, build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.checks import mark_failures, row_weight
+from tallyhouse.quality.failures import mark_failures
 from tallyhouse.queries.workspace import daily_runs, monthly_runs, open_warehouse
 from tallyhouse.settings import DEFAULT_RUN, Run
 

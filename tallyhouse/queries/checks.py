@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.build import store_failures
 from tallyhouse.plans.selection import select_tables
-from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import freshness
-from tallyhouse.quality.checks import Recency, TableReader, count_failures
+from tallyhouse.quality.checks import Recency
 from tallyhouse.quality.declared import CHECKS
+from tallyhouse.quality.failures import TableReader, count_failures
 from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS
-from tallyhouse.storage.scratch import materialize
 
 TRANSACTION_TABLES = ("stg_orders", "stg_order_items", "stg_payments", "stg_invoices")
 
@@ -54,18 +53,20 @@ def check_erp_staging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN)
 
 def check_dimensions(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the customer, product and date dimensions."""
-    warehouse = open_warehouse(spark, source, run)
-    return _mart_checks(warehouse, "dim_customers", "dim_products", "dim_date")
+    dimensions = ["dim_customers", "dim_products", "dim_date"]
+    return _column_checks(dimensions, open_warehouse(spark, source, run).compute, run)
 
 
 def check_core_facts(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the order and payment facts, and their keys to the dimensions."""
-    return _mart_checks(open_warehouse(spark, source, run), "fct_orders", "fct_payments")
+    facts = ["fct_orders", "fct_payments"]
+    return _column_checks(facts, open_warehouse(spark, source, run).compute, run)
 
 
 def check_inventory_fact(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the inventory fact, and its key to the product dimension."""
-    return _mart_checks(open_warehouse(spark, source, run), "fct_inventory_snapshots")
+    facts = ["fct_inventory_snapshots"]
+    return _column_checks(facts, open_warehouse(spark, source, run).compute, run)
 
 
 def check_recency(
@@ -102,18 +103,3 @@ def _column_checks(tables: Iterable[str], read: TableReader, run: Run) -> DataFr
         name: [check for check in CHECKS[name] if not isinstance(check, Recency)] for name in tables
     }
     return count_failures(checks, read, run.started_at)
-
-
-def _mart_checks(warehouse: Warehouse, *marts: str) -> DataFrame:
-    """Each mart's checked columns are stored first, so that its joins run once."""
-
-    def checked_columns(name: str) -> DataFrame:
-        columns = sorted({check.column for check in CHECKS[name]})
-        return materialize(warehouse.compute(name).select(*columns))
-
-    built = {name: checked_columns(name) for name in marts}
-
-    def read(name: str) -> DataFrame:
-        return built[name] if name in built else warehouse.compute(name)
-
-    return _column_checks(marts, read, warehouse.run)
