@@ -69,6 +69,11 @@ def mark_failures(
     return marked.select(*rows.columns, failed_checks.alias("failed_checks"))
 
 
+def row_weight(rows: DataFrame) -> Column:
+    """How many rows each one counts for: a source's row stands for all its copies."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
 def _failures_by_value(
     suite: Sequence[tuple[str, Check]], read: TableReader, checked_at: datetime
 ) -> DataFrame:
@@ -102,10 +107,9 @@ def _failures_by_value(
 
 
 def _counted_values(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """A row per row and check that counts it. A source's row stands for all its copies."""
-    weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    """A row per row and check that counts it."""
     return (
-        rows.select(weight.alias("rows"), *values)
+        rows.select(row_weight(rows).alias("rows"), *values)
         .unpivot("rows", None, "number", "value")
         .where("value IS NOT NULL")
         .selectExpr("int(number) AS number", "value", "rows", "false AS in_parent")

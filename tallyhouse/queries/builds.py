@@ -13,7 +13,7 @@ from tallyhouse.functions.money import MONEY, or_zero, total_or_zero
 from tallyhouse.plans.build import Checking, Outcome, build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.failures import mark_failures
+from tallyhouse.quality.failures import mark_failures, row_weight
 from tallyhouse.queries.workspace import daily_runs, monthly_runs, open_warehouse
 from tallyhouse.settings import DEFAULT_RUN, Run
 
@@ -155,7 +155,9 @@ def _row_counts(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
         unknown = F.lit(None).cast("bigint")
         one_row = warehouse.spark.range(1, numPartitions=1)
         return one_row.select(unknown.alias("row_count"), unknown.alias("failing_rows"))
-    rows = mark_failures(outcome.table_name, outcome.failed_checks, warehouse.read)
+    rows = mark_failures(
+        outcome.table_name, outcome.failed_checks, warehouse.read, warehouse.run.started_at
+    )
     weight = row_weight(rows)
     return rows.agg(
         or_zero(F.sum(weight)).alias("row_count"),
