@@ -10,11 +10,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.build import Checking, Outcome, build, check, store_failures
-from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory
+from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes, store_failures
+from tallyhouse.plans.build import Checking, build
+from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory, repair_fact
 from tallyhouse.plans.selection import parents_of, select_tables
 from tallyhouse.plans.snapshots import SNAPSHOTS, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.quality.declared import CHECKS
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.queries.index import QUERIES
 from tallyhouse.session import create_session
@@ -48,18 +50,20 @@ def _build(args: Namespace) -> int:
     """Bring tables up to date and check them. A gated build exits with 1 after a failure."""
     checking = Checking(args.checks)
     outcomes = build(_warehouse(args), _selected(args), checking, args.threads)
-    all_passed = _print_outcomes(outcomes)
-    return int(checking is Checking.GATE and not all_passed)
+    _print_outcomes(outcomes)
+    return _exit_status(outcomes) if checking is Checking.GATE else 0
 
 
 def _check(args: Namespace) -> int:
     """Check the tables as they are stored. Exits with 1 if any check fails."""
     warehouse = _warehouse(args)
-    outcomes = check(warehouse, _selected(args))
+    outcomes = check_tables(warehouse, [name for name in _selected(args) if name in CHECKS])
+    record_outcomes(warehouse, outcomes)
     if args.store_failures:
         for outcome in outcomes:
             store_failures(warehouse, outcome.table_name)
-    return int(not _print_outcomes(outcomes))
+    _print_outcomes(outcomes)
+    return _exit_status(outcomes)
 
 
 def _list(args: Namespace) -> None:
@@ -97,6 +101,20 @@ def _drift(args: Namespace) -> None:
     _deliver(issues.groupBy("issue").count(), args)
 
 
+def _repair(args: Namespace) -> None:
+    """Rewrite the months in which a stored fact differs from a full refresh."""
+    warehouse = _warehouse(args)
+    repaired = repair_fact(warehouse.table(args.name), warehouse.compute(args.name))
+    _deliver(repaired.orderBy("month_start"), args)
+
+
+def _sql(args: Namespace) -> None:
+    """Run Spark SQL on the built models, which it sees as <target>_<layer>__<name>."""
+    warehouse = _warehouse(args)
+    warehouse.publish_all()
+    _deliver(warehouse.spark.sql(args.statement), args)
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query on the feeds."""
     query = QUERIES[args.name]
@@ -107,12 +125,13 @@ def _query(args: Namespace) -> None:
 def _stream(args: Namespace) -> None:
     """Run a streaming job on the feed folders, resuming where it last stopped."""
     landing, folder = _feeds(args), f"{args.root}/{_run(args).schema('streams')}/{args.name}"
-    STREAM_JOBS[args.name](landing.spark, folder).start(landing, args.every).awaitTermination()
+    job = STREAM_JOBS[args.name](landing.spark, folder)
+    job.start(landing, args.every, args.files_per_batch).awaitTermination()
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.set_defaults(full_refresh=False, lookups=None)
+    parser.set_defaults(full_refresh=False, lookups=None, waive=())
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: Callable[[ArgumentParser], None]) -> Callable:
@@ -122,24 +141,31 @@ def _parser() -> ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = add(_build, _run_options, _root_option, _selection_options)
+    option = add(_build, _run_options, _root_option, _selection_options, _waive_option)
     option("--full-refresh", action="store_true", help="rebuild the incremental tables")
     option("--checks", choices=[mode.value for mode in Checking], default=Checking.REPORT.value)
     option("--lookups", help="folder of the status lookups (default: beside the feeds)")
     option("--threads", type=int, default=8, help="tables to work on at once")
 
-    option = add(_check, _run_options, _root_option, _selection_options)
+    option = add(_check, _run_options, _root_option, _selection_options, _waive_option)
     option("--store-failures", action="store_true", help="keep the failing rows")
 
     option = add(_backfill, _run_options, _root_option, _output_option)
     option("--since", required=True, type=datetime.fromisoformat, help="earliest load time")
 
+    option = add(_repair, _run_options, _root_option, _output_option)
+    option("name", choices=["fct_orders", "fct_payments"])
+
+    option = add(_sql, _run_options, _root_option, _output_option)
+    option("statement")
+
     option = add(_query, _run_options, _output_option)
     option("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
 
     option = add(_stream, _run_options, _root_option)
     option("name", choices=STREAM_JOBS)
     option("--every", help='interval such as "5 minutes" (default: catch up and stop)')
+    option("--files-per-batch", type=int, help="work off a backlog in steps (default: at once)")
 
     add(_snapshot, _run_options, _root_option)
     add(_freshness, _run_options)
@@ -167,6 +193,11 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the whole result (default: preview it)")
 
 
+def _waive_option(parser: ArgumentParser) -> None:
+    hint = "checks that only warn, such as 'shop_*.id.unique'"
+    parser.add_argument("--waive", nargs="+", default=(), metavar="PATTERN", help=hint)
+
+
 def _selection_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
     option("--select", nargs="+", default=[], help="model names, layers or tags (default: all)")
@@ -183,6 +214,7 @@ def _run(args: Namespace) -> Run:
         full_refresh=args.full_refresh,
         dev_days=args.dev_days,
         reload_days=args.reload_days,
+        waived_checks=tuple(args.waive),
     )
 
 
@@ -200,10 +232,13 @@ def _selected(args: Namespace) -> list[str]:
     )
 
 
-def _print_outcomes(outcomes: Sequence[Outcome]) -> bool:
+def _print_outcomes(outcomes: Sequence[Outcome]) -> None:
     for outcome in outcomes:
         print(f"{outcome.table_name:26}{outcome.status:9}{outcome.reason or ''}".rstrip())
-    return all(outcome.status == "passed" for outcome in outcomes)
+
+
+def _exit_status(outcomes: Sequence[Outcome]) -> int:
+    return 0 if all(outcome.is_sound for outcome in outcomes) else 1
 
 
 def _deliver(rows: DataFrame, args: Namespace) -> None:

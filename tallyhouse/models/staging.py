@@ -19,6 +19,7 @@ from tallyhouse.operators.latest import earliest_per_key
 from tallyhouse.sources import schemas
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import ERP, PAY, SHOP
+from tallyhouse.storage.pruning import where_key_in
 
 
 def stage_customers(raw: DataFrame) -> DataFrame:
@@ -266,7 +267,10 @@ class Staging:
     @cached_property
     def customer_ids(self) -> DataFrame:
         """The ids that the customer dimension holds, without the cost of its measures."""
-        return all_customer_ids(self.customers, self.pay_customers)
+        if self.customers_since is not None:
+            return all_customer_ids(self.customers, self.pay_customers)
+        any_version = stage_customers(self.feeds.deliveries(schemas.SHOP_CUSTOMERS))
+        return all_customer_ids(any_version, self.pay_customers)
 
     @cached_property
     def inventory_deliveries(self) -> DataFrame:
@@ -282,3 +286,15 @@ class Staging:
     def product_versions(self) -> DataFrame:
         deliveries = stage_erp_products(self.feeds.deliveries(schemas.ERP_PRODUCTS))
         return distinct_versions(deliveries, "product_code")
+
+    def orders_updated_after(self, mark: date) -> DataFrame:
+        """The orders whose current row was updated strictly after ``mark``."""
+        feed, is_newer = schemas.SHOP_ORDERS, F.col("updated_at") > timestamp(mark)
+        recent = self.feeds.current_since(feed, self.feeds.deliveries(feed).where(is_newer))
+        return stage_orders(recent.where(is_newer))
+
+    def items_covering(self, orders: DataFrame) -> DataFrame:
+        """All lines of these orders, along with those of others that are as recent."""
+        feed = schemas.SHOP_ORDER_LINE
+        ever_theirs = where_key_in(self.feeds.deliveries(feed), orders, "order_id")
+        return stage_order_items(self.feeds.current_since(feed, ever_theirs))

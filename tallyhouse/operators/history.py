@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.operators.merge import side_by_side
+from tallyhouse.operators.neighbours import with_next
 
 
 def open_versions(current: DataFrame, key: str) -> DataFrame:
@@ -38,30 +39,5 @@ def advance_versions(stored_open: DataFrame, current: DataFrame, key: str) -> Da
 
 def with_valid_to(versions: DataFrame, key: str) -> DataFrame:
     """Add ``valid_to``, the key's next ``valid_from``. Those must be distinct and non-null."""
-    following = _with_neighbour(versions, key, F.asc("valid_from"), F.col("valid_from"))
-    return following.withColumnRenamed("_neighbour", "valid_to")
-
-
-def with_previous(versions: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Add the struct ``previous``: these columns of the version before, null for the first."""
-    preceding = _with_neighbour(versions, key, F.desc("valid_from"), F.struct(*columns))
-    return preceding.withColumnRenamed("_neighbour", "previous")
-
-
-def _with_neighbour(versions: DataFrame, key: str, order: Column, value: Column) -> DataFrame:
-    """Add the never-null ``value`` of the key's next version in ``order``.
-
-    A window per key would sort all versions of a restless key in one task. Neighbours are
-    therefore found within each day first. Only the first and last version of a day go on to
-    the window per key, which the calendar thereby bounds.
-    """
-    same_day = Window.partitionBy(key, "_day").orderBy(order)
-    linked = versions.withColumn("_day", F.to_date("valid_from")).select(
-        "*",
-        F.lead(value).over(same_day).alias("_neighbour"),
-        F.row_number().over(same_day).alias("_position"),
-    )
-    on_edge = (F.col("_position") == 1) | F.col("_neighbour").isNull()
-    across_days = F.lead(value).over(Window.partitionBy(key).orderBy(order))
-    edges = linked.where(on_edge).withColumn("_neighbour", F.coalesce("_neighbour", across_days))
-    return linked.where(~on_edge).unionByName(edges).drop("_day", "_position")
+    chained = with_next(versions, [key], ["valid_from"], "valid_from")
+    return chained.withColumn("valid_to", F.col("next.valid_from")).drop("next")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -29,8 +29,7 @@ def merge_columns(
     stored: DataFrame, batch: DataFrame, key: str, update: Sequence[str]
 ) -> DataFrame:
     """Insert new keys whole. For stored keys, set only the ``update`` columns, even to null."""
-    require_unique(batch, key)
-    both = side_by_side(stored, batch, key)
+    both = side_by_side(stored, _refusing_repeats(batch, key), key)
 
     def merged(name: str) -> Column:
         from_batch = F.col("new").isNotNull() if name in update else F.col("old").isNull()
@@ -49,8 +48,9 @@ def side_by_side(stored: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
     return old.join(new, list(key), "full")
 
 
-def require_unique(batch: DataFrame, key: str) -> None:
-    """Refuse a batch in which two rows would compete for one stored row."""
-    repeated = batch.groupBy(key).count().where("count > 1").first()
-    if repeated is not None:
-        raise ValueError(f"{key} {repeated[key]!r} occurs {repeated['count']} times in the batch")
+def _refusing_repeats(batch: DataFrame, key: str) -> DataFrame:
+    """Fail the job if two rows would compete for one stored row. Shares the join's shuffle."""
+    position = F.row_number().over(Window.partitionBy(key).orderBy(key))
+    message = F.format_string(f"{key} %s occurs more than once in the batch", key)
+    is_first = F.assert_true(F.col("_position") == 1, message).isNull()
+    return batch.withColumn("_position", position).where(is_first).drop("_position")

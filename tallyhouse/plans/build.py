@@ -4,21 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from concurrent.futures import Future
 from enum import Enum
 
-import pyarrow as pa
-from pyspark import inheritable_thread_target
-from pyspark.sql import functions as F
-
+from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes
 from tallyhouse.plans.catalog import MODELS
-from tallyhouse.plans.selection import parents_of, select_tables
+from tallyhouse.plans.selection import in_build_order, parents_of
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.checks import Check
-from tallyhouse.quality.declared import CHECKS
-from tallyhouse.quality.failures import TableReader, count_failures, mark_failures
-from tallyhouse.storage.tables import Layout, Table
+from tallyhouse.session import JobPool
 
 log = logging.getLogger(__name__)
 
@@ -31,33 +24,6 @@ class Checking(Enum):
     GATE = "gate"
 
 
-@dataclass(frozen=True)
-class Outcome:
-    """What became of one table: the failures per check, or the parents that held it back."""
-
-    table_name: str
-    failures: dict[Check, int] = field(default_factory=dict)
-    blocked_by: tuple[str, ...] = ()
-
-    @property
-    def failed_checks(self) -> list[Check]:
-        return [check for check, count in self.failures.items() if count]
-
-    @property
-    def status(self) -> str:
-        if self.blocked_by:
-            return "skipped"
-        return "failed" if self.failed_checks else "passed"
-
-    @property
-    def reason(self) -> str | None:
-        """Why the table didn't pass, in words."""
-        if self.blocked_by:
-            return f"held back by {', '.join(self.blocked_by)}"
-        counts = [f"{check.label} ({self.failures[check]})" for check in self.failed_checks]
-        return f"failed {', '.join(counts)}" if counts else None
-
-
 def build(
     warehouse: Warehouse,
     tables: Sequence[str] | None = None,
@@ -73,97 +39,34 @@ def build(
     ``GATE``, everything downstream of a failure is skipped and keeps its earlier contents.
     A table whose load raises stops only its descendants; the error is raised at the end.
     """
-    build_order = select_tables(sources=True)
-    names = sorted(MODELS if tables is None else tables, key=build_order.index)
     gated = checking is Checking.GATE
-    in_job_group = inheritable_thread_target(warehouse.spark)
-
     # Parents are submitted first, so a task only ever waits for ones that are under way.
-    with ThreadPoolExecutor(threads) as pool:
+    with JobPool(warehouse.spark, threads) as pool:
         tasks: dict[str, Future[Outcome]] = {}
-        for name in names:
+        for name in in_build_order(MODELS if tables is None else tables):
             parents = [tasks[parent] for parent in parents_of(name) if parent in tasks]
-            tasks[name] = pool.submit(in_job_group(_refresh), warehouse, name, parents, gated)
+            tasks[name] = pool.submit(_refresh, warehouse, name, parents, gated)
         if checking is Checking.REPORT:
             for name, task in tasks.items():
-                tasks[name] = pool.submit(in_job_group(_check_when_built), warehouse, task)
+                tasks[name] = pool.submit(_check_when_built, warehouse, task)
     outcomes = [task.result() for task in tasks.values()]
-    _report_checks(warehouse, outcomes)
-    return outcomes
-
-
-def check(warehouse: Warehouse, tables: Sequence[str]) -> list[Outcome]:
-    """Run and report the declared checks of tables as they stand, building nothing."""
-    outcomes = _run_checks(warehouse, [name for name in tables if name in CHECKS])
-    _report_checks(warehouse, outcomes)
+    if checking is not Checking.SKIP:
+        record_outcomes(warehouse, outcomes)
     return outcomes
 
 
-def store_failures(warehouse: Warehouse, name: str, read: TableReader | None = None) -> Table:
-    """Keep a table's failing rows, whole, in ``<target>_audit/<name>_failures``.
-
-    There is one partition per failed check, such as ``failed_check=email.not_null``. All
-    earlier failures are replaced, so a check that now passes has none. The rows come from
-    the warehouse unless ``read`` supplies them.
-    """
-    marked = mark_failures(name, CHECKS[name], read or warehouse.read, warehouse.run.started_at)
-    rows = marked.withColumn("failed_check", F.explode("failed_checks")).drop("failed_checks")
-    table = warehouse.table_in("audit", f"{name}_failures", Layout("failed_check"))
-    table.overwrite(rows)
-    return table
-
-
 def _refresh(
     warehouse: Warehouse, name: str, parents: Sequence[Future[Outcome]], gated: bool
 ) -> Outcome:
     finished = [parent.result() for parent in parents]
-    blocked_by = tuple(parent.table_name for parent in finished if parent.status != "passed")
+    blocked_by = tuple(parent.table_name for parent in finished if not parent.is_sound)
     if blocked_by:
         return Outcome(name, blocked_by=blocked_by)
     if name in MODELS:
         warehouse.refresh(name)
         log.info("%s: up to date", name)
-    return _check_table(warehouse, name) if gated else Outcome(name)
+    return check_tables(warehouse, [name])[0] if gated else Outcome(name)
 
 
 def _check_when_built(warehouse: Warehouse, built: Future[Outcome]) -> Outcome:
-    return _check_table(warehouse, built.result().table_name)
-
-
-def _check_table(warehouse: Warehouse, name: str) -> Outcome:
-    return _run_checks(warehouse, [name])[0] if name in CHECKS else Outcome(name)
-
-
-def _run_checks(warehouse: Warehouse, names: Sequence[str]) -> list[Outcome]:
-    if not names:
-        return []
-    declared = {name: CHECKS[name] for name in names}
-    results = count_failures(declared, warehouse.read, warehouse.run.started_at).collect()
-    counts = {(row.table_name, row.column_name, row.check_name): row.failures for row in results}
-    return [
-        Outcome(name, {check: counts[name, check.column, check.name] for check in checks})
-        for name, checks in declared.items()
-    ]
-
-
-def _report_checks(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> None:
-    """Log the tables that didn't pass, and keep all results in ``<target>_audit/check_results``."""
-    for outcome in outcomes:
-        if outcome.reason:
-            log.warning("%s: %s", outcome.table_name, outcome.reason)
-    results = [
-        {
-            "checked_at": warehouse.run.started_at.isoformat(),
-            "table_name": outcome.table_name,
-            "column_name": check.column,
-            "check_name": check.name,
-            "failures": failures,
-            "passed": failures == 0,
-        }
-        for outcome in outcomes
-        for check, failures in outcome.failures.items()
-    ]
-    if results:
-        rows = warehouse.spark.createDataFrame(pa.Table.from_pylist(results)).coalesce(1)
-        typed = rows.withColumn("checked_at", F.col("checked_at").cast("timestamp_ntz"))
-        warehouse.table_in("audit", "check_results").overwrite(typed)
+    return check_tables(warehouse, [built.result().table_name])[0]

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.models.facts import fct_inventory, fct_orders, fct_payments
 from tallyhouse.models.intermediate import latest_stock
-from tallyhouse.models.staging import Staging, stage_order_items, stage_orders
+from tallyhouse.models.staging import Staging
 from tallyhouse.operators.merge import delete_insert, merge_columns
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.schemas import SHOP_ORDER_LINE, SHOP_ORDERS, Feed
+from tallyhouse.sources.schemas import Feed
 from tallyhouse.storage.incremental import high_water_mark, upsert
+from tallyhouse.storage.pruning import where_key_in, where_recent
+from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table
 
 # What a merge may change in a stored order. All other columns keep their first values.
@@ -41,41 +43,46 @@ def load_staged_feed(
 ) -> None:
     """Replace or add the rows loaded since the newest stored one, keyed by their first column."""
     mark = _mark(table, "_loaded_at", run)
-    batch = stage(feeds.current(feed, loaded_after=mark))
     if mark is None:
-        table.overwrite(batch)
-    else:
+        table.overwrite(stage(feeds.current(feed)))
+        return
+    with scratch_copy(table.spark, stage(feeds.current_after(feed, mark))) as batch:
         upsert(table, batch, batch.columns[0], delete_insert)
 
 
 def load_payment_fact(
     table: Table, payments: DataFrame, invoices: DataFrame, customers: DataFrame, run: Run
 ) -> None:
-    """Replace or add newly loaded payments. Other rows keep the lookups they were given."""
+    """Replace or add the newly loaded rows of the stored ``payments``.
+
+    Other rows keep the customer key and invoice status that they were given.
+    """
     mark = _mark(table, "_loaded_at", run)
     if mark is None:
         table.overwrite(fct_payments(payments, invoices, customers, run))
-    else:
-        newer = payments.where(F.col("_loaded_at") > timestamp(mark))
-        upsert(table, fct_payments(newer, invoices, customers, run), "payment_id", delete_insert)
+        return
+    newer = where_recent(payments, F.col("_loaded_at") > timestamp(mark))
+    with scratch_copy(table.spark, fct_payments(newer, invoices, customers, run)) as batch:
+        upsert(table, batch, "payment_id", delete_insert)
 
 
 def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: Run) -> None:
     """Merge the orders updated after the newest stored update.
 
-    An order that arrives late with an older update time is missed; ``audit_order_drift``
-    shows how many were.
+    An order that arrives late with an older update time is missed; ``plans.repairs`` finds
+    and mends those.
     """
     mark = _mark(table, "updated_at", run)
     if mark is None:
         table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
         return
-    feeds, changed = staging.feeds, F.col("updated_at") > timestamp(mark)
-    id_range = feeds.deliveries(SHOP_ORDERS).where(changed).agg(F.min("id"), F.max("id")).first()
-    orders = feeds.current_where(SHOP_ORDERS, changed)
-    lines = feeds.current_where(SHOP_ORDER_LINE, F.col("order_id").between(*id_range))
-    batch = fct_orders(stage_orders(orders), stage_order_items(lines), customers, run)
-    upsert(table, batch, "order_id", partial(merge_columns, update=CHANGEABLE_ORDER_COLUMNS))
+    merge = partial(merge_columns, update=CHANGEABLE_ORDER_COLUMNS)
+    with scratch_copy(table.spark, staging.orders_updated_after(mark)) as orders:
+        # Stored orders keep their line measures, so only the new ones need their lines.
+        stored = where_key_in(table.read(), orders, "order_id")
+        items = staging.items_covering(orders.join(stored, "order_id", "left_anti"))
+        with scratch_copy(table.spark, fct_orders(orders, items, customers, run)) as batch:
+            upsert(table, batch, "order_id", merge)
 
 
 def load_staged_inventory(table: Table, inventory: DataFrame, run: Run) -> None:

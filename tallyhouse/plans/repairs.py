@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import timestamp
+from tallyhouse.functions.dates import month_start, timestamp
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.models.intermediate import STOCK_KEY, orders_with_items
 from tallyhouse.models.staging import Staging
-from tallyhouse.operators.merge import side_by_side
-from tallyhouse.storage.incremental import partitions_of
+from tallyhouse.operators.merge import delete_insert, side_by_side
+from tallyhouse.storage.incremental import partitions_of, upsert
 from tallyhouse.storage.scratch import materialize
 from tallyhouse.storage.tables import Table
 
@@ -40,6 +40,27 @@ def audit_order_drift(stored: DataFrame, orders: DataFrame, items: DataFrame) ->
     return both.where(new.isNotNull()).select("order_id", F.explode(issues).alias("issue")).dropna()
 
 
+def repair_fact(table: Table, rebuilt: DataFrame) -> DataFrame:
+    """Bring the order or payment fact in line with ``rebuilt``, its rows under a full refresh.
+
+    Only the months that hold a missing or outdated row are written, and rows that were right
+    keep their ``_loaded_at``. Returns how many were added and replaced in each month.
+    """
+    table.recover()
+    key, old, new = rebuilt.columns[0], F.col("old"), F.col("new")
+    agrees = old.dropFields("_loaded_at").eqNullSafe(new.dropFields("_loaded_at"))
+    drifted = materialize(
+        side_by_side(table.read(), rebuilt, key)
+        .where(new.isNotNull() & ~agrees)
+        .select("new.*", old.isNull().alias("was_missing"))
+    )
+    upsert(table, drifted.drop("was_missing"), key, delete_insert)
+    return drifted.groupBy(month_start("created_at").alias("month_start")).agg(
+        F.count_if("was_missing").alias("rows_added"),
+        F.count_if(~F.col("was_missing")).alias("rows_replaced"),
+    )
+
+
 def backfill_inventory(table: Table, staging: Staging, loaded_since: date) -> DataFrame:
     """Rebuild the staged inventory dates that received rows from ``loaded_since`` on.
 

@@ -36,6 +36,11 @@ def select_tables(
     return [name for name in FEEDS if sources and name in parents] + models
 
 
+def in_build_order(names: Iterable[str]) -> list[str]:
+    """Sources first, and then every model after its parents."""
+    return sorted(set(names), key=[*FEEDS, *MODELS].index)
+
+
 def parents_of(name: str) -> tuple[str, ...]:
     return () if name in FEEDS else MODELS[name].parents
 

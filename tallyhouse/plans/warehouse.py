@@ -69,3 +69,9 @@ class Warehouse:
         view = f"{self.run.schema(MODELS[name].layer)}__{name}"
         self.read(name).createOrReplaceTempView(view)
         return self.spark.table(view)
+
+    def publish_all(self) -> None:
+        """Publish the staging views and every stored model that has been built."""
+        for name, model in MODELS.items():
+            if model.is_view or self.table(name).exists():
+                self.publish(name)

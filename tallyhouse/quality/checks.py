@@ -25,7 +25,6 @@ ANY_VALUE = ""
 class Check(ABC):
     column: str
     name: ClassVar[str]
-    failures_per_value: ClassVar[str]
 
     @property
     def label(self) -> str:
@@ -35,12 +34,15 @@ class Check(ABC):
     def counted_value(self, checked_at: datetime) -> Column:
         """The text under which a row is counted, or null to leave the row out."""
 
+    @staticmethod
+    @abstractmethod
+    def failures(rows: Column, in_parent: Column) -> Column:
+        """The failures that a text stands for, given its rows and whether the parent has it."""
+
 
 class RowCheck(Check):
     """A check that each row passes or fails by itself."""
 
-    failures_per_value = "rows"
-
     @abstractmethod
     def offends(self) -> Column:
         """True for the rows that fail."""
@@ -48,6 +50,10 @@ class RowCheck(Check):
     def counted_value(self, checked_at: datetime) -> Column:
         return F.when(self.offends(), ANY_VALUE)
 
+    @staticmethod
+    def failures(rows: Column, in_parent: Column) -> Column:
+        return rows
+
 
 class ValueCheck(Check):
     """A check that all rows with the same value pass or fail together."""
@@ -89,7 +95,10 @@ class Unique(ValueCheck):
     """Each repeated value is one failure, however often it repeats."""
 
     name = "unique"
-    failures_per_value = "bigint(rows > 1)"
+
+    @staticmethod
+    def failures(rows: Column, in_parent: Column) -> Column:
+        return (rows > 1).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -99,7 +108,10 @@ class Relationships(ValueCheck):
     parent: str
     parent_column: str
     name = "relationships"
-    failures_per_value = "if(in_parent, 0, rows)"
+
+    @staticmethod
+    def failures(rows: Column, in_parent: Column) -> Column:
+        return F.when(in_parent, 0).otherwise(rows)
 
 
 @dataclass(frozen=True)
@@ -108,10 +120,13 @@ class Recency(Check):
 
     max_age: timedelta
     name = "recency"
-    failures_per_value = "bigint(rows = 0)"
 
     def is_recent(self, moment: Column, checked_at: datetime) -> Column:
         return F.coalesce(moment >= timestamp(checked_at - self.max_age), F.lit(False))
 
     def counted_value(self, checked_at: datetime) -> Column:
         return F.when(self.is_recent(F.col(self.column), checked_at), ANY_VALUE)
+
+    @staticmethod
+    def failures(rows: Column, in_parent: Column) -> Column:
+        return (rows == 0).cast("bigint")

@@ -6,6 +6,7 @@ as its children's values. So there is no join, and a hot value costs no more tha
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
@@ -20,6 +21,8 @@ from tallyhouse.storage.scratch import materialize
 
 # Gives the rows of a source or model by its name.
 TableReader = Callable[[str], DataFrame]
+# Checks with the names of their tables. Within a query, a check goes by its position.
+Suite = Sequence[tuple[str, Check]]
 
 
 def count_failures(
@@ -69,52 +72,47 @@ def mark_failures(
     return marked.select(*rows.columns, failed_checks.alias("failed_checks"))
 
 
-def row_weight(rows: DataFrame) -> Column:
-    """How many rows each one counts for: a source's row stands for all its copies."""
-    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
-
-
-def _failures_by_value(
-    suite: Sequence[tuple[str, Check]], read: TableReader, checked_at: datetime
-) -> DataFrame:
+def _failures_by_value(suite: Suite, read: TableReader, checked_at: datetime) -> DataFrame:
     """The ``failures`` of each ``value`` counted by the check at each ``number`` in the suite."""
-    counted: dict[str, list[Column]] = {}
-    numbers_by_rule: dict[str, list[int]] = {}
-    parent_keys = []
+    values_by_table: dict[str, list[Column]] = defaultdict(list)
+    numbers_by_kind: dict[type[Check], list[int]] = defaultdict(list)
+    tallies = []
     for number, (table, check) in enumerate(suite):
-        counted.setdefault(table, []).append(check.counted_value(checked_at).alias(str(number)))
-        numbers_by_rule.setdefault(check.failures_per_value, []).append(number)
+        values_by_table[table].append(check.counted_value(checked_at).alias(str(number)))
+        numbers_by_kind[type(check)].append(number)
         if isinstance(check, Relationships):
-            parent_keys.append(_parent_keys(read(check.parent), check.parent_column, number))
+            key = F.col(check.parent_column).cast("string")
+            tallies.append(_tally(read(check.parent), F.lit(number), key, in_parent=True))
+    tallies += [_counted_values(read(table), values) for table, values in values_by_table.items()]
 
-    tallies = [_counted_values(read(table), values) for table, values in counted.items()]
     # Gives every check a result, also if it counts no row.
-    no_rows = (
-        tallies[0]
-        .sparkSession.range(len(suite), numPartitions=1)
-        .selectExpr("int(id)", f"'{ANY_VALUE}'", "0L", "false")
-    )
+    numbers = tallies[0].sparkSession.range(len(suite), numPartitions=1)
+    tallies.append(_tally(numbers, F.col("id"), F.lit(ANY_VALUE)))
+
     failures = [
-        F.when(F.col("number").isin(numbers), F.expr(rule))
-        for rule, numbers in numbers_by_rule.items()
+        F.when(F.col("number").isin(of_kind), kind.failures(F.sum("rows"), F.bool_or("in_parent")))
+        for kind, of_kind in numbers_by_kind.items()
     ]
-    return (
-        reduce(DataFrame.union, [*tallies, *parent_keys, no_rows])
-        .groupBy("number", "value")
-        .agg(F.sum("rows").alias("rows"), F.bool_or("in_parent").alias("in_parent"))
-        .select("number", "value", F.coalesce(*failures).alias("failures"))
-    )
+    by_value = reduce(DataFrame.union, tallies).groupBy("number", "value")
+    return by_value.agg(F.coalesce(*failures).alias("failures"))
 
 
 def _counted_values(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """A row per row and check that counts it."""
-    return (
-        rows.select(row_weight(rows).alias("rows"), *values)
-        .unpivot("rows", None, "number", "value")
-        .where("value IS NOT NULL")
-        .selectExpr("int(number) AS number", "value", "rows", "false AS in_parent")
-    )
+    """A tally for each row and check that counts it. A source's row stands for all its copies."""
+    weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+    wide = rows.select(weight.alias("weight"), *values)
+    # Dropping uncounted rows first lets Spark filter a table with only key checks as it scans.
+    counted = wide.dropna(how="all", subset=wide.columns[1:])
+    long = counted.unpivot("weight", None, "number", "value").dropna(subset="value")
+    return _tally(long, F.col("number"), F.col("value"), F.col("weight"))
 
 
-def _parent_keys(parent: DataFrame, key: str, number: int) -> DataFrame:
-    return parent.selectExpr(str(number), f"string(`{key}`)", "0L", "true")
+def _tally(
+    source: DataFrame, number: Column, value: Column, rows: Column | int = 0, in_parent: bool = False
+) -> DataFrame:
+    return source.select(
+        number.cast("int").alias("number"),
+        value.alias("value"),
+        F.lit(rows).alias("rows"),
+        F.lit(in_parent).alias("in_parent"),
+    )

@@ -9,11 +9,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, or_zero, total_or_zero
-from tallyhouse.plans.build import Checking, Outcome, build
+from tallyhouse.functions.dates import timestamp
+from tallyhouse.functions.money import MONEY, total_or_zero
+from tallyhouse.plans.audit import Outcome, recorded_outcomes
+from tallyhouse.plans.build import Checking, build
+from tallyhouse.plans.drills import interrupted_build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.quality.failures import mark_failures, row_weight
+from tallyhouse.quality.failures import mark_failures
 from tallyhouse.queries.workspace import daily_runs, monthly_runs, open_warehouse
 from tallyhouse.settings import DEFAULT_RUN, Run
 
@@ -58,11 +61,11 @@ def warehouse_daily_build(
 def warehouse_build_restart(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
-    """Rerun a build that stopped short of the payment fact; gives both facts' totals by status."""
+    """Rerun a build that broke off in the payment fact; gives both facts' totals by status."""
     last_month, today = monthly_runs(open_warehouse(spark, source, run, root), 2)
     tables = select_tables(["fct_orders", "fct_payments"], upstream=True)
     build(last_month, tables, Checking.SKIP)
-    build(today, tables[: tables.index("fct_payments")], Checking.SKIP)
+    interrupted_build(today, tables, stop_in="fct_payments")
 
     restarted = open_warehouse(spark, source, run, today.root)
     build(restarted, tables, Checking.SKIP)
@@ -97,8 +100,15 @@ def warehouse_gated_build(
 ) -> DataFrame:
     """Check all sources and build all models, skipping whatever lies downstream of a failure."""
     warehouse = open_warehouse(spark, source, run, root)
-    outcomes = build(warehouse, select_tables(sources=True), Checking.GATE)
-    return _gate_report(warehouse, outcomes)
+    build(warehouse, select_tables(sources=True), Checking.GATE)
+    this_run = recorded_outcomes(warehouse).where(F.col("checked_at") == timestamp(run.started_at))
+    return this_run.select(
+        "table_name",
+        "status",
+        F.size("failures").alias("checks_run"),
+        F.size(F.array_remove(F.map_values("failures"), 0)).alias("checks_failed"),
+        "reason",
+    )
 
 
 def supply_chain_gated_build(
@@ -108,7 +118,7 @@ def supply_chain_gated_build(
     warehouse = open_warehouse(spark, source, run, root)
     tables = select_tables(["stg_suppliers", "fct_inventory_snapshots"], upstream=True)
     outcomes = build(warehouse, tables, Checking.GATE)
-    return _gate_report(warehouse, outcomes).drop("reason")
+    return reduce(DataFrame.union, (_row_counts(warehouse, outcome) for outcome in outcomes))
 
 
 def _control_totals(warehouse: Warehouse, values: dict[str, str]) -> DataFrame:
@@ -135,31 +145,18 @@ def _totals_by_status(
     )
 
 
-def _gate_report(warehouse: Warehouse, outcomes: Sequence[Outcome]) -> DataFrame:
-    """Each table's status and the reason for it, with its rows and how many of them fail."""
-    lines = [
-        _row_counts(warehouse, outcome).select(
-            F.lit(outcome.table_name).alias("table_name"),
-            F.lit(outcome.status).alias("status"),
-            "row_count",
-            "failing_rows",
-            F.lit(outcome.reason).cast("string").alias("reason"),
-        )
-        for outcome in outcomes
-    ]
-    return reduce(DataFrame.union, lines)
-
-
 def _row_counts(warehouse: Warehouse, outcome: Outcome) -> DataFrame:
+    """A table's status, with its rows and how many of them fail; null if it was skipped."""
+    name, failed = outcome.table_name, outcome.failed_checks
     if outcome.blocked_by:
-        unknown = F.lit(None).cast("bigint")
-        one_row = warehouse.spark.range(1, numPartitions=1)
-        return one_row.select(unknown.alias("row_count"), unknown.alias("failing_rows"))
-    rows = mark_failures(
-        outcome.table_name, outcome.failed_checks, warehouse.read, warehouse.run.started_at
-    )
-    weight = row_weight(rows)
-    return rows.agg(
-        or_zero(F.sum(weight)).alias("row_count"),
-        or_zero(F.sum(F.when(F.size("failed_checks") > 0, weight))).alias("failing_rows"),
+        rows = warehouse.spark.range(1, numPartitions=1)
+        row_count = failing_rows = F.lit(None).cast("bigint")
+    else:
+        rows = mark_failures(name, failed, warehouse.read, warehouse.run.started_at)
+        row_count, failing_rows = F.count("*"), F.count_if(F.size("failed_checks") > 0)
+    return rows.select(
+        F.lit(name).alias("table_name"),
+        F.lit(outcome.status).alias("status"),
+        row_count.alias("row_count"),
+        failing_rows.alias("failing_rows"),
     )

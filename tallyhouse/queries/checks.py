@@ -12,13 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.build import store_failures
+from tallyhouse.plans.audit import store_failures
 from tallyhouse.plans.selection import select_tables
-from tallyhouse.quality import freshness
+from tallyhouse.quality import freshness, volume
 from tallyhouse.quality.checks import Recency
 from tallyhouse.quality.declared import CHECKS
 from tallyhouse.quality.failures import TableReader, count_failures
 from tallyhouse.queries.workspace import open_warehouse
+from tallyhouse.session import JobPool
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS
@@ -31,6 +32,11 @@ def source_freshness(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -
     return freshness.source_freshness(Feeds(spark, source), run.started_at)
 
 
+def feed_volume_anomalies(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Past days on which a feed delivered nothing, or under half or over twice its usual rows."""
+    return volume.feed_volume_anomalies(Feeds(spark, source), run.day)
+
+
 def check_sources(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Keys and foreign keys of the raw feeds. A row delivered twice counts twice."""
     return _column_checks(FEEDS, open_warehouse(spark, source, run).read, run)
@@ -95,7 +101,8 @@ def store_failing_rows(
             F.col(rows.columns[0]).alias("record_id"),
         )
 
-    return reduce(DataFrame.union, map(stored_ids, TRANSACTION_TABLES))
+    with JobPool(spark) as pool:
+        return reduce(DataFrame.union, pool.map(stored_ids, TRANSACTION_TABLES))
 
 
 def _column_checks(tables: Iterable[str], read: TableReader, run: Run) -> DataFrame:

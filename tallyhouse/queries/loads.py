@@ -17,6 +17,7 @@ from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries.workspace import daily_runs, monthly_runs, open_warehouse, seeing_before
 from tallyhouse.settings import DEFAULT_RUN, Run
+from tallyhouse.storage.tables import Table
 
 BACKFILL_DAYS = 7
 
@@ -61,24 +62,14 @@ def fct_orders_merge(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """The order fact after three monthly merges, which update only statuses and totals."""
-    warehouse = open_warehouse(spark, source, run, root)
-    table = warehouse.table("fct_orders")
-    for month in monthly_runs(warehouse, 3):
-        loads.load_order_fact(table, month.staging, month.staging.customer_ids, run)
-    return table.read().drop("_loaded_at")
+    return _merge_orders(open_warehouse(spark, source, run, root)).read().drop("_loaded_at")
 
 
 def fct_payments_incremental(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """The payment fact after three monthly loads, with lookups as of each row's last load."""
-    warehouse = open_warehouse(spark, source, run, root)
-    table = warehouse.table("fct_payments")
-    for month in monthly_runs(warehouse, 3):
-        build(month, ["stg_payments", "stg_invoices"], Checking.SKIP)
-        payments, invoices = month.read("stg_payments"), month.read("stg_invoices")
-        loads.load_payment_fact(table, payments, invoices, month.staging.customer_ids, run)
-    return table.read()
+    return _load_payments(open_warehouse(spark, source, run, root)).read()
 
 
 def fct_inventory_overwrite(
@@ -104,6 +95,22 @@ def fct_orders_drift_audit(spark: SparkSession, source: str, run: Run = DEFAULT_
     return repairs.audit_order_drift(table.read(), staging.orders, staging.order_items)
 
 
+def fct_orders_repair(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Mend the order fact after three monthly merges; gives the rows repaired per month."""
+    warehouse = open_warehouse(spark, source, run, root)
+    return repairs.repair_fact(_merge_orders(warehouse), warehouse.compute("fct_orders"))
+
+
+def fct_payments_repair(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Mend the payment fact after three monthly loads; gives the rows repaired per month."""
+    warehouse = open_warehouse(spark, source, run, root)
+    return repairs.repair_fact(_load_payments(warehouse), warehouse.compute("fct_payments"))
+
+
 def inventory_backfill(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
@@ -133,6 +140,22 @@ def _after(runs: list[Warehouse], name: str) -> DataFrame:
     return runs[-1].read(name)
 
 
+def _merge_orders(warehouse: Warehouse) -> Table:
+    table = warehouse.table("fct_orders")
+    for month in monthly_runs(warehouse, 3):
+        loads.load_order_fact(table, month.staging, month.staging.customer_ids, month.run)
+    return table
+
+
+def _load_payments(warehouse: Warehouse) -> Table:
+    table = warehouse.table("fct_payments")
+    for month in monthly_runs(warehouse, 3):
+        build(month, ["stg_payments", "stg_invoices"], Checking.SKIP)
+        payments, invoices = month.read("stg_payments"), month.read("stg_invoices")
+        loads.load_payment_fact(table, payments, invoices, month.staging.customer_ids, month.run)
+    return table
+
+
 def _yearly_history(warehouse: Warehouse, snapshot: snapshots.Snapshot) -> DataFrame:
     year = warehouse.run.day.year
     for moment in (date(year - 1, 1, 1), date(year, 1, 1), None):

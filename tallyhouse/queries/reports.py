@@ -29,6 +29,11 @@ def revenue_by_segment(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def sales_calendar(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
+    """Every day of the date dimension, with its calendar attributes and its sales."""
+    return revenue.sales_calendar(Staging.of(spark, source).orders, run.calendar)
+
+
 def revenue_trend(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Revenue for every day up to the run, with trailing, month-to-date and prior-year sums."""
     calendar = Calendar(run.start_date, run.day)
@@ -160,6 +165,11 @@ def payment_outcomes_monthly(spark: SparkSession, source: str) -> DataFrame:
     return billing.payment_outcomes_monthly(staging.payments, staging.invoices)
 
 
+def duplicate_charges(spark: SparkSession, source: str) -> DataFrame:
+    """Payments captured again within 15 minutes, and what is still to be refunded of them."""
+    return billing.duplicate_charges(Staging.of(spark, source).payments)
+
+
 def receivables_aging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Unpaid invoice amounts per customer and currency, by how long they are overdue."""
     return billing.receivables_aging(Staging.of(spark, source).invoices, run.day)

@@ -1,16 +1,17 @@
-"""Payment outcomes, overdue invoices and subscription revenue. No currency is converted."""
+"""Payment outcomes, double charges, overdue invoices and subscriptions, in billed currencies."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import month_start, seconds_between
 from tallyhouse.functions.money import MONEY, or_zero, ratio, total, total_or_zero
 from tallyhouse.functions.rules import is_captured_payment, is_successful_payment
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.operators.overall import with_overall
 
 # An invoice in these states has been issued and not withdrawn.
@@ -39,6 +40,30 @@ def payment_outcomes_monthly(payments: DataFrame, invoices: DataFrame) -> DataFr
     )
 
 
+def duplicate_charges(payments: DataFrame, within: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """Captured payments that closely follow another of the same customer, invoice and amount.
+
+    ``unrefunded`` is what the customer would still have to be given back.
+    """
+    charges = payments.where(is_captured_payment() & (F.col("amount") > 0)).dropna(
+        subset=["customer_id", "created_at"]
+    )
+    in_time = ["created_at", "payment_id"]
+    compared = with_previous(charges, ["customer_id", "invoice_id", "amount"], in_time, *in_time)
+    gap = seconds_between(F.col("previous.created_at"), F.col("created_at"))
+    unrefunded = F.greatest(F.col("amount") - or_zero("amount_refunded"), F.lit(0))
+    return compared.where(gap <= within.total_seconds()).select(
+        "payment_id",
+        "customer_id",
+        "invoice_id",
+        "amount",
+        "created_at",
+        F.col("previous.payment_id").alias("repeats_payment_id"),
+        gap.alias("seconds_later"),
+        unrefunded.cast(MONEY).alias("unrefunded"),
+    )
+
+
 def receivables_aging(invoices: DataFrame, as_of: date) -> DataFrame:
     """Open amounts per customer and currency by days overdue, from creation if no date is due."""
     days = or_zero(F.datediff(F.lit(as_of), F.to_date(F.coalesce("due_date", "created_at"))))

@@ -10,8 +10,9 @@ from tallyhouse.functions.money import MONEY, mean, or_zero, ratio, total, total
 from tallyhouse.functions.rules import is_dated_sale, is_sale
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.co_occurrence import frequent_pairs
-from tallyhouse.operators.history import with_previous, with_valid_to
+from tallyhouse.operators.history import with_valid_to
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.operators.running import RunningTotal, with_running_totals
 from tallyhouse.storage.scratch import materialize
 
@@ -98,9 +99,9 @@ def product_profitability(
 
 def price_change_history(product_versions: DataFrame) -> DataFrame:
     """Each product's periods of constant price and cost, with the change that began them."""
-    compared = with_previous(_prices(product_versions), "product_code", "list_price", "unit_cost")
-    previous = F.col("previous")
-    starts = materialize(compared.where(~previous.eqNullSafe(F.struct("list_price", "unit_cost"))))
+    terms, previous = ("list_price", "unit_cost"), F.col("previous")
+    compared = with_previous(_prices(product_versions), ["product_code"], ["valid_from"], *terms)
+    starts = compared.where(~previous.eqNullSafe(F.struct(*terms)))
     price_change = (F.col("list_price") - previous["list_price"]).cast(MONEY)
     return with_valid_to(starts, "product_code").select(
         "product_code",

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import Calendar, enclosing_periods, month_start
 from tallyhouse.functions.money import or_zero, total, total_or_zero
 from tallyhouse.functions.rules import customer_tier, is_dated_sale, is_sale, order_net_amount
-from tallyhouse.models.intermediate import payments_by_customer
+from tallyhouse.models.dimensions import dim_date
+from tallyhouse.models.intermediate import payments_by_customer, zero_filled
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_per_key
@@ -43,17 +44,20 @@ def revenue_by_segment(
     )
 
 
+def sales_calendar(orders: DataFrame, calendar: Calendar) -> DataFrame:
+    """The date dimension with each day's sales, ready to slice by week, weekday or quarter."""
+    days = dim_date(orders.sparkSession, calendar)
+    with_sales = days.join(_daily_sales(orders, calendar), "date_day", "left")
+    return zero_filled(with_sales, "orders_count", "net_revenue")
+
+
 def revenue_trend(orders: DataFrame, calendar: Calendar) -> DataFrame:
     """Net revenue for every calendar day, with trailing, month-to-date and prior-year figures.
 
     Each day's total is handed to the later days whose figures include it, at its ``age`` in
     days there. Days without sales need no rows of their own for that.
     """
-    daily = (
-        orders.where(is_sale())
-        .groupBy(calendar.key_of("created_at").alias("sold_on"))
-        .agg(F.count("*").alias("orders"), total(order_net_amount()).alias("revenue"))
-    )
+    daily = _daily_sales(orders, calendar).toDF("sold_on", "orders", "revenue")
     ages = F.array_append(F.sequence(F.lit(0), F.lit(LONGEST_MONTH_DAYS - 1)), PRIOR_YEAR_DAYS)
     handed_on = daily.withColumn("age", F.explode(ages)).withColumn(
         "date_day", F.date_add("sold_on", "age")
@@ -80,6 +84,14 @@ def revenue_trend(orders: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def _daily_sales(orders: DataFrame, calendar: Calendar) -> DataFrame:
+    return (
+        orders.where(is_sale())
+        .groupBy(calendar.key_of("created_at").alias("date_day"))
+        .agg(F.count("*").alias("orders_count"), total(order_net_amount()).alias("net_revenue"))
+    )
+
+
 def orders_by_status(
     orders: DataFrame, order_statuses: DataFrame, payment_statuses: DataFrame
 ) -> DataFrame:

@@ -1,9 +1,12 @@
-"""A Spark session configured for the warehouse jobs."""
+"""A Spark session configured for the warehouse, and threads to run its jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -28,3 +31,15 @@ def create_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+class JobPool(ThreadPoolExecutor):
+    """Threads whose Spark jobs keep the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, threads: int = 8) -> None:
+        super().__init__(threads)
+        self._spark = spark
+
+    def submit(self, task: Callable[..., Any], /, *args: Any, **kwargs: Any) -> Future:
+        # Each call copies the caller's properties. Spark writes to them, so none may be shared.
+        return super().submit(inheritable_thread_target(self._spark)(task), *args, **kwargs)

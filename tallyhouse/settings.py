@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from fnmatch import fnmatchcase
 
 from tallyhouse.functions.dates import Calendar, add_months
 
@@ -24,6 +25,7 @@ class Run:
         full_refresh: Rebuild incremental tables instead of continuing them.
         dev_days: In ``dev``, how many days of new shop customers to stage.
         reload_days: How many trailing days of inventory to reload, to absorb late ERP batches.
+        waived_checks: Checks whose failures only warn, as patterns such as ``shop_*.id.unique``.
     """
 
     started_at: datetime
@@ -32,6 +34,7 @@ class Run:
     full_refresh: bool = False
     dev_days: int = 3
     reload_days: int = 3
+    waived_checks: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.started_at.tzinfo is not None:
@@ -66,6 +69,9 @@ class Run:
         """The same run at the same time of another day."""
         return replace(self, started_at=datetime.combine(day, self.started_at.time()))
 
+    def waives(self, table: str, check_label: str) -> bool:
+        return any(fnmatchcase(f"{table}.{check_label}", pattern) for pattern in self.waived_checks)
+
     def schema(self, layer: str | None = None) -> str:
         """The name under which this target keeps a layer, such as ``prod_staging``."""
         return f"{self.target}_{layer}" if layer else self.target

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import Feed
+from tallyhouse.storage import files
+from tallyhouse.storage.pruning import where_recent
 
 # How many identical deliveries a row of ``Feeds.current_with_copies`` stands for.
 COPIES = "_copies"
@@ -63,25 +65,24 @@ class Feeds:
             return rows
         return rows.where(F.col(feed.stamp) < timestamp(self.loaded_before))
 
-    def current(self, feed: Feed, loaded_after: date | None = None) -> DataFrame:
-        """Each key's most recently loaded row, optionally only if it is newer than a mark."""
-        rows = self.deliveries(feed)
-        if loaded_after is not None:
-            rows = rows.where(F.col(feed.stamp) > timestamp(loaded_after))
-        return _current_rows(feed, rows)
+    def current(self, feed: Feed) -> DataFrame:
+        """Each key's most recently loaded row."""
+        return _current_rows(feed, self.deliveries(feed))
+
+    def current_after(self, feed: Feed, mark: date) -> DataFrame:
+        """The current rows that were loaded strictly after ``mark``."""
+        return self._current_among_recent(feed, F.col(feed.stamp) > timestamp(mark))
 
-    def current_where(self, feed: Feed, condition: Column) -> DataFrame:
-        """The current rows that meet a condition, cheaply if only recent deliveries do.
+    def current_since(self, feed: Feed, some_deliveries: DataFrame) -> DataFrame:
+        """The current rows that were loaded no earlier than the first of ``some_deliveries``.
 
-        The condition can't be applied before the current rows are known, or it would revive
-        superseded ones. But deliveries older than its first match can be left unread.
+        They include every one of those that is still current. Filtering the feed down to
+        them instead would revive the ones that a later delivery has superseded.
         """
-        rows = self.deliveries(feed)
-        first_match = rows.where(condition).agg(F.min(feed.stamp)).first()[0]
-        if first_match is None:
-            return rows.limit(0)
-        recent = rows.where(F.col(feed.stamp) >= timestamp(first_match))
-        return _current_rows(feed, recent).where(condition)
+        first_load = some_deliveries.agg(F.min(feed.stamp)).first()[0]
+        if first_load is None:
+            return self.deliveries(feed).limit(0)
+        return self._current_among_recent(feed, F.col(feed.stamp) >= timestamp(first_load))
 
     def current_with_copies(self, feed: Feed) -> DataFrame:
         """Each key's current row, with the number of times it was delivered in ``_copies``."""
@@ -93,9 +94,16 @@ class Feeds:
         counted = rows.groupBy(*delivery).agg(*content, F.count("*").alias(COPIES))
         return _current_rows(feed, counted).select(*rows.columns, COPIES)
 
-    def stream(self, feed: Feed) -> DataFrame:
+    def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's folder as a stream of the files that land in it."""
-        return self.spark.readStream.schema(feed.schema).parquet(self.path(feed))
+        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+        return self.spark.readStream.schema(feed.schema).options(**limit).parquet(self.path(feed))
+
+    def _current_among_recent(self, feed: Feed, is_recent: Column) -> DataFrame:
+        rows = self.deliveries(feed)
+        if files.is_file(self.spark, self.path(feed)):
+            return _current_rows(feed, rows.where(is_recent))
+        return _current_rows(feed, where_recent(rows, is_recent))
 
 
 def _current_rows(feed: Feed, rows: DataFrame) -> DataFrame:

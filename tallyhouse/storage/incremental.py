@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import scratch_copy
+from tallyhouse.storage.pruning import where_key_in
 from tallyhouse.storage.tables import Table
 
 # Takes stored rows, a batch and their key; returns the rows to store in place of the former.
@@ -22,17 +22,6 @@ def high_water_mark(table: Table, column: str) -> datetime | None:
     return table.read().agg(F.max(column)).first()[0]
 
 
-def stored_matches(table: Table, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``batch``.
-
-    The batch's key range is pushed into the scan. Where ids rise with time, as they usually
-    do, Parquet statistics then skip nearly all of the table.
-    """
-    lowest, highest = batch.agg(F.min(key), F.max(key)).first()
-    in_range = table.read().where(F.col(key).between(lowest, highest))
-    return in_range.join(batch.select(key).distinct(), key, "left_semi")
-
-
 def partitions_of(table: Table, *frames: DataFrame) -> list[Any]:
     """The partitions in which the table would keep these rows: one value per folder."""
     values = reduce(DataFrame.union, (rows.select(table.layout.value()) for rows in frames))
@@ -44,6 +33,8 @@ def upsert(
 ) -> None:
     """Combine ``batch`` with a partitioned table, creating it if need be.
 
+    The batch is read up to three times, so pass a ``scratch_copy`` of one that is costly.
+
     An empty batch changes nothing. Neither does one whose ``batch_id`` the table took last,
     which makes it safe to repeat a batch whose strategy adds to the stored values.
     """
@@ -53,10 +44,9 @@ def upsert(
         return
     if batch_id is not None and batch_id == table.last_batch_id():
         return
-    with scratch_copy(table.spark, batch) as rows:
-        may_move = table.layout.source != key
-        replaced = [stored_matches(table, rows, key)] if may_move else []
-        touched = partitions_of(table, rows, *replaced)
-        if touched:
-            combined = strategy(table.read(touched), rows, key)
-            table.replace_partitions(combined, clear=touched, batch_id=batch_id)
+    # Unless the key decides the partition, a row's stored version may lie in another one.
+    replaced = [] if table.layout.source == key else [where_key_in(table.read(), batch, key)]
+    touched = partitions_of(table, batch, *replaced)
+    if touched:
+        combined = strategy(table.read(touched), batch, key)
+        table.replace_partitions(combined, clear=touched, batch_id=batch_id)

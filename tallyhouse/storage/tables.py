@@ -97,9 +97,20 @@ class Table:
     def recover(self) -> None:
         """Finish a load that stopped while publishing. Loads call this before they read."""
         for staged in self._unpublished():
-            self._publish(staged, self._description(staged))
+            self.publish(staged)
             files.write_json(self.spark, f"{staged}/{PUBLISHED_FILE}", {})
 
+    def publish(self, staged: str) -> None:
+        """Overwrite the table from a complete staged copy. Doing so twice does no harm."""
+        description = self._description(staged)
+        rows = self._scan(staged, description)
+        self._writer(rows, description["mode"]).parquet(self.path)
+        for partition in description["cleared"]:
+            if not files.exists(self.spark, f"{staged}/{partition}"):
+                no_rows = rows.drop(self.layout.column).limit(0)
+                no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        files.write_json(self.spark, f"{self.path}/{DESCRIPTION_FILE}", description)
+
     def _write(self, rows: DataFrame, change: dict[str, Any]) -> None:
         self.recover()
         laid_out, write_id = self._lay_out(rows), uuid.uuid4().hex
@@ -114,7 +125,7 @@ class Table:
             return
         staged = f"{self.path}.staged-{write_id}"
         self._create(staged, laid_out, description)
-        self._publish(staged, description)
+        self.publish(staged)
         # The description goes first, so that a half-removed copy is never published again.
         for made_above in (f"{staged}/{DESCRIPTION_FILE}", staged):
             file_system, location = files.locate(self.spark, made_above)
@@ -132,15 +143,6 @@ class Table:
         self._writer(rows, "static").parquet(folder)
         files.write_json(self.spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
-    def _publish(self, staged: str, description: dict[str, Any]) -> None:
-        rows = self._scan(staged, description)
-        self._writer(rows, description["mode"]).parquet(self.path)
-        for partition in description["cleared"]:
-            if not files.exists(self.spark, f"{staged}/{partition}"):
-                no_rows = rows.drop(self.layout.column).limit(0)
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
-        files.write_json(self.spark, f"{self.path}/{DESCRIPTION_FILE}", description)
-
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         return writer.partitionBy(self.layout.column) if self.layout else writer

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.merge import delete_insert, side_by_side
-from tallyhouse.storage.incremental import partitions_of, stored_matches
+from tallyhouse.storage.incremental import partitions_of
+from tallyhouse.storage.pruning import where_key_in
 from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table
 
@@ -42,7 +43,7 @@ def keeping_current(table: Table, batch: DataFrame, key: str) -> Iterator[Change
     after a stop then either finds the same changes again, or finds everything done.
     """
     table.recover()
-    stored = stored_matches(table, batch, key) if table.exists() else batch.limit(0)
+    stored = where_key_in(table.read(), batch, key) if table.exists() else batch.limit(0)
     both = side_by_side(stored, latest_per_key(batch, [key], "_loaded_at"), key)
     newer = both.where("old IS NULL OR new._loaded_at > old._loaded_at")
     with scratch_copy(table.spark, newer) as pairs:

@@ -10,7 +10,6 @@ from tallyhouse.models.staging import stage_customers
 from tallyhouse.operators.history import with_valid_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import earliest_per_key
-from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import SHOP_CUSTOMERS
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.tables import Table, by_bucket
@@ -29,9 +28,9 @@ class CustomerHistory(StreamJob):
     def history(self) -> Table:
         return self.table("customer_history", by_bucket("customer_id", self.buckets))
 
-    def staged_stream(self, landing: Feeds) -> DataFrame:
+    def stage(self, customers: DataFrame) -> DataFrame:
         return (
-            stage_customers(landing.stream(SHOP_CUSTOMERS))
+            stage_customers(customers)
             .dropna(subset="updated_at")
             .withColumnRenamed("updated_at", "valid_from")
             .select("customer_id", "email", "full_name", "country_code", "valid_from", "_loaded_at")

@@ -11,9 +11,9 @@ from tallyhouse.functions.rules import stock_status
 from tallyhouse.models.intermediate import STOCK_KEY, latest_stock
 from tallyhouse.models.staging import stage_inventory
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import ERP_INVENTORY
-from tallyhouse.storage.incremental import stored_matches, upsert
+from tallyhouse.storage.incremental import upsert
+from tallyhouse.storage.pruning import where_key_in
 from tallyhouse.storage.tables import Layout, Table, by_bucket
 from tallyhouse.streaming.job import StreamJob
 
@@ -34,8 +34,8 @@ class StockAlerts(StreamJob):
     def alerts(self) -> Table:
         return self.table("stock_alerts", Layout("batch_id"))
 
-    def staged_stream(self, landing: Feeds) -> DataFrame:
-        return stage_inventory(landing.stream(ERP_INVENTORY)).select(
+    def stage(self, reports: DataFrame) -> DataFrame:
+        return stage_inventory(reports).select(
             *STOCK_KEY,
             "snapshot_date",
             "quantity_available",
@@ -48,7 +48,7 @@ class StockAlerts(StreamJob):
         self.levels.recover()
         standing = batch.limit(0)
         if self.levels.exists():
-            standing = stored_matches(self.levels, batch, "product_code")
+            standing = where_key_in(self.levels.read(), batch, "product_code")
         alerts = status_changes(standing, batch)
         self.alerts.replace_partitions(alerts.withColumn("batch_id", F.lit(batch_id)))
         upsert(self.levels, batch, "product_code", _keep_latest_stock)

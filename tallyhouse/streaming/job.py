@@ -33,8 +33,8 @@ class StreamJob(ABC):
         self.buckets = buckets
 
     @abstractmethod
-    def staged_stream(self, landing: Feeds) -> DataFrame:
-        """The stream whose batches go to ``apply``."""
+    def stage(self, *streams: DataFrame) -> DataFrame:
+        """Turn the raw streams of the ``inputs`` into the one whose batches go to ``apply``."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,11 +44,17 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result so far."""
 
-    def start(self, landing: Feeds, every: str | None = None) -> StreamingQuery:
-        """Resume from the checkpoint. Runs at an interval such as "5 minutes", or else once."""
+    def start(
+        self, landing: Feeds, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Resume from the checkpoint, and run at an interval such as "5 minutes".
+
+        Without an interval, the job stops once it has caught up. ``files_per_batch`` works
+        off a backlog in steps.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.staged_stream(landing)
+            self.stage(*(landing.stream(feed, files_per_batch) for feed in self.inputs))
             .writeStream.foreachBatch(self.apply)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)

@@ -12,9 +12,9 @@ from tallyhouse.functions.rules import is_sale
 from tallyhouse.models.staging import stage_order_items, stage_orders
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.merge import side_by_side
-from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import SHOP_ORDER_LINE, SHOP_ORDERS
 from tallyhouse.storage.incremental import upsert
+from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Layout, Table, by_month
 from tallyhouse.streaming.changes import add_totals, keeping_current, one_if
 from tallyhouse.streaming.job import StreamJob
@@ -39,8 +39,8 @@ class DailyRevenue(StreamJob):
     def days(self) -> Table:
         return self.table("revenue_daily", BY_REVENUE_YEAR)
 
-    def staged_stream(self, landing: Feeds) -> DataFrame:
-        return stage_orders(landing.stream(SHOP_ORDERS)).select(
+    def stage(self, orders: DataFrame) -> DataFrame:
+        return stage_orders(orders).select(
             "order_id", "order_status", "total_price", "total_discount", "created_at", "_loaded_at"
         )
 
@@ -77,9 +77,9 @@ class OrderTotals(StreamJob):
     def totals(self) -> Table:
         return self.table("order_totals", by_month("_loaded_at"))
 
-    def staged_stream(self, landing: Feeds) -> DataFrame:
-        headers = stage_orders(landing.stream(SHOP_ORDERS)).select("order_id", *HEADER_COLUMNS)
-        lines = stage_order_items(landing.stream(SHOP_ORDER_LINE)).select("order_id", *LINE_COLUMNS)
+    def stage(self, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
+        headers = stage_orders(orders).select("order_id", *HEADER_COLUMNS)
+        lines = stage_order_items(order_lines).select("order_id", *LINE_COLUMNS)
         return headers.unionByName(lines, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -95,8 +95,8 @@ class OrderTotals(StreamJob):
                 items_net_amount=F.col("net_amount"),
             )
             newest = latest_per_key(headers, ["order_id"], "_loaded_at")
-            updates = newest.join(increments, "order_id", "full")
-            upsert(self.totals, updates, "order_id", _update_orders, batch_id)
+            with scratch_copy(self.spark, newest.join(increments, "order_id", "full")) as updates:
+                upsert(self.totals, updates, "order_id", _update_orders, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().dropna(subset="_loaded_at").drop("_loaded_at")

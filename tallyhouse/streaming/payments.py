@@ -11,7 +11,6 @@ from tallyhouse.functions.money import MONEY, or_zero
 from tallyhouse.functions.rules import customer_tier, is_successful_payment
 from tallyhouse.models.staging import stage_payments
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import PAY_PAYMENTS
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.tables import Table, by_bucket, by_month
@@ -28,8 +27,8 @@ class CurrentPayments(StreamJob):
     def payments(self) -> Table:
         return self.table("payments", by_month("created_at"))
 
-    def staged_stream(self, landing: Feeds) -> DataFrame:
-        return stage_payments(landing.stream(PAY_PAYMENTS))
+    def stage(self, payments: DataFrame) -> DataFrame:
+        return stage_payments(payments)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         upsert(self.payments, batch, "payment_id", _keep_last_loaded)
