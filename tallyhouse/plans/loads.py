@@ -21,7 +21,7 @@ from tallyhouse.operators.merge import delete_insert, merge_columns
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import Feed
-from tallyhouse.storage.incremental import high_water_mark, upsert
+from tallyhouse.storage.incremental import high_water_mark, partitions_of, rewrite, upsert
 from tallyhouse.storage.pruning import where_key_in, where_recent
 from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table
@@ -76,13 +76,13 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: R
     if mark is None:
         table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
         return
-    merge = partial(merge_columns, update=CHANGEABLE_ORDER_COLUMNS)
     with scratch_copy(table.spark, staging.orders_updated_after(mark)) as orders:
         # Stored orders keep their line measures, so only the new ones need their lines.
-        stored = where_key_in(table.read(), orders, "order_id")
-        items = staging.items_covering(orders.join(stored, "order_id", "left_anti"))
-        with scratch_copy(table.spark, fct_orders(orders, items, customers, run)) as batch:
-            upsert(table, batch, "order_id", merge)
+        known = where_key_in(table.read(), orders, "order_id")
+        items = staging.items_covering(orders.join(known, "order_id", "left_anti"))
+        batch = fct_orders(orders, items, customers, run)
+        merge = partial(merge_columns, batch=batch, key="order_id", update=CHANGEABLE_ORDER_COLUMNS)
+        rewrite(table, partitions_of(table, orders, known), merge)
 
 
 def load_staged_inventory(table: Table, inventory: DataFrame, run: Run) -> None:

@@ -66,9 +66,9 @@ class Warehouse:
 
     def publish(self, name: str) -> DataFrame:
         """Make a model available to ``spark.sql`` as the view ``<target>_<layer>__<name>``."""
-        view = f"{self.run.schema(MODELS[name].layer)}__{name}"
-        self.read(name).createOrReplaceTempView(view)
-        return self.spark.table(view)
+        rows = self.read(name)
+        rows.createOrReplaceTempView(f"{self.run.schema(MODELS[name].layer)}__{name}")
+        return rows
 
     def publish_all(self) -> None:
         """Publish the staging views and every stored model that has been built."""

@@ -4,27 +4,33 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
 from tallyhouse.functions.rules import is_dated_sale, order_spend
 from tallyhouse.reports.customers import of_shop_customers
+from tallyhouse.session import JobPool
 from tallyhouse.storage.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "spend")
+AXES = [f"_{name}_axis" for name in MEASURES]
+# The side of a grid cell, in standard deviations. Customers in one cell are learned from as one.
+CELL_SIZE = 0.1
+# K-means can settle in a poor optimum, so the best of several starts is kept.
+STARTS = 4
 
 
 def cluster_customers(
-    orders: DataFrame, customers: DataFrame, as_of: date, segments: int = 5, seed: int = 1
+    orders: DataFrame, customers: DataFrame, as_of: date, segments: int = 5
 ) -> DataFrame:
     """Give every buyer a ``segment`` by recency, frequency and spend.
 
     The measures are taken as logarithms and standardised, so that neither their units nor a
-    few very large accounts decide the segments.
+    few very large accounts decide the segments. K-means iterates over grid cells weighted by
+    their customers, so its cost levels off however many customers there are.
     """
     idle_days = F.datediff(F.lit(as_of), F.max(F.to_date("created_at")))
     per_customer = (
@@ -37,14 +43,35 @@ def cluster_customers(
         )
     )
     buyers = materialize(of_shop_customers(per_customer, customers))
-    if buyers.isEmpty():
+    points = _with_axes(buyers)
+    cells = materialize(
+        points.groupBy(*(F.floor(F.col(axis) / CELL_SIZE) for axis in AXES))
+        .agg(F.count("*").alias("customers"), *(F.avg(axis).alias(axis) for axis in AXES))
+        .select("customers", *AXES)
+    )
+    if cells.count() < 2:
         return buyers.withColumn("segment", F.lit(0))
 
-    logarithms = {f"log_{name}": F.log1p(name) for name in MEASURES}
-    points = buyers.withColumns(logarithms)
-    steps = [
-        VectorAssembler(inputCols=list(logarithms), outputCol="point"),
-        StandardScaler(inputCol="point", outputCol="features", withMean=True),
-        KMeans(k=segments, seed=seed, predictionCol="segment"),
-    ]
-    return Pipeline(stages=steps).fit(points).transform(points).select(*buyers.columns, "segment")
+    as_vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform
+    model = _best_fit(as_vectors(cells), segments)
+    return model.transform(as_vectors(points)).select(*buyers.columns, "segment")
+
+
+def _with_axes(buyers: DataFrame) -> DataFrame:
+    logarithms = [F.log1p(name) for name in MEASURES]
+    moments = buyers.agg(*(F.struct(F.avg(log), F.stddev_pop(log)) for log in logarithms)).first()
+    return buyers.withColumns(
+        {
+            axis: (log - mean) / deviation if deviation else F.lit(0.0)
+            for axis, log, (mean, deviation) in zip(AXES, logarithms, moments, strict=True)
+        }
+    )
+
+
+def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=segments, seed=seed, weightCol="customers", predictionCol="segment")
+        return k_means.fit(cells)
+
+    with JobPool(cells.sparkSession) as pool:
+        return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

@@ -44,15 +44,19 @@ def margin_by_category(erp_products: DataFrame) -> DataFrame:
         .when(F.grouping("brand") == 1, "category")
         .otherwise("brand")
     )
-    groups = erp_products.rollup("category_code", "brand").agg(
-        F.count("*").alias("products"),
+    # A rollup of no rows has no total. A blank row, which counts as no product, provides one.
+    blank = erp_products.sparkSession.range(1, numPartitions=1).select()
+    padded = erp_products.unionByName(blank, allowMissingColumns=True)
+    groups = padded.rollup("category_code", "brand").agg(
+        F.count("product_code").alias("products"),
         F.count(margin).alias("priced_products"),
         F.count_if(margin < 0).alias("loss_products"),
         mean(margin).alias("avg_gross_margin"),
         F.avg(ratio(margin * 100, price)).alias("avg_margin_pct"),
         level.alias("group_level"),
     )
-    return groups.select("group_level", *groups.drop("group_level").columns)
+    shown = groups.where("products > 0 OR group_level = 'total'")
+    return shown.select("group_level", *groups.drop("group_level").columns)
 
 
 def price_as_of(orders: DataFrame, items: DataFrame, product_versions: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.sources.feeds import read_declared
 from tallyhouse.storage import files
 
-# RFC 4180 with a header. Text is taken as written: only \N is null, and spaces are kept.
+# RFC 4180 with a header. Spaces belong to the text.
 CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "escape": '"',
-    "nullValue": r"\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -28,13 +27,14 @@ class Lookup:
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Read ``<name>.csv`` under ``location``, or ``<name>.parquet`` if there is no such file.
 
-        A header that differs from the schema, or a flag that isn't a boolean, is an error.
+        Text is taken as written, so an empty field is empty text. A header that differs from
+        the schema, or a flag that isn't a boolean, is an error.
         """
         csv_path = f"{location}/{self.name}.csv"
         if not files.exists(spark, csv_path):
             return read_declared(spark, f"{location}/{self.name}.parquet", self.schema)
         reader = spark.read.schema(self.schema).options(**CSV_FORMAT)
-        return reader.csv(csv_path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+        return reader.csv(csv_path, multiLine=True, enforceSchema=False, mode="FAILFAST").fillna("")
 
 
 ORDER_STATUS = Lookup(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import reduce
 from typing import Any
@@ -28,6 +28,21 @@ def partitions_of(table: Table, *frames: DataFrame) -> list[Any]:
     return [row[0] for row in values.distinct().collect()]
 
 
+def rewrite(
+    table: Table,
+    partitions: Sequence[Any],
+    change: Callable[[DataFrame], DataFrame],
+    batch_id: int | None = None,
+) -> None:
+    """Replace the rows of some partitions by what ``change`` makes of them.
+
+    ``partitions`` must include all that the changed rows go to.
+    """
+    if partitions:
+        changed = change(table.read(partitions))
+        table.replace_partitions(changed, clear=partitions, batch_id=batch_id)
+
+
 def upsert(
     table: Table, batch: DataFrame, key: str, strategy: Strategy, batch_id: int | None = None
 ) -> None:
@@ -47,6 +62,4 @@ def upsert(
     # Unless the key decides the partition, a row's stored version may lie in another one.
     replaced = [] if table.layout.source == key else [where_key_in(table.read(), batch, key)]
     touched = partitions_of(table, batch, *replaced)
-    if touched:
-        combined = strategy(table.read(touched), batch, key)
-        table.replace_partitions(combined, clear=touched, batch_id=batch_id)
+    rewrite(table, touched, lambda stored: strategy(stored, batch, key), batch_id)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.merge import delete_insert, side_by_side
-from tallyhouse.storage.incremental import partitions_of
+from tallyhouse.storage.incremental import partitions_of, rewrite
 from tallyhouse.storage.pruning import where_key_in
 from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table
@@ -49,11 +49,11 @@ def keeping_current(table: Table, batch: DataFrame, key: str) -> Iterator[Change
     with scratch_copy(table.spark, newer) as pairs:
         changes = Changes(pairs.select("new.*"), pairs.dropna(subset="old").select("old.*"))
         yield changes
-        if not table.exists():
+        if table.exists():
+            touched = partitions_of(table, changes.added, changes.removed)
+            rewrite(table, touched, lambda rows: delete_insert(rows, changes.added, key))
+        else:
             table.overwrite(changes.added)
-        elif touched := partitions_of(table, changes.added, changes.removed):
-            rows = delete_insert(table.read(touched), changes.added, key)
-            table.replace_partitions(rows, clear=touched)
 
 
 def add_totals(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:

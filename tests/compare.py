@@ -1,21 +1,34 @@
-"""Compare Spark results with each other and with the plain SQL statements."""
+"""Make small DataFrames, and compare results with expected rows and with plain SQL."""
 
 import math
 from collections import Counter
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.queries.plain_sql import plain_sql
 
+def frame(spark, schema, rows):
+    """A DataFrame of the given tuples. Going through Arrow spares Spark its Python workers."""
+    columns = StructType.fromDDL(schema)
+    records = [dict(zip(columns.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
-def rows_of(frame, *columns):
+
+def rows_of(result, *columns):
     """The rows as a multiset of tuples, so that order is ignored and repeats are not."""
-    return Counter(tuple(row) for row in frame.select(*(columns or frame.columns)).collect())
+    return Counter(tuple(row) for row in result.select(*(columns or result.columns)).collect())
+
+
+def assert_rows(result, expected):
+    assert rows_of(result) == Counter(expected)
 
 
-def assert_rows(frame, expected):
-    assert rows_of(frame) == Counter(expected)
+def data_files(folder):
+    """The Parquet files below a folder. Spark names them anew each time that it writes."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def run_sql(statement, source):
@@ -27,20 +40,20 @@ def run_sql(statement, source):
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_matches_sql(frame, name, source):
-    """Doubles may differ by rounding; every other value must be equal."""
-    expected = run_sql(plain_sql(name), source)
-    actual = [row.asDict() for row in frame.collect()]
+def assert_matches_sql(rows, statement, source):
+    """Compare collected rows. Doubles may differ by rounding; all else must be equal."""
+    expected = run_sql(statement, source)
+    actual = [row.asDict() for row in rows]
     assert len(actual) == len(expected)
 
-    doubles = [column for column, kind in frame.dtypes if kind == "double"]
-    exact = [column for column in frame.columns if column not in doubles]
+    doubles = {name for row in actual for name, value in row.items() if isinstance(value, float)}
 
     def order(row):
-        return [(row[column] is None, row[column]) for column in exact + doubles]
+        exact_first = sorted(row, key=lambda name: (name in doubles, name))
+        return [(row[name] is None, row[name]) for name in exact_first]
 
     for got, wanted in zip(sorted(actual, key=order), sorted(expected, key=order)):
-        for column in doubles:
-            if None not in (got[column], wanted[column]):
-                assert math.isclose(got.pop(column), wanted.pop(column), abs_tol=1e-9), column
+        for name in doubles:
+            if None not in (got[name], wanted[name]):
+                assert math.isclose(got.pop(name), wanted.pop(name), abs_tol=1e-9), name
         assert got == wanted

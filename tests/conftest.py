@@ -3,26 +3,45 @@ from pathlib import Path
 
 import pytest
 
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import create_session
-from tests.feeds import write_feeds, write_hostile_feeds
+from tallyhouse.settings import DEFAULT_RUN
+from tallyhouse.sources.feeds import Feeds
+from tests.feeds import write_clean_feeds, write_feeds, write_hostile_feeds
 
 pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with daylight saving, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.files.minPartitionNum": "2",
     }
     session = create_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def set_all(settings):
+        for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield set_all
+    for name, value in earlier.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture(scope="session")
 def sample_feeds():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
@@ -41,3 +60,21 @@ def hostile_feeds(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_feeds(tmp_path_factory):
     return write_feeds(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def source(tmp_path):
+    """Empty feeds of the test's own, to deliver rows to."""
+    return write_feeds(tmp_path / "feeds")
+
+
+@pytest.fixture
+def clean_source(source):
+    """The test's own feeds, holding a few rows that pass every check."""
+    return write_clean_feeds(source)
+
+
+@pytest.fixture
+def next_run(spark, source, tmp_path):
+    """Open the test's warehouse afresh, as a new process would, seeing all deliveries so far."""
+    return lambda run=DEFAULT_RUN: Warehouse(Feeds(spark, source), str(tmp_path / "tables"), run)

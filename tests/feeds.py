@@ -63,6 +63,32 @@ def write_feeds(folder, **rows):
     return str(folder)
 
 
+def write_clean_feeds(folder):
+    """One customer's purchase on 30 June 2025, freshly loaded and passing every check."""
+    day = {"created_at": "2025-06-30 12:00", "updated_at": "2025-06-30 12:00"}
+    paid = {"customer_id": 1, "created": "2025-06-30 12:00"}
+    prices = {"unit_cost": "4.00", "unit_price": "10.00"}
+    stock = {"quantity_on_hand": 9, "quantity_reserved": 2, "unit_cost": "4.00"}
+    rows = {
+        "shop_customers": {"id": 1, "email": "ana@example.com", **day},
+        "shop_orders": {"id": 1, "customer_id": 1, "status": "open", "total_price": "20", **day},
+        "shop_order_line": {"id": 1, "order_id": 1, "sku": "A", "quantity": 2, "price": 1000},
+        "shop_products": {"id": 1, "handle": "A", "status": "active"},
+        "pay_customers": {"id": 1, "email": "ana@example.com"},
+        "pay_payments": {"id": 1, "invoice_id": 1, "amount": 2000, "status": "succeeded", **paid},
+        "pay_invoices": {"id": 1, "amount_due": 2000, "status": "open", **paid},
+        "erp_products": {"product_code": "A", "product_id": 1, **prices},
+        "erp_inventory_snapshots": {**stock_key("2025-06-30"), **stock},
+        "erp_suppliers": {"supplier_id": 1},
+    }
+    fresh = {name: [{**row, "loaded": "2025-07-01"}] for name, row in rows.items()}
+    return write_feeds(folder, **fresh)
+
+
+def stock_key(day, product_code="A"):
+    return {"warehouse_id": 1, "product_code": product_code, "snapshot_date": day}
+
+
 def write_hostile_feeds(folder, seed=0):
     """Feeds that keep only the promises about keys and load stamps.
 
