@@ -36,13 +36,13 @@ def _with_neighbour(
     shift: Callable[[Column], Column],
     name: str,
 ) -> DataFrame:
-    moment = order[0]
-    same_hour = Window.partitionBy(*keys, "_hour").orderBy(*order)
-    is_inner = F.lag(moment).over(same_hour).isNotNull() & F.lead(moment).over(same_hour).isNotNull()
+    moment, hour = order[0], F.col("_hour")
+    window = Window.partitionBy(*keys, hour).orderBy(*order)
+    is_inner = F.lag(moment).over(window).isNotNull() & F.lead(moment).over(window).isNotNull()
     # Rows on the edge of an hour give that hour up, and so share the second window.
     return (
         rows.withColumn("_hour", F.unix_date(F.to_date(moment)) * 24 + F.hour(moment))
-        .withColumns({name: shift(value).over(same_hour), "_hour": F.when(is_inner, F.col("_hour"))})
-        .withColumn(name, F.coalesce(name, shift(value).over(same_hour)))
+        .withColumns({name: shift(value).over(window), "_hour": F.when(is_inner, hour)})
+        .withColumn(name, F.coalesce(name, shift(value).over(window)))
         .drop("_hour")
     )

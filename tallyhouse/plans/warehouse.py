@@ -62,7 +62,12 @@ class Warehouse:
         elif model.load:
             model.load(self.table(name), self)
         else:
-            self.table(name).overwrite(self.compute(name))
+            self.rebuild(name)
+
+    def rebuild(self, name: str) -> DataFrame:
+        """Replace a stored model by its rows straight from the feeds, and return them as stored."""
+        self.table(name).overwrite(self.compute(name))
+        return self.read(name)
 
     def publish(self, name: str) -> DataFrame:
         """Make a model available to ``spark.sql`` as the view ``<target>_<layer>__<name>``."""

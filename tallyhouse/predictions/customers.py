@@ -27,7 +27,7 @@ ORDERS_TO_TRUST_AVERAGE = 20
 
 
 def predict_churn(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """Each earlier buyer's chance of not ordering in the period from ``cutoff``, and if they did."""
+    """Each earlier buyer's chance of no order in the period from ``cutoff``, and the outcome."""
     churned = F.col("next_orders") == 0
     predicted = predict_latest(
         _buying_habits(orders, customers, cutoff),

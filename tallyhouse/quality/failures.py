@@ -108,9 +108,9 @@ def _counted_values(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
 
 
 def _tally(
-    source: DataFrame, number: Column, value: Column, rows: Column | int = 0, in_parent: bool = False
+    table: DataFrame, number: Column, value: Column, rows: Column | int = 0, in_parent: bool = False
 ) -> DataFrame:
-    return source.select(
+    return table.select(
         number.cast("int").alias("number"),
         value.alias("value"),
         F.lit(rows).alias("rows"),

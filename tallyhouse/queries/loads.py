@@ -15,8 +15,15 @@ from tallyhouse.plans import loads, repairs, snapshots
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.queries.workspace import daily_runs, monthly_runs, open_warehouse, seeing_before
+from tallyhouse.queries.workspace import (
+    daily_runs,
+    leaving_out,
+    monthly_runs,
+    open_warehouse,
+    seeing_before,
+)
 from tallyhouse.settings import DEFAULT_RUN, Run
+from tallyhouse.sources.schemas import PAY_CUSTOMERS, SHOP_CUSTOMERS
 from tallyhouse.storage.tables import Table
 
 BACKFILL_DAYS = 7
@@ -79,19 +86,16 @@ def fct_inventory_overwrite(
     warehouse = open_warehouse(spark, source, run, root)
     table = warehouse.table("fct_inventory_snapshots")
     for day in daily_runs(warehouse, 4):
-        staging = day.staging
-        loads.load_inventory_fact(table, staging.inventory_deliveries, staging.erp_products, day.run)
+        inventory, products = day.staging.inventory_deliveries, day.staging.erp_products
+        loads.load_inventory_fact(table, inventory, products, day.run)
     return table.read().drop("_loaded_at")
 
 
 def fct_orders_drift_audit(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The orders that one monthly merge leaves missing or out of date, and in which column."""
-    warehouse = open_warehouse(spark, source, run)
-    table, staging = warehouse.table("fct_orders"), warehouse.staging
     # Customer keys aren't audited, so this scratch copy of the fact goes without them.
-    no_customers = staging.orders.select("customer_id").limit(0)
-    for month in monthly_runs(warehouse, 2):
-        loads.load_order_fact(table, month.staging, no_customers, run)
+    warehouse = leaving_out(open_warehouse(spark, source, run), SHOP_CUSTOMERS, PAY_CUSTOMERS)
+    table, staging = _merge_orders(warehouse, runs=2), warehouse.staging
     return repairs.audit_order_drift(table.read(), staging.orders, staging.order_items)
 
 
@@ -140,9 +144,9 @@ def _after(runs: list[Warehouse], name: str) -> DataFrame:
     return runs[-1].read(name)
 
 
-def _merge_orders(warehouse: Warehouse) -> Table:
+def _merge_orders(warehouse: Warehouse, runs: int = 3) -> Table:
     table = warehouse.table("fct_orders")
-    for month in monthly_runs(warehouse, 3):
+    for month in monthly_runs(warehouse, runs):
         loads.load_order_fact(table, month.staging, month.staging.customer_ids, month.run)
     return table
 

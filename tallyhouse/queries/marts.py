@@ -51,35 +51,40 @@ def dim_customers(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """Customers of the shop and the processor, with their measures, tier and lifecycle state."""
-    return _rebuild(spark, source, run, root, "dim_customers").drop("_loaded_at")
+    warehouse = open_warehouse(spark, source, run, root)
+    return warehouse.rebuild("dim_customers").drop("_loaded_at")
 
 
 def dim_products(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """ERP products with their shop listings and gross margin."""
-    return _rebuild(spark, source, run, root, "dim_products").drop("_loaded_at")
+    warehouse = open_warehouse(spark, source, run, root)
+    return warehouse.rebuild("dim_products").drop("_loaded_at")
 
 
 def fct_orders(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """Orders with their line measures, keyed to customers and dates."""
-    return _rebuild(spark, source, run, root, "fct_orders").drop("_loaded_at")
+    warehouse = open_warehouse(spark, source, run, root)
+    return warehouse.rebuild("fct_orders").drop("_loaded_at")
 
 
 def fct_payments(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """Payments with net amount and invoice status, keyed to customers and dates."""
-    return _rebuild(spark, source, run, root, "fct_payments")
+    warehouse = open_warehouse(spark, source, run, root)
+    return warehouse.rebuild("fct_payments")
 
 
 def fct_inventory_snapshots(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
     """The latest stock of each warehouse and product, keyed to products."""
-    return _rebuild(spark, source, run, root, "fct_inventory_snapshots").drop("_loaded_at")
+    warehouse = open_warehouse(spark, source, run, root)
+    return warehouse.rebuild("fct_inventory_snapshots").drop("_loaded_at")
 
 
 def fct_inventory_history(
@@ -91,10 +96,3 @@ def fct_inventory_history(
     staging = warehouse.staging
     table.overwrite(facts.fct_inventory(staging.inventory, staging.erp_products, run))
     return table.read().drop("_loaded_at")
-
-
-def _rebuild(spark: SparkSession, source: str, run: Run, root: str | None, name: str) -> DataFrame:
-    warehouse = open_warehouse(spark, source, run, root)
-    table = warehouse.table(name)
-    table.overwrite(warehouse.compute(name))
-    return table.read()

@@ -24,7 +24,7 @@ def has_plain_sql(name: str) -> bool:
 
 def _with_dependencies(name: str) -> list[str]:
     tables = re.findall(r"\b(?:FROM|JOIN)\s+(\w+)", _statements()[name])
-    needed = [part for table in tables if has_plain_sql(table) for part in _with_dependencies(table)]
+    needed = [part for table in filter(has_plain_sql, tables) for part in _with_dependencies(table)]
     return list(dict.fromkeys([*needed, name]))
 
 

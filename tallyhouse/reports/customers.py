@@ -86,7 +86,8 @@ def lifecycle_transitions(
     )
 
     as_of, last_order = F.col("as_of"), F.col("last_order")
-    earlier_order = F.when(as_of == F.col("holds_from"), F.col("order_before")).otherwise(last_order)
+    opens_spell = as_of == F.col("holds_from")
+    earlier_order = F.when(opens_spell, F.col("order_before")).otherwise(last_order)
     earlier_state = customer_lifecycle(
         earlier_order.isNotNull(), earlier_order, F.add_months(as_of, -1)
     )

@@ -83,7 +83,8 @@ def product_profitability(
 
     Lines without a known cost add to units and revenue, but not to cost or margin.
     """
-    lines = sold_lines(orders.where(is_dated_sale()), items.dropna(subset=["quantity", "unit_price"]))
+    priced = items.dropna(subset=["quantity", "unit_price"])
+    lines = sold_lines(orders.where(is_dated_sale()), priced)
     prices = materialize(_prices(product_versions))
     revenue = (F.col("quantity") * F.col("unit_price") - or_zero("item_discount")).cast(MONEY)
     cost = (F.col("quantity") * F.col("unit_cost")).cast(MONEY)

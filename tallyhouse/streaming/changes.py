@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.merge import delete_insert, side_by_side
-from tallyhouse.storage.incremental import partitions_of, rewrite
+from tallyhouse.operators.merge import side_by_side
+from tallyhouse.storage.logs import BatchLog
 from tallyhouse.storage.pruning import where_key_in
-from tallyhouse.storage.scratch import scratch_copy
-from tallyhouse.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -35,25 +31,19 @@ class Changes:
         return add_totals(lost, gained, gained.columns[0])
 
 
-@contextmanager
-def keeping_current(table: Table, batch: DataFrame, key: str) -> Iterator[Changes]:
-    """Find what a batch changes in a table of current rows, and store that after the block.
+def record_changes(log: BatchLog, batch: DataFrame, batch_id: int, key: str) -> Changes:
+    """Find and log the rows of a batch that are newer than all logged versions of their key.
 
-    Whatever is derived from the changes must be stored inside the block. A batch repeated
-    after a stop then either finds the same changes again, or finds everything done.
+    The log stands in for a table of current rows, and unlike one is never rewritten. Only
+    earlier batches are consulted, so a repeated batch finds the same changes again.
     """
-    table.recover()
-    stored = where_key_in(table.read(), batch, key) if table.exists() else batch.limit(0)
-    both = side_by_side(stored, latest_per_key(batch, [key], "_loaded_at"), key)
-    newer = both.where("old IS NULL OR new._loaded_at > old._loaded_at")
-    with scratch_copy(table.spark, newer) as pairs:
-        changes = Changes(pairs.select("new.*"), pairs.dropna(subset="old").select("old.*"))
-        yield changes
-        if table.exists():
-            touched = partitions_of(table, changes.added, changes.removed)
-            rewrite(table, touched, lambda rows: delete_insert(rows, changes.added, key))
-        else:
-            table.overwrite(changes.added)
+    known = batch.limit(0)
+    if batch_id > 0:
+        known = where_key_in(log.read(before=batch_id).select("new.*"), batch, key)
+    old, new = (latest_per_key(rows, [key], "_loaded_at") for rows in (known, batch))
+    newer = side_by_side(old, new, key).where("old IS NULL OR new._loaded_at > old._loaded_at")
+    logged = log.append(batch_id, newer.select("old", "new"))
+    return Changes(logged.select("new.*"), logged.dropna(subset="old").select("old.*"))
 
 
 def add_totals(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:

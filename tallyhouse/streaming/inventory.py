@@ -13,8 +13,9 @@ from tallyhouse.models.staging import stage_inventory
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import ERP_INVENTORY
 from tallyhouse.storage.incremental import upsert
+from tallyhouse.storage.logs import BatchLog
 from tallyhouse.storage.pruning import where_key_in
-from tallyhouse.storage.tables import Layout, Table, by_bucket
+from tallyhouse.storage.tables import Table, by_bucket
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -31,8 +32,8 @@ class StockAlerts(StreamJob):
         return self.table("stock_levels", by_bucket("product_code", self.buckets))
 
     @cached_property
-    def alerts(self) -> Table:
-        return self.table("stock_alerts", Layout("batch_id"))
+    def alerts(self) -> BatchLog:
+        return self.log("stock_alerts")
 
     def stage(self, reports: DataFrame) -> DataFrame:
         return stage_inventory(reports).select(
@@ -44,17 +45,18 @@ class StockAlerts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Log first. A repeated batch then writes the same partition again, or raises nothing."""
+        """Alerts are logged first, so a batch that the levels have taken is wholly done."""
         self.levels.recover()
+        if self.levels.last_batch_id() == batch_id:
+            return
         standing = batch.limit(0)
         if self.levels.exists():
             standing = where_key_in(self.levels.read(), batch, "product_code")
-        alerts = status_changes(standing, batch)
-        self.alerts.replace_partitions(alerts.withColumn("batch_id", F.lit(batch_id)))
-        upsert(self.levels, batch, "product_code", _keep_latest_stock)
+        self.alerts.append(batch_id, status_changes(standing, batch))
+        upsert(self.levels, batch, "product_code", _keep_latest_stock, batch_id)
 
     def read(self) -> DataFrame:
-        return self.alerts.read().drop("batch_id")
+        return self.alerts.read()
 
 
 def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:

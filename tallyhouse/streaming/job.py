@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import Feed
+from tallyhouse.storage.logs import BatchLog
 from tallyhouse.storage.tables import Layout, Table
 
 
@@ -64,6 +65,9 @@ class StreamJob(ABC):
     def table(self, name: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
+    def log(self, name: str) -> BatchLog:
+        return BatchLog(self.spark, f"{self.folder}/{name}")
+
 
 def replay(job: StreamJob, archive: Feeds, landing: Feeds, batches: int = 3) -> DataFrame:
     """Take a new job through archived feeds in load order, and return its result.

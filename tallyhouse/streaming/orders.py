@@ -16,7 +16,7 @@ from tallyhouse.sources.schemas import SHOP_ORDER_LINE, SHOP_ORDERS
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Layout, Table, by_month
-from tallyhouse.streaming.changes import add_totals, keeping_current, one_if
+from tallyhouse.streaming.changes import add_totals, one_if, record_changes
 from tallyhouse.streaming.job import StreamJob
 
 BY_REVENUE_YEAR = Layout("year", "revenue_date", "coalesce(year(revenue_date), 0)")
@@ -31,10 +31,6 @@ class DailyRevenue(StreamJob):
 
     inputs = (SHOP_ORDERS,)
 
-    @cached_property
-    def orders(self) -> Table:
-        return self.table("orders", by_month("created_at"))
-
     @cached_property
     def days(self) -> Table:
         return self.table("revenue_daily", BY_REVENUE_YEAR)
@@ -45,17 +41,17 @@ class DailyRevenue(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with keeping_current(self.orders, batch, "order_id") as changes:
-            increments = changes.net_effect(
-                F.to_date("created_at").alias("revenue_date"),
-                counted=is_sale(),
-                orders_count=F.lit(1).cast("bigint"),
-                gross_revenue=F.col("total_price"),
-                total_discounts=F.col("total_discount"),
-                known_prices=one_if(F.col("total_price").isNotNull()),
-                known_discounts=one_if(F.col("total_discount").isNotNull()),
-            )
-            upsert(self.days, increments, "revenue_date", _add_to_days, batch_id)
+        changes = record_changes(self.log("order_changes"), batch, batch_id, "order_id")
+        increments = changes.net_effect(
+            F.to_date("created_at").alias("revenue_date"),
+            counted=is_sale(),
+            orders_count=F.lit(1).cast("bigint"),
+            gross_revenue=F.col("total_price"),
+            total_discounts=F.col("total_discount"),
+            known_prices=one_if(F.col("total_price").isNotNull()),
+            known_discounts=one_if(F.col("total_discount").isNotNull()),
+        )
+        upsert(self.days, increments, "revenue_date", _add_to_days, batch_id)
 
     def read(self) -> DataFrame:
         return self.days.read().drop("known_prices", "known_discounts")
@@ -69,10 +65,6 @@ class OrderTotals(StreamJob):
 
     inputs = (SHOP_ORDERS, SHOP_ORDER_LINE)
 
-    @cached_property
-    def lines(self) -> Table:
-        return self.table("lines", by_month("_loaded_at"))
-
     @cached_property
     def totals(self) -> Table:
         return self.table("order_totals", by_month("_loaded_at"))
@@ -86,17 +78,17 @@ class OrderTotals(StreamJob):
         is_line = F.col("order_item_id").isNotNull()
         lines = batch.where(is_line).select("order_id", *LINE_COLUMNS)
         headers = batch.where(~is_line).select("order_id", *HEADER_COLUMNS)
-        with keeping_current(self.lines, lines, "order_item_id") as changes:
-            increments = changes.net_effect(
-                F.col("order_id"),
-                counted=F.col("order_id").isNotNull(),
-                line_items_count=F.lit(1).cast("bigint"),
-                total_units=F.col("quantity"),
-                items_net_amount=F.col("net_amount"),
-            )
-            newest = latest_per_key(headers, ["order_id"], "_loaded_at")
-            with scratch_copy(self.spark, newest.join(increments, "order_id", "full")) as updates:
-                upsert(self.totals, updates, "order_id", _update_orders, batch_id)
+        changes = record_changes(self.log("line_changes"), lines, batch_id, "order_item_id")
+        increments = changes.net_effect(
+            F.col("order_id"),
+            counted=F.col("order_id").isNotNull(),
+            line_items_count=F.lit(1).cast("bigint"),
+            total_units=F.col("quantity"),
+            items_net_amount=F.col("net_amount"),
+        )
+        newest = latest_per_key(headers, ["order_id"], "_loaded_at")
+        with scratch_copy(self.spark, newest.join(increments, "order_id", "full")) as updates:
+            upsert(self.totals, updates, "order_id", _update_orders, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read().dropna(subset="_loaded_at").drop("_loaded_at")

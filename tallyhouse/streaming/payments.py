@@ -14,7 +14,7 @@ from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import PAY_PAYMENTS
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.tables import Table, by_bucket, by_month
-from tallyhouse.streaming.changes import add_totals, keeping_current, one_if
+from tallyhouse.streaming.changes import add_totals, one_if, record_changes
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -37,26 +37,33 @@ class CurrentPayments(StreamJob):
         return self.payments.read()
 
 
-class CustomerTiers(CurrentPayments):
+class CustomerTiers(StreamJob):
     """Each payer's lifetime value and tier. A refund takes a payment out of the value again.
 
     Totals are kept for every customer id, since a payment may arrive before its customer.
     """
 
+    inputs = (PAY_PAYMENTS,)
+
     @cached_property
     def totals(self) -> Table:
         return self.table("customer_totals", by_bucket("customer_id", self.buckets))
 
+    def stage(self, payments: DataFrame) -> DataFrame:
+        return stage_payments(payments).select(
+            "payment_id", "customer_id", "amount", "payment_status", "_loaded_at"
+        )
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with keeping_current(self.payments, batch, "payment_id") as changes:
-            increments = changes.net_effect(
-                F.col("customer_id"),
-                counted=F.col("customer_id").isNotNull(),
-                total_payments=F.lit(1).cast("bigint"),
-                successful_payments=one_if(is_successful_payment()),
-                lifetime_value=or_zero(F.when(is_successful_payment(), F.col("amount"))),
-            )
-            upsert(self.totals, increments, "customer_id", _add_and_grade, batch_id)
+        changes = record_changes(self.log("payment_changes"), batch, batch_id, "payment_id")
+        increments = changes.net_effect(
+            F.col("customer_id"),
+            counted=F.col("customer_id").isNotNull(),
+            total_payments=F.lit(1).cast("bigint"),
+            successful_payments=one_if(is_successful_payment()),
+            lifetime_value=or_zero(F.when(is_successful_payment(), F.col("amount"))),
+        )
+        upsert(self.totals, increments, "customer_id", _add_and_grade, batch_id)
 
     def read(self) -> DataFrame:
         return self.totals.read()

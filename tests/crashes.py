@@ -14,7 +14,7 @@ class SimulatedCrash(Exception):
 def crashing_at(step):
     """Raise in place of the ``step``-th marker file, counting from 1, leaving it cut off.
 
-    Every write of rows ends with a marker, so the steps are all the states between writes.
+    Every write to a table ends with a marker, so the steps are all the states between them.
     """
     write_json, written = files.write_json, []
 
@@ -28,3 +28,14 @@ def crashing_at(step):
 
     with patch.object(files, "write_json", write_or_crash):
         yield
+
+
+def crashing_after(owner, name):
+    """Let a method do its work, and then raise."""
+    method = getattr(owner, name)
+
+    def work_and_crash(*args, **kwargs):
+        method(*args, **kwargs)
+        raise SimulatedCrash(name)
+
+    return patch.object(owner, name, work_and_crash)

@@ -43,7 +43,7 @@ def test_freshness_fails_once_a_feed_is_past_its_error_limit(tallyhouse):
     assert tallyhouse("freshness", at="2025-07-02T00:01") == 1
 
 
-def test_built_tables_can_be_repaired_and_queried(spark, tallyhouse, clean_source, tmp_path, capsys):
+def test_tables_can_be_repaired_and_queried(spark, tallyhouse, clean_source, tmp_path, capsys):
     assert tallyhouse("build", "--checks", "skip") == 0
     deliver(clean_source, "shop_orders", [{"id": 2, "total_price": "5.00"}])
     recount = {**stock_key("2025-06-01"), "quantity_on_hand": 3, "loaded": "2025-07-01 05:00"}

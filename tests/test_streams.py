@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.queries.plain_sql import plain_sql
 from tallyhouse.sources.feeds import Feeds
+from tallyhouse.storage.logs import BatchLog
 from tallyhouse.streaming.customers import CustomerHistory
 from tallyhouse.streaming.inventory import StockAlerts
 from tallyhouse.streaming.orders import DailyRevenue, OrderTotals
 from tallyhouse.streaming.payments import CurrentPayments, CustomerTiers
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.crashes import crashing_at
+from tests.crashes import crashing_after, crashing_at
 from tests.feeds import deliver, stock_key
 
 
@@ -22,8 +23,18 @@ def catch_up(job, source):
     job.start(Feeds(job.spark, source)).awaitTermination()
 
 
-def crash_and_catch_up(job, source, step):
-    with crashing_at(step), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+def crashes(job):
+    """After the log is written, while staging, while publishing, and before the checkpoint."""
+    return [
+        crashing_after(BatchLog, "append"),
+        crashing_at(1),
+        crashing_at(2),
+        crashing_after(type(job), "apply"),
+    ]
+
+
+def crash_and_catch_up(job, source, crash):
+    with crash, pytest.raises(StreamingQueryException, match="SimulatedCrash"):
         catch_up(job, source)
     catch_up(type(job)(job.spark, job.folder), source)
 
@@ -65,17 +76,17 @@ def test_rows_may_arrive_in_any_order(spark, hostile_feeds, tmp_path, kind, stat
 
 def test_a_crash_at_any_write_counts_each_payment_once(spark, source, tmp_path):
     def payment(number, status, day):
-        loaded = f"2025-01-0{day}"
-        return {"id": number, "customer_id": 1, "amount": 600_00, "status": status, "loaded": loaded}
+        version = {"status": status, "loaded": f"2025-01-0{day}"}
+        return {"id": number, "customer_id": 1, "amount": 600_00, **version}
 
     job = CustomerTiers(spark, str(tmp_path / "job"))
     deliver(source, "pay_payments", [payment(0, "succeeded", 1), payment(1, "succeeded", 1)])
     catch_up(job, source)
 
-    for step in (1, 2, 3, 4):
+    for step, crash in enumerate(crashes(job), start=1):
         swap = [payment(step, "refunded", step + 1), payment(step + 1, "succeeded", step + 1)]
         deliver(source, "pay_payments", swap)
-        crash_and_catch_up(job, source, step)
+        crash_and_catch_up(job, source, crash)
 
         assert_rows(job.read(), [(1, step + 2, 2, 1200, "high")])
 
@@ -89,9 +100,9 @@ def test_a_crash_at_any_write_logs_each_alert_once(spark, source, tmp_path):
     deliver(source, "erp_inventory_snapshots", [report(1, 0)])
     catch_up(job, source)
 
-    for step in (1, 2, 3, 4):
+    for step, crash in enumerate(crashes(job), start=1):
         deliver(source, "erp_inventory_snapshots", [report(step + 1, step % 2)])
-        crash_and_catch_up(job, source, step)
+        crash_and_catch_up(job, source, crash)
 
     expected = [(day, "out_of_stock" if day % 2 else "in_stock") for day in range(1, 6)]
     assert_rows(job.read().selectExpr("day(loaded_at) AS day", "stock_status"), expected)
