@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
@@ -287,11 +287,11 @@ class Staging:
         deliveries = stage_erp_products(self.feeds.deliveries(schemas.ERP_PRODUCTS))
         return distinct_versions(deliveries, "product_code")
 
-    def orders_updated_after(self, mark: date) -> DataFrame:
-        """The orders whose current row was updated strictly after ``mark``."""
-        feed, is_newer = schemas.SHOP_ORDERS, F.col("updated_at") > timestamp(mark)
-        recent = self.feeds.current_since(feed, self.feeds.deliveries(feed).where(is_newer))
-        return stage_orders(recent.where(is_newer))
+    def recent_orders(self, is_recent: Column) -> DataFrame:
+        """``orders.where(is_recent)``, cheaply, for a bound on ``created_at`` or ``updated_at``."""
+        feed = schemas.SHOP_ORDERS
+        candidates = self.feeds.current_since(feed, self.feeds.deliveries(feed).where(is_recent))
+        return stage_orders(candidates).where(is_recent)
 
     def items_covering(self, orders: DataFrame) -> DataFrame:
         """All lines of these orders, along with those of others that are as recent."""

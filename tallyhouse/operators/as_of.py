@@ -23,6 +23,8 @@ def as_of_join(
     of a key with many versions is cut into equal slices of time, and an event meets only the
     versions that overlap its slice. All other keys have the single slice 0.
     """
+    versions = materialize(versions)
+    # Stored, the grids have a known size. Few keys have one, so as a rule they are broadcast.
     grids = materialize(_slice_grids(versions, key, versions_per_slice))
     moment, valid_from, valid_to = F.col(at), F.col("valid_from"), F.col("valid_to")
 

@@ -9,7 +9,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 256) -> DataFrame:
+def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 512) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` found together at least ``min_baskets`` times.
 
     ``entries`` holds distinct, non-null ``basket`` and ``item`` rows and is read several

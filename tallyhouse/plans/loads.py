@@ -76,7 +76,8 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: R
     if mark is None:
         table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
         return
-    with scratch_copy(table.spark, staging.orders_updated_after(mark)) as orders:
+    updated = staging.recent_orders(F.col("updated_at") > timestamp(mark))
+    with scratch_copy(table.spark, updated) as orders:
         # Stored orders keep their line measures, so only the new ones need their lines.
         known = where_key_in(table.read(), orders, "order_id")
         items = staging.items_covering(orders.join(known, "order_id", "left_anti"))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import Calendar, add_months
+from tallyhouse.functions.dates import Calendar, add_months, timestamp
 from tallyhouse.models.staging import Staging
 from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.reports import (
@@ -19,6 +20,7 @@ from tallyhouse.reports import (
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.lookups import ORDER_STATUS, PAYMENT_STATUS
+from tallyhouse.storage.scratch import materialize
 
 
 def revenue_by_segment(spark: SparkSession, source: str) -> DataFrame:
@@ -140,6 +142,11 @@ def stock_alerts(spark: SparkSession, source: str) -> DataFrame:
     return inventory.stock_alerts(staging.inventory_deliveries, staging.erp_products)
 
 
+def stock_transfers(spark: SparkSession, source: str) -> DataFrame:
+    """Units to move between warehouses, so that spare stock clears alerts before any reorder."""
+    return inventory.stock_transfers(Staging.of(spark, source).inventory_deliveries)
+
+
 def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each spell in which a product was out of stock in a warehouse, and when it ended."""
     return inventory.stockout_episodes(Staging.of(spark, source).inventory)
@@ -148,8 +155,10 @@ def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
 def stock_days_of_cover(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """How many days each product's stock will last at its recent rate of sale."""
     staging = Staging.of(spark, source)
+    since = timestamp(run.days_ago(inventory.SALES_RATE_DAYS))
+    orders = materialize(staging.recent_orders(F.col("created_at") >= since))
     return inventory.stock_days_of_cover(
-        staging.inventory_deliveries, staging.orders, staging.order_items, run.day
+        staging.inventory_deliveries, orders, staging.items_covering(orders), run.day
     )
 
 

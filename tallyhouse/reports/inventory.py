@@ -1,4 +1,4 @@
-"""Stock alerts, stock-outs, days of cover and daily valuation.
+"""Stock alerts and transfers, stock-outs, days of cover and daily valuation.
 
 The windows here are bounded by the calendar or by the number of warehouses: they run over one
 row per day of a warehouse and product, or one row per warehouse of a product.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, or_zero, ratio
@@ -46,6 +46,37 @@ def stock_alerts(inventory: DataFrame, erp_products: DataFrame) -> DataFrame:
     )
 
 
+def stock_transfers(inventory: DataFrame) -> DataFrame:
+    """Moves that lift low stock above its reorder point and leave the giver above its own.
+
+    A product's surpluses are stacked up, largest first, and so are its shortfalls. Each layer
+    of units then goes from the surplus at that height to the shortfall at the same height.
+    """
+    surplus = F.col("quantity_available") - F.greatest("reorder_point", F.lit(0)) - 1
+    largest_first = Window.partitionBy("product_code", "gives").orderBy(
+        F.desc("size"), "warehouse_id"
+    )
+    stacked = (
+        latest_stock(inventory)
+        .where(surplus != 0)
+        .select(*STOCK_KEY, (surplus > 0).alias("gives"), F.abs(surplus).alias("size"))
+        .repartition("product_code")
+        .withColumn("top", F.sum("size").over(largest_first))
+    )
+    downwards = Window.partitionBy("product_code").orderBy(F.desc("top"))
+
+    def at_this_height(side: Column) -> Column:
+        return F.min_by("warehouse_id", F.when(side, F.col("top"))).over(downwards)
+
+    layers = stacked.select(
+        "product_code",
+        at_this_height(F.col("gives")).alias("from_warehouse_id"),
+        at_this_height(~F.col("gives")).alias("to_warehouse_id"),
+        (F.col("top") - F.lead("top", default=0).over(downwards)).alias("units"),
+    )
+    return layers.dropna().where("units > 0")
+
+
 def stockout_episodes(inventory: DataFrame) -> DataFrame:
     """Each unbroken spell without stock. Only a report with stock ends one; a gap doesn't.
 

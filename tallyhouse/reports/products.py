@@ -62,8 +62,7 @@ def margin_by_category(erp_products: DataFrame) -> DataFrame:
 def price_as_of(orders: DataFrame, items: DataFrame, product_versions: DataFrame) -> DataFrame:
     """Every order line with the list price and cost in force when its order was placed."""
     lines = _with_order_time(items, orders, "left")
-    prices = materialize(_prices(product_versions))
-    return as_of_join(lines, prices, "product_code", "ordered_at").select(
+    return as_of_join(lines, _prices(product_versions), "product_code", "ordered_at").select(
         "order_item_id",
         "order_id",
         F.col("product_code").alias("sku"),
@@ -85,11 +84,10 @@ def product_profitability(
     """
     priced = items.dropna(subset=["quantity", "unit_price"])
     lines = sold_lines(orders.where(is_dated_sale()), priced)
-    prices = materialize(_prices(product_versions))
     revenue = (F.col("quantity") * F.col("unit_price") - or_zero("item_discount")).cast(MONEY)
     cost = (F.col("quantity") * F.col("unit_cost")).cast(MONEY)
     monthly = (
-        as_of_join(lines, prices, "product_code", "ordered_at")
+        as_of_join(lines, _prices(product_versions), "product_code", "ordered_at")
         .groupBy("product_code", month_start("ordered_at").alias("month_start"))
         .agg(
             F.sum("quantity").alias("units"),

@@ -13,7 +13,6 @@ from tallyhouse.models.intermediate import payments_by_customer, zero_filled
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.storage.scratch import materialize
 
 # 52 weeks back is the same weekday of the year before.
 PRIOR_YEAR_DAYS = 364
@@ -126,18 +125,15 @@ def revenue_by_historic_country(orders: DataFrame, customer_versions: DataFrame)
 
     ``moved_orders`` counts those that a report on today's addresses would put elsewhere.
     """
-    addresses = materialize(customer_versions.select("customer_id", "valid_from", "country_code"))
+    addresses = customer_versions.select("customer_id", "valid_from", "country_code")
     newest = latest_per_key(addresses, ["customer_id"], "valid_from").select(
         "customer_id", F.col("country_code").alias("country_today")
     )
-    located = as_of_join(orders.where(is_dated_sale()), addresses, "customer_id", "created_at")
-    same_country = F.col("country_code").eqNullSafe(F.col("country_today"))
-    return (
-        lookup(located, newest, "customer_id")
-        .groupBy(month_start("created_at").alias("month_start"), "country_code")
-        .agg(
-            F.count("*").alias("orders_count"),
-            total(order_net_amount()).alias("net_revenue"),
-            F.count_if(F.col("valid_from").isNotNull() & ~same_country).alias("moved_orders"),
-        )
+    has_moved = ~F.col("country_code").eqNullSafe(F.col("country_today"))
+    compared = lookup(addresses, newest, "customer_id").withColumn("has_moved", has_moved)
+    located = as_of_join(orders.where(is_dated_sale()), compared, "customer_id", "created_at")
+    return located.groupBy(month_start("created_at").alias("month_start"), "country_code").agg(
+        F.count("*").alias("orders_count"),
+        total(order_net_amount()).alias("net_revenue"),
+        F.count_if("has_moved").alias("moved_orders"),
     )

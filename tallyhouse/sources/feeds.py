@@ -103,7 +103,9 @@ class Feeds:
         delivery = [*feed.key, feed.stamp]
         content = [F.first(name).alias(name) for name in rows.columns if name not in delivery]
         counted = rows.groupBy(*delivery).agg(*content, F.count("*").alias(COPIES))
-        return _current_rows(feed, counted).select(*rows.columns, COPIES)
+        values = [name for name in counted.columns if name not in feed.key]
+        latest = [F.max_by(name, feed.stamp).alias(name) for name in values]
+        return counted.groupBy(*feed.key).agg(*latest).select(*rows.columns, COPIES)
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's folder as a stream of the files that land in it."""
