@@ -14,12 +14,12 @@ from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes, store
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory, repair_fact
 from tallyhouse.plans.selection import parents_of, select_tables
-from tallyhouse.plans.snapshots import SNAPSHOTS, take_snapshot
+from tallyhouse.plans.snapshots import SNAPSHOTS, publish_histories, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.declared import CHECKS
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.queries.index import QUERIES
-from tallyhouse.session import create_session
+from tallyhouse.session import create_session, size_shuffles
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.streaming.customers import CustomerHistory
@@ -109,9 +109,10 @@ def _repair(args: Namespace) -> None:
 
 
 def _sql(args: Namespace) -> None:
-    """Run Spark SQL on the built models, which it sees as <target>_<layer>__<name>."""
+    """Run Spark SQL on the views <target>_<layer>__<model> and snapshots__<history>."""
     warehouse = _warehouse(args)
     warehouse.publish_all()
+    publish_histories(warehouse.spark, warehouse.root)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -119,7 +120,7 @@ def _query(args: Namespace) -> None:
     """Run a ready-made query on the feeds."""
     query = QUERIES[args.name]
     options = {"run": _run(args)} if "run" in inspect.signature(query).parameters else {}
-    _deliver(query(create_session(), args.source, **options), args)
+    _deliver(query(_feeds(args).spark, args.source, **options), args)
 
 
 def _stream(args: Namespace) -> None:
@@ -131,7 +132,7 @@ def _stream(args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.set_defaults(full_refresh=False, lookups=None, waive=())
+    parser.set_defaults(full_refresh=False, loaded_before=None, lookups=None, waive=())
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: Callable[[ArgumentParser], None]) -> Callable:
@@ -141,22 +142,22 @@ def _parser() -> ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = add(_build, _run_options, _root_option, _selection_options, _waive_option)
+    option = add(_build, _warehouse_options, _selection_options, _waive_option)
     option("--full-refresh", action="store_true", help="rebuild the incremental tables")
     option("--checks", choices=[mode.value for mode in Checking], default=Checking.REPORT.value)
     option("--lookups", help="folder of the status lookups (default: beside the feeds)")
     option("--threads", type=int, default=8, help="tables to work on at once")
 
-    option = add(_check, _run_options, _root_option, _selection_options, _waive_option)
+    option = add(_check, _warehouse_options, _selection_options, _waive_option)
     option("--store-failures", action="store_true", help="keep the failing rows")
 
-    option = add(_backfill, _run_options, _root_option, _output_option)
+    option = add(_backfill, _warehouse_options, _output_option)
     option("--since", required=True, type=datetime.fromisoformat, help="earliest load time")
 
-    option = add(_repair, _run_options, _root_option, _output_option)
+    option = add(_repair, _warehouse_options, _output_option)
     option("name", choices=["fct_orders", "fct_payments"])
 
-    option = add(_sql, _run_options, _root_option, _output_option)
+    option = add(_sql, _warehouse_options, _output_option)
     option("statement")
 
     option = add(_query, _run_options, _output_option)
@@ -167,9 +168,9 @@ def _parser() -> ArgumentParser:
     option("--every", help='interval such as "5 minutes" (default: catch up and stop)')
     option("--files-per-batch", type=int, help="work off a backlog in steps (default: at once)")
 
-    add(_snapshot, _run_options, _root_option)
+    add(_snapshot, _warehouse_options)
     add(_freshness, _run_options)
-    add(_drift, _run_options, _root_option, _output_option)
+    add(_drift, _warehouse_options, _output_option)
     add(_list, _selection_options)
     return parser
 
@@ -177,7 +178,6 @@ def _parser() -> ArgumentParser:
 def _run_options(parser: ArgumentParser) -> None:
     option, now = parser.add_argument, datetime.now(UTC).replace(tzinfo=None)
     option("--source", required=True, help="folder of the raw feeds")
-    option("--loaded-before", type=datetime.fromisoformat, help="ignore later deliveries")
     option("--run-at", type=datetime.fromisoformat, default=now, help="UTC time (default: now)")
     option("--target", default=Run.target, help="environment (default: %(default)s)")
     option("--start-date", type=date.fromisoformat, default=Run.start_date, help="of the calendar")
@@ -189,6 +189,12 @@ def _root_option(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="folder of the warehouse")
 
 
+def _warehouse_options(parser: ArgumentParser) -> None:
+    _run_options(parser)
+    _root_option(parser)
+    parser.add_argument("--loaded-before", type=datetime.fromisoformat, help="ignore later rows")
+
+
 def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the whole result (default: preview it)")
 
@@ -219,7 +225,9 @@ def _run(args: Namespace) -> Run:
 
 
 def _feeds(args: Namespace) -> Feeds:
-    return Feeds(create_session(), args.source, args.loaded_before)
+    feeds = Feeds(create_session(), args.source, args.loaded_before)
+    size_shuffles(feeds.spark, feeds.largest_size())
+    return feeds
 
 
 def _warehouse(args: Namespace) -> Warehouse:

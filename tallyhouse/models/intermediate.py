@@ -6,7 +6,7 @@ order is a single row by the time it meets the other table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, mean, or_zero, total
@@ -99,6 +99,11 @@ def payments_by_customer(pay_customers: DataFrame, payments: DataFrame) -> DataF
     return zero_filled(profiles.join(per_customer, "customer_id", "left"), *measures)
 
 
+def per_stock_key() -> WindowSpec:
+    """A window per warehouse and product. With the product first, it sorts faster."""
+    return Window.partitionBy(*reversed(STOCK_KEY))
+
+
 def latest_stock(inventory: DataFrame) -> DataFrame:
     """The last load of the latest day reported for each warehouse and product."""
     return latest_per_key(inventory, STOCK_KEY, "snapshot_date", "_loaded_at")

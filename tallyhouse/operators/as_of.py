@@ -10,46 +10,55 @@ from tallyhouse.operators.history import with_valid_to
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
+# Cutting this much finer than needed makes one cut enough for most histories.
+HEADROOM = 4
+# Bounds the rows that one cut makes of a long-lived version.
+MAX_SLICES_PER_CUT = 10_000
+
 
 def as_of_join(
-    events: DataFrame, versions: DataFrame, key: str, at: str, versions_per_slice: int = 16
+    events: DataFrame, versions: DataFrame, key: str, at: str, versions_per_slice: int = 64
 ) -> DataFrame:
     """Attach the version of the event's key with the greatest ``valid_from`` up to ``at``.
 
     Every event comes out once, with nulls if no version was in force. A key's ``valid_from``
     values must be distinct and non-null.
 
-    A join on the key alone compares each event with every version of that key. So the history
-    of a key with many versions is cut into equal slices of time, and an event meets only the
-    versions that overlap its slice. All other keys have the single slice 0.
+    A join on the key alone compares each event with every version of that key. So a history
+    with more than ``versions_per_slice`` is cut into equal slices of time, and a slice that is
+    still crowded is cut again. An event meets only the versions that overlap its own slice.
     """
-    versions = materialize(versions)
-    # Stored, the grids have a known size. Few keys have one, so as a rule they are broadcast.
-    grids = materialize(_slice_grids(versions, key, versions_per_slice))
     moment, valid_from, valid_to = F.col(at), F.col("valid_from"), F.col("valid_to")
-
-    overlapped = F.sequence(_slice_of(valid_from), _slice_of(F.coalesce(valid_to, "_grid.end")))
-    spans = (
-        lookup(with_valid_to(versions, key), grids, key)
-        .withColumn("_slice", F.explode(overlapped))
-        .drop("_grid")
-    )
-    sliced = lookup(events, grids, key).withColumn("_slice", _slice_of(moment)).drop("_grid")
+    spans, on = materialize(with_valid_to(versions, key)), [key]
+    while not (crowded := _crowded_slices(spans, on, versions_per_slice)).isEmpty():
+        # Stored, the grids have a known size. They are few, so as a rule they are broadcast.
+        grids, cut = materialize(crowded), f"_slice_{len(on)}"
+        overlapped = F.sequence(_slice_of(valid_from), _slice_of(F.coalesce(valid_to, "_grid.end")))
+        spans = materialize(
+            lookup(spans, grids, *on).withColumn(cut, F.explode(overlapped)).drop("_grid")
+        )
+        events = lookup(events, grids, *on).withColumn(cut, _slice_of(moment)).drop("_grid")
+        on.append(cut)
     in_force = (moment >= valid_from) & (valid_to.isNull() | (moment < valid_to))
-    return lookup(sliced, spans, key, "_slice", where=in_force).drop("_slice", "valid_to")
+    return lookup(events, spans, *on, where=in_force).drop(*on[1:], "valid_to")
 
 
-def _slice_grids(versions: DataFrame, key: str, versions_per_slice: int) -> DataFrame:
-    """The time span and number of slices of each key that needs more than one."""
+def _crowded_slices(spans: DataFrame, on: list[str], limit: int) -> DataFrame:
+    """How to cut each slice with too many versions: from its first change to its last."""
+    count = F.count("*")
     grid = F.struct(
-        F.min("valid_from").alias("start"),
+        F.min("valid_to").alias("start"),
         F.max("valid_from").alias("end"),
-        F.ceil(F.count("*") / versions_per_slice).alias("slices"),
+        F.least(F.ceil(count * HEADROOM / limit), F.lit(MAX_SLICES_PER_CUT)).alias("slices"),
     )
-    return versions.groupBy(key).agg(grid.alias("_grid")).where("_grid.slices > 1")
+    # Two versions can't be parted, as both overlap the slice in which one replaces the other.
+    is_crowded = count > max(limit, 2)
+    return spans.groupBy(*on).agg(F.when(is_crowded, grid).alias("_grid")).dropna(subset="_grid")
 
 
 def _slice_of(moment: Column) -> Column:
+    """Times off the grid go to its nearest slice, and rows without a grid to slice 0."""
     start, end, slices = F.col("_grid.start"), F.col("_grid.end"), F.col("_grid.slices")
-    position = F.floor(seconds_between(start, moment) / seconds_between(start, end) * slices)
-    return F.greatest(F.least(position, slices - 1), F.lit(0))
+    on_grid = F.least(F.greatest(moment, start), end)
+    position = F.floor(seconds_between(start, on_grid) / seconds_between(start, end) * slices)
+    return F.coalesce(position, F.lit(0))

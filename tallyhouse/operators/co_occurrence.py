@@ -12,12 +12,15 @@ from tallyhouse.storage.scratch import materialize
 def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 512) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` found together at least ``min_baskets`` times.
 
-    ``entries`` holds distinct, non-null ``basket`` and ``item`` rows and is read several
-    times. The result counts each pair's common baskets in the column ``baskets``.
+    ``entries`` holds distinct, non-null ``basket`` and ``item`` rows and is read twice. The
+    result counts each pair's common baskets in the column ``baskets``.
 
-    A basket of up to ``block_size`` items gives fewer than that many pairs per entry, so its
-    cost is linear. Larger baskets are counted just as exactly, but see ``_pairs_with_large``.
+    Items too rare to be in such a pair are dropped first. A basket of up to ``block_size``
+    items then gives fewer than that many candidates per entry, so the cost is linear in the
+    entries. Larger baskets are counted just as exactly, but see ``_pairs_with_large``.
     """
+    common = entries.groupBy("item").count().where(F.col("count") >= min_baskets)
+    entries = materialize(lookup(entries, common, "item", how="left_semi"))
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))
     if large.isEmpty():

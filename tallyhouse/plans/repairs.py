@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, timestamp
 from tallyhouse.functions.money import total_or_zero
-from tallyhouse.models.intermediate import STOCK_KEY, orders_with_items
+from tallyhouse.models.intermediate import orders_with_items
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.merge import delete_insert, side_by_side
 from tallyhouse.storage.incremental import partitions_of, upsert
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_copy
 from tallyhouse.storage.tables import Table
 
 AUDITED_ORDER_COLUMNS = (
@@ -69,14 +69,15 @@ def backfill_inventory(table: Table, staging: Staging, loaded_since: date) -> Da
     table.recover()
     reloads = staging.inventory_deliveries.where(F.col("_loaded_at") >= timestamp(loaded_since))
     dates = partitions_of(table, reloads)
-    rebuilt = staging.inventory.where(F.col("snapshot_date").isin(dates))
-    changes = materialize(_inventory_changes(table.read(dates), rebuilt))
-    table.replace_partitions(rebuilt)
+    current = staging.inventory.where(F.col("snapshot_date").isin(dates))
+    with scratch_copy(table.spark, current) as rebuilt:
+        changes = materialize(_inventory_changes(table.read(dates), rebuilt))
+        table.replace_partitions(rebuilt)
     return changes
 
 
 def _inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    key = [*STOCK_KEY, "snapshot_date"]
+    key = ["product_code", "warehouse_id", "snapshot_date"]
     counted = F.struct("quantity_on_hand", "quantity_reserved", "unit_cost").alias("counted")
     old, new = (rows.select(*key, counted, "inventory_value") for rows in (before, after))
     return (

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.staging import Staging
@@ -29,6 +29,9 @@ class Snapshot:
     key: str
     tracked: tuple[str, ...]
 
+    def history(self, spark: SparkSession, root: str) -> Table:
+        return Table(spark, f"{root}/snapshots/{self.name}", Layout(CLOSED_IN_RUN))
+
 
 CUSTOMER_SNAPSHOT = Snapshot(
     "scd_customers",
@@ -51,7 +54,7 @@ def take_snapshot(feeds: Feeds, root: str, snapshot: Snapshot) -> Table:
     A run reads and replaces the open versions and adds a partition for those that it closes.
     Versions closed earlier are neither read nor written again.
     """
-    history = Table(feeds.spark, f"{root}/snapshots/{snapshot.name}", Layout(CLOSED_IN_RUN))
+    history = snapshot.history(feeds.spark, root)
     history.recover()
     current = snapshot.rows(Staging(feeds)).select(snapshot.key, *snapshot.tracked, "updated_at")
     if history.exists():
@@ -63,3 +66,11 @@ def take_snapshot(feeds: Feeds, root: str, snapshot: Snapshot) -> Table:
     closed_in = F.when(F.col("valid_to").isNull(), STILL_OPEN).otherwise(number)
     history.replace_partitions(versions.withColumn(CLOSED_IN_RUN, closed_in), batch_id=number)
     return history
+
+
+def publish_histories(spark: SparkSession, root: str) -> None:
+    """Make each stored history available to ``spark.sql`` as the view ``snapshots__<name>``."""
+    for snapshot in SNAPSHOTS:
+        history = snapshot.history(spark, root)
+        if history.exists():
+            history.read().createOrReplaceTempView(f"snapshots__{snapshot.name}")

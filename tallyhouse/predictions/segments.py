@@ -70,8 +70,8 @@ def _with_axes(buyers: DataFrame) -> DataFrame:
 
 def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, weightCol="customers", predictionCol="segment")
-        return k_means.fit(cells)
+        k_means = KMeans(k=segments, seed=seed, tol=CELL_SIZE / 10, weightCol="customers")
+        return k_means.setPredictionCol("segment").fit(cells)
 
     with JobPool(cells.sparkSession) as pool:
         return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, or_zero, ratio
 from tallyhouse.functions.rules import stock_status
-from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, zero_filled
+from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key, zero_filled
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.overall import with_overall
 from tallyhouse.reports.products import sold_lines
@@ -83,7 +83,7 @@ def stockout_episodes(inventory: DataFrame) -> DataFrame:
     The reports of a spell are those that share the same next day with stock.
     """
     available = F.col("quantity_available")
-    from_then_on = Window.partitionBy(*STOCK_KEY).orderBy(F.desc("snapshot_date"))
+    from_then_on = per_stock_key().orderBy(F.desc("snapshot_date"))
     restocked_on = F.min(F.when(available > 0, F.col("snapshot_date"))).over(from_then_on)
     start, end = F.min("snapshot_date"), F.max("snapshot_date")
     return (
@@ -156,7 +156,7 @@ def inventory_valuation_daily(inventory: DataFrame, erp_products: DataFrame) ->
 
 
 def _daily_changes(inventory: DataFrame, erp_products: DataFrame) -> DataFrame:
-    in_time = Window.partitionBy(*STOCK_KEY).orderBy("snapshot_date")
+    in_time = per_stock_key().orderBy("snapshot_date")
     units, value = or_zero("quantity_on_hand"), or_zero("inventory_value")
     changes = inventory.select(
         *STOCK_KEY,

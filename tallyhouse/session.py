@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A build runs hundreds of stages; these keep the fixed cost of each one down.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "64",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -22,6 +24,11 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+PARQUET_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, tracking shuffle blocks costs more than spilling larger partitions does.
+MAX_PARTITIONS = 100_000
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -33,6 +40,18 @@ def create_session(
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for the input, unless a number has been chosen.
+
+    Adaptive execution merges partitions that turn out small, but it never divides those of an
+    aggregate or a window.
+    """
+    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
+        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        spark.conf.set(INITIAL_PARTITIONS, max(needed, usual))
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs keep the caller's job group, tags and scheduler pool."""
 

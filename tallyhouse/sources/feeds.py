@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.schemas import Feed
+from tallyhouse.sources.schemas import FEEDS, Feed
 from tallyhouse.storage import files
 from tallyhouse.storage.pruning import where_recent
 
@@ -64,6 +64,10 @@ class Feeds:
     def path(self, feed: Feed) -> str:
         return f"{self.location}/{feed.name}.parquet"
 
+    def largest_size(self) -> int:
+        """The bytes of the largest feed, which make for the largest shuffle."""
+        return max(files.size(self.spark, self.path(feed)) for feed in FEEDS.values())
+
     def deliveries(self, feed: Feed) -> DataFrame:
         """Every delivered row, with superseded versions and copies."""
         if feed in self.left_out:
@@ -108,7 +112,7 @@ class Feeds:
         return counted.groupBy(*feed.key).agg(*latest).select(*rows.columns, COPIES)
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
-        """The feed's folder as a stream of the files that land in it."""
+        """The feed's folder as a stream of all rows that land in it, whenever they were loaded."""
         limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
         return self.spark.readStream.schema(feed.schema).options(**limit).parquet(self.path(feed))
 

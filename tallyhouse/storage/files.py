@@ -24,6 +24,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file or folder, 0 if there is none."""
+    file_system, location = locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import stock_status
-from tallyhouse.models.intermediate import STOCK_KEY, latest_stock
+from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key
 from tallyhouse.models.staging import stage_inventory
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import ERP_INVENTORY
@@ -69,7 +69,7 @@ def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
     timeline = standing.withColumn("is_new", F.lit(False)).unionByName(
         per_load.withColumn("is_new", F.lit(True))
     )
-    in_load_order = Window.partitionBy(*STOCK_KEY).orderBy("is_new", "_loaded_at")
+    in_load_order = per_stock_key().orderBy("is_new", "_loaded_at")
     recency = F.struct("snapshot_date", "_loaded_at")
     return (
         timeline.withColumn("decides", recency == F.max(recency).over(in_load_order))

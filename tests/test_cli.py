@@ -10,7 +10,7 @@ from tests.feeds import deliver, stock_key
 @pytest.fixture
 def tallyhouse(spark, clean_source, tmp_path, monkeypatch):
     """Run a command on the test's feeds and warehouse, and return its exit status."""
-    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    monkeypatch.setattr(cli, "create_session", spark.newSession)
 
     def run(command, *arguments, at="2025-07-01T06:00"):
         root = [] if command in ("freshness", "query") else ["--root", str(tmp_path / "tables")]
@@ -73,5 +73,6 @@ def test_a_query_runs_as_of_the_given_time(spark, tallyhouse, tmp_path):
 def test_snapshots_are_shared_by_targets_and_streams_are_not(tallyhouse, tmp_path):
     assert tallyhouse("snapshot", "--target", "dev") == 0
     assert tallyhouse("stream", "payments", "--target", "dev") == 0
+    assert tallyhouse("sql", "SELECT * FROM snapshots__scd_products") == 0
 
     assert {path.name for path in (tmp_path / "tables").iterdir()} == {"snapshots", "dev_streams"}

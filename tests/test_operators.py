@@ -76,6 +76,18 @@ def test_as_of_join_finds_the_version_in_force(spark, draw, versions_per_slice):
     assert_rows(joined.select("number", "version"), expected)
 
 
+def test_an_outlying_date_does_not_make_the_as_of_join_quadratic(spark):
+    ticks = spark.range(300_000).selectExpr(
+        "'hot' AS key", "id", "TIMESTAMP_NTZ '2025-01-01' + make_dt_interval(0, 0, 0, id) AS at"
+    )
+    outlier = frame(spark, ticks.schema.toDDL(), [("hot", -1, datetime(9999, 12, 31))])
+    versions = ticks.union(outlier).toDF("key", "version", "valid_from")
+
+    joined = as_of_join(ticks, versions, "key", "at")
+
+    assert_rows(joined.groupBy(F.col("id") == F.col("version")).count(), [(True, 300_000)])
+
+
 def test_neighbours_are_found_within_and_across_hours(spark, draw):
     keys = ["hot", "hot", "hot", "hot", "rare", None]
     rows = [(draw.choice(keys), minutes(draw.randrange(0, 900, 10)), n) for n in range(120)]
@@ -124,9 +136,12 @@ def test_frequent_pairs_are_exact_whatever_the_basket_sizes(spark, draw, min_bas
 
 def test_two_giant_baskets_are_counted_without_being_expanded(spark):
     giants = spark.range(200_000).selectExpr("id % 2 AS basket", "id div 2 AS item")
+    singles = spark.range(100_000).selectExpr("id + 10 AS basket", "id AS item")
     small = frame(spark, "basket bigint, item bigint", [(2, 5), (2, 70_000), (2, -1)])
 
-    assert_rows(frequent_pairs(giants.union(small), min_baskets=3), [(5, 70_000, 3)])
+    pairs = frequent_pairs(giants.union(singles).union(small), min_baskets=3)
+
+    assert_rows(pairs, [(5, 70_000, 3)])
 
 
 def test_components_join_up_long_chains_stars_and_loops(spark, draw):

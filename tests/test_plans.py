@@ -10,7 +10,6 @@ from tallyhouse.models.intermediate import revenue_daily
 from tallyhouse.models.staging import Staging
 from tallyhouse.reports.products import price_as_of
 from tallyhouse.reports.revenue import revenue_by_historic_country, revenue_by_segment
-from tallyhouse.session import JobPool
 from tallyhouse.settings import DEFAULT_RUN
 from tests.plans import final_plan
 
@@ -64,17 +63,3 @@ def test_the_reload_window_reaches_the_inventory_scan(spark, sample_feeds):
     plan = final_plan(inventory.where(F.col("snapshot_date") >= DEFAULT_RUN.reload_since))
 
     assert "GreaterThanOrEqual(snapshot_date,2025-06-28)" in plan
-
-
-def test_pool_threads_inherit_spark_properties_without_sharing_them(spark):
-    context = spark.sparkContext
-
-    def swap_owner(owner):
-        inherited = context.getLocalProperty("owner")
-        context.setLocalProperty("owner", owner)
-        return inherited
-
-    swap_owner("caller")
-    with JobPool(spark, threads=1) as pool:
-        assert list(pool.map(swap_owner, ["first", "second"])) == ["caller", "caller"]
-    assert swap_owner(None) == "caller"

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.queries.plain_sql import plain_sql
 from tallyhouse.queries.predictions import (
     churn_prediction,
     customer_clusters,
@@ -16,62 +17,12 @@ from tallyhouse.queries.predictions import (
 )
 from tests.compare import assert_matches_sql
 
-KNOWN_SALES = """
-WITH sales AS (
-    SELECT *, created_at::DATE AS day, greatest(total_price, 0) AS spend
-    FROM (SELECT DISTINCT ON (id) * FROM shop_orders ORDER BY _fivetran_synced DESC)
-    WHERE status <> 'cancelled' AND created_at IS NOT NULL
-), purchases AS (
-    SELECT * FROM sales WHERE customer_id IN (SELECT id FROM shop_customers)
-), demand AS (
-    SELECT sku AS product_code, day, quantity
-    FROM (SELECT DISTINCT ON (id) * FROM shop_order_line ORDER BY _fivetran_synced DESC) line
-    JOIN sales ON sales.id = line.order_id
-    WHERE quantity > 0 AND sku IN (SELECT product_code FROM erp_products)
-)
-"""
-# Each query's learned column, and a statement of all its other columns.
+# Each query's learned column, and the plain SQL statement of all its other columns.
 OBSERVED = {
-    churn_prediction: (
-        "churn_probability",
-        """
-        SELECT
-            customer_id, count(*) FILTER (day < '2025-04-02') AS prior_orders,
-            DATE '2025-04-02' - max(day) FILTER (day < '2025-04-02') AS recency_days,
-            NOT bool_or(day BETWEEN '2025-04-02' AND '2025-06-30') AS churned
-        FROM purchases GROUP BY customer_id HAVING prior_orders > 0
-        """,
-    ),
-    customer_value_prediction: (
-        "predicted_spend",
-        """
-        SELECT
-            customer_id,
-            sum(if(day BETWEEN '2025-01-02' AND '2025-04-01', spend, 0)) AS recent_spend,
-            sum(if(day BETWEEN '2025-04-02' AND '2025-06-30', spend, 0)) AS actual_spend
-        FROM purchases GROUP BY customer_id HAVING min(day) < '2025-04-02'
-        """,
-    ),
-    customer_clusters: (
-        "segment",
-        """
-        SELECT
-            customer_id, greatest(DATE '2025-07-01' - max(day), 0) AS recency_days,
-            count(*) AS frequency, sum(spend) AS spend
-        FROM purchases GROUP BY customer_id
-        """,
-    ),
-    product_demand_forecast: (
-        "forecast_units",
-        """
-        SELECT
-            product_code, DATE '2025-06-03' + 7 * week::INT AS week_start,
-            sum(if(day BETWEEN '2025-05-27' AND '2025-06-02', quantity, 0)) AS last_week_units,
-            sum(if(day - DATE '2025-06-03' - 7 * week BETWEEN 0 AND 6, quantity, 0)) AS actual_units
-        FROM demand, range(4) weeks(week)
-        GROUP BY product_code, week HAVING min(day) < '2025-06-03'
-        """,
-    ),
+    churn_prediction: ("churn_probability", "churn_outcomes"),
+    customer_value_prediction: ("predicted_spend", "spend_outcomes"),
+    customer_clusters: ("segment", "buyer_measures"),
+    product_demand_forecast: ("forecast_units", "demand_outcomes"),
 }
 
 
@@ -124,7 +75,7 @@ def test_odd_rows_get_exact_facts_and_usable_estimates(spark, request, feeds, qu
 
     result = query(spark, source)
 
-    assert_matches_sql(result.drop(learned).collect(), KNOWN_SALES + statement, source)
+    assert_matches_sql(result.drop(learned).collect(), plain_sql(statement), source)
     assert all(0 <= row[0] < float("inf") for row in result.select(learned).collect())
 
 
