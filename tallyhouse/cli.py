@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes, store_failures
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory, repair_fact
-from tallyhouse.plans.selection import parents_of, select_tables
+from tallyhouse.plans.selection import LABELS, parents_of, select_tables
 from tallyhouse.plans.snapshots import SNAPSHOTS, publish_histories, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.declared import CHECKS
@@ -50,7 +50,8 @@ def _build(args: Namespace) -> int:
     """Bring tables up to date and check them. A gated build exits with 1 after a failure."""
     checking = Checking(args.checks)
     outcomes = build(_warehouse(args), _selected(args), checking, args.threads)
-    _print_outcomes(outcomes)
+    if checking is not Checking.SKIP:
+        _print_outcomes(outcomes)
     return _exit_status(outcomes) if checking is Checking.GATE else 0
 
 
@@ -206,7 +207,8 @@ def _waive_option(parser: ArgumentParser) -> None:
 
 def _selection_options(parser: ArgumentParser) -> None:
     option = parser.add_argument
-    option("--select", nargs="+", default=[], help="model names, layers or tags (default: all)")
+    hint = "model names, layers or tags (default: all)"
+    option("--select", nargs="+", default=[], choices=LABELS, metavar="LABEL", help=hint)
     option("--upstream", action="store_true", help="add what they are built from")
     option("--downstream", action="store_true", help="add what is built from them")
     option("--with-sources", action="store_true", help="add the raw feeds that they read")

@@ -43,6 +43,11 @@ class Model:
     is_view: bool = False
     tags: tuple[str, ...] = ()
 
+    @property
+    def labels(self) -> tuple[str, ...]:
+        """What it can be selected by."""
+        return (self.name, self.layer, *self.tags)
+
 
 def _load_payments(table: Table, warehouse: Warehouse) -> None:
     loads.load_staged_feed(table, warehouse.feeds, PAY_PAYMENTS, stage_payments, warehouse.run)

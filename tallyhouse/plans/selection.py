@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.sources.schemas import FEEDS
 
+LABELS = sorted({label for model in MODELS.values() for label in model.labels})
+
 
 def select_tables(
     labels: Iterable[str] = (),
@@ -46,7 +48,7 @@ def parents_of(name: str) -> tuple[str, ...]:
 
 
 def _labelled(label: str) -> list[str]:
-    names = [name for name, model in MODELS.items() if label in (name, model.layer, *model.tags)]
+    names = [name for name, model in MODELS.items() if label in model.labels]
     if not names:
         raise ValueError(f"no model has the name, layer or tag {label!r}")
     return names

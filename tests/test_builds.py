@@ -1,5 +1,6 @@
 """Whole builds: selection, gating, targets and reruns."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -10,11 +11,13 @@ from tallyhouse.plans.audit import recorded_outcomes
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.drills import interrupted_build
-from tallyhouse.plans.selection import select_tables
+from tallyhouse.plans.selection import parents_of, select_tables
+from tallyhouse.queries.builds import warehouse_gated_build
+from tallyhouse.queries.plain_sql import plain_sql
 from tallyhouse.settings import DEFAULT_RUN
 from tallyhouse.sources.feeds import MissingColumnsError
 from tallyhouse.storage.tables import TableUnavailableError
-from tests.compare import assert_rows, data_files
+from tests.compare import assert_rows, data_files, run_sql
 from tests.feeds import deliver
 
 SUPPLY_CHAIN = select_tables(["supply_chain"], upstream=True)
@@ -58,6 +61,30 @@ def test_clean_feeds_pass_every_gate(spark, clean_source, next_run):
     assert_rows(spark.sql("SELECT unit_price FROM prod_staging__stg_order_items"), [(10,)])
 
 
+def test_the_gated_build_agrees_with_the_checks_in_plain_sql(spark, hostile_feeds):
+    suites = ["sources", "shop_staging", "pay_staging", "erp_staging", "dimensions", "core_facts"]
+    failed_checks = Counter(
+        result["table_name"]
+        for suite in [*suites, "inventory_fact"]
+        for result in run_sql(plain_sql(f"check_{suite}"), hostile_feeds)
+        if not result["passed"]
+    )
+    expected = {}
+    for name in select_tables(sources=True):
+        if any(expected[parent] != ("passed", 0) for parent in parents_of(name)):
+            expected[name] = ("skipped", 0)
+        else:
+            expected[name] = ("failed" if failed_checks[name] else "passed", failed_checks[name])
+
+    report = warehouse_gated_build(spark, hostile_feeds)
+
+    assert {status for status, _ in expected.values()} == {"passed", "failed", "skipped"}
+    assert_rows(
+        report.select("table_name", "status", "checks_failed"),
+        [(name, *outcome) for name, outcome in expected.items()],
+    )
+
+
 def test_a_failure_holds_back_only_its_descendants_until_it_is_waived(clean_source, next_run):
     build(next_run(), SUPPLY_CHAIN, Checking.GATE)
     deliver(clean_source, "erp_products", [FREE_PRODUCT])
