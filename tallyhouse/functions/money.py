@@ -12,8 +12,7 @@ MONEY = "decimal(18,2)"
 
 def cents_to_dollars(cents: Column | str, precision: int = 2) -> Column:
     """Whole currency units: exact at two decimals, rounded half away from zero at fewer."""
-    amount = F.col(cents) if isinstance(cents, str) else cents
-    return (amount * F.lit(Decimal("0.01"))).cast(f"decimal(18,{precision})")
+    return (_column(cents) * F.lit(Decimal("0.01"))).cast(f"decimal(18,{precision})")
 
 
 def or_zero(value: Column | str) -> Column:
@@ -21,8 +20,11 @@ def or_zero(value: Column | str) -> Column:
 
 
 def total(amount: Column | str) -> Column:
-    """Aggregate: the sum of the non-null amounts, null without any."""
-    return F.sum(amount).cast(MONEY)
+    """Aggregate: the sum of the non-null amounts, null without any.
+
+    It is taken in whole cents, which Spark adds faster than the wide decimals of a money sum.
+    """
+    return cents_to_dollars(F.sum((_column(amount) * 100).cast("bigint")))
 
 
 def total_or_zero(amount: Column | str) -> Column:
@@ -43,3 +45,7 @@ def ratio(part: Column, whole: Column) -> Column:
 def rounded_percent(part: Column, whole: Column) -> Column:
     """A percentage at two decimals, halves away from zero, null when ``whole`` is 0."""
     return F.try_divide(part * 100, whole).cast(MONEY)
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

@@ -113,8 +113,11 @@ class Feeds:
 
     def stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
         """The feed's folder as a stream of all rows that land in it, whenever they were loaded."""
-        limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        return self.spark.readStream.schema(feed.schema).options(**limit).parquet(self.path(feed))
+        # By default Spark would pass over a file dated a week before the newest that it has seen.
+        reader = self.spark.readStream.schema(feed.schema).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.path(feed))
 
     def _current_among_recent(self, feed: Feed, is_recent: Column) -> DataFrame:
         rows = self.deliveries(feed)

@@ -1 +1 @@
-"""Where results are kept: Parquet tables, session views and scratch folders."""
+"""Where results are kept: Parquet tables, batch logs and scratch folders."""

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as feed files land.
 
 Rows may be restated weeks later and none may be dropped, so there are no watermarks. Each job
-keeps its state in Parquet tables, and can take a batch twice without counting it twice.
+keeps its state in Parquet, and can take a batch twice without counting it twice.
 """

@@ -15,7 +15,7 @@ from tallyhouse.storage.pruning import where_key_in
 
 @dataclass(frozen=True)
 class Changes:
-    """The rows that a batch makes current, and the stored rows that they supersede."""
+    """The rows that a batch makes current, and the earlier ones that they supersede."""
 
     added: DataFrame
     removed: DataFrame
@@ -48,9 +48,7 @@ def record_changes(log: BatchLog, batch: DataFrame, batch_id: int, key: str) ->
 
 def add_totals(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:
     """Add the increments to the stored totals of the same key. A null key is a key too."""
-    sums = [
-        F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name != key
-    ]
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name != key]
     return stored.select(*increments.columns).union(increments).groupBy(key).agg(*sums)
 
 

@@ -1,5 +1,6 @@
 """Write small raw feeds for tests. All names, emails and phone numbers in them are made up."""
 
+import os
 import random
 import re
 import shutil
@@ -33,10 +34,10 @@ FROM_TEXT = {
 }
 
 
-def deliver(folder, name, rows):
+def deliver(folder, name, rows, file_time=None):
     """Add a file to a feed. Columns left out are null, and ``loaded`` is the load stamp.
 
-    Dates, times and decimals may be given as text.
+    Dates, times and decimals may be given as text. ``file_time`` is in seconds since 1970.
     """
     feed = FEEDS[name]
     columns = {}
@@ -47,9 +48,11 @@ def deliver(folder, name, rows):
         parsed = [parse(value) if isinstance(value, str) else value for value in values]
         columns[column] = pa.array(parsed, ARROW_TYPES[kind])
     assert {key for row in rows for key in row} <= {"loaded", *columns}
-    path = Path(folder, f"{name}.parquet")
-    path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(columns), path / f"{uuid.uuid4().hex}.parquet")
+    file = Path(folder, f"{name}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.table(columns), file)
+    if file_time is not None:
+        os.utime(file, (file_time, file_time))
 
 
 def write_feeds(folder, **rows):

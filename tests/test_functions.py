@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Calendar, add_months, seconds_between
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.money import cents_to_dollars, rounded_percent
+from tallyhouse.functions.money import cents_to_dollars, rounded_percent, total
 from tallyhouse.functions.rules import customer_lifecycle, customer_tier, stock_status
 from tallyhouse.settings import Run
 from tests.compare import frame
@@ -30,6 +30,14 @@ def test_cents_stay_exact_beyond_double_precision(spark):
     assert_gives(spark, "cents bigint", cents_to_dollars("cents"), cases)
 
 
+def test_totals_are_exact_up_to_the_largest_amount(spark):
+    amounts = [(Decimal("9999999999999999.99"),), (Decimal("0.01"),), (Decimal("-0.02"),), (None,)]
+
+    summed = frame(spark, "amount decimal(18,2)", amounts).agg(total("amount"))
+
+    assert summed.first()[0] == Decimal("9999999999999999.98")
+
+
 def test_fewer_decimals_round_halves_away_from_zero(spark):
     cases = {(149,): 1, (250,): 3, (-250,): -3}
     assert_gives(spark, "cents bigint", cents_to_dollars("cents", precision=0), cases)

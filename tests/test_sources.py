@@ -1,6 +1,5 @@
 """Reading the raw feeds and the status lookups."""
 
-import os
 from datetime import datetime
 from pathlib import Path
 
@@ -12,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 from tallyhouse.sources.feeds import COPIES, Feeds, MissingColumnsError, read_declared
 from tallyhouse.sources.lookups import ORDER_STATUS
 from tallyhouse.sources.schemas import SHOP_ORDER_LINE, SHOP_ORDERS
-from tests.compare import assert_rows, data_files
+from tests.compare import assert_rows
 from tests.feeds import deliver
 from tests.plans import files_read
 
@@ -65,10 +64,7 @@ def test_a_superseded_delivery_is_not_revived_by_asking_for_it(spark, source):
 )
 def test_files_older_than_a_batch_are_skipped(spark, tmp_path, file_times, files_needed):
     for day, written_at in enumerate(file_times, start=1):
-        before = data_files(tmp_path / "shop_orders.parquet")
-        deliver(tmp_path, "shop_orders", [{"id": day, "loaded": f"2025-01-0{day}"}])
-        (file,) = data_files(tmp_path / "shop_orders.parquet") - before
-        os.utime(file, (written_at, written_at))
+        deliver(tmp_path, "shop_orders", [{"id": day, "loaded": f"2025-01-0{day}"}], written_at)
 
     batch = Feeds(spark, str(tmp_path)).current_after(SHOP_ORDERS, datetime(2025, 1, 2))
 

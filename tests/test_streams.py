@@ -119,3 +119,14 @@ def test_a_day_whose_last_sale_is_cancelled_disappears(spark, source, tmp_path):
     catch_up(job, source)
 
     assert job.read().isEmpty()
+
+
+def test_a_file_counts_even_if_it_lands_with_an_old_date(spark, source, tmp_path):
+    job = CurrentPayments(spark, str(tmp_path / "job"))
+    deliver(source, "pay_payments", [{"id": 1}])
+    catch_up(job, source)
+
+    deliver(source, "pay_payments", [{"id": 2}], file_time=1)
+    catch_up(job, source)
+
+    assert_rows(job.read().select("payment_id"), [(1,), (2,)])
