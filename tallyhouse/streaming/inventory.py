@@ -12,10 +12,8 @@ from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_ke
 from tallyhouse.models.staging import stage_inventory
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import ERP_INVENTORY
-from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.logs import BatchLog
-from tallyhouse.storage.pruning import where_key_in
-from tallyhouse.storage.tables import Table, by_bucket
+from tallyhouse.storage.tables import Table
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -29,7 +27,8 @@ class StockAlerts(StreamJob):
 
     @cached_property
     def levels(self) -> Table:
-        return self.table("stock_levels", by_bucket("product_code", self.buckets))
+        """Replaced whole by each batch, since a load reports on nearly every product."""
+        return self.table("stock_levels")
 
     @cached_property
     def alerts(self) -> BatchLog:
@@ -49,11 +48,9 @@ class StockAlerts(StreamJob):
         self.levels.recover()
         if self.levels.last_batch_id() == batch_id:
             return
-        standing = batch.limit(0)
-        if self.levels.exists():
-            standing = where_key_in(self.levels.read(), batch, "product_code")
+        standing = self.levels.read() if self.levels.exists() else batch.limit(0)
         self.alerts.append(batch_id, status_changes(standing, batch))
-        upsert(self.levels, batch, "product_code", _keep_latest_stock, batch_id)
+        self.levels.overwrite(latest_stock(standing.unionByName(batch)), batch_id)
 
     def read(self) -> DataFrame:
         return self.alerts.read()
@@ -85,7 +82,3 @@ def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
             "quantity_available",
         )
     )
-
-
-def _keep_latest_stock(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    return latest_stock(stored.unionByName(batch))

@@ -62,7 +62,7 @@ class StreamJob(ABC):
             .start()
         )
 
-    def table(self, name: str, layout: Layout) -> Table:
+    def table(self, name: str, layout: Layout | None = None) -> Table:
         return Table(self.spark, f"{self.folder}/{name}", layout)
 
     def log(self, name: str) -> BatchLog:
