@@ -77,9 +77,12 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: R
         table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
         return
     updated = staging.recent_orders(F.col("updated_at") > timestamp(mark))
-    with scratch_copy(table.spark, updated) as orders:
+    placed = table.read().select("order_id", "created_at")
+    with (
+        scratch_copy(table.spark, updated) as orders,
+        scratch_copy(table.spark, where_key_in(placed, orders, "order_id")) as known,
+    ):
         # Stored orders keep their line measures, so only the new ones need their lines.
-        known = where_key_in(table.read(), orders, "order_id")
         items = staging.items_covering(orders.join(known, "order_id", "left_anti"))
         batch = fct_orders(orders, items, customers, run)
         merge = partial(merge_columns, batch=batch, key="order_id", update=CHANGEABLE_ORDER_COLUMNS)
