@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rules import stock_status
 from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key
 from tallyhouse.models.staging import stage_inventory
-from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.sources.schemas import ERP_INVENTORY
 from tallyhouse.storage.logs import BatchLog
 from tallyhouse.storage.tables import Table
@@ -57,21 +58,14 @@ class StockAlerts(StreamJob):
 
 
 def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
-    """The status changes that ``reports`` cause, load by load, from the ``standing`` levels.
-
-    A report decides only if it is the newest so far; a reload of an older day doesn't. The
-    window runs over one report per load.
-    """
-    per_load = latest_per_key(reports, [*STOCK_KEY, "_loaded_at"], "snapshot_date")
+    """The status changes that ``reports`` cause, load by load, from the ``standing`` levels."""
     timeline = standing.withColumn("is_new", F.lit(False)).unionByName(
-        per_load.withColumn("is_new", F.lit(True))
+        reports.withColumn("is_new", F.lit(True))
     )
-    in_load_order = per_stock_key().orderBy("is_new", "_loaded_at")
-    recency = F.struct("snapshot_date", "_loaded_at")
+    deciding = _without_outdated(timeline).distinct()
     return (
-        timeline.withColumn("decides", recency == F.max(recency).over(in_load_order))
-        .where("decides")
-        .withColumn("previous_status", F.lag("stock_status", 1, "in_stock").over(in_load_order))
+        with_previous(deciding, ["product_code", "warehouse_id"], ["_loaded_at"], "stock_status")
+        .withColumn("previous_status", F.coalesce("previous.stock_status", F.lit("in_stock")))
         .where("is_new AND stock_status != previous_status")
         .select(
             *STOCK_KEY,
@@ -82,3 +76,21 @@ def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
             "quantity_available",
         )
     )
+
+
+def _without_outdated(reports: DataFrame) -> DataFrame:
+    """Drop the reports that came with or after one of a later day.
+
+    The window runs over one row per day, however often that day was reloaded.
+    """
+    later_days = (
+        per_stock_key().orderBy(F.desc("snapshot_date")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    overtaken = (
+        reports.groupBy(*STOCK_KEY, "snapshot_date")
+        .agg(F.min("_loaded_at").alias("first_load"), F.max("_loaded_at").alias("last_load"))
+        .withColumn("outdated_at", F.min("first_load").over(later_days))
+        .where("last_load >= outdated_at")
+    )
+    too_late = F.col("_loaded_at") >= F.col("outdated_at")
+    return lookup(reports, overtaken, *STOCK_KEY, "snapshot_date", how="left_anti", where=too_late)
