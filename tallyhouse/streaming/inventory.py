@@ -6,12 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.rules import stock_status
 from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key
 from tallyhouse.models.staging import stage_inventory
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.neighbours import with_previous
+from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import ERP_INVENTORY
 from tallyhouse.storage.logs import BatchLog
 from tallyhouse.storage.tables import Table
@@ -35,6 +37,13 @@ class StockAlerts(StreamJob):
     def alerts(self) -> BatchLog:
         return self.log("stock_alerts")
 
+    def start(
+        self, landing: Feeds, every: str | None = None, files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        if files_per_batch:
+            raise ValueError("files_per_batch could split a load, and so raise false alerts")
+        return super().start(landing, every)
+
     def stage(self, reports: DataFrame) -> DataFrame:
         return stage_inventory(reports).select(
             *STOCK_KEY,

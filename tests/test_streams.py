@@ -108,6 +108,11 @@ def test_a_crash_at_any_write_logs_each_alert_once(spark, source, tmp_path):
     assert_rows(job.read().selectExpr("day(loaded_at) AS day", "stock_status"), expected)
 
 
+def test_stock_alerts_refuse_to_split_loads(spark, source, tmp_path):
+    with pytest.raises(ValueError, match="split a load"):
+        StockAlerts(spark, str(tmp_path / "job")).start(Feeds(spark, source), files_per_batch=1)
+
+
 def test_a_day_whose_last_sale_is_cancelled_disappears(spark, source, tmp_path):
     job = DailyRevenue(spark, str(tmp_path / "job"))
     sale = {"id": 1, "status": "open", "total_price": "5.00", "created_at": "2025-01-01"}
