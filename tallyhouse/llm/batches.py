@@ -8,13 +8,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
 from tallyhouse.llm.columns import or_empty
 
-SLICE_BYTES = 4 * 2**20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 # A word is a run of a-z, 0-9 and non-ASCII characters, once A-Z are lower-cased.
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -48,10 +51,6 @@ def runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return map(slice, starts, [*starts[1:], len(sizes)])
 
 
-def text_runs(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
-    return runs(pc.binary_length(texts).to_numpy(), limit)
-
-
 def map_texts(
     text: Column | str, compute: Callable[[pa.Array], pa.Array], returns: pa.DataType
 ) -> Column:
@@ -59,7 +58,38 @@ def map_texts(
 
     @F.arrow_udf(from_arrow_type(returns))
     def over_texts(texts: pa.Array) -> pa.Array:
-        results = [compute(texts[run]) for run in text_runs(texts)]
+        results = [compute(texts[run]) for run in _text_runs(texts, SLICE_BYTES)]
         return pa.chunked_array(results, returns).combine_chunks()
 
+    _limit_batches(SparkSession.active())
     return over_texts(or_empty(text))
+
+
+def map_slices(
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    slice_bytes: int = SLICE_BYTES,
+) -> DataFrame:
+    """Like ``mapInArrow``, with about ``slice_bytes`` of the never-null ``text`` in each batch."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(b[run] for b in batches for run in _text_runs(b["text"], slice_bytes))
+        # The worker outlives its task, and would keep Arrow's spare memory while it idles.
+        pa.default_memory_pool().release_unused()
+
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(over_slices, schema)
+
+
+def _text_runs(texts: pa.Array, limit: int) -> Iterator[slice]:
+    return runs(pc.binary_length(texts).to_numpy(), limit)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have the session send small batches, unless a size has been chosen.
+
+    Both the JVM and the Python worker hold a batch several times over, all outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)

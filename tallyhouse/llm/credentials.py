@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.automata import Automaton, infer_automaton, log_likelihood
-from tallyhouse.llm.batches import as_bytes, map_texts, text_runs
+from tallyhouse.llm.batches import as_bytes, map_slices, map_texts
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.storage.scratch import scratch_copy
 
@@ -108,7 +108,7 @@ def fit_secret_model(
     background is counted over all the text of the corpus.
     """
     texts = docs.select(or_empty("text").alias("text"))
-    surveyed = texts.mapInArrow(_survey, "kind string, value string, pair long, count long")
+    surveyed = map_slices(texts, _survey, "kind string, value string, pair long, count long")
     with scratch_copy(docs.sparkSession, surveyed) as stored:
         labelled = stored.select("kind", "value")
         if credentials is not None:
@@ -213,7 +213,7 @@ def _pairs(texts: list[bytes]) -> np.ndarray:
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In one pass: the values that the patterns label, and the counts of character pairs."""
     counts = np.zeros(_ASCII**2, np.int64)
-    for texts in (batch["text"][run] for batch in batches for run in text_runs(batch["text"])):
+    for texts in (batch["text"] for batch in batches):
         counts += np.bincount(_pairs(as_bytes(texts)), minlength=len(counts))
         labelled = [
             {"kind": span.kind, "value": text[span.start : span.end]}

@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import TEXT_START, as_bytes, runs, text_runs, tokenize
+from tallyhouse.llm.batches import BATCH_BYTES, TEXT_START, as_bytes, map_slices, runs, tokenize
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.identity import document_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
-SEGMENT_BYTES = 8 * 2**20
+SEGMENT_BYTES = BATCH_BYTES
 BLOCK_BYTES = 16 * 2**20
 CANDIDATES_AT_ONCE = 2**19
 POSITION_BITS = 32
@@ -56,14 +56,13 @@ def build_index(
     """
     texts = docs.select(document_key(), or_empty("text").alias("text"))
 
-    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segments = (rows[run] for rows in batches for run in text_runs(rows["text"], segment_bytes))
+    def invert(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, segment in enumerate(segments, TaskContext.get().partitionId() << 32):
             yield from _invert(number, segment).to_batches()
 
     columns = "segment long, term string, count long, gaps binary, document long"
     schema = StructType.fromDDL(columns).add("key", texts.schema.toNullable()["key"].dataType)
-    index = texts.mapInArrow(invert, schema)
+    index = map_slices(texts, invert, schema, segment_bytes)
     if path is None:
         return materialize(index)
     index.write.parquet(path)

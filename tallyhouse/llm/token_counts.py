@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyhouse.llm.batches import text_runs
+from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.columns import or_empty
 
 # The pre-tokens of byte-level BPE: contractions, letters, numbers, symbols and white space.
@@ -120,7 +120,7 @@ def _map_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(tokenizer)
-        for batch in (whole[run] for whole in batches for run in text_runs(whole["text"])):
+        for batch in batches:
             rows = zip(*(column.to_pylist() for column in batch.columns[1:]))
             results = [
                 (text, (tree.chars, tree.tokens), tree.tokens[1], encoded)
@@ -131,7 +131,7 @@ def _map_documents(
 
     schema = StructType([inputs.schema["carried"], *from_arrow_schema(_COUNTED)])
     kept = [f"carried.{name}" for name in others]
-    return inputs.mapInArrow(run, schema).select(*kept, *_COUNTED.names)
+    return map_slices(inputs, run, schema).select(*kept, *_COUNTED.names)
 
 
 @dataclass

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tallyhouse.llm.batches import as_bytes, map_texts, text_runs, tokenize
+from tallyhouse.llm.batches import BATCH_BYTES, as_bytes, map_slices, map_texts, tokenize
 from tallyhouse.llm.training import MAX_LABELLED, Calibration, fit_isotonic, labelled_texts
 from tallyhouse.storage.scratch import scratch_copy
 
@@ -146,7 +146,7 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (whole[run] for whole in batches for run in text_runs(whole["text"])):
+    for batch in batches:
         bigrams, owners = _bigrams(batch["text"])
         before = np.where(np.diff(owners, prepend=-1), 0, np.roll(bigrams, 1) >> WORD_BITS)
         order = np.argsort(bigrams, kind="stable")
@@ -180,8 +180,9 @@ def _count(examples: DataFrame, min_count: int) -> DataFrame:
     shared = entry(_RARE_AFTER, F.shiftright(bigram, WORD_BITS), total, toxic, 0)
     # A bigram continues its second word once. The classes divide that as they divide the bigram.
     continuing = entry(_CONTINUING, bigram % WORD_SLOTS, 1, toxic / total, 0)
+    counted = "bigram long, total long, toxic long, contexts long"
     return (
-        examples.mapInArrow(_count_in_batches, "bigram long, total long, toxic long, contexts long")
+        map_slices(examples, _count_in_batches, counted, BATCH_BYTES)
         .groupBy("bigram")
         .agg(*sums)
         .select(F.inline(F.array(F.when(total >= min_count, own).otherwise(shared), continuing)))
