@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let, or_empty
-from tallyhouse.llm.identity import document_key, keyed_documents
+from tallyhouse.llm.identity import chosen_rows, document_key
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.running import RunningTotal, with_running_totals
 from tallyhouse.storage.scratch import materialize
@@ -89,11 +89,9 @@ def training_order(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
     Adds or replaces ``epoch`` (from 0) and ``position``. Equal positions go by id.
     """
-    taken = _plan(docs, curriculum).where(F.size("positions") > 0).select("key", "positions")
-    repeated = (
-        keyed_documents(docs)
-        .join(materialize(taken), "key")
-        .select("key", "row", F.posexplode("positions").alias("epoch", "position"))
+    taken = _plan(docs, curriculum).where(F.size("positions") > 0)
+    repeated = chosen_rows(docs, taken.select("key", "deliveries", "positions")).select(
+        "key", "row", F.posexplode("positions").alias("epoch", "position")
     )
     row = F.col("row").withField("epoch", F.col("epoch")).withField("position", F.col("position"))
     return repeated.orderBy("position", "key").select(row.alias("row")).select("row.*")
@@ -106,8 +104,8 @@ def _plan(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     sized = materialize(
         docs.select(document_key(), described.alias("described"))
         .groupBy("key")
-        .agg(F.min("described").alias("described"))
-        .select("key", "described.*")
+        .agg(F.min("described").alias("described"), F.count("*").alias("deliveries"))
+        .select("key", "deliveries", "described.*")
     )
     sources = materialize(_targets(sized, curriculum))
     queue = [F.xxhash64(F.lit(curriculum.seed), "key"), F.col("key")]
@@ -119,9 +117,7 @@ def _plan(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     demands = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
     met = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(met, lambda demand: _time_of(demand / F.col("target")))
-    return lookup(queued, sources, "origin").select(
-        "key", "origin", "size", "source_size", "target", positions.alias("positions")
-    )
+    return lookup(queued, sources, "origin").withColumn("positions", positions)
 
 
 def _targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:

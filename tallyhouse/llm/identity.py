@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import or_empty
 from tallyhouse.operators.latest import earliest_per_key
+from tallyhouse.storage.scratch import materialize
 
 
 def document_key() -> Column:
@@ -23,7 +24,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
-def keyed_documents(docs: DataFrame) -> DataFrame:
-    """Like ``keyed_rows``, with one delivery of each document: the least by its other columns."""
-    rows = keyed_rows(docs).withColumn("others", F.col("row").dropFields("text").cast("string"))
-    return earliest_per_key(rows, ["key"], "others").drop("others")
+def chosen_rows(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Add ``row`` to the ``chosen`` documents, each a ``key`` with its number of ``deliveries``.
+
+    Of several deliveries, the least by its other columns is taken. That costs the texts a further
+    shuffle, which is spared if there are none.
+    """
+    stored, rows = materialize(chosen), keyed_rows(docs)
+    if not stored.where("deliveries > 1").isEmpty():
+        others = F.col("row").dropFields("text").cast("string")
+        rows = earliest_per_key(rows.withColumn("others", others), ["key"], "others").drop("others")
+    return rows.join(stored.drop("deliveries"), "key")

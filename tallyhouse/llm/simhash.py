@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyhouse.llm.batches import as_bytes, map_texts
-from tallyhouse.llm.identity import document_key, keyed_documents
+from tallyhouse.llm.identity import chosen_rows, document_key
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
@@ -74,8 +74,9 @@ def drop_near_duplicates(
 
     That is the row with the smallest ``doc_id``, null last. A hash of the text breaks ties.
     """
-    kept = _components(docs, shingle_words, max_distance).where("key = first").select("key")
-    return keyed_documents(docs).join(kept, "key", "left_semi").select("row.*")
+    kept = _components(docs, shingle_words, max_distance).where("key = first")
+    chosen = kept.groupBy("key").agg(F.count("*").alias("deliveries"))
+    return chosen_rows(docs, chosen).select("row.*")
 
 
 def close_fingerprints(
