@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.batches import WORD
 from tallyhouse.llm.columns import ascii_lower, let, or_empty
 from tallyhouse.llm.identity import keyed_rows
-from tallyhouse.llm.positional_index import build_index, find_phrases, indexed_documents
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.llm.positional_index import find_phrases, index_rows, indexed_documents
+from tallyhouse.storage.scratch import materialize, scratch_copy
 
 WINDOW_WORDS = 10
 DOCUMENT = ["segment", "document"]
@@ -94,8 +94,8 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
     """The rows, with all their columns, in which no window occurs. Clean repeats all stay."""
-    index = build_index(docs)
-    matches = find_phrases(index, benchmark_windows(items, window_words), slop)
-    hit = indexed_documents(index).join(matches.select(*DOCUMENT).distinct(), DOCUMENT)
-    leaked = materialize(hit.select("key").distinct())
+    with scratch_copy(docs.sparkSession, index_rows(docs)) as index:
+        matches = find_phrases(index, benchmark_windows(items, window_words), slop)
+        hit = indexed_documents(index).join(matches.select(*DOCUMENT).distinct(), DOCUMENT)
+        leaked = materialize(hit.select("key").distinct())
     return keyed_rows(docs).join(leaked, "key", "left_anti").select("row.*")

@@ -48,7 +48,16 @@ _MATCHES = pa.schema(
 def build_index(
     docs: DataFrame, path: str | None = None, segment_bytes: int = SEGMENT_BYTES
 ) -> DataFrame:
-    """Index every word of every row, store the index at ``path`` or as scratch data, and return it.
+    """Store ``index_rows`` at the new ``path``, or as scratch data, and return them as stored."""
+    index = index_rows(docs, segment_bytes)
+    if path is None:
+        return materialize(index)
+    index.write.parquet(path)
+    return docs.sparkSession.read.schema(index.schema).parquet(path)
+
+
+def index_rows(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
+    """Index every word of every row. Store the result before use, as that fixes the segments.
 
     Posting rows have ``segment``, ``term``, ``count`` and ``gaps``: the differences between
     successive positions, as 32-bit integers. Rows with a null term list the documents instead,
@@ -62,11 +71,7 @@ def build_index(
 
     columns = "segment long, term string, count long, gaps binary, document long"
     schema = StructType.fromDDL(columns).add("key", texts.schema.toNullable()["key"].dataType)
-    index = map_slices(texts, invert, schema, segment_bytes)
-    if path is None:
-        return materialize(index)
-    index.write.parquet(path)
-    return docs.sparkSession.read.schema(schema).parquet(path)
+    return map_slices(texts, invert, schema, segment_bytes)
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
