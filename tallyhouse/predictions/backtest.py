@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -18,7 +19,23 @@ from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-MIN_EXAMPLES_PER_FEATURE = 10
+
+@dataclass(frozen=True)
+class History:
+    """How many days before the cut-off trade began, and by when half the entities had appeared.
+
+    Earlier cut-offs are placed within the latter, so that a short history still has examples.
+    """
+
+    days: int
+    median_days: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, entity: str, days_before: str) -> History:
+        """The oldest hundredth of the entities is passed over, as a few dates may be stray."""
+        ages = rows.groupBy(entity).agg(F.max(days_before).alias("age")).where("age > 0")
+        quantiles = ages.agg(F.percentile("age", [0.99, 0.5])).first()[0]
+        return cls(*map(int, quantiles or (1, 1)))
 
 
 def periods_before(cutoff: date, moment: str, days: int) -> Column:
@@ -37,9 +54,12 @@ def predict_latest(
     model: GeneralizedLinearRegression,
     features: Sequence[Column],
     label: Column,
-    fallback: Column,
+    prior: Column,
 ) -> DataFrame:
-    """The latest examples with a ``prediction``, or ``fallback`` given too little history."""
+    """The latest examples with a ``prediction``, learned from however many earlier ones exist.
+
+    It is the ``prior`` only if no outcome at all can be observed before the cut-off.
+    """
     inputs = {f"_feature_{position}": feature for position, feature in enumerate(features)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     described = assembler.transform(examples.withColumns(inputs))
@@ -47,9 +67,9 @@ def predict_latest(
     training = described.where("periods_back > 0").withColumn("label", label.cast("double"))
     training.persist()
     try:
-        if training.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
-            log.warning("too little history to learn from; predicting by a fixed rule")
-            return latest.withColumn("prediction", fallback.cast("double"))
+        if training.count() == 0:
+            log.warning("no outcome has been observed yet; predicting the prior")
+            return latest.withColumn("prediction", prior.cast("double"))
         return model.fit(training).transform(latest)
     finally:
         training.unpersist()

@@ -1,7 +1,8 @@
 """Whether customers will order in the next 90 days, and how much they will spend.
 
 Both models learn from the four periods before the cut-off. Those span a year, so no single
-season sets their level.
+season sets their level. In a short history the periods are shorter, and what is learned from them
+is scaled up to 90 days.
 """
 
 from __future__ import annotations
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, ratio, total, total_or_zero
 from tallyhouse.functions.rules import is_dated_sale, order_spend
-from tallyhouse.predictions.backtest import periods_before, predict_latest, seen_from
+from tallyhouse.predictions.backtest import History, periods_before, predict_latest, seen_from
 from tallyhouse.reports.customers import of_shop_customers
 from tallyhouse.storage.scratch import materialize
 
 PERIOD_DAYS = 90
 PERIODS_PER_YEAR = 4
+YEAR_DAYS = PERIODS_PER_YEAR * PERIOD_DAYS
 # Keeps coefficients finite when features coincide, as they do in a short history.
 RIDGE_PENALTY = 1e-3
 # A customer's own average order counts as much as everyone's once they have this many orders.
@@ -29,19 +31,20 @@ ORDERS_TO_TRUST_AVERAGE = 20
 def predict_churn(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
     """Each earlier buyer's chance of no order in the period from ``cutoff``, and the outcome."""
     churned = F.col("next_orders") == 0
+    habits, exposure = _buying_habits(orders, customers, cutoff)
     predicted = predict_latest(
-        _buying_habits(orders, customers, cutoff),
+        habits,
         GeneralizedLinearRegression(family="binomial", regParam=RIDGE_PENALTY),
         _features(),
         label=churned,
-        fallback=F.exp(-_orders_per_period()),
+        prior=F.exp(-F.col("prior_orders") / exposure),
     )
     return predicted.select(
         "customer_id",
         "prior_orders",
         "recency_days",
         churned.alias("churned"),
-        F.col("prediction").alias("churn_probability"),
+        F.pow("prediction", exposure).alias("churn_probability"),
     )
 
 
@@ -51,13 +54,13 @@ def predict_spend(orders: DataFrame, customers: DataFrame, cutoff: date) -> Data
     A Poisson regression gives the number of orders. Each is valued at the customer's average
     order, drawn towards everyone's average while they have few.
     """
-    habits = _buying_habits(orders, customers, cutoff)
+    habits, exposure = _buying_habits(orders, customers, cutoff)
     predicted = predict_latest(
         habits,
         GeneralizedLinearRegression(family="poisson", regParam=RIDGE_PENALTY),
         _features(),
         label=F.col("next_orders"),
-        fallback=_orders_per_period(),
+        prior=F.col("prior_orders") / exposure,
     )
     everyones_average = (
         habits.where("periods_back = 0")
@@ -72,50 +75,58 @@ def predict_spend(orders: DataFrame, customers: DataFrame, cutoff: date) -> Data
         "customer_id",
         "recent_spend",
         F.col("next_spend").alias("actual_spend"),
-        (F.col("prediction") * order_value).alias("predicted_spend"),
+        (F.col("prediction") * exposure * order_value).alias("predicted_spend"),
     )
 
 
-def _buying_habits(orders: DataFrame, customers: DataFrame, cutoff: date) -> DataFrame:
-    """One example per cut-off and customer who had ordered by then."""
-    days_before = F.datediff(F.lit(cutoff), F.to_date("created_at"))
-    periods = (
+def _buying_habits(
+    orders: DataFrame, customers: DataFrame, cutoff: date
+) -> tuple[DataFrame, float]:
+    """One example per cut-off and customer who had ordered by then, counted in periods of a day.
+
+    Also returns how many times longer the period to predict is than those to learn from.
+    """
+    daily = (
         orders.where(is_dated_sale())
-        .groupBy("customer_id", periods_before(cutoff, "created_at", PERIOD_DAYS).alias("period"))
-        .agg(
-            F.count("*").alias("orders"),
-            total(order_spend()).alias("spend"),
-            F.min(days_before).alias("last_order"),
-            F.max(days_before).alias("first_order"),
-        )
+        .groupBy("customer_id", periods_before(cutoff, "created_at", 1).alias("period"))
+        .agg(F.count("*").alias("orders"), total(order_spend()).alias("spend"))
     )
-    age, shift = F.col("age"), F.col("periods_back") * PERIOD_DAYS
+    days = materialize(of_shop_customers(daily, customers))
+    history = History.of(days, "customer_id", "period")
+    step = min(PERIOD_DAYS, max(history.median_days // 2, 1))
+
+    age, back = F.col("age"), F.col("periods_back")
+    is_next = age.between(1 - F.when(back == 0, PERIOD_DAYS).otherwise(step), 0)
+    is_recent = age.between(1, PERIOD_DAYS)
 
     def during(condition: Column, name: str) -> Column:
         return F.when(condition, F.col(name))
 
     habits = (
-        seen_from(of_shop_customers(periods, customers), range(PERIODS_PER_YEAR + 1))
+        seen_from(days, range(0, PERIODS_PER_YEAR * step + 1, step))
         .groupBy("customer_id", "periods_back")
         .agg(
             F.sum(during(age > 0, "orders")).alias("prior_orders"),
             total(during(age > 0, "spend")).alias("prior_spend"),
-            (F.min(during(age > 0, "last_order")) - shift).alias("recency_days"),
-            (F.max("first_order") - shift).alias("tenure_days"),
-            or_zero(F.sum(during(age.between(1, PERIODS_PER_YEAR), "orders"))).alias("year_orders"),
-            or_zero(F.sum(during(age == 1, "orders"))).alias("recent_orders"),
-            total_or_zero(during(age == 1, "spend")).alias("recent_spend"),
-            or_zero(F.sum(during(age == 0, "orders"))).alias("next_orders"),
-            total_or_zero(during(age == 0, "spend")).alias("next_spend"),
+            F.min(during(age > 0, "age")).cast("int").alias("recency_days"),
+            F.max(age).alias("tenure_days"),
+            or_zero(F.sum(during(age.between(1, YEAR_DAYS), "orders"))).alias("year_orders"),
+            or_zero(F.sum(during(is_recent, "orders"))).alias("recent_orders"),
+            total_or_zero(during(is_recent, "spend")).alias("recent_spend"),
+            or_zero(F.sum(during(is_next, "orders"))).alias("next_orders"),
+            total_or_zero(during(is_next, "spend")).alias("next_spend"),
         )
+        .withColumn("observed_days", F.greatest(history.days - back, F.lit(1)))
     )
-    return materialize(habits.where("prior_orders > 0"))
+    return materialize(habits.where("prior_orders > 0")), PERIOD_DAYS / step
 
 
 def _features() -> list[Column]:
-    habits = ("prior_orders", "recency_days", "tenure_days", "year_orders", "recent_orders")
-    return [F.log1p(name) for name in habits]
-
-
-def _orders_per_period() -> Column:
-    return F.col("prior_orders") * PERIOD_DAYS / F.greatest("tenure_days", F.lit(PERIOD_DAYS))
+    def completed(name: str, days: int) -> Column:
+        """Scale up a count whose days weren't all observed, damped since few days prove little."""
+        observed = F.least("observed_days", F.lit(days))
+        return F.col(name) * (days + PERIOD_DAYS) / (observed + PERIOD_DAYS)
+
+    spans = {"prior_orders": YEAR_DAYS, "year_orders": YEAR_DAYS, "recent_orders": PERIOD_DAYS}
+    counts = [completed(name, days) for name, days in spans.items()]
+    return [F.log1p(habit) for habit in (*counts, "recency_days", "tenure_days")]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.functions.rules import is_dated_sale
-from tallyhouse.predictions.backtest import periods_before, predict_latest, seen_from
+from tallyhouse.predictions.backtest import History, periods_before, predict_latest, seen_from
 from tallyhouse.reports.products import sold_lines
 from tallyhouse.storage.scratch import materialize
 
@@ -36,7 +36,7 @@ def forecast_demand(
         GeneralizedLinearRegression(fitIntercept=False, weightCol="weight"),
         rates,
         label=F.col("next_rate"),
-        fallback=rates[0],
+        prior=rates[0],
     )
     return predicted.select("*", F.posexplode("next_weeks").alias("week", "actual_units")).select(
         "product_code",
@@ -50,26 +50,37 @@ def forecast_demand(
 def _sales_rates(
     orders: DataFrame, items: DataFrame, erp_products: DataFrame, cutoff: date
 ) -> DataFrame:
-    """One example per cut-off and product that had sold by then."""
-    weekly = (
+    """One example per cut-off and product that had sold by then.
+
+    Rates are per week of trade, so a short history, with its shorter horizons, gives true ones.
+    """
+    days_before = periods_before(cutoff, "ordered_at", 1)
+    weekly = materialize(
         sold_lines(orders.where(is_dated_sale()), items.where("quantity > 0"))
         .groupBy("product_code", periods_before(cutoff, "ordered_at", 7).alias("period"))
-        .agg(F.sum("quantity").alias("units"))
+        .agg(F.sum("quantity").alias("units"), F.max(days_before).alias("days_before"))
         .join(erp_products, "product_code", "left_semi")
     )
 
     def units(newest: int, oldest: int) -> Column:
         return or_zero(F.sum(F.when(F.col("age").between(newest, oldest), F.col("units"))))
 
-    cutoffs = [horizons * HORIZON_WEEKS for horizons in range(TRAINING_HORIZONS + 1)]
+    history = History.of(weekly, "product_code", "days_before")
+    horizon = min(HORIZON_WEEKS, max(history.median_days // 14, 1))
+    observed_weeks = F.greatest(history.days / 7 - F.col("periods_back"), F.lit(1.0))
+
+    def rate(weeks: int) -> Column:
+        return (units(1, weeks) / F.least(observed_weeks, F.lit(weeks))).alias(f"rate_{weeks}")
+
+    cutoffs = [horizons * horizon for horizons in range(TRAINING_HORIZONS + 1)]
     examples = (
         seen_from(weekly, cutoffs)
         .groupBy("product_code", "periods_back")
         .agg(
             F.max("age").alias("weeks_on_sale"),
             units(1, 1).alias("last_week_units"),
-            *((units(1, weeks) / weeks).alias(f"rate_{weeks}") for weeks in RATE_WEEKS),
-            (units(1 - HORIZON_WEEKS, 0) / HORIZON_WEEKS).alias("next_rate"),
+            *map(rate, RATE_WEEKS),
+            (units(1 - horizon, 0) / horizon).alias("next_rate"),
             F.array(*(units(-week, -week) for week in range(HORIZON_WEEKS))).alias("next_weeks"),
         )
     )

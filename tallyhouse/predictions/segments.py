@@ -17,8 +17,8 @@ from tallyhouse.storage.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "spend")
 AXES = [f"_{name}_axis" for name in MEASURES]
-# The side of a grid cell, in standard deviations. Customers in one cell are learned from as one.
-CELL_SIZE = 0.1
+# A fit ends once no centre moves by more than this many standard deviations.
+TOLERANCE = 0.01
 # K-means can settle in a poor optimum, so the best of several starts is kept.
 STARTS = 4
 
@@ -29,8 +29,8 @@ def cluster_customers(
     """Give every buyer a ``segment`` by recency, frequency and spend.
 
     The measures are taken as logarithms and standardised, so that neither their units nor a
-    few very large accounts decide the segments. K-means iterates over grid cells weighted by
-    their customers, so its cost levels off however many customers there are.
+    few very large accounts decide the segments. K-means iterates over the distinct points,
+    weighted by their customers.
     """
     idle_days = F.datediff(F.lit(as_of), F.max(F.to_date("created_at")))
     per_customer = (
@@ -44,16 +44,12 @@ def cluster_customers(
     )
     buyers = materialize(of_shop_customers(per_customer, customers))
     points = _with_axes(buyers)
-    cells = materialize(
-        points.groupBy(*(F.floor(F.col(axis) / CELL_SIZE) for axis in AXES))
-        .agg(F.count("*").alias("customers"), *(F.avg(axis).alias(axis) for axis in AXES))
-        .select("customers", *AXES)
-    )
-    if cells.count() < 2:
+    distinct = materialize(points.groupBy(*AXES).agg(F.count("*").alias("customers")))
+    if distinct.isEmpty():
         return buyers.withColumn("segment", F.lit(0))
 
     as_vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform
-    model = _best_fit(as_vectors(cells), segments)
+    model = _best_fit(as_vectors(distinct), segments)
     return model.transform(as_vectors(points)).select(*buyers.columns, "segment")
 
 
@@ -68,10 +64,10 @@ def _with_axes(buyers: DataFrame) -> DataFrame:
     )
 
 
-def _best_fit(cells: DataFrame, segments: int) -> KMeansModel:
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=segments, seed=seed, tol=CELL_SIZE / 10, weightCol="customers")
-        return k_means.setPredictionCol("segment").fit(cells)
+        k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, weightCol="customers")
+        return k_means.setPredictionCol("segment").fit(points)
 
     with JobPool(cells.sparkSession) as pool:
         return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)

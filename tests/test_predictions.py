@@ -16,6 +16,7 @@ from tallyhouse.queries.predictions import (
     product_demand_forecast,
 )
 from tests.compare import assert_matches_sql
+from tests.feeds import deliver
 
 # Each query's learned column, and the plain SQL statement of all its other columns.
 OBSERVED = {
@@ -99,3 +100,27 @@ def test_orders_from_the_cutoff_on_have_no_influence(spark, sample_feeds, tmp_pa
         return [row[OBSERVED[query][0]] for row in result.orderBy(result.columns[0]).collect()]
 
     assert estimates(str(tmp_path)) == pytest.approx(estimates(sample_feeds))
+
+
+def test_ninety_days_of_orders_suffice_to_learn_from(spark, large_sample_feeds, tmp_path, caplog):
+    shutil.copy(f"{large_sample_feeds}/shop_customers.parquet", tmp_path)
+    orders = pq.read_table(f"{large_sample_feeds}/shop_orders.parquet")
+    recent = orders.filter(pc.field("created_at") >= datetime(2025, 1, 2))
+    pq.write_table(recent, tmp_path / "shop_orders.parquet")
+
+    churn = churn_prediction(spark, str(tmp_path)).toPandas()
+    value = customer_value_prediction(spark, str(tmp_path)).toPandas().astype(float)
+
+    assert "predicting the prior" not in caplog.text
+    assert churn.churn_probability.mean() == pytest.approx(churn.churned.mean(), abs=0.1)
+    assert 0.5 < value.predicted_spend.sum() / value.actual_spend.sum() < 2
+
+
+def test_tightly_grouped_customers_still_fill_five_segments(spark, source):
+    sale = {"status": "open", "created_at": "2025-06-01"}
+    prices = [f"{10 ** (1 + n % 3)}.{n % 60:02}" for n in range(600)]
+    orders = [{"id": n, "customer_id": n, "total_price": p, **sale} for n, p in enumerate(prices)]
+    deliver(source, "shop_customers", [{"id": n} for n in range(600)])
+    deliver(source, "shop_orders", orders)
+
+    assert {row.segment for row in customer_clusters(spark, source).collect()} == set(range(5))
