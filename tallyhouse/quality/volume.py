@@ -9,14 +9,14 @@ from __future__ import annotations
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS, Feed
 
-# A day is compared with the same weekday of this many earlier weeks, since trade is weekly.
+# A day is compared with this many earlier deliveries on its weekday, since trade is weekly.
 BASELINE_WEEKS = 4
 # To stand out, a day must be off by this factor, and by more than a small feed's chance noise.
 UNUSUAL_FACTOR = 2
@@ -26,32 +26,38 @@ UNUSUAL_DEVIATIONS = 4
 def feed_volume_anomalies(feeds: Feeds, before: date) -> DataFrame:
     """The load dates before ``before`` whose volume is ``missing``, ``low`` or ``high``.
 
-    ``usual_rows`` is the median of the baseline days. A day is judged only if the feed
-    delivered on all of those.
+    Every day from a feed's first load on is judged. ``usual_rows`` is the median of the last same
+    weekdays that did deliver, so an outage never becomes the norm; a weekday that has never
+    delivered is expected to be empty. Empty days are weighed by the whole silence that they
+    belong to, which tells a small feed's outage from its chance gaps. Windows hold a row per day.
     """
     daily = reduce(DataFrame.union, (_daily_rows(feeds, feed) for feed in FEEDS.values()))
-    weeks_on, rows = F.col("weeks_on"), F.col("rows")
-    compared = (
-        daily.withColumn("weeks_on", F.explode(F.sequence(F.lit(0), F.lit(BASELINE_WEEKS))))
-        .groupBy("table_name", F.date_add("loaded_on", weeks_on * 7).alias("load_date"))
-        .agg(
-            or_zero(F.sum(F.when(weeks_on == 0, rows))).alias("rows_loaded"),
-            F.median(F.when(weeks_on > 0, rows)).alias("usual_rows"),
-            F.count_if(weeks_on > 0).alias("baseline_days"),
-        )
-        .where((F.col("baseline_days") == BASELINE_WEEKS) & (F.col("load_date") < before))
+    next_load = F.lead("loaded_on").over(Window.partitionBy("table_name").orderBy("loaded_on"))
+    until_next = F.sequence("loaded_on", F.date_sub(F.coalesce(next_load, F.lit(before)), 1))
+    calendar = (
+        daily.where(F.col("loaded_on") < before)
+        .withColumn("days", until_next)
+        .withColumn("load_date", F.explode("days"))
+        .withColumn("rows", F.when(F.col("load_date") == F.col("loaded_on"), F.col("rows")))
     )
+    same_weekday = Window.partitionBy("table_name", F.dayofweek("load_date")).orderBy("load_date")
+    earlier = F.collect_list("rows").over(same_weekday.rowsBetween(Window.unboundedPreceding, -1))
+    baseline, days = F.col("baseline"), F.size("baseline")
+    middle = [F.get(baseline, F.shiftright(place, 1)) for place in (days - 1, days)]
+    compared = calendar.withColumn(
+        "baseline", F.array_sort(F.slice(F.reverse(earlier), 1, BASELINE_WEEKS))
+    ).withColumns({"rows_loaded": or_zero("rows"), "usual_rows": sum(middle) / 2})
 
     loaded, usual = F.col("rows_loaded"), F.col("usual_rows")
+    expected = F.sum(usual).over(Window.partitionBy("table_name", "loaded_on", loaded == 0))
     anomaly = (
-        F.when(loaded == 0, "missing")
+        F.when(F.abs(loaded - expected) <= UNUSUAL_DEVIATIONS * F.sqrt(expected), None)
+        .when((loaded == 0) & (usual > 0), "missing")
         .when(loaded < usual / UNUSUAL_FACTOR, "low")
         .when(loaded > usual * UNUSUAL_FACTOR, "high")
     )
-    beyond_chance = F.abs(loaded - usual) > UNUSUAL_DEVIATIONS * F.sqrt(usual)
-    return compared.where(beyond_chance & anomaly.isNotNull()).select(
-        "table_name", "load_date", anomaly.alias("anomaly"), loaded, usual
-    )
+    judged = compared.select("table_name", "load_date", anomaly.alias("anomaly"), loaded, usual)
+    return judged.dropna(subset="anomaly")
 
 
 def _daily_rows(feeds: Feeds, feed: Feed) -> DataFrame:

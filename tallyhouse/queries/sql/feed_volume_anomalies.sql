@@ -11,21 +11,32 @@ WITH arrivals(table_name, stamp) AS (
     UNION ALL SELECT 'erp_suppliers', _batch_loaded_at FROM erp_suppliers
 ), daily AS (
     SELECT table_name, stamp::DATE AS load_date, count(*) AS n FROM arrivals GROUP BY ALL
-), baselines AS (
-    SELECT table_name, date_day AS load_date, median(n) AS usual_rows
+), days AS (
+    SELECT
+        table_name, date_day AS load_date, daily.load_date AS last_load,
+        if(date_day = daily.load_date, n, 0) AS rows_loaded
     FROM calendar
-    JOIN daily ON date_day - daily.load_date IN (7, 14, 21, 28)
+    JOIN (
+        SELECT *, lead(load_date, 1, 'infinity') OVER arrival AS next_load
+        FROM daily WINDOW arrival AS (PARTITION BY table_name ORDER BY load_date)
+    ) daily ON date_day >= daily.load_date AND date_day < next_load
     WHERE date_day < '2025-07-01'
-    GROUP BY table_name, date_day
-    HAVING count(*) = 4
+), baselines AS (
+    SELECT days.*, list_median(max_by(n, daily.load_date, 4)) AS usual_rows
+    FROM days
+    JOIN daily ON daily.table_name = days.table_name AND daily.load_date < days.load_date
+        AND dayofweek(daily.load_date) = dayofweek(days.load_date)
+    GROUP BY days.table_name, days.load_date, last_load, rows_loaded
 )
 SELECT
-    table_name, load_date, usual_rows, ifnull(n, 0) AS rows_loaded,
+    table_name, load_date, usual_rows, rows_loaded,
     CASE
         WHEN rows_loaded = 0 THEN 'missing'
         WHEN rows_loaded < usual_rows / 2 THEN 'low'
         WHEN rows_loaded > usual_rows * 2 THEN 'high'
     END AS anomaly
-FROM baselines
-LEFT JOIN daily USING (table_name, load_date)
-WHERE anomaly IS NOT NULL AND abs(rows_loaded - usual_rows) > 4 * sqrt(usual_rows)
+FROM (
+    SELECT *, sum(usual_rows) OVER (PARTITION BY table_name, last_load, rows_loaded) AS expected
+    FROM baselines
+)
+WHERE anomaly IS NOT NULL AND abs(rows_loaded - expected) > 4 * sqrt(expected)

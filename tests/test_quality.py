@@ -122,3 +122,17 @@ def test_volume_is_judged_against_the_same_weekday(spark, source):
             ("shop_orders", date(2025, 6, 26), "high", 250, 100),
         ],
     )
+
+
+def test_every_day_of_an_outage_is_found_however_long_it_lasts(spark, source):
+    days = [date(2025, 4, 10) + timedelta(days=offset) for offset in range(82)]
+    outage, chance_gap, for_good = [*days[21:42], days[56]], [days[15]], days[30:]
+    for feed, rows, silent in (("shop_orders", 50, outage), ("erp_suppliers", 2, for_good)):
+        silent = silent + chance_gap * (rows == 2)
+        deliver(source, feed, [{"loaded": str(day)} for day in days if day not in silent] * rows)
+
+    assert_rows(
+        feed_volume_anomalies(Feeds(spark, source), NOW.date()),
+        [("shop_orders", day, "missing", 0, 50) for day in outage]
+        + [("erp_suppliers", day, "missing", 0, 2) for day in for_good],
+    )
