@@ -6,6 +6,7 @@ picks a batch by what the table itself holds, so a load can be rerun at any poin
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
@@ -26,6 +27,8 @@ from tallyhouse.storage.pruning import where_key_in, where_recent
 from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table
 
+log = logging.getLogger(__name__)
+
 # What a merge may change in a stored order. All other columns keep their first values.
 CHANGEABLE_ORDER_COLUMNS = (
     "order_status",
@@ -70,11 +73,14 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: R
     """Merge the orders updated after the newest stored update.
 
     An order that arrives late with an older update time is missed; ``plans.repairs`` finds
-    and mends those.
+    and mends those. No time is later than null, so stored rows without any take no batch.
     """
     mark = _mark(table, "updated_at", run)
     if mark is None:
-        table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
+        if _continues(table, run) and not table.read().isEmpty():
+            log.warning("%s has no update time to continue from; repair it", table.path)
+        else:
+            table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
         return
     updated = staging.recent_orders(F.col("updated_at") > timestamp(mark))
     placed = table.read().select("order_id", "created_at")

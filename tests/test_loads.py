@@ -133,3 +133,11 @@ def test_snapshots_close_a_version_once_and_never_touch_it_again(source, next_ru
     assert_rows(history.read().select("country_code", "valid_from", "valid_to"), expected)
     assert closed and data_files(f"{history.path}/closed_in_run=2") == closed
     assert set(early_ids) < set(rows_of(history.read(), "version_id"))
+
+
+def test_stored_orders_without_an_update_time_take_no_batch(source, next_run):
+    deliver(source, "shop_orders", [{"id": 1, "customer_id": 7}])
+    merged_orders(next_run())
+    deliver(source, "shop_orders", [{"id": 1, "customer_id": 8, "loaded": "2025-06-01"}, {"id": 2}])
+
+    assert_rows(merged_orders(next_run()).read().select("order_id", "customer_id"), [(1, 7)])
