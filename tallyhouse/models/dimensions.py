@@ -110,3 +110,9 @@ def dim_products(erp_products: DataFrame, products: DataFrame, run: Run) -> Data
         "created_at",
         timestamp(run.started_at).alias("_loaded_at"),
     )
+
+
+def dimension_keys(members: DataFrame, natural_key: str, key: str, run: Run) -> DataFrame:
+    """Just the keys and load stamp that a dimension gives these members."""
+    stamp = timestamp(run.started_at).alias("_loaded_at")
+    return members.select(surrogate_key(natural_key).alias(key), natural_key, stamp)

@@ -13,12 +13,27 @@ from tallyhouse.models.intermediate import orders_with_items
 from tallyhouse.operators.joins import lookup
 from tallyhouse.settings import Run
 
+LINE_MEASURES = ("line_items_count", "total_units", "items_net_amount", "distinct_products")
 
-def fct_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
-    """One row per order. ``customers`` holds each known ``customer_id`` once."""
-    return _with_customer_key(orders_with_items(orders, items), customers).select(
+
+def fct_orders(
+    orders: DataFrame, items: DataFrame, customers: DataFrame | None, run: Run
+) -> DataFrame:
+    """One row per order: its keyed header and the measures of its lines."""
+    return order_headers(orders_with_items(orders, items), customers, run, *LINE_MEASURES)
+
+
+def order_headers(
+    orders: DataFrame, customers: DataFrame | None, run: Run, *measures: str
+) -> DataFrame:
+    """The order fact's own columns, and any ``measures`` that ``orders`` has been given.
+
+    ``customers`` holds each known ``customer_id`` once. Without it there is no ``customer_key``.
+    """
+    keyed = orders if customers is None else with_customer_key(orders, customers)
+    return keyed.select(
         "order_id",
-        "customer_key",
+        *([] if customers is None else ["customer_key"]),
         "customer_id",
         run.calendar.key_of("created_at").alias("order_date_key"),
         "order_status",
@@ -30,10 +45,7 @@ def fct_orders(orders: DataFrame, items: DataFrame, customers: DataFrame, run: R
         "shipping",
         "total_price",
         "total_discount",
-        "line_items_count",
-        "total_units",
-        "items_net_amount",
-        "distinct_products",
+        *measures,
         "created_at",
         "updated_at",
         "cancelled_at",
@@ -47,7 +59,12 @@ def fct_payments(
 ) -> DataFrame:
     """One row per charge attempt. ``_loaded_at`` stays the payment's own load stamp."""
     invoiced = lookup(payments, invoices.select("invoice_id", "invoice_status"), "invoice_id")
-    return _with_customer_key(invoiced, customers).select(
+    return payment_headers(invoiced, customers, run, "invoice_status")
+
+
+def payment_headers(payments: DataFrame, customers: DataFrame, run: Run, *added: str) -> DataFrame:
+    """The payment fact's own columns, and any that have been ``added`` to ``payments``."""
+    return with_customer_key(payments, customers).select(
         "payment_id",
         "customer_key",
         "customer_id",
@@ -57,7 +74,7 @@ def fct_payments(
         "amount_refunded",
         (F.col("amount") - F.col("amount_refunded")).cast(MONEY).alias("net_amount"),
         "payment_status",
-        "invoice_status",
+        *added,
         is_successful_payment().alias("is_successful"),
         (F.col("amount_refunded") > 0).alias("has_refund"),
         "created_at",
@@ -88,7 +105,7 @@ def fct_inventory(inventory: DataFrame, products: DataFrame, run: Run) -> DataFr
     )
 
 
-def _with_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
+def with_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
     """The key is hashed again after the join, so that only ids are shuffled or broadcast."""
     known = customers.select("customer_id", F.lit(True).alias("is_known"))
     key = F.when(F.col("is_known"), surrogate_key("customer_id"))

@@ -9,8 +9,14 @@ from typing import TYPE_CHECKING
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.models.dimensions import dim_customers, dim_date, dim_products
-from tallyhouse.models.facts import fct_inventory, fct_orders, fct_payments
+from tallyhouse.models.dimensions import dim_customers, dim_date, dim_products, dimension_keys
+from tallyhouse.models.facts import (
+    fct_inventory,
+    fct_orders,
+    fct_payments,
+    order_headers,
+    payment_headers,
+)
 from tallyhouse.models.intermediate import latest_stock
 from tallyhouse.models.staging import stage_invoices, stage_payments
 from tallyhouse.plans import loads
@@ -32,6 +38,7 @@ class Model:
     Attributes:
         rows: Computes its whole content from the feeds.
         load: Brings the stored table up to date. Without one, ``rows`` replace the table.
+        header: Computes just its keys and own columns, without the feeds behind its other ones.
     """
 
     name: str
@@ -42,6 +49,7 @@ class Model:
     layout: Layout | None = None
     is_view: bool = False
     tags: tuple[str, ...] = ()
+    header: Callable[[Warehouse], DataFrame] | None = None
 
     @property
     def labels(self) -> tuple[str, ...]:
@@ -69,6 +77,16 @@ def _products(warehouse: Warehouse) -> DataFrame:
     return dim_products(warehouse.staging.erp_products, warehouse.staging.products, warehouse.run)
 
 
+def _product_keys(warehouse: Warehouse) -> DataFrame:
+    products = warehouse.staging.erp_products
+    return dimension_keys(products, "product_code", "product_key", warehouse.run)
+
+
+def _customer_keys(warehouse: Warehouse) -> DataFrame:
+    customers = warehouse.staging.customer_ids
+    return dimension_keys(customers, "customer_id", "customer_key", warehouse.run)
+
+
 def _customers(warehouse: Warehouse) -> DataFrame:
     return dim_customers(*map(warehouse.compute, MODELS["dim_customers"].parents), warehouse.run)
 
@@ -83,6 +101,10 @@ def _order_fact(warehouse: Warehouse) -> DataFrame:
     return fct_orders(staging.orders, staging.order_items, staging.customer_ids, warehouse.run)
 
 
+def _order_headers(warehouse: Warehouse) -> DataFrame:
+    return order_headers(warehouse.staging.orders, warehouse.staging.customer_ids, warehouse.run)
+
+
 def _load_order_fact(table: Table, warehouse: Warehouse) -> None:
     loads.load_order_fact(table, warehouse.staging, warehouse.read("dim_customers"), warehouse.run)
 
@@ -92,6 +114,11 @@ def _payment_fact(warehouse: Warehouse) -> DataFrame:
     return fct_payments(staging.payments, staging.invoices, staging.customer_ids, warehouse.run)
 
 
+def _payment_headers(warehouse: Warehouse) -> DataFrame:
+    staging = warehouse.staging
+    return payment_headers(staging.payments, staging.customer_ids, warehouse.run)
+
+
 def _load_payment_fact(table: Table, warehouse: Warehouse) -> None:
     parents = map(warehouse.read, ("stg_payments", "stg_invoices", "dim_customers"))
     loads.load_payment_fact(table, *parents, warehouse.run)
@@ -145,6 +172,7 @@ _MODELS = (
         "analytics",
         parents=("stg_erp_products", "stg_products"),
         rows=_products,
+        header=_product_keys,
         tags=("critical",),
     ),
     Model(
@@ -152,6 +180,7 @@ _MODELS = (
         "analytics",
         parents=("stg_customers", "stg_orders", "stg_pay_customers", "stg_payments"),
         rows=_customers,
+        header=_customer_keys,
         load=_load_customers,
         tags=("critical",),
     ),
@@ -160,6 +189,7 @@ _MODELS = (
         "analytics",
         parents=("stg_orders", "stg_order_items", "dim_customers", "dim_date"),
         rows=_order_fact,
+        header=_order_headers,
         load=_load_order_fact,
         layout=BY_CREATION_MONTH,
         tags=("critical",),
@@ -169,6 +199,7 @@ _MODELS = (
         "analytics",
         parents=("stg_payments", "stg_invoices", "dim_customers", "dim_date"),
         rows=_payment_fact,
+        header=_payment_headers,
         load=_load_payment_fact,
         layout=BY_CREATION_MONTH,
         tags=("critical",),

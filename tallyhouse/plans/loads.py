@@ -69,7 +69,7 @@ def load_payment_fact(
         upsert(table, batch, "payment_id", delete_insert)
 
 
-def load_order_fact(table: Table, staging: Staging, customers: DataFrame, run: Run) -> None:
+def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None, run: Run) -> None:
     """Merge the orders updated after the newest stored update.
 
     An order that arrives late with an older update time is missed; ``plans.repairs`` finds

@@ -54,6 +54,10 @@ class Warehouse:
         """What a full refresh would give a model, straight from the feeds."""
         return MODELS[name].rows(self)
 
+    def header(self, name: str) -> DataFrame:
+        """Like ``compute``, but without the columns that further feeds add. Using one raises."""
+        return (MODELS[name].header or MODELS[name].rows)(self)
+
     def refresh(self, name: str) -> None:
         """Bring one model up to date from its parents as they stand."""
         model = MODELS[name]

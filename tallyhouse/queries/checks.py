@@ -18,16 +18,14 @@ from tallyhouse.quality import freshness, volume
 from tallyhouse.quality.checks import Recency
 from tallyhouse.quality.declared import CHECKS
 from tallyhouse.quality.failures import TableReader, count_failures
-from tallyhouse.queries.workspace import leaving_out, open_warehouse
+from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.session import JobPool
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.schemas import FEEDS, PAY_INVOICES, SHOP_ORDER_LINE, SHOP_PRODUCTS
+from tallyhouse.sources.schemas import FEEDS
 
 TRANSACTION_TABLES = ("stg_orders", "stg_order_items", "stg_payments", "stg_invoices")
 DIMENSIONS = ("dim_customers", "dim_products", "dim_date")
-# These feeds decide no key and no checked column of a fact.
-UNCHECKED_IN_FACTS = (SHOP_ORDER_LINE, SHOP_PRODUCTS, PAY_INVOICES)
 
 
 def source_freshness(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -70,14 +68,14 @@ def check_dimensions(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -
 
 def check_core_facts(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the order and payment facts, and their keys to the dimensions."""
-    warehouse = leaving_out(open_warehouse(spark, source, run), *UNCHECKED_IN_FACTS)
-    return _column_checks(["fct_orders", "fct_payments"], warehouse.compute, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(["fct_orders", "fct_payments"], warehouse.header, run)
 
 
 def check_inventory_fact(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the inventory fact, and its key to the product dimension."""
-    warehouse = leaving_out(open_warehouse(spark, source, run), *UNCHECKED_IN_FACTS)
-    return _column_checks(["fct_inventory_snapshots"], warehouse.compute, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(["fct_inventory_snapshots"], warehouse.header, run)
 
 
 def check_recency(
@@ -87,9 +85,9 @@ def check_recency(
     again_after: timedelta = timedelta(hours=21),
 ) -> DataFrame:
     """Whether the core marts hold data from the last day: when built, and again that night."""
-    warehouse = leaving_out(open_warehouse(spark, source, run), *UNCHECKED_IN_FACTS)
+    warehouse = open_warehouse(spark, source, run)
     check_times = [run.started_at, run.started_at + again_after]
-    return freshness.model_recency(warehouse.compute, check_times)
+    return freshness.model_recency(warehouse.header, check_times)
 
 
 def store_failing_rows(

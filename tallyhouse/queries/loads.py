@@ -17,13 +17,11 @@ from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.queries.workspace import (
     daily_runs,
-    leaving_out,
     monthly_runs,
     open_warehouse,
     seeing_before,
 )
 from tallyhouse.settings import DEFAULT_RUN, Run
-from tallyhouse.sources.schemas import PAY_CUSTOMERS, SHOP_CUSTOMERS
 from tallyhouse.storage.tables import Table
 
 BACKFILL_DAYS = 7
@@ -93,9 +91,11 @@ def fct_inventory_overwrite(
 
 def fct_orders_drift_audit(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The orders that one monthly merge leaves missing or out of date, and in which column."""
-    # Customer keys aren't audited, so this scratch copy of the fact goes without them.
-    warehouse = leaving_out(open_warehouse(spark, source, run), SHOP_CUSTOMERS, PAY_CUSTOMERS)
-    table, staging = _merge_orders(warehouse, runs=2), warehouse.staging
+    warehouse = open_warehouse(spark, source, run)
+    table, staging = warehouse.table("fct_orders"), warehouse.staging
+    # Customer keys aren't audited, so this scratch copy of the fact has no such column.
+    for month in monthly_runs(warehouse, 2):
+        loads.load_order_fact(table, month.staging, None, month.run)
     return repairs.audit_order_drift(table.read(), staging.orders, staging.order_items)
 
 
@@ -144,9 +144,9 @@ def _after(runs: list[Warehouse], name: str) -> DataFrame:
     return runs[-1].read(name)
 
 
-def _merge_orders(warehouse: Warehouse, runs: int = 3) -> Table:
+def _merge_orders(warehouse: Warehouse) -> Table:
     table = warehouse.table("fct_orders")
-    for month in monthly_runs(warehouse, runs):
+    for month in monthly_runs(warehouse, 3):
         loads.load_order_fact(table, month.staging, month.staging.customer_ids, month.run)
     return table
 

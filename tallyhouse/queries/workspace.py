@@ -11,7 +11,6 @@ from tallyhouse.functions.dates import add_months
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.schemas import Feed
 from tallyhouse.storage.scratch import scratch_folder
 
 
@@ -26,11 +25,6 @@ def seeing_before(warehouse: Warehouse, moment: date) -> Warehouse:
     return replace(warehouse, feeds=warehouse.feeds.before(moment))
 
 
-def leaving_out(warehouse: Warehouse, *feeds: Feed) -> Warehouse:
-    """The same warehouse without some feeds, which the job at hand has no use for."""
-    return replace(warehouse, feeds=warehouse.feeds.without(*feeds))
-
-
 def monthly_runs(warehouse: Warehouse, runs: int) -> list[Warehouse]:
     """The feeds as they stood on the first days of the preceding months, and then in full."""
     this_month = warehouse.run.day.replace(day=1)

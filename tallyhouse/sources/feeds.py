@@ -46,21 +46,12 @@ class Feeds:
     spark: SparkSession
     location: str
     loaded_before: date | None = None
-    left_out: tuple[Feed, ...] = ()
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def before(self, moment: date | None) -> Feeds:
         """The same feeds as they stood at an earlier time; None stands for now."""
         return replace(self, loaded_before=moment)
 
-    def without(self, *feeds: Feed) -> Feeds:
-        """Take these feeds as empty, for a job that uses none of the columns derived from them.
-
-        Spark can't tell that a join to current rows matches at most once, so it would run one
-        even if nothing is selected from it.
-        """
-        return replace(self, left_out=(*self.left_out, *feeds))
-
     def path(self, feed: Feed) -> str:
         return f"{self.location}/{feed.name}.parquet"
 
@@ -70,8 +61,6 @@ class Feeds:
 
     def deliveries(self, feed: Feed) -> DataFrame:
         """Every delivered row, with superseded versions and copies."""
-        if feed in self.left_out:
-            return self.spark.createDataFrame([], feed.schema).limit(0)
         if feed.name not in self._scans:
             scan = read_declared(self.spark, self.path(feed), feed.schema)
             self._scans.setdefault(feed.name, scan)

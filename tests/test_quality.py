@@ -2,6 +2,9 @@
 
 from datetime import date, datetime, timedelta
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from tallyhouse.plans.audit import store_failures
 from tallyhouse.quality.checks import (
     AcceptedValues,
@@ -136,3 +139,8 @@ def test_every_day_of_an_outage_is_found_however_long_it_lasts(spark, source):
         [("shop_orders", day, "missing", 0, 50) for day in outage]
         + [("erp_suppliers", day, "missing", 0, 2) for day in for_good],
     )
+
+
+def test_a_check_on_a_column_that_was_not_built_raises(next_run):
+    with pytest.raises(AnalysisException, match="total_units"):
+        count_failures({"fct_orders": [NotNull("total_units")]}, next_run().header, NOW)
