@@ -221,18 +221,18 @@ class Staging:
     def of(cls, spark: SparkSession, source: str) -> Staging:
         return cls(Feeds(spark, source))
 
-    @cached_property
+    @property
     def customers(self) -> DataFrame:
         customers = stage_customers(self.feeds.current(schemas.SHOP_CUSTOMERS))
         if self.customers_since is None:
             return customers
         return customers.where(F.col("created_at") >= timestamp(self.customers_since))
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         return stage_orders(self.feeds.current(schemas.SHOP_ORDERS))
 
-    @cached_property
+    @property
     def order_items(self) -> DataFrame:
         return stage_order_items(self.feeds.current(schemas.SHOP_ORDER_LINE))
 
@@ -252,7 +252,7 @@ class Staging:
     def invoices(self) -> DataFrame:
         return stage_invoices(self.feeds.current(schemas.PAY_INVOICES))
 
-    @cached_property
+    @property
     def erp_products(self) -> DataFrame:
         return stage_erp_products(self.feeds.current(schemas.ERP_PRODUCTS))
 

@@ -11,7 +11,8 @@ from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.selection import in_build_order, parents_of
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import JobPool
+from tallyhouse.session import PARQUET_BYTES_PER_PARTITION, JobPool, size_shuffles
+from tallyhouse.sources.schemas import FEEDS
 
 log = logging.getLogger(__name__)
 
@@ -39,11 +40,14 @@ def build(
     ``GATE``, everything downstream of a failure is skipped and keeps its earlier contents.
     A table whose load raises stops only its descendants; the error is raised at the end.
     """
-    gated = checking is Checking.GATE
+    gated, names = checking is Checking.GATE, in_build_order(MODELS if tables is None else tables)
+    _share_views(warehouse, names, checking)
+    if (largest := warehouse.feeds.largest_size()) > PARQUET_BYTES_PER_PARTITION:
+        size_shuffles(warehouse.spark, largest)
     # Parents are submitted first, so a task only ever waits for ones that are under way.
     with JobPool(warehouse.spark, threads) as pool:
         tasks: dict[str, Future[Outcome]] = {}
-        for name in in_build_order(MODELS if tables is None else tables):
+        for name in names:
             parents = [tasks[parent] for parent in parents_of(name) if parent in tasks]
             tasks[name] = pool.submit(_refresh, warehouse, name, parents, gated)
         if checking is Checking.REPORT:
@@ -55,6 +59,16 @@ def build(
     return outcomes
 
 
+def _share_views(warehouse: Warehouse, names: Sequence[str], checking: Checking) -> None:
+    """Find the current rows behind a view just once, if several models or checks will read it."""
+    reads = [parent for name in names for parent in parents_of(name)]
+    if checking is not Checking.SKIP:
+        reads += names
+    for name, model in MODELS.items():
+        if model.is_view and reads.count(name) > 1:
+            warehouse.feeds.share_current(FEEDS[model.parents[0]])
+
+
 def _refresh(
     warehouse: Warehouse, name: str, parents: Sequence[Future[Outcome]], gated: bool
 ) -> Outcome:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
 from datetime import date
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import FEEDS, Feed
 from tallyhouse.storage import files
 from tallyhouse.storage.pruning import where_recent
+from tallyhouse.storage.scratch import materialize
 
 # How many identical deliveries a row of ``Feeds.current_with_copies`` stands for.
 COPIES = "_copies"
@@ -35,6 +37,12 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows
 
 
+@dataclass
+class _SharedRows:
+    lock: Lock = field(default_factory=Lock)
+    rows: DataFrame | None = None
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The feeds under one location, each as the file or folder ``<name>.parquet``.
@@ -47,6 +55,9 @@ class Feeds:
     location: str
     loaded_before: date | None = None
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _shared: dict[str, _SharedRows] = field(
+        default_factory=dict, init=False, repr=False, compare=False
+    )
 
     def before(self, moment: date | None) -> Feeds:
         """The same feeds as they stood at an earlier time; None stands for now."""
@@ -71,7 +82,18 @@ class Feeds:
 
     def current(self, feed: Feed) -> DataFrame:
         """Each key's most recently loaded row."""
-        return _current_rows(feed, self.deliveries(feed))
+        shared = self._shared.get(feed.name)
+        if shared is None:
+            return _current_rows(feed, self.deliveries(feed))
+        with shared.lock:
+            if shared.rows is None:
+                shared.rows = materialize(_current_rows(feed, self.deliveries(feed)))
+        return shared.rows
+
+    def share_current(self, feed: Feed) -> None:
+        """Store a feed's current rows when they are next asked for, for all later readers."""
+        if feed.versioned:
+            self._shared.setdefault(feed.name, _SharedRows())
 
     def current_after(self, feed: Feed, mark: date) -> DataFrame:
         """The current rows that were loaded strictly after ``mark``."""

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
@@ -15,10 +16,12 @@ from tallyhouse.plans.selection import parents_of, select_tables
 from tallyhouse.queries.builds import warehouse_gated_build
 from tallyhouse.queries.plain_sql import plain_sql
 from tallyhouse.settings import DEFAULT_RUN
+from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import MissingColumnsError
 from tallyhouse.storage.tables import TableUnavailableError
 from tests.compare import assert_rows, data_files, run_sql
 from tests.feeds import deliver
+from tests.plans import final_plan
 
 SUPPLY_CHAIN = select_tables(["supply_chain"], upstream=True)
 FREE_PRODUCT = {"product_code": "B", "unit_cost": "0", "unit_price": "0", "loaded": "2025-07-01"}
@@ -162,3 +165,15 @@ def test_rerunning_an_interrupted_build_neither_loses_nor_doubles(clean_source,
 
     payments = next_run().read("fct_payments").select("payment_id", "payment_status")
     assert_rows(payments, [(1, "refunded"), (2, "refunded")])
+
+
+def test_a_build_finds_the_current_rows_of_each_feed_once(clean_source, next_run):
+    warehouse = next_run()
+
+    with patch.object(feeds, "_current_rows", wraps=feeds._current_rows) as planned:
+        build(warehouse)
+
+    passes = Counter(call.args[0].name for call in planned.call_args_list if call.args[0].versioned)
+    assert len(passes) == 7 and set(passes.values()) == {1}
+    views = [warehouse.read(name) for name, model in MODELS.items() if model.is_view]
+    assert not any("Window" in final_plan(view) for view in views)
