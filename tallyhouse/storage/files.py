@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop ``FileSystem`` and ``Path`` of a local, HDFS or object store location."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -35,6 +35,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The partitions or data files in a folder, without markers and checksums."""
+    file_system, location = locate(spark, folder)
+    names = [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [name for name in names if "=" in name or not name.startswith(("_", "."))]
+
+
+def move_contents(spark: SparkSession, source: str, target: str) -> None:
+    for name in names_in(spark, source):
+        file_system, location = locate(spark, f"{source}/{name}")
+        if not file_system.rename(location, locate(spark, f"{target}/{name}")[1]):
+            raise OSError(f"could not move {name} from {source} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: dict[str, Any]) -> None:
     file_system, location = locate(spark, path)
     stream = file_system.create(location, True)

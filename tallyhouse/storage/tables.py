@@ -1,9 +1,10 @@
 """Parquet folders that a stopped load cannot damage.
 
 Spark's overwrite drops the old files before the new ones are all in place. So a table that
-exists is only ever overwritten from a complete copy of the new rows, staged beside it. A
-load that stops while staging has changed nothing, and one that stops while publishing is
-finished from the staged copy by ``Table.recover``. A table takes one writer at a time.
+exists gets its new rows staged beside it first. Publishing empties the partitions concerned and
+moves the staged files in, so rows are encoded once. A load that stops while staging has changed
+nothing, and one that stops while publishing is finished by ``Table.recover``. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +23,8 @@ from tallyhouse.storage import files
 
 # Written last, into a table or a staged copy: the folder is complete once this is readable.
 DESCRIPTION_FILE = "_table.json"
+# Written into a staged copy once the table has made room, before any file is moved.
+EMPTIED_FILE = "_emptied.json"
 # Left in the staged copy of an earlier run once ``recover`` has published it.
 PUBLISHED_FILE = "_published.json"
 
@@ -101,16 +105,29 @@ class Table:
             files.write_json(self.spark, f"{staged}/{PUBLISHED_FILE}", {})
 
     def publish(self, staged: str) -> None:
-        """Overwrite the table from a complete staged copy. Doing so twice does no harm."""
+        """Move a complete staged copy into the table. Doing so twice does no harm."""
         description = self._description(staged)
-        rows = self._scan(staged, description)
-        self._writer(rows, description["mode"]).parquet(self.path)
-        for partition in description["cleared"]:
-            if not files.exists(self.spark, f"{staged}/{partition}"):
-                no_rows = rows.drop(self.layout.column).limit(0)
-                no_rows.write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        filled = files.names_in(self.spark, staged) if self.layout else [""]
+        if not files.exists(self.spark, f"{staged}/{EMPTIED_FILE}"):
+            self._empty(sorted({*filled, *description["cleared"]}), description["mode"])
+            files.write_json(self.spark, f"{staged}/{EMPTIED_FILE}", {})
+        for partition in filled:
+            files.move_contents(self.spark, f"{staged}/{partition}", f"{self.path}/{partition}")
         files.write_json(self.spark, f"{self.path}/{DESCRIPTION_FILE}", description)
 
+    def _empty(self, partitions: list[str], overwrite_mode: str) -> None:
+        """Have Spark overwrite the partitions with placeholders, in one job, and remove those."""
+        placeholders = self.spark.range(1, numPartitions=1).toDF("_placeholder")
+        if self.layout:
+            values = F.lit([unquote(name.partition("=")[2]) for name in partitions])
+            each = F.explode(values.cast("array<string>"))
+            placeholders = placeholders.withColumn(self.layout.column, each)
+        self._writer(placeholders, overwrite_mode).parquet(self.path)
+        for folder in (f"{self.path}/{partition}" for partition in partitions):
+            for made_above in files.names_in(self.spark, folder):
+                file_system, location = files.locate(self.spark, f"{folder}/{made_above}")
+                file_system.delete(location, False)
+
     def _write(self, rows: DataFrame, change: dict[str, Any]) -> None:
         self.recover()
         laid_out, write_id = self._lay_out(rows), uuid.uuid4().hex

@@ -8,11 +8,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.merge import delete_insert
+from tallyhouse.storage import files
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.scratch import materialize, scratch_copy, scratch_folder
 from tallyhouse.storage.tables import Layout, Table, TableUnavailableError
 from tests.compare import assert_rows, data_files, frame
-from tests.crashes import SimulatedCrash, crashing_at
+from tests.crashes import SimulatedCrash, crashing_after, crashing_at
 
 SCHEMA = "id bigint, part int, amount bigint"
 STORED = [(1, 1, 10), (2, 2, 20), (3, 3, 30)]
@@ -139,3 +140,16 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster)
+
+
+def test_the_files_that_were_staged_are_the_ones_published(spark, table, tmp_path):
+    with crashing_at(2), pytest.raises(SimulatedCrash):
+        table.replace_partitions(frame(spark, SCHEMA, [(1, 1, 11), (4, None, 40)]))
+    staged = {file.stat().st_ino for file in tmp_path.glob("*.staged-*/*/*.parquet")}
+
+    with crashing_after(files, "move_contents"), pytest.raises(SimulatedCrash):
+        table.recover()
+    table.recover()
+
+    assert len(staged) == 2 and staged < {file.stat().st_ino for file in data_files(table.path)}
+    assert_rows(table.read(), [(1, 1, 11), (2, 2, 20), (3, 3, 30), (4, None, 40)])
