@@ -1,4 +1,4 @@
-"""Parquet folders that a stream only ever adds to, one partition per batch."""
+"""Parquet folders that a stream adds to, one partition per batch."""
 
 from __future__ import annotations
 
@@ -7,6 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.storage import files
+from tallyhouse.storage.pruning import where_key_in
+from tallyhouse.storage.tables import TableUnavailableError
+
+# Written last into a partition of a keyed log, with the number of the batch that it holds.
+BATCH_FILE = "_batch.json"
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -27,3 +35,50 @@ class BatchLog:
         if before is not None:
             rows = rows.where(F.col("batch_id") < before)
         return rows.drop("batch_id")
+
+
+@dataclass(frozen=True)
+class KeyedLog:
+    """A table by ``keys`` to which a batch adds only the rows that it changes.
+
+    Reading resolves each key to its last row. Every ``compact_every``-th batch also carries over
+    all other keys, so no read opens more than that many partitions. Partitions are reused in a
+    ring of twice that number, which bounds the storage and leaves readers a whole cycle's time.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: tuple[str, ...]
+    compact_every: int
+
+    def write(self, batch_id: int, changed: DataFrame) -> DataFrame:
+        """Store a batch's rows, one per key, and return them as stored. Batches count from 0."""
+        rows = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            rows = latest_per_key(rows.unionByName(self._scan(batch_id - 1)), self.keys, "_batch")
+        stored = BatchLog(self.spark, self.path).append(self._slot(batch_id), rows)
+        files.write_json(self.spark, f"{self._folder(batch_id)}/{BATCH_FILE}", {"id": batch_id})
+        return stored.where(F.col("_batch") == batch_id).drop("_batch")
+
+    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
+        """The rows as they stood before a batch, of those first keys that ``wanted`` has."""
+        rows = where_key_in(self._scan(batch_id - 1), wanted, self.keys[0])
+        return latest_per_key(rows, self.keys, "_batch").drop("_batch")
+
+    def read(self) -> DataFrame:
+        """All rows, as of the last batch that is complete."""
+        paths = files.glob(self.spark, f"{self.path}/*/{BATCH_FILE}")
+        complete = [marker["id"] for path in paths if (marker := files.read_json(self.spark, path))]
+        if not complete:
+            raise TableUnavailableError(f"{self.path} has not been built")
+        return latest_per_key(self._scan(max(complete)), self.keys, "_batch").drop("_batch")
+
+    def _scan(self, through: int) -> DataFrame:
+        since_compaction = range(through - through % self.compact_every, through + 1)
+        return self.spark.read.parquet(*map(self._folder, since_compaction))
+
+    def _slot(self, batch_id: int) -> int:
+        return batch_id % (2 * self.compact_every)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch_id={self._slot(batch_id)}"

@@ -50,10 +50,6 @@ def by_month(moment: str) -> Layout:
     return Layout("year_month", moment, f"coalesce(year({moment}) * 100 + month({moment}), 0)")
 
 
-def by_bucket(key: str, buckets: int) -> Layout:
-    return Layout("bucket", key, f"cast(pmod(xxhash64({key}), {buckets}) as int)")
-
-
 class Table:
     """A folder of Parquet files, optionally partitioned, that any Parquet reader can open."""
 

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.merge import side_by_side
-from tallyhouse.storage.logs import BatchLog
-from tallyhouse.storage.pruning import where_key_in
+from tallyhouse.storage.logs import KeyedLog
 
 
 @dataclass(frozen=True)
@@ -31,18 +30,15 @@ class Changes:
         return add_totals(lost, gained, gained.columns[0])
 
 
-def record_changes(log: BatchLog, batch: DataFrame, batch_id: int, key: str) -> Changes:
-    """Find and log the rows of a batch that are newer than all logged versions of their key.
+def record_changes(log: KeyedLog, batch: DataFrame, batch_id: int) -> Changes:
+    """Find and log the rows of a batch that are newer than the logged version of their key.
 
-    The log stands in for a table of current rows, and unlike one is never rewritten. Only
-    earlier batches are consulted, so a repeated batch finds the same changes again.
+    Only earlier batches are consulted, so a repeated batch finds the same changes again.
     """
-    known = batch.limit(0)
-    if batch_id > 0:
-        known = where_key_in(log.read(before=batch_id).select("new.*"), batch, key)
-    old, new = (latest_per_key(rows, [key], "_loaded_at") for rows in (known, batch))
-    newer = side_by_side(old, new, key).where("old IS NULL OR new._loaded_at > old._loaded_at")
-    logged = log.append(batch_id, newer.select("old", "new"))
+    old = log.before(batch_id, batch).select("new.*") if batch_id > 0 else batch.limit(0)
+    new = latest_per_key(batch, log.keys, "_loaded_at")
+    is_newer = "old IS NULL OR new._loaded_at > old._loaded_at"
+    logged = log.write(batch_id, side_by_side(old, new, *log.keys).where(is_newer))
     return Changes(logged.select("new.*"), logged.dropna(subset="old").select("old.*"))
 
 

@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.models.staging import stage_customers
 from tallyhouse.operators.history import with_valid_to
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.latest import earliest_per_key
 from tallyhouse.sources.schemas import SHOP_CUSTOMERS
-from tallyhouse.storage.incremental import upsert
-from tallyhouse.storage.tables import Table, by_bucket
+from tallyhouse.storage.logs import KeyedLog
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -25,8 +23,8 @@ class CustomerHistory(StreamJob):
     inputs = (SHOP_CUSTOMERS,)
 
     @cached_property
-    def history(self) -> Table:
-        return self.table("customer_history", by_bucket("customer_id", self.buckets))
+    def history(self) -> KeyedLog:
+        return self.keyed_log("customer_history", "customer_id", "valid_from")
 
     def stage(self, customers: DataFrame) -> DataFrame:
         return (
@@ -37,16 +35,11 @@ class CustomerHistory(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        upsert(self.history, batch, "customer_id", _insert_versions)
+        """Chain the versions of the batch's customers anew. A version's first delivery stands."""
+        if batch_id > 0:
+            batch = batch.union(self.history.before(batch_id, batch).select(*batch.columns))
+        versions = earliest_per_key(batch, self.history.keys, "_loaded_at")
+        self.history.write(batch_id, with_valid_to(versions, "customer_id"))
 
     def read(self) -> DataFrame:
         return self.history.read().drop("_loaded_at")
-
-
-def _insert_versions(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """Chain the versions of the batch's customers anew. A version's first delivery stands."""
-    changed = batch.select(key).distinct()
-    known = lookup(stored, changed, key, how="left_semi").select(*batch.columns)
-    versions = earliest_per_key(known.union(batch), [key, "valid_from"], "_loaded_at")
-    others = lookup(stored, changed, key, how="left_anti")
-    return with_valid_to(versions, key).unionByName(others, allowMissingColumns=True)

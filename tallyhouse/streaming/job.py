@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import Feed
-from tallyhouse.storage.logs import BatchLog
+from tallyhouse.storage.logs import BatchLog, KeyedLog
 from tallyhouse.storage.tables import Layout, Table
 
 
@@ -22,16 +22,16 @@ class StreamJob(ABC):
     """Folds the files landing in its ``inputs`` into tables under ``folder``.
 
     The checkpoint is kept in the same folder, because it and the tables are only valid
-    together. ``buckets`` divides the tables that are laid out by key, and must not change
+    together. Keyed logs are compacted after ``compact_every`` batches, which must not change
     once the job has run.
     """
 
     inputs: ClassVar[tuple[Feed, ...]]
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16) -> None:
+    def __init__(self, spark: SparkSession, folder: str, compact_every: int = 30) -> None:
         self.spark = spark
         self.folder = folder
-        self.buckets = buckets
+        self.compact_every = compact_every
 
     @abstractmethod
     def stage(self, *streams: DataFrame) -> DataFrame:
@@ -68,6 +68,9 @@ class StreamJob(ABC):
     def log(self, name: str) -> BatchLog:
         return BatchLog(self.spark, f"{self.folder}/{name}")
 
+    def keyed_log(self, name: str, *keys: str) -> KeyedLog:
+        return KeyedLog(self.spark, f"{self.folder}/{name}", keys, self.compact_every)
+
 
 def replay(job: StreamJob, archive: Feeds, landing: Feeds, batches: int = 3) -> DataFrame:
     """Take a new job through archived feeds in load order, and return its result.

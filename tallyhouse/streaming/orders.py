@@ -41,7 +41,7 @@ class DailyRevenue(StreamJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = record_changes(self.log("order_changes"), batch, batch_id, "order_id")
+        changes = record_changes(self.keyed_log("order_changes", "order_id"), batch, batch_id)
         increments = changes.net_effect(
             F.to_date("created_at").alias("revenue_date"),
             counted=is_sale(),
@@ -78,7 +78,7 @@ class OrderTotals(StreamJob):
         is_line = F.col("order_item_id").isNotNull()
         lines = batch.where(is_line).select("order_id", *LINE_COLUMNS)
         headers = batch.where(~is_line).select("order_id", *HEADER_COLUMNS)
-        changes = record_changes(self.log("line_changes"), lines, batch_id, "order_item_id")
+        changes = record_changes(self.keyed_log("line_changes", "order_item_id"), lines, batch_id)
         increments = changes.net_effect(
             F.col("order_id"),
             counted=F.col("order_id").isNotNull(),

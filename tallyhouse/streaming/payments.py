@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import MONEY, or_zero
 from tallyhouse.functions.rules import customer_tier, is_successful_payment
-from tallyhouse.models.staging import stage_payments
+from tallyhouse.models.staging import stage_pay_customers, stage_payments
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.schemas import PAY_PAYMENTS
+from tallyhouse.sources.schemas import PAY_CUSTOMERS, PAY_PAYMENTS
 from tallyhouse.storage.incremental import upsert
-from tallyhouse.storage.tables import Table, by_bucket, by_month
+from tallyhouse.storage.logs import KeyedLog
+from tallyhouse.storage.tables import Table, by_month
 from tallyhouse.streaming.changes import add_totals, one_if, record_changes
 from tallyhouse.streaming.job import StreamJob
 
@@ -40,43 +41,42 @@ class CurrentPayments(StreamJob):
 class CustomerTiers(StreamJob):
     """Each payer's lifetime value and tier. A refund takes a payment out of the value again.
 
-    Totals are kept for every customer id, since a payment may arrive before its customer.
+    Totals are kept for every customer id, since a payment may arrive before its customer. They
+    are shown once the processor has delivered that customer. A batch writes only those it changes.
     """
 
-    inputs = (PAY_PAYMENTS,)
+    inputs = (PAY_PAYMENTS, PAY_CUSTOMERS)
 
     @cached_property
-    def totals(self) -> Table:
-        return self.table("customer_totals", by_bucket("customer_id", self.buckets))
+    def totals(self) -> KeyedLog:
+        return self.keyed_log("customer_totals", "customer_id")
 
-    def stage(self, payments: DataFrame) -> DataFrame:
-        return stage_payments(payments).select(
+    def stage(self, payments: DataFrame, customers: DataFrame) -> DataFrame:
+        charges = stage_payments(payments).select(
             "payment_id", "customer_id", "amount", "payment_status", "_loaded_at"
         )
+        accounts = stage_pay_customers(customers).select("customer_id")
+        return charges.unionByName(accounts, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        changes = record_changes(self.log("payment_changes"), batch, batch_id, "payment_id")
-        increments = changes.net_effect(
+        log = self.keyed_log("payment_changes", "payment_id")
+        from_payments = record_changes(log, batch.dropna(subset="payment_id"), batch_id).net_effect(
             F.col("customer_id"),
             counted=F.col("customer_id").isNotNull(),
             total_payments=F.lit(1).cast("bigint"),
             successful_payments=one_if(is_successful_payment()),
             lifetime_value=or_zero(F.when(is_successful_payment(), F.col("amount"))),
         )
-        upsert(self.totals, increments, "customer_id", _add_and_grade, batch_id)
+        accounts = batch.where("payment_id IS NULL").selectExpr("customer_id", "1L AS accounts")
+        increments = from_payments.unionByName(accounts, allowMissingColumns=True)
+        stored = self.totals.before(batch_id, increments) if batch_id > 0 else increments.limit(0)
+        self.totals.write(batch_id, add_totals(stored, increments, "customer_id"))
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        value = F.col("lifetime_value").cast(MONEY)
+        payers = self.totals.read().where("accounts > 0 AND total_payments > 0").drop("accounts")
+        return payers.withColumns({"lifetime_value": value, "customer_tier": customer_tier(value)})
 
 
 def _keep_last_loaded(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return latest_per_key(stored.unionByName(batch), [key], "_loaded_at")
-
-
-def _add_and_grade(stored: DataFrame, increments: DataFrame, key: str) -> DataFrame:
-    value = F.col("lifetime_value").cast(MONEY)
-    return (
-        add_totals(stored, increments, key)
-        .where("total_payments > 0")
-        .withColumns({"lifetime_value": value, "customer_tier": customer_tier(value)})
-    )

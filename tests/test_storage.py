@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.merge import delete_insert
 from tallyhouse.storage import files
 from tallyhouse.storage.incremental import upsert
+from tallyhouse.storage.logs import KeyedLog
 from tallyhouse.storage.scratch import materialize, scratch_copy, scratch_folder
 from tallyhouse.storage.tables import Layout, Table, TableUnavailableError
 from tests.compare import assert_rows, data_files, frame
@@ -153,3 +154,13 @@ def test_the_files_that_were_staged_are_the_ones_published(spark, table, tmp_pat
 
     assert len(staged) == 2 and staged < {file.stat().st_ino for file in data_files(table.path)}
     assert_rows(table.read(), [(1, 1, 11), (2, 2, 20), (3, 3, 30), (4, None, 40)])
+
+
+def test_a_keyed_log_keeps_every_key_in_a_bounded_number_of_partitions(spark, tmp_path):
+    log = KeyedLog(spark, str(tmp_path), ("id",), compact_every=2)
+
+    for batch_id in (0, 1, 2, 3, 4, 4, 5):
+        log.write(batch_id, frame(spark, SCHEMA, [(batch_id, 0, 0), (99, 0, batch_id)]))
+
+    assert_rows(log.read(), [*((n, 0, 0) for n in range(6)), (99, 0, 5)])
+    assert len(list(tmp_path.iterdir())) == 4

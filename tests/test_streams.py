@@ -14,7 +14,7 @@ from tallyhouse.streaming.customers import CustomerHistory
 from tallyhouse.streaming.inventory import StockAlerts
 from tallyhouse.streaming.orders import DailyRevenue, OrderTotals
 from tallyhouse.streaming.payments import CurrentPayments, CustomerTiers
-from tests.compare import assert_matches_sql, assert_rows, run_sql
+from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.crashes import crashing_after, crashing_at
 from tests.feeds import deliver, stock_key
 
@@ -60,18 +60,14 @@ def land_shuffled(job, archive, landing, files):
     ],
 )
 def test_rows_may_arrive_in_any_order(spark, hostile_feeds, tmp_path, kind, statement):
-    job = kind(spark, str(tmp_path / "job"), buckets=3)
+    job = kind(spark, str(tmp_path / "job"), compact_every=2)
     land_shuffled(job, hostile_feeds, tmp_path, files=3)
 
     query = job.start(Feeds(spark, str(tmp_path)), files_per_batch=1)
     query.awaitTermination()
 
     assert query.lastProgress.batchId == 2
-    rows = job.read().collect()
-    if kind is CustomerTiers:
-        known = {row["id"] for row in run_sql("SELECT id FROM pay_customers", hostile_feeds)}
-        rows = [row for row in rows if row.customer_id in known]
-    assert_matches_sql(rows, plain_sql(statement), hostile_feeds)
+    assert_matches_sql(job.read().collect(), plain_sql(statement), hostile_feeds)
 
 
 def test_a_crash_at_any_write_counts_each_payment_once(spark, source, tmp_path):
@@ -80,6 +76,7 @@ def test_a_crash_at_any_write_counts_each_payment_once(spark, source, tmp_path):
         return {"id": number, "customer_id": 1, "amount": 600_00, **version}
 
     job = CustomerTiers(spark, str(tmp_path / "job"))
+    deliver(source, "pay_customers", [{"id": 1}])
     deliver(source, "pay_payments", [payment(0, "succeeded", 1), payment(1, "succeeded", 1)])
     catch_up(job, source)
 
@@ -135,3 +132,24 @@ def test_a_file_counts_even_if_it_lands_with_an_old_date(spark, source, tmp_path
     catch_up(job, source)
 
     assert_rows(job.read().select("payment_id"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize(
+    ("kind", "feed", "log", "rows_each"),
+    [
+        (CustomerTiers, "pay_payments", "totals", 1),
+        (CustomerHistory, "shop_customers", "history", 2),
+    ],
+)
+def test_a_batch_writes_only_its_own_customers(spark, source, tmp_path, kind, feed, log, rows_each):
+    def land(customers, day):
+        own = [{"customer_id": n} if log == "totals" else {"updated_at": day} for n in customers]
+        deliver(source, feed, [{"id": n, "loaded": day, **row} for n, row in zip(customers, own)])
+        catch_up(job, source)
+        return data_files(getattr(job, log).path)
+
+    job = kind(spark, str(tmp_path / "job"))
+    before, after = land(range(5000), "2025-01-01"), land(range(0, 5000, 50), "2025-01-02")
+
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 100 * rows_each
