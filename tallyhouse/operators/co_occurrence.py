@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.storage.scratch import materialize
 
+PAIR = ["item_a", "item_b"]
+# An item in more large baskets than this would have too many signatures of two.
+MAX_SIGNED_BASKETS = 32
+
 
 def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 512) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` found together at least ``min_baskets`` times.
@@ -24,7 +28,7 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 512)
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))
     if large.isEmpty():
-        pairs = _count_pairs(entries, entries, ["basket"])
+        pairs = _count_pairs(entries)
     else:
         pairs = _pairs_with_large(entries, large, min_baskets, block_size)
     return pairs.where(F.col("baskets") >= min_baskets)
@@ -33,54 +37,72 @@ def frequent_pairs(entries: DataFrame, min_baskets: int, block_size: int = 512)
 def _pairs_with_large(
     entries: DataFrame, large: DataFrame, min_baskets: int, block_size: int
 ) -> DataFrame:
-    """Count pairs without expanding the largest baskets (prefix filtering).
+    """Count small baskets by pairing, and only probe the large ones, for likely pairs.
 
-    Each item is withheld from its ``min_baskets - 1`` largest large baskets. A frequent pair
-    still meets in the smallest basket that it shares, since both items have that many larger
-    ones. The withheld baskets are then only probed, for the pairs that have met.
+    A frequent pair either shares a small basket, or is found by ``_sharing_large``. Each is
+    probed from its item with fewer large baskets.
     """
     in_large = materialize(lookup(entries, large, "basket", how="inner"))
-    by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
-    withheld = materialize(
-        in_large.withColumn("place", F.row_number().over(by_size))
-        .where(F.col("place") < min_baskets)
-        .select("basket", "item")
-    )
-    met = materialize(
-        _count_in_blocks(entries.join(withheld, ["basket", "item"], "left_anti"), large, block_size)
-    )
+    in_small = lookup(entries, large, "basket", how="left_anti")
+    from_small = materialize(_count_pairs(in_small))
+    spread = materialize(in_large.groupBy("item").agg(F.count("*").alias("spread")))
+
+    likely = _sharing_large(in_large, spread, min_baskets, block_size)
+    likely = likely.union(from_small.select(*PAIR))
+    for side in PAIR:
+        likely = lookup(likely, spread.toDF(side, f"{side}_spread"), side, how="inner")
+    a, b, a_is_rarer = *map(F.col, PAIR), F.col("item_a_spread") <= F.col("item_b_spread")
+    rarer, other = F.when(a_is_rarer, a).otherwise(b), F.when(a_is_rarer, b).otherwise(a)
+    asked = likely.select(*PAIR, rarer.alias("item"), other.alias("other")).distinct()
+    probes = lookup(asked, in_large.select("item", "basket"), "item", how="inner")
+    hits = lookup(probes, _as(in_large, "other"), "basket", "other", how="left_semi")
+    counts = from_small.union(hits.select(*PAIR, F.lit(1)))
+    return counts.groupBy(*PAIR).agg(F.sum("baskets").alias("baskets"))
+
+
+def _sharing_large(
+    in_large: DataFrame, spread: DataFrame, min_baskets: int, block_size: int
+) -> DataFrame:
+    """Candidates, with repeats, among which is every pair in ``min_baskets`` large baskets.
 
-    via_a, via_b = (
-        lookup(met.drop("baskets"), _as(withheld, side), side, how="inner")
-        for side in ("item_a", "item_b")
+    Items meet on a signature of two baskets, so a candidate already shares two. The two smallest
+    that a frequent pair shares have ``min_baskets - 2`` larger ones, so each item leaves out that
+    many of its largest (prefix filtering). Widespread items meet the others basket by basket.
+    """
+    by_size = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
+    is_signed = (F.col("spread") <= MAX_SIGNED_BASKETS) & F.lit(min_baskets > 1)
+    placed = materialize(
+        lookup(in_large, spread.where(F.col("spread") >= min_baskets), "item", how="inner").select(
+            "item", "basket", F.row_number().over(by_size).alias("place"), is_signed.alias("signed")
+        )
     )
-    missed = (
-        _holding(via_a, in_large, "item_b")
-        .unionByName(_holding(via_b, in_large, "item_a"))
-        .distinct()
-        .select("item_a", "item_b", F.lit(1).alias("baskets"))
+    signing = placed.where(F.col("signed") & (F.col("place") >= min_baskets - 1))
+    by_two = (
+        signing.join(signing.select("item", F.col("basket").alias("second")), "item")
+        .where("basket < second")
+        .select("item", F.xxhash64("basket", "second").alias("signature"))
     )
-    return met.union(missed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))
+    by_one = placed.where(F.col("place") >= min_baskets).withColumnRenamed("basket", "signature")
+    widespread = by_one.where("NOT signed")
+    return _meetings(by_two, by_two, block_size).union(_meetings(widespread, by_one, block_size))
 
 
-def _count_in_blocks(entries: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    """Count pairs, spreading the work on each large basket over one task per block of items."""
-    blocks = F.coalesce(F.ceil(F.col("size") / block_size), F.lit(1))
-    sized = lookup(entries, large, "basket")
-    in_own_block = sized.select("basket", "item", F.pmod(F.xxhash64("item"), blocks).alias("block"))
-    in_every_block = sized.select(
-        "basket", "item", F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
+def _meetings(guests: DataFrame, hosts: DataFrame, block_size: int) -> DataFrame:
+    """Pairs of items with the same signature. A crowded one gets a task per block of hosts."""
+    crowds = hosts.groupBy("signature").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    in_own_block = lookup(hosts, crowds, "signature").select(
+        "signature", "item", F.pmod(F.xxhash64("item"), "blocks").alias("block")
     )
-    return _count_pairs(in_every_block, in_own_block, ["basket", "block"])
-
-
-def _count_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    together = _as(left, "item_a").join(_as(right, "item_b"), on).where("item_a < item_b")
-    return together.groupBy("item_a", "item_b").agg(F.count("*").alias("baskets"))
+    in_every_block = lookup(_as(guests, "guest"), crowds, "signature").select(
+        "signature", "guest", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
+    )
+    met = in_every_block.join(in_own_block, ["signature", "block"]).where("guest != item")
+    return met.select(F.least("guest", "item"), F.greatest("guest", "item")).toDF(*PAIR)
 
 
-def _holding(probes: DataFrame, entries: DataFrame, side: str) -> DataFrame:
-    return lookup(probes, _as(entries, side), "basket", side, how="left_semi")
+def _count_pairs(entries: DataFrame) -> DataFrame:
+    together = _as(entries, "item_a").join(_as(entries, "item_b"), "basket")
+    return together.where("item_a < item_b").groupBy(*PAIR).agg(F.count("*").alias("baskets"))
 
 
 def _as(entries: DataFrame, side: str) -> DataFrame:

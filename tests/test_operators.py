@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import co_occurrence
 from tallyhouse.operators.as_of import as_of_join
 from tallyhouse.operators.co_occurrence import frequent_pairs
 from tallyhouse.operators.components import connected_components
@@ -179,3 +180,31 @@ def test_merge_refuses_a_batch_that_repeats_a_key(spark):
 
     with pytest.raises(SparkRuntimeException, match="id 2 occurs more than once"):
         merge_columns(batch.limit(0), batch, "id", update=["status"]).collect()
+
+
+def test_items_in_three_large_baskets_give_few_candidates(spark, monkeypatch):
+    # Rows, columns and diagonals of a square: two items share at most one, but for the twin -1.
+    cells = {n: divmod(n, 101) for n in range(101**2)} | {-1: (0, 0)}
+    entries = [(b, n) for n, (x, y) in cells.items() for b in (x, 200 + y, 400 + (x + y) % 101)]
+    find, candidates = co_occurrence._sharing_large, []
+
+    def watched(*arguments):
+        candidates.append(find(*arguments))
+        return candidates[0]
+
+    monkeypatch.setattr(co_occurrence, "_sharing_large", watched)
+
+    pairs = frequent_pairs(frame(spark, "basket int, item int", entries), 3, block_size=50)
+
+    assert_rows(pairs, [(-1, 0, 3)])
+    assert candidates[0].count() < len(entries) / 100
+
+
+def test_widespread_items_are_counted_just_as_exactly(spark, draw):
+    baskets = [[0, 1, *sorted(draw.sample(range(2, 40), 6))] for _ in range(50)]
+    together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
+    entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+
+    pairs = frequent_pairs(frame(spark, "basket int, item int", entries), 3, block_size=4)
+
+    assert_rows(pairs, [(*pair, count) for pair, count in together.items() if count >= 3])
