@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes, store_failures
 from tallyhouse.plans.build import Checking, build
-from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory, repair_fact
+from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory_facts, repair_fact
 from tallyhouse.plans.selection import LABELS, parents_of, select_tables
 from tallyhouse.plans.snapshots import SNAPSHOTS, publish_histories, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
@@ -89,10 +89,9 @@ def _freshness(args: Namespace) -> int:
 
 
 def _backfill(args: Namespace) -> None:
-    """Rebuild the staged inventory dates that have received rows since a given time."""
-    warehouse = _warehouse(args)
-    changes = backfill_inventory(warehouse.table("stg_inventory"), warehouse.staging, args.since)
-    _deliver(changes.orderBy("snapshot_date"), args)
+    """Carry inventory loaded since a given time through staging into both inventory facts."""
+    changes = backfill_inventory_facts(_warehouse(args), args.since)
+    _deliver(changes.orderBy("table_name", "snapshot_date"), args)
 
 
 def _drift(args: Namespace) -> None:

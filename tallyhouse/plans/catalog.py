@@ -17,7 +17,7 @@ from tallyhouse.models.facts import (
     order_headers,
     payment_headers,
 )
-from tallyhouse.models.intermediate import latest_stock
+from tallyhouse.models.intermediate import latest_stock, revenue_daily
 from tallyhouse.models.staging import stage_invoices, stage_payments
 from tallyhouse.plans import loads
 from tallyhouse.sources.lookups import LOOKUPS, Lookup
@@ -66,7 +66,7 @@ def _load_invoices(table: Table, warehouse: Warehouse) -> None:
 
 
 def _load_inventory(table: Table, warehouse: Warehouse) -> None:
-    loads.load_staged_inventory(table, warehouse.staging.inventory, warehouse.run)
+    loads.load_by_snapshot_date(table, warehouse.staging.inventory, warehouse.run)
 
 
 def _dates(warehouse: Warehouse) -> DataFrame:
@@ -130,9 +130,26 @@ def _inventory_fact(warehouse: Warehouse) -> DataFrame:
 
 
 def _load_inventory_fact(table: Table, warehouse: Warehouse) -> None:
+    loads.load_inventory_fact(table, *_stock_and_costs(warehouse), warehouse.run)
+
+
+def _inventory_history(warehouse: Warehouse) -> DataFrame:
+    return fct_inventory(warehouse.staging.inventory, warehouse.staging.erp_products, warehouse.run)
+
+
+def _load_inventory_history(table: Table, warehouse: Warehouse) -> None:
+    history = fct_inventory(*_stock_and_costs(warehouse), warehouse.run)
+    loads.load_by_snapshot_date(table, history, warehouse.run)
+
+
+def _stock_and_costs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     # A product listed twice has two dimension rows, which must not double its stock.
     products = warehouse.read("dim_products").select("product_code", "unit_cost").distinct()
-    loads.load_inventory_fact(table, warehouse.read("stg_inventory"), products, warehouse.run)
+    return warehouse.read("stg_inventory"), products
+
+
+def _daily_revenue(warehouse: Warehouse) -> DataFrame:
+    return revenue_daily(warehouse.staging.orders, warehouse.staging.order_items)
 
 
 def _seed(lookup: Lookup) -> Model:
@@ -212,5 +229,14 @@ _MODELS = (
         load=_load_inventory_fact,
         layout=BY_SNAPSHOT_DATE,
     ),
+    Model(
+        "fct_inventory_history",
+        "supply_chain",
+        parents=("stg_inventory", "dim_products"),
+        rows=_inventory_history,
+        load=_load_inventory_history,
+        layout=BY_SNAPSHOT_DATE,
+    ),
+    Model("revenue_daily", "analytics", ("stg_orders", "stg_order_items"), _daily_revenue),
 )
 MODELS = {model.name: model for model in _MODELS}

@@ -95,7 +95,7 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None,
         rewrite(table, partitions_of(table, orders, known), merge)
 
 
-def load_staged_inventory(table: Table, inventory: DataFrame, run: Run) -> None:
+def load_by_snapshot_date(table: Table, inventory: DataFrame, run: Run) -> None:
     """Replace the trailing days. Corrections to older days wait for a backfill."""
     if _continues(table, run):
         table.replace_partitions(_trailing_days(inventory, run))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, timestamp
 from tallyhouse.functions.money import total_or_zero
-from tallyhouse.models.intermediate import orders_with_items
+from tallyhouse.models.facts import fct_inventory
+from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, orders_with_items
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.merge import delete_insert, side_by_side
-from tallyhouse.storage.incremental import partitions_of, upsert
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.storage.incremental import partitions_of, rewrite, upsert
 from tallyhouse.storage.scratch import materialize, scratch_copy
 from tallyhouse.storage.tables import Table
 
@@ -24,6 +26,14 @@ AUDITED_ORDER_COLUMNS = (
     "closed_at",
     "line_items_count",
 )
+STOCK_DAY = (*STOCK_KEY, "snapshot_date")
+# These tell of the product master or of the run when a row was written, not of its stock.
+NOT_STOCK_FIGURES = ("product_key", "unit_cost", "_loaded_at")
+REPORTED_FIGURES = {
+    "available": "quantity_available",
+    "value": "inventory_value",
+    "status": "stock_status",
+}
 
 
 def audit_order_drift(stored: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
@@ -67,8 +77,7 @@ def backfill_inventory(table: Table, staging: Staging, loaded_since: date) -> Da
     Returns each such date's rows and value before and after. Other dates aren't touched.
     """
     table.recover()
-    reloads = staging.inventory_deliveries.where(F.col("_loaded_at") >= timestamp(loaded_since))
-    dates = partitions_of(table, reloads)
+    dates = _reloaded_dates(table, staging, loaded_since)
     current = staging.inventory.where(F.col("snapshot_date").isin(dates))
     with scratch_copy(table.spark, current) as rebuilt:
         changes = materialize(_inventory_changes(table.read(dates), rebuilt))
@@ -76,6 +85,54 @@ def backfill_inventory(table: Table, staging: Staging, loaded_since: date) -> Da
     return changes
 
 
+def backfill_inventory_facts(warehouse: Warehouse, loaded_since: date) -> DataFrame:
+    """Backfill staged inventory, and then give both inventory facts a full refresh's figures.
+
+    Only the dates that differ are rewritten, however old, with keys and costs from the current
+    ERP products. A fact that hasn't been built is left to the build. Returns each fact row that
+    was ``added``, ``removed`` or ``corrected``, with its figures before and after.
+    """
+    staged, staging = warehouse.table("stg_inventory"), warehouse.staging
+    backfill_inventory(staged, staging, loaded_since)
+    reloaded = _reloaded_dates(staged, staging, loaded_since)
+    products = materialize(staging.erp_products.select("product_code", "unit_cost"))
+
+    def mend(name: str, stock: DataFrame, dates: list[date] | None) -> DataFrame:
+        table, rebuilt = warehouse.table(name), fct_inventory(stock, products, warehouse.run)
+        table.recover()
+        stored = table.read(dates) if table.exists() else rebuilt
+        figures = (rows.drop(*NOT_STOCK_FIGURES) for rows in (stored, rebuilt))
+        differing = materialize(side_by_side(*figures, *STOCK_DAY).where("NOT old <=> new"))
+        affected = partitions_of(table, differing)
+        rewrite(table, affected, lambda _: rebuilt.where(F.col("snapshot_date").isin(affected)))
+        return _fact_changes(name, differing)
+
+    # A pair's latest count may move away from any date, so that fact is compared whole.
+    history = mend("fct_inventory_history", staged.read(reloaded), reloaded)
+    return history.union(mend("fct_inventory_snapshots", latest_stock(staged.read()), None))
+
+
+def _reloaded_dates(table: Table, staging: Staging, loaded_since: date) -> list[date]:
+    reloads = staging.inventory_deliveries.where(F.col("_loaded_at") >= timestamp(loaded_since))
+    return partitions_of(table, reloads)
+
+
+def _fact_changes(name: str, differing: DataFrame) -> DataFrame:
+    old, new = F.col("old"), F.col("new")
+    before, after = (F.struct(*(row[x] for x in REPORTED_FIGURES.values())) for row in (old, new))
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("corrected")
+    return differing.where(~before.eqNullSafe(after)).select(
+        F.lit(name).alias("table_name"),
+        *STOCK_DAY,
+        change.alias("change"),
+        *(
+            row[column].alias(f"{figure}_{when}")
+            for figure, column in REPORTED_FIGURES.items()
+            for row, when in ((old, "before"), (new, "after"))
+        ),
+    )
+
+
 def _inventory_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     key = ["product_code", "warehouse_id", "snapshot_date"]
     counted = F.struct("quantity_on_hand", "quantity_reserved", "unit_cost").alias("counted")

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.models.facts import fct_inventory
 from tallyhouse.plans import loads, repairs, snapshots
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.selection import select_tables
@@ -21,6 +22,7 @@ from tallyhouse.queries.workspace import (
     open_warehouse,
     seeing_before,
 )
+from tallyhouse.reports.inventory import sales_beside_stock
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.storage.tables import Table
 
@@ -124,6 +126,30 @@ def inventory_backfill(
     return repairs.backfill_inventory(warehouse.table("stg_inventory"), warehouse.staging, since)
 
 
+def inventory_fact_backfill(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """The rows that a backfill changes in both inventory facts, after a week without builds."""
+    warehouse, since = open_warehouse(spark, source, run, root), run.days_ago(BACKFILL_DAYS)
+    for day in (seeing_before(warehouse, since), warehouse):
+        day.refresh("stg_inventory")
+        stock, products = day.read("stg_inventory"), day.staging.erp_products
+        loads.load_inventory_fact(day.table("fct_inventory_snapshots"), stock, products, run)
+        _load_inventory_history(day, stock)
+    return repairs.backfill_inventory_facts(warehouse, since)
+
+
+def warehouse_daily_series(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Each day's sales beside its stock, from the two daily tables after four daily loads."""
+    warehouse = open_warehouse(spark, source, run, root)
+    for day in daily_runs(warehouse, 4):
+        day.refresh("revenue_daily")
+        _load_inventory_history(day, day.staging.inventory)
+    return sales_beside_stock(*map(warehouse.read, ("revenue_daily", "fct_inventory_history")))
+
+
 def snapshot_customers(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:
@@ -144,6 +170,11 @@ def _after(runs: list[Warehouse], name: str) -> DataFrame:
     return runs[-1].read(name)
 
 
+def _load_inventory_history(warehouse: Warehouse, stock: DataFrame) -> None:
+    history = fct_inventory(stock, warehouse.staging.erp_products, warehouse.run)
+    loads.load_by_snapshot_date(warehouse.table("fct_inventory_history"), history, warehouse.run)
+
+
 def _merge_orders(warehouse: Warehouse) -> Table:
     table = warehouse.table("fct_orders")
     for month in monthly_runs(warehouse, 3):

@@ -8,9 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import facts, intermediate
+from tallyhouse.models import intermediate
 from tallyhouse.models.staging import Staging
-from tallyhouse.plans.catalog import BY_SNAPSHOT_DATE
 from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.settings import DEFAULT_RUN, Run
 
@@ -92,7 +91,4 @@ def fct_inventory_history(
 ) -> DataFrame:
     """Stock and its status on every reported day, keyed to products."""
     warehouse = open_warehouse(spark, source, run, root)
-    table = warehouse.table_in("supply_chain", "fct_inventory_history", BY_SNAPSHOT_DATE)
-    staging = warehouse.staging
-    table.overwrite(facts.fct_inventory(staging.inventory, staging.erp_products, run))
-    return table.read().drop("_loaded_at")
+    return warehouse.rebuild("fct_inventory_history").drop("_loaded_at")

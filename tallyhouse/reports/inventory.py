@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import MONEY, or_zero, ratio
+from tallyhouse.functions.money import MONEY, or_zero, ratio, total
 from tallyhouse.functions.rules import stock_status
 from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key, zero_filled
 from tallyhouse.operators.joins import lookup
@@ -46,6 +46,21 @@ def stock_alerts(inventory: DataFrame, erp_products: DataFrame) -> DataFrame:
     )
 
 
+def sales_beside_stock(revenue_daily: DataFrame, inventory_history: DataFrame) -> DataFrame:
+    """Sales and stock for every day that has either. Only ``net_revenue`` can be null."""
+    sales = revenue_daily.select(
+        F.col("revenue_date").alias("date_day"), "orders_count", "net_revenue", "units_sold"
+    )
+    stock = inventory_history.groupBy(F.col("snapshot_date").alias("date_day")).agg(
+        F.count("*").alias("stock_rows"),
+        F.count_if(F.col("stock_status") == "out_of_stock").alias("out_of_stock_rows"),
+        F.count_if(F.isnull("product_key")).alias("unkeyed_rows"),
+        total("inventory_value").alias("inventory_value"),
+    )
+    both = sales.join(stock, "date_day", "full").dropna(subset="date_day")
+    return zero_filled(both, "orders_count", "units_sold", *stock.columns[1:])
+
+
 def stock_transfers(inventory: DataFrame) -> DataFrame:
     """Moves that lift low stock above its reorder point and leave the giver above its own.
 

@@ -99,6 +99,7 @@ def test_a_failure_holds_back_only_its_descendants_until_it_is_waived(clean_sour
         "stg_inventory": "passed",
         "dim_products": "skipped",
         "fct_inventory_snapshots": "skipped",
+        "fct_inventory_history": "skipped",
     }
     assert_rows(warehouse.read("dim_products").select("product_code"), [("A",)])
 

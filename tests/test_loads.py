@@ -3,8 +3,15 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.loads import load_order_fact
-from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory, repair_fact
+from tallyhouse.plans.repairs import (
+    audit_order_drift,
+    backfill_inventory,
+    backfill_inventory_facts,
+    repair_fact,
+)
+from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.snapshots import CUSTOMER_SNAPSHOT, take_snapshot
 from tallyhouse.settings import DEFAULT_RUN
 from tests.compare import assert_rows, data_files, rows_of
@@ -141,3 +148,20 @@ def test_stored_orders_without_an_update_time_take_no_batch(source, next_run):
     deliver(source, "shop_orders", [{"id": 1, "customer_id": 8, "loaded": "2025-06-01"}, {"id": 2}])
 
     assert_rows(merged_orders(next_run()).read().select("order_id", "customer_id"), [(1, 7)])
+
+
+def test_a_backfill_carries_a_late_recount_into_both_facts_once(source, next_run):
+    count = {**stock_key("2025-06-01"), "quantity_on_hand": 5, "quantity_reserved": 0}
+    deliver(source, "erp_inventory_snapshots", [count])
+    build(next_run(), select_tables(["supply_chain"], upstream=True), Checking.SKIP)
+    recount = {**count, "quantity_on_hand": 0, "loaded": "2025-06-30"}
+    deliver(source, "erp_inventory_snapshots", [recount])
+    warehouse = next_run()
+
+    assert backfill_inventory_facts(warehouse, date(2025, 6, 30)).count() == 2
+
+    for name in select_tables(["supply_chain"]):
+        assert_rows(warehouse.read(name).select("stock_status"), [("out_of_stock",)])
+    mended = data_files(f"{warehouse.root}/prod_supply_chain")
+    assert backfill_inventory_facts(warehouse, date(2025, 6, 30)).isEmpty()
+    assert data_files(f"{warehouse.root}/prod_supply_chain") == mended
