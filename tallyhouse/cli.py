@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes, store_failures
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.repairs import audit_order_drift, backfill_inventory_facts, repair_fact
+from tallyhouse.plans.reporting import history_report, publish_reports
 from tallyhouse.plans.selection import LABELS, parents_of, select_tables
 from tallyhouse.plans.snapshots import SNAPSHOTS, publish_histories, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
@@ -116,6 +117,19 @@ def _sql(args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
+def _report(args: Namespace) -> None:
+    """Publish the revenue, cohort, stock and margin reports from the stored tables."""
+    published = publish_reports(create_session(), args.root, Run(args.run_at, args.target))
+    for table in published.values():
+        print(table.path)
+
+
+def _history(args: Namespace) -> None:
+    """Show monthly moves in customers, products, prices and costs from the stored histories."""
+    moves = history_report(create_session(), args.root, Run(args.run_at), args.months)
+    _deliver(moves.orderBy("table_name", "as_of", "group_name"), args)
+
+
 def _query(args: Namespace) -> None:
     """Run a ready-made query on the feeds."""
     query = QUERIES[args.name]
@@ -168,6 +182,10 @@ def _parser() -> ArgumentParser:
     option("--every", help='interval such as "5 minutes" (default: catch up and stop)')
     option("--files-per-batch", type=int, help="work off a backlog in steps (default: at once)")
 
+    option = add(_history, _time_and_target_options, _root_option, _output_option)
+    option("--months", type=int, default=18, help="month starts to show (default: %(default)s)")
+
+    add(_report, _time_and_target_options, _root_option)
     add(_snapshot, _warehouse_options)
     add(_freshness, _run_options)
     add(_drift, _warehouse_options, _output_option)
@@ -175,11 +193,16 @@ def _parser() -> ArgumentParser:
     return parser
 
 
-def _run_options(parser: ArgumentParser) -> None:
+def _time_and_target_options(parser: ArgumentParser) -> None:
     option, now = parser.add_argument, datetime.now(UTC).replace(tzinfo=None)
-    option("--source", required=True, help="folder of the raw feeds")
     option("--run-at", type=datetime.fromisoformat, default=now, help="UTC time (default: now)")
     option("--target", default=Run.target, help="environment (default: %(default)s)")
+
+
+def _run_options(parser: ArgumentParser) -> None:
+    _time_and_target_options(parser)
+    option = parser.add_argument
+    option("--source", required=True, help="folder of the raw feeds")
     option("--start-date", type=date.fromisoformat, default=Run.start_date, help="of the calendar")
     option("--dev-days", type=int, default=Run.dev_days, help="days of new customers in dev")
     option("--reload-days", type=int, default=Run.reload_days, help="inventory days to reload")

@@ -13,6 +13,7 @@ from tallyhouse.functions.money import MONEY, total_or_zero
 from tallyhouse.plans.audit import Outcome, recorded_outcomes
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.drills import interrupted_build
+from tallyhouse.plans.reporting import publish_reports
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.failures import mark_failures
@@ -36,6 +37,18 @@ INCREMENTAL_CONTROL_VALUES = {
     "fct_payments": "net_amount",
     "fct_inventory_snapshots": "inventory_value",
 }
+# How each report is summed up: its rows to count, their group, the items and the total.
+REPORT_SUMMARIES = {
+    "revenue_by_segment": ("grain = 'month'", "country_code", "sum(orders_count)", "net_revenue"),
+    "cohort_retention_value": ("true", "left(cohort_month, 7)", "max(cohort_size)", "net_revenue"),
+    "stock_alerts": ("true", "string(warehouse_id)", "count(*)", "reorder_cost"),
+    "margin_by_category": (
+        "group_level = 'category'",
+        "category_code",
+        "sum(products)",
+        "loss_products",
+    ),
+}
 
 
 def warehouse_full_refresh(
@@ -47,6 +60,24 @@ def warehouse_full_refresh(
     return _control_totals(warehouse, MART_CONTROL_VALUES)
 
 
+def warehouse_reports(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Build the warehouse and publish the reports from it; gives each one's totals by group."""
+    warehouse = open_warehouse(spark, source, replace(run, full_refresh=True), root)
+    build(warehouse, checking=Checking.SKIP)
+    published = publish_reports(spark, warehouse.root, run)
+    summaries = [
+        published[name]
+        .read()
+        .where(counted)
+        .groupBy(F.lit(name).alias("report_name"), F.expr(group).alias("group_name"))
+        .agg(F.expr(items).alias("items"), total_or_zero(amount).alias("total"))
+        for name, (counted, group, items, amount) in REPORT_SUMMARIES.items()
+    ]
+    return reduce(DataFrame.union, summaries)
+
+
 def warehouse_daily_build(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:

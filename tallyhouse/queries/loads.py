@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.facts import fct_inventory
-from tallyhouse.plans import loads, repairs, snapshots
+from tallyhouse.plans import loads, repairs, reporting, snapshots
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
@@ -164,6 +164,16 @@ def snapshot_products(
     return _yearly_history(open_warehouse(spark, source, run, root), snapshots.PRODUCT_SNAPSHOT)
 
 
+def snapshot_history_report(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Monthly moves in customers, products, prices and costs, from the two stored histories."""
+    warehouse = open_warehouse(spark, source, run, root)
+    for snapshot in snapshots.SNAPSHOTS:
+        _yearly_history(warehouse, snapshot)
+    return reporting.history_report(spark, warehouse.root, run)
+
+
 def _after(runs: list[Warehouse], name: str) -> DataFrame:
     for warehouse in runs:
         warehouse.refresh(name)

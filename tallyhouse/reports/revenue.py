@@ -27,6 +27,12 @@ def revenue_by_segment(
     segments = customers.join(lifetime_values, "customer_id", "full").select(
         "customer_id", "country_code", customer_tier(or_zero("lifetime_value")).alias("tier")
     )
+    return revenue_of_segments(orders, segments.withColumnRenamed("tier", "customer_tier"))
+
+
+def revenue_of_segments(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """``revenue_by_segment`` for customers who have their tier already, as in the dimension."""
+    segments = customers.select("customer_id", "country_code", F.col("customer_tier").alias("tier"))
     sales = lookup(orders.where(is_dated_sale()), segments, "customer_id").select(
         enclosing_periods("created_at", "day", "month"),
         F.coalesce("tier", F.lit("unknown")).alias("customer_tier"),

@@ -12,14 +12,16 @@ from tallyhouse.plans.audit import recorded_outcomes
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.drills import interrupted_build
+from tallyhouse.plans.reporting import publish_reports
 from tallyhouse.plans.selection import parents_of, select_tables
 from tallyhouse.queries.builds import warehouse_gated_build
 from tallyhouse.queries.plain_sql import plain_sql
+from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.settings import DEFAULT_RUN
 from tallyhouse.sources import feeds
 from tallyhouse.sources.feeds import MissingColumnsError
 from tallyhouse.storage.tables import TableUnavailableError
-from tests.compare import assert_rows, data_files, run_sql
+from tests.compare import assert_matches_sql, assert_rows, data_files, run_sql
 from tests.feeds import deliver
 from tests.plans import final_plan
 
@@ -178,3 +180,16 @@ def test_a_build_finds_the_current_rows_of_each_feed_once(clean_source, next_run
     assert len(passes) == 7 and set(passes.values()) == {1}
     views = [warehouse.read(name) for name, model in MODELS.items() if model.is_view]
     assert not any("Window" in final_plan(view) for view in views)
+
+
+def test_reports_from_the_stored_tables_equal_those_from_the_feeds(spark, hostile_feeds, tmp_path):
+    with pytest.raises(TableUnavailableError):
+        publish_reports(spark, str(tmp_path), DEFAULT_RUN)
+    build(open_warehouse(spark, hostile_feeds, DEFAULT_RUN, str(tmp_path)), checking=Checking.SKIP)
+    built = data_files(tmp_path)
+
+    published = publish_reports(spark, str(tmp_path), DEFAULT_RUN)
+
+    assert built < data_files(tmp_path) and len(published) == 4
+    for name, table in published.items():
+        assert_matches_sql(table.read().collect(), plain_sql(name), hostile_feeds)
