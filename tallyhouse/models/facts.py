@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.money import MONEY
+from tallyhouse.functions.money import MONEY, or_zero
 from tallyhouse.functions.rules import is_successful_payment, stock_status
 from tallyhouse.models.intermediate import orders_with_items
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.settings import Run
 
 LINE_MEASURES = ("line_items_count", "total_units", "items_net_amount", "distinct_products")
@@ -82,6 +83,31 @@ def payment_headers(payments: DataFrame, customers: DataFrame, run: Run, *added:
     )
 
 
+def fct_refunds(payment_deliveries: DataFrame, customers: DataFrame, run: Run) -> DataFrame:
+    """One entry for each load that changed a payment's refunded amount, negative for a reversal.
+
+    Versions without a refunded amount are passed over. A payment's entries sum to its last one.
+    """
+    versions = payment_deliveries.dropna(subset="amount_refunded").distinct()
+    refunded = F.col("amount_refunded")
+    change = (refunded - or_zero("previous.amount_refunded")).cast(MONEY)
+    compared = with_previous(versions, ["payment_id"], ["_loaded_at"], "amount_refunded")
+    return with_customer_key(compared.where(change != 0), customers).select(
+        surrogate_key("payment_id", "_loaded_at").alias("refund_key"),
+        "payment_id",
+        F.col("_loaded_at").alias("recorded_at"),
+        run.calendar.key_of("_loaded_at").alias("refund_date_key"),
+        "customer_key",
+        "customer_id",
+        "invoice_id",
+        F.col("amount").alias("payment_amount"),
+        change.alias("refund_amount"),
+        refunded.alias("refunded_to_date"),
+        (refunded > F.col("amount")).alias("exceeds_payment"),
+        F.datediff(F.to_date("_loaded_at"), F.to_date("created_at")).alias("days_since_payment"),
+    )
+
+
 def fct_inventory(inventory: DataFrame, products: DataFrame, run: Run) -> DataFrame:
     """One row per given inventory row: pass the latest stock, or all days for a history.
 

@@ -277,6 +277,10 @@ class Staging:
         """Inventory with its reloads and copies. Saves a shuffle where the latest row is taken."""
         return stage_inventory(self.feeds.deliveries(schemas.ERP_INVENTORY))
 
+    @cached_property
+    def payment_deliveries(self) -> DataFrame:
+        return stage_payments(self.feeds.deliveries(schemas.PAY_PAYMENTS))
+
     @cached_property
     def customer_versions(self) -> DataFrame:
         deliveries = stage_customers(self.feeds.deliveries(schemas.SHOP_CUSTOMERS))

@@ -67,12 +67,14 @@ class Outcome:
         return f"failed {', '.join(counts)}" if counts else None
 
 
-def check_tables(warehouse: Warehouse, names: Sequence[str]) -> list[Outcome]:
-    """Run the checks of these tables as they stand. A table without checks passes."""
+def check_tables(
+    warehouse: Warehouse, names: Sequence[str], read: TableReader | None = None
+) -> list[Outcome]:
+    """Check these tables as they stand, or as ``read`` gives them. One without checks passes."""
     declared = {name: CHECKS.get(name, []) for name in names}
     counts = {}
     if any(declared.values()):
-        results = count_failures(declared, warehouse.read, warehouse.run.started_at)
+        results = count_failures(declared, read or warehouse.read, warehouse.run.started_at)
         counts = {
             (row.table_name, row.column_name, row.check_name): row.failures
             for row in results.collect()

@@ -14,6 +14,7 @@ from tallyhouse.models.facts import (
     fct_inventory,
     fct_orders,
     fct_payments,
+    fct_refunds,
     order_headers,
     payment_headers,
 )
@@ -124,6 +125,16 @@ def _load_payment_fact(table: Table, warehouse: Warehouse) -> None:
     loads.load_payment_fact(table, *parents, warehouse.run)
 
 
+def _refund_fact(warehouse: Warehouse) -> DataFrame:
+    staging = warehouse.staging
+    return fct_refunds(staging.payment_deliveries, staging.customer_ids, warehouse.run)
+
+
+def _load_refund_fact(table: Table, warehouse: Warehouse) -> None:
+    deliveries, customers = warehouse.staging.payment_deliveries, warehouse.read("dim_customers")
+    loads.load_refund_fact(table, deliveries, customers, warehouse.run)
+
+
 def _inventory_fact(warehouse: Warehouse) -> DataFrame:
     latest = latest_stock(warehouse.staging.inventory_deliveries)
     return fct_inventory(latest, warehouse.staging.erp_products, warehouse.run)
@@ -221,6 +232,14 @@ _MODELS = (
         layout=BY_CREATION_MONTH,
         tags=("critical",),
     ),
+    Model(
+        "fct_refunds",
+        "analytics",
+        parents=("pay_payments", "dim_customers", "dim_date"),
+        rows=_refund_fact,
+        load=_load_refund_fact,
+        layout=by_month("recorded_at"),
+    ),
     Model(
         "fct_inventory_snapshots",
         "supply_chain",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.models.facts import fct_inventory, fct_orders, fct_payments
+from tallyhouse.models.facts import fct_inventory, fct_orders, fct_payments, fct_refunds
 from tallyhouse.models.intermediate import latest_stock
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.merge import delete_insert, merge_columns
@@ -95,6 +95,23 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None,
         rewrite(table, partitions_of(table, orders, known), merge)
 
 
+def load_refund_fact(table: Table, deliveries: DataFrame, customers: DataFrame, run: Run) -> None:
+    """Add the missing entries of payments that were delivered again since the newest entry.
+
+    Only those payments' histories are compared. Stored entries never change.
+    """
+    mark = _mark(table, "recorded_at", run)
+    if mark is None:
+        table.overwrite(fct_refunds(deliveries, customers, run))
+        return
+    recent = deliveries.where(F.col("_loaded_at") >= timestamp(mark)).select("payment_id")
+    with scratch_copy(table.spark, recent) as payments:
+        entries = fct_refunds(where_key_in(deliveries, payments, "payment_id"), customers, run)
+        known = where_key_in(table.read(), payments, "payment_id")
+        with scratch_copy(table.spark, entries.join(known, "refund_key", "left_anti")) as batch:
+            rewrite(table, partitions_of(table, batch), batch.unionByName)
+
+
 def load_by_snapshot_date(table: Table, inventory: DataFrame, run: Run) -> None:
     """Replace the trailing days. Corrections to older days wait for a backfill."""
     if _continues(table, run):

@@ -123,6 +123,11 @@ CHECKS: dict[str, list[Check]] = {
         *not_negative("amount", "net_amount"),
         Recency("created_at", ONE_DAY),
     ],
+    "fct_refunds": [
+        *primary_key("refund_key"),
+        *foreign_key("customer_key", "dim_customers"),
+        *foreign_key("refund_date_key", "dim_date", "date_day"),
+    ],
     "fct_inventory_snapshots": [
         *foreign_key("product_key", "dim_products"),
         *filled("warehouse_id", "product_code", "snapshot_date"),

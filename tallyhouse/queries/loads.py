@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.models.facts import fct_inventory
 from tallyhouse.plans import loads, repairs, reporting, snapshots
+from tallyhouse.plans.audit import check_tables, record_outcomes
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.warehouse import Warehouse
@@ -79,6 +80,22 @@ def fct_payments_incremental(
     return _load_payments(open_warehouse(spark, source, run, root)).read()
 
 
+def fct_refunds(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
+) -> DataFrame:
+    """Every change in a payment's refunded amount, after three monthly loads and a check."""
+    warehouse = open_warehouse(spark, source, run, root)
+    table = warehouse.table("fct_refunds")
+    for staging in (month.staging for month in monthly_runs(warehouse, 3)):
+        loads.load_refund_fact(table, staging.payment_deliveries, staging.customer_ids, run)
+
+    def read(name: str) -> DataFrame:
+        return table.read() if name == "fct_refunds" else warehouse.header(name)
+
+    record_outcomes(warehouse, check_tables(warehouse, ["fct_refunds"], read))
+    return table.read().drop("refund_key")
+
+
 def fct_inventory_overwrite(
     spark: SparkSession, source: str, run: Run = DEFAULT_RUN, root: str | None = None
 ) -> DataFrame:

@@ -60,7 +60,7 @@ def test_clean_feeds_pass_every_gate(spark, clean_source, next_run):
     outcomes = build(warehouse, select_tables(sources=True), Checking.GATE)
 
     assert set(statuses(outcomes).values()) == {"passed"}
-    assert sum(len(outcome.failures) for outcome in outcomes) == 120
+    assert sum(len(outcome.failures) for outcome in outcomes) == 126
     layers = {"prod_staging", "prod_seeds", "prod_analytics", "prod_supply_chain", "prod_audit"}
     assert {folder.name for folder in Path(warehouse.root).iterdir()} == layers
     assert_rows(spark.sql("SELECT unit_price FROM prod_staging__stg_order_items"), [(10,)])
