@@ -277,6 +277,14 @@ class Staging:
         """Inventory with its reloads and copies. Saves a shuffle where the latest row is taken."""
         return stage_inventory(self.feeds.deliveries(schemas.ERP_INVENTORY))
 
+    @cached_property
+    def offers(self) -> DataFrame:
+        return self.feeds.current(schemas.ERP_OFFERS).withColumnRenamed(ERP.stamp, "_loaded_at")
+
+    @cached_property
+    def order_deliveries(self) -> DataFrame:
+        return stage_orders(self.feeds.deliveries(schemas.SHOP_ORDERS))
+
     @cached_property
     def payment_deliveries(self) -> DataFrame:
         return stage_payments(self.feeds.deliveries(schemas.PAY_PAYMENTS))

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import Calendar, add_months, timestamp
 from tallyhouse.models.staging import Staging
+from tallyhouse.predictions.demand import forecast_demand
 from tallyhouse.queries.workspace import open_warehouse
 from tallyhouse.reports import (
     billing,
     customers,
     estimates,
     inventory,
+    ledger,
     products,
+    purchasing,
     reconciliation,
     revenue,
 )
@@ -42,6 +45,14 @@ def revenue_trend(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> D
     return revenue.revenue_trend(Staging.of(spark, source).orders, calendar)
 
 
+def revenue_restatements(
+    spark: SparkSession, source: str, run: Run = DEFAULT_RUN, closes: int = 30
+) -> DataFrame:
+    """Each month's revenue as first closed, and how every later close restated it."""
+    deliveries, last_close = Staging.of(spark, source).order_deliveries, run.day.replace(day=1)
+    return ledger.revenue_restatements(deliveries, add_months(last_close, 1 - closes), last_close)
+
+
 def orders_by_status(spark: SparkSession, source: str) -> DataFrame:
     """Monthly orders and recognised revenue by labelled order and payment status."""
     return revenue.orders_by_status(
@@ -162,6 +173,28 @@ def stock_days_of_cover(spark: SparkSession, source: str, run: Run = DEFAULT_RUN
     )
 
 
+def reorder_plan(
+    spark: SparkSession,
+    source: str,
+    run: Run = DEFAULT_RUN,
+    cover_days: int = purchasing.COVER_DAYS,
+) -> DataFrame:
+    """What to order of each active product, from whom and by when, by a learned forecast."""
+    staging = Staging.of(spark, source)
+    orders = materialize(staging.orders.select("order_id", "order_status", "created_at"))
+    items = materialize(staging.order_items.select("order_id", "sku", "quantity"))
+    active = materialize(staging.erp_products.where("is_active").select("product_code"))
+    stock = inventory.stock_days_of_cover(staging.inventory_deliveries, orders, items, run.day)
+    weeks = forecast_demand(orders, items, active, run.day).groupBy("product_code")
+    return purchasing.reorder_plan(
+        stock.join(active, "product_code", "left_semi"),
+        weeks.agg((F.avg("forecast_units") / 7).alias("daily_demand")),
+        purchasing.best_offers(staging.offers, staging.suppliers),
+        run.day,
+        cover_days,
+    )
+
+
 def inventory_valuation_daily(spark: SparkSession, source: str) -> DataFrame:
     """Daily inventory units and value by warehouse and category, with gaps carried forward."""
     staging = Staging.of(spark, source)
@@ -179,6 +212,14 @@ def duplicate_charges(spark: SparkSession, source: str) -> DataFrame:
     return billing.duplicate_charges(Staging.of(spark, source).payments)
 
 
+def match_payments_to_orders(spark: SparkSession, source: str) -> DataFrame:
+    """Direct charges tied to the orders that they paid for, with those that fit none or several."""
+    staging = Staging.of(spark, source)
+    return ledger.match_payments_to_orders(
+        staging.payments, staging.orders, staging.order_deliveries
+    )
+
+
 def receivables_aging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Unpaid invoice amounts per customer and currency, by how long they are overdue."""
     return billing.receivables_aging(Staging.of(spark, source).invoices, run.day)

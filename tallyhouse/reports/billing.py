@@ -40,12 +40,19 @@ def payment_outcomes_monthly(payments: DataFrame, invoices: DataFrame) -> DataFr
     )
 
 
-def duplicate_charges(payments: DataFrame, within: timedelta = timedelta(minutes=15)) -> DataFrame:
+def duplicate_charges(
+    payments: DataFrame,
+    within: timedelta = timedelta(minutes=15),
+    shared_accounts: tuple[int, ...] = (),
+) -> DataFrame:
     """Captured payments that closely follow another of the same customer, invoice and amount.
 
+    Two direct charges, which have no invoice, count as having the same. On accounts that many
+    people use, those match by chance; name them in ``shared_accounts`` to leave them out.
     ``unrefunded`` is what the customer would still have to be given back.
     """
-    charges = payments.where(is_captured_payment() & (F.col("amount") > 0)).dropna(
+    personal = ~F.col("customer_id").isin(*shared_accounts)
+    charges = payments.where(is_captured_payment() & (F.col("amount") > 0) & personal).dropna(
         subset=["customer_id", "created_at"]
     )
     in_time = ["created_at", "payment_id"]

@@ -144,6 +144,16 @@ ERP_SUPPLIERS = Feed(
         lead_time_days int, payment_terms_days int, is_active boolean,
         created_date timestamp_ntz""",
 )
+# Read by the reorder plan alone. No model is built from it, so it isn't among ``FEEDS``.
+ERP_OFFERS = Feed(
+    "erp_product_suppliers",
+    ERP,
+    key=("supplier_id", "product_code"),
+    versioned=True,
+    columns="""
+        supplier_id bigint, product_code string, purchase_price decimal(18,2),
+        min_order_quantity bigint, is_active boolean""",
+)
 
 FEEDS = {
     feed.name: feed
