@@ -69,5 +69,5 @@ def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
         k_means = KMeans(k=segments, seed=seed, tol=TOLERANCE, weightCol="customers")
         return k_means.setPredictionCol("segment").fit(points)
 
-    with JobPool(cells.sparkSession) as pool:
+    with JobPool(points.sparkSession) as pool:
         return min(pool.map(fit, range(STARTS)), key=lambda model: model.summary.trainingCost)
