@@ -29,14 +29,17 @@ def feed_volume_anomalies(feeds: Feeds, before: date) -> DataFrame:
     Every day from a feed's first load on is judged. ``usual_rows`` is the median of the last same
     weekdays that did deliver, so an outage never becomes the norm; a weekday that has never
     delivered is expected to be empty. Empty days are weighed by the whole silence that they
-    belong to, which tells a small feed's outage from its chance gaps. Windows hold a row per day.
+    belong to, and by the share of earlier days with a delivery. That tells a small feed's outage
+    from its usual gaps. Windows hold one row per day.
     """
     daily = reduce(DataFrame.union, (_daily_rows(feeds, feed) for feed in FEEDS.values()))
-    next_load = F.lead("loaded_on").over(Window.partitionBy("table_name").orderBy("loaded_on"))
+    in_time = Window.partitionBy("table_name").orderBy("loaded_on")
+    first_load, next_load = F.min("loaded_on").over(in_time), F.lead("loaded_on").over(in_time)
+    regularity = F.row_number().over(in_time) / (F.datediff("loaded_on", first_load) + 1)
     until_next = F.sequence("loaded_on", F.date_sub(F.coalesce(next_load, F.lit(before)), 1))
     calendar = (
         daily.where(F.col("loaded_on") < before)
-        .withColumn("days", until_next)
+        .withColumns({"days": until_next, "regularity": regularity})
         .withColumn("load_date", F.explode("days"))
         .withColumn("rows", F.when(F.col("load_date") == F.col("loaded_on"), F.col("rows")))
     )
@@ -50,6 +53,7 @@ def feed_volume_anomalies(feeds: Feeds, before: date) -> DataFrame:
 
     loaded, usual = F.col("rows_loaded"), F.col("usual_rows")
     expected = F.sum(usual).over(Window.partitionBy("table_name", "loaded_on", loaded == 0))
+    expected *= F.when(loaded == 0, F.col("regularity")).otherwise(1)
     anomaly = (
         F.when(F.abs(loaded - expected) <= UNUSUAL_DEVIATIONS * F.sqrt(expected), None)
         .when((loaded == 0) & (usual > 0), "missing")

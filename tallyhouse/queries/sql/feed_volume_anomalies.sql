@@ -14,10 +14,13 @@ WITH arrivals(table_name, stamp) AS (
 ), days AS (
     SELECT
         table_name, date_day AS load_date, daily.load_date AS last_load,
-        if(date_day = daily.load_date, n, 0) AS rows_loaded
+        if(date_day = daily.load_date, n, 0) AS rows_loaded,
+        if(date_day = daily.load_date, 1, loads / (daily.load_date - first_load + 1)) AS chance
     FROM calendar
     JOIN (
-        SELECT *, lead(load_date, 1, 'infinity') OVER arrival AS next_load
+        SELECT
+            *, lead(load_date, 1, 'infinity') OVER arrival AS next_load,
+            min(load_date) OVER arrival AS first_load, count(*) OVER arrival AS loads
         FROM daily WINDOW arrival AS (PARTITION BY table_name ORDER BY load_date)
     ) daily ON date_day >= daily.load_date AND date_day < next_load
     WHERE date_day < '2025-07-01'
@@ -26,7 +29,7 @@ WITH arrivals(table_name, stamp) AS (
     FROM days
     JOIN daily ON daily.table_name = days.table_name AND daily.load_date < days.load_date
         AND dayofweek(daily.load_date) = dayofweek(days.load_date)
-    GROUP BY days.table_name, days.load_date, last_load, rows_loaded
+    GROUP BY days.table_name, days.load_date, last_load, rows_loaded, chance
 )
 SELECT
     table_name, load_date, usual_rows, rows_loaded,
@@ -36,7 +39,7 @@ SELECT
         WHEN rows_loaded > usual_rows * 2 THEN 'high'
     END AS anomaly
 FROM (
-    SELECT *, sum(usual_rows) OVER (PARTITION BY table_name, last_load, rows_loaded) AS expected
-    FROM baselines
+    SELECT *, sum(usual_rows) OVER spell * chance AS expected
+    FROM baselines WINDOW spell AS (PARTITION BY table_name, last_load, rows_loaded)
 )
 WHERE anomaly IS NOT NULL AND abs(rows_loaded - expected) > 4 * sqrt(expected)

@@ -144,3 +144,10 @@ def test_every_day_of_an_outage_is_found_however_long_it_lasts(spark, source):
 def test_a_check_on_a_column_that_was_not_built_raises(next_run):
     with pytest.raises(AnalysisException, match="total_units"):
         count_failures({"fct_orders": [NotNull("total_units")]}, next_run().header, NOW)
+
+
+def test_the_usual_gaps_of_a_sparse_feed_are_no_outage(spark, source):
+    days = [date(2025, 1, 1) + timedelta(days=offset) for offset in range(0, 181, 20)]
+    deliver(source, "erp_suppliers", [{"loaded": str(day)} for day in days])
+
+    assert feed_volume_anomalies(Feeds(spark, source), NOW.date()).isEmpty()
