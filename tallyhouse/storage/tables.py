@@ -9,6 +9,7 @@ writer at a time.
 
 from __future__ import annotations
 
+import fnmatch
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -113,14 +114,14 @@ class Table:
 
     def _empty(self, partitions: list[str], overwrite_mode: str) -> None:
         """Have Spark overwrite the partitions with placeholders, in one job, and remove those."""
-        placeholders = self.spark.range(1, numPartitions=1).toDF("_placeholder")
+        placeholders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("_placeholder"))
         if self.layout:
             values = F.lit([unquote(name.partition("=")[2]) for name in partitions])
             each = F.explode(values.cast("array<string>"))
             placeholders = placeholders.withColumn(self.layout.column, each)
-        self._writer(placeholders, overwrite_mode).parquet(self.path)
+        self._writer(placeholders, overwrite_mode).text(self.path, compression="none")
         for folder in (f"{self.path}/{partition}" for partition in partitions):
-            for made_above in files.names_in(self.spark, folder):
+            for made_above in fnmatch.filter(files.names_in(self.spark, folder), "part-*.txt"):
                 file_system, location = files.locate(self.spark, f"{folder}/{made_above}")
                 file_system.delete(location, False)
 
