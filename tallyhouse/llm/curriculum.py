@@ -117,7 +117,9 @@ def _plan(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     demands = F.transform(epochs, lambda epoch: epoch * F.col("source_size") + middle)
     met = F.filter(demands, lambda demand: (demand < F.col("target")) & (F.col("size") > 0))
     positions = F.transform(met, lambda demand: _time_of(demand / F.col("target")))
-    return lookup(queued, sources, "origin").withColumn("positions", positions)
+    return lookup(queued, sources, "origin").select(
+        "key", "deliveries", "origin", "size", "source_size", "target", positions.alias("positions")
+    )
 
 
 def _targets(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
