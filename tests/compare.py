@@ -1,6 +1,7 @@
 """Make small DataFrames, and compare results with expected rows and with plain SQL."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -57,3 +58,10 @@ def assert_matches_sql(rows, statement, source):
             if None not in (got[name], wanted[name]):
                 assert math.isclose(got.pop(name), wanted.pop(name), abs_tol=1e-9), name
         assert got == wanted
+
+
+def assert_documented_columns(name, dtypes):
+    """Hold a query to the names, order and types that ``docs/columns.md`` gives for it."""
+    listing = (Path(__file__).parents[1] / "docs" / "columns.md").read_text(encoding="utf-8")
+    documented = dict(re.findall(r"^- `(\w+)`: (.*)$", listing, re.MULTILINE))
+    assert ", ".join(map(" ".join, dtypes)) == documented[name]
