@@ -45,7 +45,9 @@ def cluster_customers(
     buyers = materialize(of_shop_customers(per_customer, customers))
     points = _with_axes(buyers)
     distinct = materialize(points.groupBy(*AXES).agg(F.count("*").alias("customers")))
-    if distinct.isEmpty():
+    # Equal points share a segment, so there can't be more segments than points.
+    segments = min(segments, distinct.count())
+    if segments < 2:
         return buyers.withColumn("segment", F.lit(0))
 
     as_vectors = VectorAssembler(inputCols=AXES, outputCol="features").transform
