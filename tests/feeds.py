@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.csv
 import pyarrow.parquet as pq
 
-from tallyhouse.sources.schemas import FEEDS
+from tallyhouse.sources.schemas import ERP_OFFERS, FEEDS
 
+ALL_FEEDS = {**FEEDS, ERP_OFFERS.name: ERP_OFFERS}
 LOOKUP_FOLDER = Path(__file__).parent.parent / "lookups"
 
 ARROW_TYPES = {
@@ -39,7 +40,7 @@ def deliver(folder, name, rows, file_time=None):
 
     Dates, times and decimals may be given as text. ``file_time`` is in seconds since 1970.
     """
-    feed = FEEDS[name]
+    feed = ALL_FEEDS[name]
     columns = {}
     for column, kind in re.findall(r"(\w+) (\w+)", feed.schema):
         key = "loaded" if column == feed.stamp else column
@@ -56,9 +57,9 @@ def deliver(folder, name, rows, file_time=None):
 
 
 def write_feeds(folder, **rows):
-    """Write all ten feeds, empty unless given, and both lookups. Returns the location."""
-    assert set(rows) <= set(FEEDS)
-    for name in FEEDS:
+    """Write all feeds, empty unless given, and both lookups. Returns the location."""
+    assert set(rows) <= set(ALL_FEEDS)
+    for name in ALL_FEEDS:
         deliver(folder, name, rows.get(name, []))
     for lookup in LOOKUP_FOLDER.glob("*.csv"):
         shutil.copy(lookup, folder)
