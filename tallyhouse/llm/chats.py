@@ -4,6 +4,9 @@ A service that logs every request stores a conversation anew each time that it g
 here gets a rolling hash of its conversation so far. A conversation whose last hash turns up
 inside another is a snapshot of it, and an anti-join removes it. The rest are rendered.
 
+The rolling hash is the running sum of a 90-bit hash of each turn and its position. A window sums
+it in conversations of bounded length. Longer ones are summed range by range, to the same values.
+
 Turns are rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. They
 are ordered by ``turn``, null last, then by role and a digest of the text. Gaps in the numbering
 mean nothing. A repeated row counts once, a null text is empty, a null role is 'unknown', and the
@@ -14,7 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.columns import let, or_empty
@@ -24,6 +27,7 @@ from tallyhouse.storage.scratch import materialize
 
 PART_TURNS = 1000
 UNKNOWN_ROLE = "unknown"
+_HASHED = ["chat", "place", "position", "is_last", "prefix_hash"]
 
 
 @dataclass(frozen=True)
@@ -43,12 +47,14 @@ class Template:
 CHATML = Template("<|im_start|>", "\n", "<|im_end|>\n", ("<|im_start|>", "<|im_end|>"))
 
 
-def maximal_conversations(turns: DataFrame) -> DataFrame:
+def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """``conv_id``, ``n_turns`` and ``copies`` of each conversation that no longer one starts with.
 
     Conversations with the same roles and texts are ``copies``; the smallest id stands for them.
+    Those of more than ``part_turns`` rows are spread over tasks, which changes no result.
     """
-    return _maximal(_numbered(_cleaned(turns))).select("chat.conv_id", "n_turns", "copies")
+    short, long = _hashed(_cleaned(turns), part_turns)
+    return _maximal(short.union(long)).select("chat.conv_id", "n_turns", "copies")
 
 
 def format_chats(
@@ -65,13 +71,13 @@ def format_chats(
     further rows, numbered from 0, so no task has to hold an endless one. No text is cut.
     """
     cleaned = _cleaned(turns)
-    numbered = _numbered(cleaned)
+    short, long = _hashed(cleaned, part_turns)
     parts = F.sequence(F.lit(0), F.floor((F.col("n_turns") - 1) / part_turns))
-    kept = _maximal(numbered).withColumn("part", F.explode(parts))
+    kept = _maximal(short.union(long)).withColumn("part", F.explode(parts))
 
-    # Few turns lie beyond a first part. Once stored, Spark sees that and leaves the texts in place.
+    # Usually few turns lie beyond a first part. Spark sees that, and leaves the texts in place.
     part = F.floor((F.col("position") - 1) / part_turns).alias("part")
-    later = materialize(numbered.select("chat", "place", part).where("part > 0"))
+    later = long.select("chat", "place", part).where("part > 0")
     gathered = (
         lookup(cleaned, later, "chat", "place")
         .groupBy("chat", F.coalesce("part", F.lit(0)).alias("part"))
@@ -94,37 +100,68 @@ def _cleaned(turns: DataFrame) -> DataFrame:
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit(UNKNOWN_ROLE)).alias("role"),
-        F.sha2(or_empty("text"), 256).substr(1, 32).alias("digest"),
+        F.unhex(F.sha2(or_empty("text"), 256).substr(1, 32)).alias("digest"),
     )
     chat = F.struct("conv_id")
     return turns.select(chat.alias("chat"), place.alias("place"), or_empty("text").alias("text"))
 
 
-def _numbered(cleaned: DataFrame) -> DataFrame:
-    """Each distinct turn, without its text, with its ``position`` from 1 to ``n_turns``."""
-    order = [F.xxhash64("chat"), F.col("chat"), F.col("place")]
-    position = RunningTotal("position", F.lit(1), within=("chat",))
-    numbered = with_running_totals(cleaned.select("chat", "place").distinct(), order, position)
-    return materialize(numbered.withColumnRenamed("position_overall", "n_turns"))
+def _hashed(cleaned: DataFrame, part_turns: int) -> tuple[DataFrame, DataFrame]:
+    """The distinct turns of the short and of the long conversations, without their texts.
+
+    Each has its ``position`` from 1, whether it ``is_last``, and its ``prefix_hash``.
+    """
+    if part_turns < 1:
+        raise ValueError("a part has at least one turn")
+    places = cleaned.select("chat", "place")
+    oversized = materialize(places.groupBy("chat").count().where(F.col("count") > part_turns))
+    if oversized.isEmpty():
+        short = _hashed_in_windows(places)
+        return short, short.limit(0)
+    return (
+        _hashed_in_windows(lookup(places, oversized, "chat", how="left_anti")),
+        _hashed_in_ranges(lookup(places, oversized, "chat", how="left_semi")),
+    )
 
 
-def _maximal(numbered: DataFrame) -> DataFrame:
-    # The rolling hash is the running sum of a 90-bit hash of each turn and its position. Being a
-    # sum, it can be computed range by range, however long a conversation is.
-    high, low = (F.xxhash64(F.lit(n), "position", "place.role", "place.digest") for n in (0, 1))
-    term = F.shiftright(high, 19).cast("decimal(14,0)") * F.lit(2**45) + F.shiftright(low, 19)
-    prefixes = with_running_totals(
-        numbered.select("chat", "position", "n_turns", term.alias("term")),
-        [F.xxhash64("chat"), F.col("chat"), F.col("position")],
-        RunningTotal("prefix_hash", F.col("term"), within=("chat",)),
+def _hashed_in_windows(places: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("chat").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        places.repartition("chat")
+        .distinct()
+        .withColumn("position", F.row_number().over(in_order).cast("long"))
+        .withColumn("is_last", F.lead("position").over(in_order).isNull())
+        .withColumn("prefix_hash", F.sum(_turn_hash()).over(so_far))
+        .select(*_HASHED)
     )
+
+
+def _hashed_in_ranges(places: DataFrame) -> DataFrame:
+    def summed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+        order = [F.xxhash64("chat"), F.col("chat"), F.col("place")]
+        return with_running_totals(rows, order, RunningTotal(name, value, within=("chat",)))
+
+    numbered = summed(places.distinct(), "position", F.lit(1))
+    is_last = (F.col("position") == F.col("position_overall")).alias("is_last")
+    terms = numbered.select("chat", "place", "position", is_last, _turn_hash().alias("term"))
+    return materialize(summed(terms, "prefix_hash", F.col("term")).select(*_HASHED))
+
+
+def _turn_hash() -> Column:
+    turn = F.col("position").cast("long"), "place.role", "place.digest"
+    high, low = (F.shiftright(F.xxhash64(F.lit(half), *turn), 19) for half in (0, 1))
+    return high.cast("decimal(14,0)") * F.lit(2**45) + low
+
+
+def _maximal(hashed: DataFrame) -> DataFrame:
     prefix = ["prefix_hash", "position"]
     complete = (
-        prefixes.where("position = n_turns")
+        hashed.where("is_last")
         .groupBy(*prefix)
         .agg(F.min("chat.conv_id").alias("conv_id"), F.count("*").alias("copies"))
     )
-    continued = prefixes.where("position < n_turns").select(*prefix).distinct()
+    continued = hashed.where("NOT is_last").select(*prefix).distinct()
     return complete.join(continued, prefix, "left_anti").select(
         F.struct("conv_id").alias("chat"), F.col("position").alias("n_turns"), "copies"
     )

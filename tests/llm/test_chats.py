@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from tallyhouse.llm.chats import Template, format_chats, maximal_conversations
 from tests.compare import assert_rows, frame
 from tests.llm.corpus import by_id, with_clashing_columns
@@ -11,13 +13,14 @@ TURNS = "conv_id long, turn long, role string, text string"
 PLAIN = Template("", ":", ";")
 
 
-def test_maximal_conversations_equal_brute_force(spark):
+@pytest.mark.parametrize("part_turns", [1000, 3], ids=["all short", "some long"])
+def test_maximal_conversations_equal_brute_force(spark, part_turns):
     draw = random.Random(1)
     said = [("user", "a"), ("user", "b"), ("assistant", "a")]
     chats = [tuple(draw.choices(said, k=draw.randint(1, 5))) for _ in range(300)]
     rows = [(n, n + 3 * at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
 
-    kept = maximal_conversations(frame(spark, TURNS, draw.sample(rows, len(rows))))
+    kept = maximal_conversations(frame(spark, TURNS, draw.sample(rows, len(rows))), part_turns)
 
     prefixes = {chat[:length] for chat in chats for length in range(len(chat))}
     maximal = Counter(chat for chat in chats if chat not in prefixes)
@@ -55,5 +58,13 @@ def test_an_endless_conversation_absorbs_its_snapshot_and_continues_in_parts(spa
     assert "".join(parts[n].text for n in range(3)) == "".join(f"u:{n};" for n in range(2500))
 
 
+def test_a_turn_logged_over_and_over_leaves_its_conversation_in_one_part(spark):
+    rows = [(1, 0, "u", "a"), *[(1, 1, "u", "b")] * 50, (2, 5, "u", "a"), (2, None, "u", "b")]
+
+    chats = format_chats(frame(spark, TURNS, [*rows, (0, 0, "u", "a")]), PLAIN, part_turns=2)
+
+    assert_rows(chats.drop("trained_spans"), [(1, 2, 2, 0, "u:a;u:b;")])
+
+
 def test_no_turns_make_no_chats(spark):
     assert format_chats(frame(spark, TURNS, [])).collect() == []
