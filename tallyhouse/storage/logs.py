@@ -29,6 +29,11 @@ class BatchLog:
         rows.write.mode("overwrite").parquet(partition)
         return self.spark.read.schema(rows.schema).parquet(partition)
 
+    def batch(self, batch_id: int) -> DataFrame | None:
+        """The rows of one batch, or None if it appended nothing."""
+        partition = f"{self.path}/batch_id={batch_id}"
+        return self.spark.read.parquet(partition) if files.exists(self.spark, partition) else None
+
     def read(self, before: int | None = None) -> DataFrame:
         """All logged rows, or those of the batches before a given one."""
         rows = self.spark.read.parquet(self.path)

@@ -12,6 +12,11 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 
 
+def file_time() -> Column:
+    """When the file that a scanned row comes from was written, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time")
+
+
 def where_recent(scan: DataFrame, condition: Column) -> DataFrame:
     """Filter a file scan by a condition that, as a rule, only newer files meet.
 
@@ -19,7 +24,7 @@ def where_recent(scan: DataFrame, condition: Column) -> DataFrame:
     would decode every column of every file. A pass over just the condition's columns finds
     the oldest file with a match, and files written before it are then left unopened.
     """
-    written_at = F.unix_micros("_metadata.file_modification_time")
+    written_at = file_time()
     matches = scan.where(condition)
     oldest = matches.select(written_at.alias("written_at")).agg(F.min("written_at")).first()[0]
     return matches.where(written_at >= oldest)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.rules import stock_status
 from tallyhouse.models.intermediate import STOCK_KEY, latest_stock, per_stock_key
 from tallyhouse.models.staging import stage_inventory
@@ -15,34 +17,38 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import ERP_INVENTORY
-from tallyhouse.storage.logs import BatchLog
-from tallyhouse.storage.tables import Table
+from tallyhouse.storage.logs import BatchLog, KeyedLog
+from tallyhouse.storage.pruning import file_time
 from tallyhouse.streaming.job import StreamJob
 
 
 class StockAlerts(StreamJob):
     """A log of the loads that moved a product in a warehouse to another stock status.
 
-    Loads must land in order, each one whole. Every product starts in stock.
+    Loads must land in order, each one whole. Every product starts in stock. A batch may still
+    end inside a load when a backlog is worked off in steps. Half a load could raise false
+    alerts, so its reports are held until a batch brings the rest.
     """
 
     inputs = (ERP_INVENTORY,)
 
     @cached_property
-    def levels(self) -> Table:
-        """Replaced whole by each batch, since a load reports on nearly every product."""
-        return self.table("stock_levels")
+    def levels(self) -> KeyedLog:
+        return self.keyed_log("stock_levels", "product_code", "warehouse_id")
 
     @cached_property
     def alerts(self) -> BatchLog:
         return self.log("stock_alerts")
 
+    @cached_property
+    def held(self) -> BatchLog:
+        return self.log("held_reports")
+
     def start(
         self, landing: Feeds, every: str | None = None, files_per_batch: int | None = None
     ) -> StreamingQuery:
-        if files_per_batch:
-            raise ValueError("files_per_batch could split a load, and so raise false alerts")
-        return super().start(landing, every)
+        self._landing = landing.location
+        return super().start(landing, every, files_per_batch)
 
     def stage(self, reports: DataFrame) -> DataFrame:
         return stage_inventory(reports).select(
@@ -51,27 +57,45 @@ class StockAlerts(StreamJob):
             "quantity_available",
             stock_status().alias("stock_status"),
             "_loaded_at",
+            file_time().alias("_landed_at"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Alerts are logged first, so a batch that the levels have taken is wholly done."""
-        self.levels.recover()
-        if self.levels.last_batch_id() == batch_id:
-            return
-        standing = self.levels.read() if self.levels.exists() else batch.limit(0)
-        self.alerts.append(batch_id, status_changes(standing, batch))
-        self.levels.overwrite(latest_stock(standing.unionByName(batch)), batch_id)
+        """Only earlier batches are consulted, so a repeated batch logs the same rows again."""
+        reports = self._whole_loads(batch, batch_id).drop("_landed_at")
+        standing = self.levels.before(batch_id, reports) if batch_id > 0 else reports.limit(0)
+        self.alerts.append(batch_id, status_changes(standing, reports))
+        moved = latest_stock(_timeline(standing, reports)).where("is_new")
+        self.levels.write(batch_id, moved.drop("is_new"))
 
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _whole_loads(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Add the reports that the batch before held, and hold those of an unfinished load."""
+        if (earlier := self.held.batch(batch_id - 1)) is not None:
+            batch = batch.unionByName(earlier)
+        loads = batch.groupBy("_loaded_at").agg(F.count("*"), F.min("_landed_at"))
+        newest = loads.orderBy(F.desc("_loaded_at")).first()
+        if newest is None:
+            return batch
+        stamp, at_hand, first_landed = newest
+        if self._landed_reports(stamp, first_landed) <= at_hand:
+            return batch
+        is_unfinished = F.col("_loaded_at") == timestamp(stamp)
+        self.held.append(batch_id, batch.where(is_unfinished))
+        return batch.where(~is_unfinished)
+
+    def _landed_reports(self, stamp: datetime, first_landed: int) -> int:
+        """The size of a whole load. Files older than its first one are left unopened."""
+        landed = Feeds(self.spark, self._landing).deliveries(ERP_INVENTORY)
+        in_load = F.col(ERP_INVENTORY.stamp) == timestamp(stamp)
+        return landed.where(in_load & (file_time() >= first_landed)).count()
+
 
 def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
     """The status changes that ``reports`` cause, load by load, from the ``standing`` levels."""
-    timeline = standing.withColumn("is_new", F.lit(False)).unionByName(
-        reports.withColumn("is_new", F.lit(True))
-    )
-    deciding = _without_outdated(timeline).distinct()
+    deciding = _without_outdated(_timeline(standing, reports)).distinct()
     return (
         with_previous(deciding, ["product_code", "warehouse_id"], ["_loaded_at"], "stock_status")
         .withColumn("previous_status", F.coalesce("previous.stock_status", F.lit("in_stock")))
@@ -87,6 +111,12 @@ def status_changes(standing: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(standing: DataFrame, reports: DataFrame) -> DataFrame:
+    return standing.withColumn("is_new", F.lit(False)).unionByName(
+        reports.withColumn("is_new", F.lit(True))
+    )
+
+
 def _without_outdated(reports: DataFrame) -> DataFrame:
     """Drop the reports that came with or after one of a later day.
 

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tallyhouse.queries.plain_sql import plain_sql
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.storage.logs import BatchLog
+from tallyhouse.storage.logs import BatchLog, KeyedLog
 from tallyhouse.streaming.customers import CustomerHistory
 from tallyhouse.streaming.inventory import StockAlerts
 from tallyhouse.streaming.orders import DailyRevenue, OrderTotals
@@ -97,7 +97,9 @@ def test_a_crash_at_any_write_logs_each_alert_once(spark, source, tmp_path):
     deliver(source, "erp_inventory_snapshots", [report(1, 0)])
     catch_up(job, source)
 
-    for step, crash in enumerate(crashes(job), start=1):
+    after_alerts, in_levels = crashing_after(BatchLog, "append"), crashing_at(1)
+    after_levels, at_end = crashing_after(KeyedLog, "write"), crashing_after(StockAlerts, "apply")
+    for step, crash in enumerate([after_alerts, in_levels, after_levels, at_end], start=1):
         deliver(source, "erp_inventory_snapshots", [report(step + 1, step % 2)])
         crash_and_catch_up(job, source, crash)
 
@@ -105,9 +107,42 @@ def test_a_crash_at_any_write_logs_each_alert_once(spark, source, tmp_path):
     assert_rows(job.read().selectExpr("day(loaded_at) AS day", "stock_status"), expected)
 
 
-def test_stock_alerts_refuse_to_split_loads(spark, source, tmp_path):
-    with pytest.raises(ValueError, match="split a load"):
-        StockAlerts(spark, str(tmp_path / "job")).start(Feeds(spark, source), files_per_batch=1)
+def stock_report(day, units, loaded, product_code="A"):
+    counts = {"quantity_on_hand": units, "quantity_reserved": 0}
+    return {**stock_key(f"2025-01-0{day}", product_code), **counts, "loaded": f"2025-01-0{loaded}"}
+
+
+def test_a_load_split_over_batches_raises_no_false_alert(spark, source, tmp_path):
+    # The load of the 4th reports an empty shelf for two days, but a full one for its latest.
+    backlog = [(1, 0, 4), (2, 0, 4), (3, 9, 4), (4, 0, 5)]
+    for second, report in enumerate(backlog, start=1):
+        deliver(source, "erp_inventory_snapshots", [stock_report(*report)], file_time=second)
+    job, landing = StockAlerts(spark, str(tmp_path / "job"), compact_every=2), Feeds(spark, source)
+
+    with crashing_after(BatchLog, "append"), pytest.raises(StreamingQueryException, match="Crash"):
+        job.start(landing, files_per_batch=1).awaitTermination()
+    query = job.start(landing, files_per_batch=1)
+    query.awaitTermination()
+
+    assert query.lastProgress.batchId >= 3
+    alerts = job.read().selectExpr("day(loaded_at) AS day", "stock_status")
+    assert_rows(alerts, [(5, "out_of_stock")])
+
+
+def test_a_batch_writes_only_the_stock_levels_that_it_moves(spark, source, tmp_path):
+    def land(reports):
+        deliver(source, "erp_inventory_snapshots", reports)
+        catch_up(job, source)
+        return data_files(job.levels.path)
+
+    job = StockAlerts(spark, str(tmp_path / "job"))
+    before = land([stock_report(2, 9, 3, f"P{n}") for n in range(5000)])
+    outdated = [stock_report(1, 0, 4, f"P{n}") for n in range(100, 200)]
+    after = land([stock_report(3, 0, 4, f"P{n}") for n in range(100)] + outdated)
+
+    assert before < after
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 100
+    assert (job.read().count(), job.levels.read().count()) == (100, 5000)
 
 
 def test_a_day_whose_last_sale_is_cancelled_disappears(spark, source, tmp_path):
