@@ -103,7 +103,7 @@ def _drift(args: Namespace) -> None:
 
 
 def _repair(args: Namespace) -> None:
-    """Rewrite the months in which a stored fact differs from a full refresh."""
+    """Rewrite the partitions in which a stored fact differs from a full refresh."""
     warehouse = _warehouse(args)
     repaired = repair_fact(warehouse.table(args.name), warehouse.compute(args.name))
     _deliver(repaired.orderBy("month_start"), args)
@@ -146,7 +146,9 @@ def _stream(args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
-    parser.set_defaults(full_refresh=False, loaded_before=None, lookups=None, waive=())
+    parser.set_defaults(
+        full_refresh=False, daily_partitions=False, loaded_before=None, lookups=None, waive=()
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(command: Callable, *shared: Callable[[ArgumentParser], None]) -> Callable:
@@ -156,7 +158,7 @@ def _parser() -> ArgumentParser:
             add_options(sub)
         return sub.add_argument
 
-    option = add(_build, _warehouse_options, _selection_options, _waive_option)
+    option = add(_build, _warehouse_options, _selection_options, _waive_option, _partition_option)
     option("--full-refresh", action="store_true", help="rebuild the incremental tables")
     option("--checks", choices=[mode.value for mode in Checking], default=Checking.REPORT.value)
     option("--lookups", help="folder of the status lookups (default: beside the feeds)")
@@ -168,7 +170,7 @@ def _parser() -> ArgumentParser:
     option = add(_backfill, _warehouse_options, _output_option)
     option("--since", required=True, type=datetime.fromisoformat, help="earliest load time")
 
-    option = add(_repair, _warehouse_options, _output_option)
+    option = add(_repair, _warehouse_options, _output_option, _partition_option)
     option("name", choices=["fct_orders", "fct_payments"])
 
     option = add(_sql, _warehouse_options, _output_option)
@@ -222,6 +224,11 @@ def _output_option(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the whole result (default: preview it)")
 
 
+def _partition_option(parser: ArgumentParser) -> None:
+    hint = "keep orders, payments, invoices and refunds by day instead of by month"
+    parser.add_argument("--daily-partitions", action="store_true", help=hint)
+
+
 def _waive_option(parser: ArgumentParser) -> None:
     hint = "checks that only warn, such as 'shop_*.id.unique'"
     parser.add_argument("--waive", nargs="+", default=(), metavar="PATTERN", help=hint)
@@ -245,6 +252,7 @@ def _run(args: Namespace) -> Run:
         dev_days=args.dev_days,
         reload_days=args.reload_days,
         waived_checks=tuple(args.waive),
+        daily_partitions=args.daily_partitions,
     )
 
 

@@ -53,7 +53,7 @@ def audit_order_drift(stored: DataFrame, orders: DataFrame, items: DataFrame) ->
 def repair_fact(table: Table, rebuilt: DataFrame) -> DataFrame:
     """Bring the order or payment fact in line with ``rebuilt``, its rows under a full refresh.
 
-    Only the months that hold a missing or outdated row are written, and rows that were right
+    Only the partitions that hold a missing or outdated row are written, and rows that were right
     keep their ``_loaded_at``. Returns how many were added and replaced in each month.
     """
     table.recover()

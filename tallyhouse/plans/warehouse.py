@@ -12,7 +12,7 @@ from tallyhouse.plans.catalog import MODELS
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS
-from tallyhouse.storage.tables import Layout, Table
+from tallyhouse.storage.tables import Layout, Table, by_day, by_month
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,10 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """The table of a stored model."""
-        return self.table_in(MODELS[name].layer, name, MODELS[name].layout)
+        layout = MODELS[name].layout
+        if self.run.daily_partitions and layout and layout == by_month(layout.source):
+            layout = by_day(layout.source)
+        return self.table_in(MODELS[name].layer, name, layout)
 
     def table_in(self, layer: str, name: str, layout: Layout | None = None) -> Table:
         path = f"{self.root}/{self.run.schema(layer)}/{name}"

@@ -26,6 +26,8 @@ class Run:
         dev_days: In ``dev``, how many days of new shop customers to stage.
         reload_days: How many trailing days of inventory to reload, to absorb late ERP batches.
         waived_checks: Checks whose failures only warn, as patterns such as ``shop_*.id.unique``.
+        daily_partitions: Keep by day the tables that are otherwise kept by month, so that a
+            changed row rewrites less. A built table changes over only in a full refresh.
     """
 
     started_at: datetime
@@ -35,6 +37,7 @@ class Run:
     dev_days: int = 3
     reload_days: int = 3
     waived_checks: tuple[str, ...] = ()
+    daily_partitions: bool = False
 
     def __post_init__(self) -> None:
         if self.started_at.tzinfo is not None:

@@ -51,6 +51,12 @@ def by_month(moment: str) -> Layout:
     return Layout("year_month", moment, f"coalesce(year({moment}) * 100 + month({moment}), 0)")
 
 
+def by_day(moment: str) -> Layout:
+    """Partitions such as ``year_month_day=20250630``; rows without a time go to 0."""
+    number = f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})"
+    return Layout("year_month_day", moment, f"coalesce({number}, 0)")
+
+
 class Table:
     """A folder of Parquet files, optionally partitioned, that any Parquet reader can open."""
 
@@ -78,6 +84,7 @@ class Table:
             self._listed = description["write_id"], self._scan(self.path, description)
         rows = self._listed[1]
         if partitions is not None:
+            self._require_layout(description)
             rows = rows.where(F.col(self.layout.column).isin(list(partitions)))
         return rows.select(*description["columns"])
 
@@ -92,6 +99,8 @@ class Table:
 
         Partitions named in ``clear`` are replaced even if ``rows`` has nothing for them.
         """
+        if description := self._description(self.path):
+            self._require_layout(description)
         cleared = [f"{self.layout.column}={value}" for value in clear]
         self._write(rows, {"mode": "dynamic", "cleared": cleared, "batch_id": batch_id})
 
@@ -104,6 +113,7 @@ class Table:
     def publish(self, staged: str) -> None:
         """Move a complete staged copy into the table. Doing so twice does no harm."""
         description = self._description(staged)
+        self._require_layout(description)
         filled = files.names_in(self.spark, staged) if self.layout else [""]
         if not files.exists(self.spark, f"{staged}/{EMPTIED_FILE}"):
             self._empty(sorted({*filled, *description["cleared"]}), description["mode"])
@@ -112,6 +122,15 @@ class Table:
             files.move_contents(self.spark, f"{staged}/{partition}", f"{self.path}/{partition}")
         files.write_json(self.spark, f"{self.path}/{DESCRIPTION_FILE}", description)
 
+    def _require_layout(self, description: dict[str, Any]) -> None:
+        """Partitions of two kinds in one folder would hold rows twice, so refuse to mix them."""
+        stored = [field["name"] for field in description["schema"]["fields"]]
+        if self.layout and self.layout.column not in stored:
+            raise ValueError(
+                f"{self.path} was not written with partitions by {self.layout.column}; "
+                "keep its earlier ones, or change them in a full refresh"
+            )
+
     def _empty(self, partitions: list[str], overwrite_mode: str) -> None:
         """Have Spark overwrite the partitions with placeholders, in one job, and remove those."""
         placeholders = self.spark.range(1, numPartitions=1).select(F.lit("").alias("_placeholder"))

@@ -3,6 +3,8 @@
 from dataclasses import replace
 from datetime import date, datetime
 
+import pytest
+
 from tallyhouse.plans.build import Checking, build
 from tallyhouse.plans.loads import load_order_fact
 from tallyhouse.plans.repairs import (
@@ -99,6 +101,28 @@ def test_a_repair_mends_what_the_audit_finds_and_leaves_sound_months(source, nex
     assert untouched and data_files(f"{table.path}/year_month=202403") == untouched
 
 
+def test_day_partitions_take_a_full_refresh_and_then_spare_the_rest_of_a_month(source, next_run):
+    created = ["2025-01-01", "2025-01-02", None]
+    placed = [order(n, "2025-06-01", created_at=day) for n, day in enumerate(created)]
+    deliver(source, "shop_orders", placed)
+    by_month = data_files(merged_orders(next_run()).path)
+    deliver(source, "shop_orders", [order(0, "2025-06-02", status="open")])
+    daily = replace(NEXT_DAY, daily_partitions=True)
+    path = next_run().table("fct_orders").path
+
+    with pytest.raises(ValueError, match="full refresh"):
+        merged_orders(next_run(daily))
+    assert data_files(path) == by_month
+
+    by_day = data_files(merged_orders(next_run(replace(daily, full_refresh=True))).path)
+    deliver(source, "shop_orders", [order(0, "2025-06-03", status="closed")])
+    merged_orders(next_run(daily))
+
+    assert {file.parent.name for file in data_files(path) ^ by_day} == {"year_month_day=20250101"}
+    stored = next_run().read("fct_orders").select("order_id", "order_status")
+    assert_rows(stored, [(0, "closed"), (1, None), (2, None)])
+
+
 def test_a_recount_before_the_window_waits_for_a_backfill(source, next_run):
     def counts(units, loaded, *days):
         return [{**stock_key(day), "quantity_on_hand": units, "loaded": loaded} for day in days]
