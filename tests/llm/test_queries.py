@@ -1,13 +1,18 @@
 """The ready-made queries on the sample tables."""
 
 import hashlib
+import re
 import zlib
+from collections import Counter
+from urllib.parse import urlsplit
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from tallyhouse.llm import queries
-from tests.compare import assert_rows
-from tests.llm.corpus import by_id
+from tallyhouse.llm.urls import WEB_SPAM
+from tests.compare import assert_rows, frame
+from tests.llm.corpus import DOCUMENTS, by_id
 from tests.llm.test_decontamination import plain_contamination
 
 
@@ -29,6 +34,77 @@ def test_both_classes_are_recognised_in_held_out_documents(
         assert sum(right) >= 0.9 * len(right)
 
 
+def test_simhash_groups_equal_brute_force(spark, sample_feeds, tmp_path):
+    def fingerprint(text):
+        words = (text or "").encode().lower().split()
+        starts = range(max(len(words) - 2, 1) if words else 0)
+        bits = [f"{xxh64_intdigest(b' '.join(words[n : n + 3]), 42):064b}" for n in starts]
+        majority = "".join("01"[2 * column.count("1") > len(bits)] for column in zip(*bits))
+        return int(majority or "0", 2)
+
+    docs = queries.read_table(spark, sample_feeds, "documents").select("doc_id", "text").collect()
+    # Near copies made up for the test, as the sample's own differ by more than three bits.
+    docs += [(-1 - doc_id, f"{text} again") for doc_id, text in docs[:100]]
+    frame(spark, DOCUMENTS, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    prints, groups = {doc_id: fingerprint(text) for doc_id, text in docs}, []
+    for doc_id, own in prints.items():
+        near = [group for group in groups if any((prints[n] ^ own).bit_count() <= 3 for n in group)]
+        groups = [group for group in groups if group not in near] + [{doc_id}.union(*near)]
+
+    assert len(groups) < len(set(prints.values()))
+    assert_rows(
+        queries.simhash_groups(spark, str(tmp_path)),
+        [(n, f"{prints[n]:016x}", min(group), len(group)) for group in groups for n in group],
+    )
+
+
+def test_the_mix_meets_targets_found_by_resharing(spark, sample_feeds):
+    docs = queries.read_table(spark, sample_feeds, "documents").collect()
+    sizes, taken = Counter(), Counter()
+    for row in docs:
+        sizes[row.source] += len((row.text or "").encode().split())
+    weights = {source: (3, 1, 2)[rank % 3] for rank, source in enumerate(sorted(sizes))}
+    capped = {}
+    for _ in sizes:
+        open_weight = sum(weight for source, weight in weights.items() if source not in capped)
+        level = (1.5 * sizes.total() - sum(capped.values())) / open_weight
+        capped = {s: 2 * size for s, size in sizes.items() if level * weights[s] > 2 * size}
+
+    plan = queries.curriculum_mix(spark, sample_feeds).collect()
+
+    for row in plan:
+        taken[row.source] += row.taken
+    longest = {row.source: row.size for row in sorted(plan, key=lambda row: row.size)}
+    assert capped and len(plan) == len(docs)
+    for row in plan:
+        assert row.source_size == sizes[row.source] and row.taken in (0, row.size, 2 * row.size)
+        assert row.target == pytest.approx(capped.get(row.source, level * weights[row.source]))
+        assert abs(taken[row.source] - row.target) <= longest[row.source] / 2
+
+
+def test_the_longest_fitting_rule_decides_a_page_and_else_the_vocabulary(spark, sample_feeds):
+    def by_vocabulary(url):
+        words = set(re.findall("[a-z]+", url.lower()))
+        soft = [weight for term, weight in WEB_SPAM.soft.items() if term in words]
+        is_spam = words.intersection(WEB_SPAM.strict) or (len(soft) >= 2 and sum(soft) >= 1.5)
+        return "block" if is_spam else "allow"
+
+    pages = queries.read_table(spark, sample_feeds, "pages").collect()
+
+    verdicts = by_id(queries.url_verdicts(spark, sample_feeds), "page_id")
+
+    for page in pages:
+        url, got = urlsplit(page.url), verdicts[page.page_id]
+        fitting = {
+            host + path: verdict
+            for verdict, host, path in queries.URL_RULES
+            if f".{url.netloc.lower()}".endswith(f".{host}") and url.path.startswith(path)
+        }
+        assert (got.host, got.path) == (url.netloc.lower(), url.path)
+        assert got.rule == max(fitting, key=len, default=None)
+        assert got.verdict == fitting.get(got.rule, by_vocabulary(page.url))
+
+
 def test_benchmark_overlap_equals_brute_force(spark, sample_feeds):
     docs = queries.read_table(spark, sample_feeds, "documents").select("doc_id", "text").collect()
     items = queries.read_table(spark, sample_feeds, "benchmark").collect()
