@@ -44,12 +44,13 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
     """Start shuffles with enough partitions for the input, unless a number has been chosen.
 
     Adaptive execution merges partitions that turn out small, but it never divides those of an
-    aggregate or a window.
+    aggregate or a window. An input that the session's own number suits changes nothing, so a
+    larger one can still be provided for later.
     """
-    if spark.conf.get(INITIAL_PARTITIONS, None) is None:
-        needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
-        usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        spark.conf.set(INITIAL_PARTITIONS, max(needed, usual))
+    needed = min(input_bytes // PARQUET_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and spark.conf.get(INITIAL_PARTITIONS, None) is None:
+        spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
 class JobPool(ThreadPoolExecutor):

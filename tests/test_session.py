@@ -8,14 +8,23 @@ TERABYTE = 2**40
 
 
 @pytest.mark.parametrize(
-    ("input_bytes", "partitions"), [(0, "8"), (TERABYTE, "8192"), (100 * TERABYTE, "100000")]
+    ("input_bytes", "partitions"), [(0, None), (TERABYTE, "8192"), (100 * TERABYTE, "100000")]
 )
 def test_shuffles_grow_with_the_input(spark, input_bytes, partitions):
     session = spark.newSession()
 
     size_shuffles(session, input_bytes)
 
-    assert session.conf.get(INITIAL_PARTITIONS) == partitions
+    assert session.conf.get(INITIAL_PARTITIONS, None) == partitions
+
+
+def test_a_small_input_does_not_fix_the_size_for_a_later_large_one(spark):
+    session = spark.newSession()
+
+    size_shuffles(session, 1000)
+    size_shuffles(session, TERABYTE)
+
+    assert session.conf.get(INITIAL_PARTITIONS) == "8192"
 
 
 def test_a_chosen_number_of_partitions_stands(spark):
