@@ -12,15 +12,17 @@ class only as far as the evidence for a difference goes. Evidence comes from dif
 so a thousand copies of a text prove no more than one. Each model sums to 1 in every context.
 
 A word is known by its stem, its first ``STEM_CHARS`` characters, so that inflections share their
-counts in any language. Stems are hashed into ``WORD_SLOTS`` and at most ``max_bigrams`` can be
-frequent, which bounds what is collected from Spark's counts and broadcast.
+counts in any language. Stems are hashed into ``WORD_SLOTS``, which bounds the tables by word.
+
+The table of bigrams has no bound: it grows with the labelled text, and Spark estimates and stores
+it. Its commonest entries are broadcast, as many as ``max_broadcast`` allows, and any others are
+joined to the bigrams of the texts. Where that line falls changes no score.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -32,46 +34,55 @@ from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
 from tallyhouse.llm.batches import BATCH_BYTES, as_bytes, map_slices, map_texts, tokenize
+from tallyhouse.llm.columns import or_empty
 from tallyhouse.llm.training import MAX_LABELLED, Calibration, fit_isotonic, labelled_texts
-from tallyhouse.storage.scratch import scratch_copy
+from tallyhouse.operators.joins import lookup
+from tallyhouse.storage.scratch import materialize, scratch_copy
 
 THRESHOLD = 0.3
 DISCOUNT = 0.75
 STEM_CHARS = 6
 WORD_BITS = 20
 WORD_SLOTS = 2**WORD_BITS
-MAX_BIGRAMS = 2_000_000
+# A bigram in fewer labelled rows than this is rare.
 MIN_BIGRAM_COUNT = 3
+# Bigrams of 16 bytes each.
+MAX_BROADCAST = 4_000_000
 # The log-likelihood ratio at which an expression's own division by class is half believed.
 EVIDENCE = 10.0
 # The words before a bigram are hashed into this many bits, to tell how varied they are.
 CONTEXT_BITS = 32
 
-_FREQUENT, _RARE_AFTER, _CONTINUING = range(3)
-_SCORES = pa.struct(
-    dict.fromkeys(["ordinary_log_likelihood", "toxic_log_likelihood", "score"], pa.float64())
-)
+_FREQUENT, _SHARED, _CONTINUING = range(3)
+_CLASSES = ("ordinary", "toxic")
+_LOG_SUMS = pa.struct({"words": pa.int64(), **dict.fromkeys(_CLASSES, pa.float64())})
+_OCCURRENCE = pa.struct({"bigram": pa.int64(), "times": pa.int64()})
 
 
 class BigramModels(NamedTuple):
-    """Both models. Each table of numbers has an ordinary and then a toxic column."""
+    """What tasks hold of both models. Each table has an ordinary and then a toxic column."""
 
-    bigrams: np.ndarray  # the frequent ones in order, then one that is greater than any
-    discounted: np.ndarray  # by bigram: its own part of its probability
+    bigrams: np.ndarray  # the commonest in order, then one that is greater than any
+    lifts: np.ndarray  # by bigram: how many times likelier its own count makes it
     backoff: np.ndarray  # by first word: the weight of the continuation probabilities
     continuation: np.ndarray  # by second word
 
+    def holds(self, bigrams: np.ndarray) -> np.ndarray:
+        return self.bigrams[np.searchsorted(self.bigrams, bigrams)] == bigrams
+
     def probabilities(self, bigrams: np.ndarray) -> np.ndarray:
-        """For each bigram, the chance of its second word after its first."""
+        """For each bigram, the chance of its second word after its first, by the lifts held."""
         index = np.searchsorted(self.bigrams, bigrams)
-        own = np.where((self.bigrams[index] == bigrams)[:, None], self.discounted[index], 0.0)
-        return own + self.backoff[bigrams >> WORD_BITS] * self.continuation[bigrams % WORD_SLOTS]
+        lifts = np.where((self.bigrams[index] == bigrams)[:, None], self.lifts[index], 1)
+        firsts, seconds = np.divmod(bigrams, WORD_SLOTS)
+        return lifts.astype(np.float64) * self.backoff[firsts] * self.continuation[seconds]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     tables: Broadcast  # the fields of ``BigramModels``
-    calibration: Calibration
+    other_lifts: DataFrame | None  # of the bigrams that didn't fit into those, if any
+    calibration: Calibration = Calibration()
 
 
 def fit_toxicity(
@@ -79,7 +90,7 @@ def fit_toxicity(
     labels: DataFrame,
     label: str = "toxic",
     max_labelled: int = MAX_LABELLED,
-    max_bigrams: int = MAX_BIGRAMS,
+    max_broadcast: int = MAX_BROADCAST,
 ) -> ToxicityModel:
     """Learn from the whole texts of up to ``max_labelled`` documents that ``labels`` marks 0 or 1.
 
@@ -89,49 +100,91 @@ def fit_toxicity(
     """
     spark = docs.sparkSession
     with scratch_copy(spark, labelled_texts(docs, labels, label, max_labelled)) as examples:
-        most_words = examples.agg(F.sum((F.octet_length("text") + 1) / 2)).first()[0] or 0
-        min_count = max(MIN_BIGRAM_COUNT, math.ceil(most_words / max_bigrams))
-        models = _estimate(_count(examples, min_count).toArrow())
-        tables = spark.sparkContext.broadcast(tuple(models))
-
-        raw = toxicity("text", ToxicityModel(tables, Calibration()))
-        margin = F.greatest(raw["toxic_log_likelihood"] - raw["ordinary_log_likelihood"], F.lit(0))
-        return ToxicityModel(tables, fit_isotonic(examples.select(margin.alias("score"), "label")))
+        with scratch_copy(spark, _count(examples)) as counts:
+            model = _estimate(counts, max_broadcast)
+        margins = _likelihoods(examples, model).select(
+            F.greatest(_margin(), F.lit(0)).alias("score"), "row.label"
+        )
+        return replace(model, calibration=fit_isotonic(margins))
 
 
-def toxicity(text: Column | str, model: ToxicityModel) -> Column:
-    """The struct of a whole text's log-likelihoods per word and its ``score``, from 0 to 1.
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
+    """Each row's ``doc_id``, its whole text's log-likelihood per word under either model, its
+    ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` up.
 
-    All three are 0 for a null text and for one without words.
+    Only the text counts. Likelihoods and score are 0 for a null text and for one without words.
+    Repeated rows and null ids are scored like any, other columns are ignored, and an empty table
+    gives an empty result. Nothing is shuffled if the whole model is broadcast.
     """
+    scored = _likelihoods(docs.select("doc_id", "text"), model).withColumn("score", _score(model))
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select(
+        "row.doc_id", "ordinary_log_likelihood", "toxic_log_likelihood", "score", predicted
+    )
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows, with all their columns, that score below ``threshold``."""
+    return _likelihoods(docs, model).where(_score(model) < threshold).select("row.*")
+
+
+def _margin() -> Column:
+    return F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
+
 
-    def score(texts: pa.Array) -> pa.Array:
+def _score(model: ToxicityModel) -> Column:
+    return F.when(F.col("words") > 0, model.calibration.of(_margin())).otherwise(0.0)
+
+
+def _likelihoods(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Each row as the struct ``row``, with its ``words`` and both log-likelihoods per word."""
+    tables = model.tables
+
+    def sum_logs(texts: pa.Array) -> pa.Array:
         bigrams, owners = _bigrams(texts)
-        logs = np.log(BigramModels(*model.tables.value).probabilities(bigrams))
+        distinct, places = np.unique(bigrams, return_inverse=True)
+        logs = np.log(BigramModels(*tables.value).probabilities(distinct))
+        sums = [np.bincount(owners, column[places], len(texts)) for column in logs.T]
         words = np.bincount(owners, minlength=len(texts))
-        ordinary, toxic = (np.bincount(owners, x, len(texts)) / words.clip(1) for x in logs.T)
-        scores = np.where(words > 0, model.calibration(toxic - ordinary), 0.0)
-        return pa.StructArray.from_arrays([ordinary, toxic, scores], fields=list(_SCORES))
+        return pa.StructArray.from_arrays([words, *np.float64(sums)], fields=list(_LOG_SUMS))
 
-    return map_texts(text, score, _SCORES)
+    rows = docs.select(
+        F.struct("*").alias("row"), _digest(), map_texts("text", sum_logs, _LOG_SUMS).alias("sums")
+    )
+    totals = {name: F.col("sums")[name] for name in _CLASSES}
+    if model.other_lifts is not None:
+        rows = lookup(rows, _joined_logs(docs, model), "digest")
+        totals = {name: total + F.coalesce(name, F.lit(0.0)) for name, total in totals.items()}
+    words = F.greatest("sums.words", F.lit(1))
+    per_word = [(total / words).alias(f"{name}_log_likelihood") for name, total in totals.items()]
+    return rows.select("row", "sums.words", *per_word)
 
 
-def score_toxicity(
-    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
-) -> DataFrame:
-    """Each row's ``doc_id``, its ``toxicity`` fields, and ``predicted``: 1 from ``threshold`` up.
+def _joined_logs(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """By ``digest`` of a text: what the lifts that aren't broadcast add to its log-likelihoods."""
+    tables = model.tables
 
-    Only the text counts. Repeated rows and null ids are scored like any, other columns are
-    ignored, and an empty table gives an empty result. Nothing is shuffled.
-    """
-    scored = docs.select("doc_id", toxicity("text", model).alias("scores"))
-    predicted = (F.col("score") >= threshold).cast("int")
-    return scored.select("doc_id", "scores.*").withColumn("predicted", predicted)
+    def not_held(texts: pa.Array) -> pa.Array:
+        bigrams, owners = _bigrams(texts)
+        missing = ~BigramModels(*tables.value).holds(bigrams)
+        owned, times = np.unique((owners * WORD_SLOTS**2 + bigrams)[missing], return_counts=True)
+        owners, bigrams = np.divmod(owned, WORD_SLOTS**2)
+        return pa.ListArray.from_arrays(
+            np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32),
+            pa.StructArray.from_arrays([bigrams, times], fields=list(_OCCURRENCE)),
+        )
 
+    asked = docs.select(_digest(), F.inline(map_texts("text", not_held, pa.list_(_OCCURRENCE))))
+    found = lookup(asked, model.other_lifts, "bigram", how="inner").distinct()
+    return found.groupBy("digest").agg(
+        *(F.sum(F.col("times") * F.log(name)).alias(name) for name in _CLASSES)
+    )
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows, with all their columns, that score below ``threshold``."""
-    return docs.where(toxicity("text", model)["score"] < threshold)
+
+def _digest() -> Column:
+    return F.unhex(F.md5(or_empty("text"))).alias("digest")
 
 
 def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,20 +217,22 @@ def _count_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         )
 
 
-def _count(examples: DataFrame, min_count: int) -> DataFrame:
-    """Three tables of ``total`` and ``toxic`` counts by ``key``: the frequent bigrams, the rare
-    ones summed by first word, and the continuation counts of all by second word.
+def _count(examples: DataFrame) -> DataFrame:
+    """Three tables of ``total`` and ``toxic`` counts by ``key``: the frequent bigrams, the backoff
+    mass that both models share by first word, and the continuation counts by second word.
     """
     bigram, total, toxic = F.col("bigram"), F.col("total"), F.col("toxic")
     sums = [F.sum(name).alias(name) for name in ("total", "toxic")]
     sums.append(F.bit_or("contexts").alias("contexts"))
 
     def entry(*fields: Column | int) -> Column:
-        columns = "struct<table:int,key:long,total:long,toxic:double,contexts:long>"
+        columns = "struct<table:int,key:long,total:double,toxic:double,contexts:long>"
         return F.struct(*map(F.lit, fields)).cast(columns)
 
-    own = entry(_FREQUENT, bigram, total, toxic, F.col("contexts"))
-    shared = entry(_RARE_AFTER, F.shiftright(bigram, WORD_BITS), total, toxic, 0)
+    is_frequent = total >= MIN_BIGRAM_COUNT
+    own = F.when(is_frequent, entry(_FREQUENT, bigram, total, toxic, F.col("contexts")))
+    given_up = F.when(is_frequent, DISCOUNT).otherwise(total)
+    shared = entry(_SHARED, F.shiftright(bigram, WORD_BITS), given_up, 0, 0)
     # A bigram continues its second word once. The classes divide that as they divide the bigram.
     continuing = entry(_CONTINUING, bigram % WORD_SLOTS, 1, toxic / total, 0)
     counted = "bigram long, total long, toxic long, contexts long"
@@ -185,40 +240,92 @@ def _count(examples: DataFrame, min_count: int) -> DataFrame:
         map_slices(examples, _count_in_batches, counted, BATCH_BYTES)
         .groupBy("bigram")
         .agg(*sums)
-        .select(F.inline(F.array(F.when(total >= min_count, own).otherwise(shared), continuing)))
+        .select(F.inline(F.array(own, shared, continuing)))
+        .dropna(subset="table")
         .groupBy("table", "key")
         .agg(*sums)
     )
 
 
-def _estimate(counts: pa.Table) -> BigramModels:
-    def table(number: int) -> list[np.ndarray]:
-        rows = counts.filter(pc.field("table") == number).sort_by("key")
-        return [rows[name].to_numpy() for name in ("key", "total", "toxic", "contexts")]
+def _estimate(counts: DataFrame, max_broadcast: int) -> ToxicityModel:
+    def table(number: int, *columns: str) -> DataFrame:
+        return counts.where(F.col("table") == number).select("key", "total", *columns)
 
-    words, continued, toxic, _ = table(_CONTINUING)
+    words, continued, toxic = _sorted_arrays(table(_CONTINUING, "toxic"))
     usual = (toxic.sum() + 0.5) / (continued.sum() + 1)
     word_share = np.full(WORD_SLOTS, usual)
     word_share[words] = _toxic_share(toxic / continued, continued, usual)
     continuation = np.full((WORD_SLOTS, 2), DISCOUNT * max(len(words), 1) / WORD_SLOTS)
     continuation[words] += _by_class(continued - DISCOUNT, word_share[words], usual)
-
-    bigrams, total, toxic, contexts = table(_FREQUENT)
-    firsts, seconds = np.divmod(bigrams, WORD_SLOTS)
-    share = _toxic_share(toxic / total, np.bitwise_count(contexts), word_share[seconds])
-    discounted = _by_class(total - DISCOUNT, share, usual)
-
-    rare_after, rare, _, _ = table(_RARE_AFTER)
-    shared = DISCOUNT * np.bincount(firsts, minlength=WORD_SLOTS)
-    shared[rare_after] += rare
-    shared[shared == 0] = 1  # after an unseen word, all is left to the continuation counts
-    mass = np.stack([shared + np.bincount(firsts, x, WORD_SLOTS) for x in discounted.T], axis=1)
-    return BigramModels(
+    continuation = (continuation / continuation.sum(axis=0)).astype(np.float32)
+
+    # After an unseen word, all is left to the continuation counts.
+    shared = np.ones((WORD_SLOTS, 1), np.float32)
+    words, given_up = _sorted_arrays(table(_SHARED))
+    shared[words, 0] = given_up
+
+    broadcast = counts.sparkSession.sparkContext.broadcast
+    by_word = broadcast((word_share, shared, continuation))
+    frequent = materialize(_weighed(table(_FREQUENT, "toxic", "contexts"), by_word, usual))
+    by_word.unpersist()
+
+    mass = np.tile(shared.astype(np.float64), 2)
+    by_first = frequent.groupBy(F.shiftright("bigram", WORD_BITS))
+    words, *own = _sorted_arrays(by_first.sum("ordinary_count", "toxic_count"))
+    mass[words] += np.column_stack(own)
+
+    cut = _greatest_joined_count(frequent, max_broadcast)
+    held, others = (
+        frequent.where(side).select("bigram", *_CLASSES)
+        for side in (F.col("total") > cut, F.col("total") <= cut)
+    )
+    bigrams, *lifts = _sorted_arrays(held)
+    models = BigramModels(
         np.append(bigrams, WORD_SLOTS**2),
-        np.vstack([discounted / mass[firsts], [0, 0]]),
-        (shared[:, None] / mass).astype(np.float32),
-        (continuation / continuation.sum(axis=0)).astype(np.float32),
+        np.vstack([np.column_stack(lifts), np.ones(2, np.float32)]),
+        (shared / mass).astype(np.float32),
+        continuation,
     )
+    return ToxicityModel(broadcast(tuple(models)), others if cut else None)
+
+
+def _weighed(frequent: DataFrame, by_word: Broadcast, usual: float) -> DataFrame:
+    """Each bigram with its discounted count in either model, and its lift, named by the model."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        word_share, shared, continuation = by_word.value
+        for batch in batches:
+            bigrams, total, toxic, contexts = (column.to_numpy() for column in batch.columns)
+            firsts, seconds = np.divmod(bigrams, WORD_SLOTS)
+            share = _toxic_share(toxic / total, np.bitwise_count(contexts), word_share[seconds])
+            own = _by_class(total - DISCOUNT, share, usual)
+            lifts = 1 + own / (shared[firsts] * continuation[seconds])
+            yield pa.record_batch(
+                [bigrams, total, *own.T, *lifts.T.astype(np.float32)],
+                ["bigram", "total", "ordinary_count", "toxic_count", *_CLASSES],
+            )
+
+    counts = "bigram long, total double, ordinary_count double, toxic_count double"
+    return frequent.mapInArrow(weigh, f"{counts}, ordinary float, toxic float")
+
+
+def _greatest_joined_count(frequent: DataFrame, max_broadcast: int) -> float:
+    """The least count that at most ``max_broadcast`` bigrams exceed; 0 if there are no more.
+
+    No count exceeds the number of labelled rows, which bounds the histogram.
+    """
+    commoner = 0
+    for total, bigrams in sorted(frequent.groupBy("total").count().collect(), reverse=True):
+        if (commoner := commoner + bigrams) > max_broadcast:
+            return total
+    return 0
+
+
+def _sorted_arrays(bounded: DataFrame) -> list[np.ndarray]:
+    """The columns of a table of bounded size, ordered by the first."""
+    columns = [column.to_numpy() for column in bounded.toArrow().columns]
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
 
 
 def _toxic_share(seen: np.ndarray, contexts: np.ndarray, expected: np.ndarray) -> np.ndarray:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.columns import or_empty
+from tallyhouse.llm.columns import let, or_empty
 
 MAX_LABELLED = 1_000_000
 # Scores are binned by their arctangent, so there are at most pi times this many bins.
@@ -43,6 +43,21 @@ class Calibration:
     def __call__(self, raw: np.ndarray) -> np.ndarray:
         return np.interp(raw, self.scores, self.probabilities)
 
+    def of(self, raw: Column) -> Column:
+        """The same map as a Spark expression."""
+        scores, probabilities = F.lit(list(self.scores)), F.lit(list(self.probabilities))
+
+        def interpolate(value: Column) -> Column:
+            def after(knots: Column) -> Column:
+                low, high = F.greatest(knots - 1, F.lit(0)), F.least(knots, F.size(scores) - 1)
+                rise = probabilities[high] - probabilities[low]
+                along = F.try_divide(value - scores[low], scores[high] - scores[low])
+                return probabilities[low] + F.coalesce(along * rise, F.lit(0.0))
+
+            return let(F.size(F.filter(scores, lambda score: score <= value)), after)
+
+        return let(raw, interpolate)
+
 
 def fit_isotonic(scored: DataFrame) -> Calibration:
     """Fit the isotonic regression of ``label`` on ``score``. Without rows, all map to 0.

@@ -13,6 +13,7 @@ ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two WORDS", "İ ß K ſ 😀 
 # Names that the operators use for columns of their own, and one that needs quoting.
 CLASHING = ["key", "row", "others", "score", "label", "fingerprint", "size", "term", "spans"]
 CLASHING += ["_position", "_range", "part", "place", "chat", "carried", "judged", "a.b"]
+CLASHING += ["digest", "sums", "words", "bigram", "toxic"]
 
 
 def prose(seed, words=60):

@@ -14,7 +14,7 @@ from tallyhouse.llm.toxicity import (
     fit_toxicity,
     score_toxicity,
 )
-from tallyhouse.llm.training import fit_isotonic, labelled_texts
+from tallyhouse.llm.training import Calibration, fit_isotonic, labelled_texts
 from tests.compare import assert_rows, frame
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, documents, prose, with_clashing_columns
 
@@ -68,12 +68,32 @@ def test_many_clean_copies_do_not_excuse_a_toxic_one(spark):
     assert (scores[599].predicted, scores[600].predicted) == (0, 1)
 
 
-def test_the_bigram_table_keeps_to_its_bound(spark, insults):
+@pytest.mark.parametrize("share", [0, 0.5])
+def test_bigrams_beyond_the_broadcast_bound_are_joined_to_the_same_scores(spark, insults, share):
+    docs, whole = insults
+    every = len(BigramModels(*whole.tables.value).bigrams) - 1
+    bound = int(share * every)
     marked = labels(spark, [(n, int(n % 5 < 2)) for n in range(800)])
+    odd = [*ODD_TEXTS, *[with_expressions(1, "grrblat", "grrblat")] * 3, prose(2, 50_000)]
+    texts = docs.union(frame(spark, DOCUMENTS, list(enumerate(odd, 1000))))
 
-    model = fit_toxicity(insults[0], marked, max_bigrams=2000)
+    divided = fit_toxicity(docs, marked, max_broadcast=bound)
 
-    assert 1 < len(BigramModels(*model.tables.value).bigrams) <= 2001
+    held = len(BigramModels(*divided.tables.value).bigrams) - 1
+    assert bool(bound) <= held <= bound and held + divided.other_lifts.count() == every
+    scores, expected = (by_id(score_toxicity(texts, model)) for model in (divided, whole))
+    assert np.array([scores[n] for n in expected]) == pytest.approx(np.array([*expected.values()]))
+    kept = drop_toxic(with_clashing_columns(texts), divided)
+    assert set(by_id(kept)) == {n for n, row in expected.items() if not row.predicted}
+
+
+def test_more_labelled_text_never_costs_a_bigram_its_own_count(spark, insults):
+    docs, larger = insults
+
+    smaller = fit_toxicity(docs, labels(spark, [(n, int(n % 5 < 2)) for n in range(300)]))
+
+    few, many = (set(BigramModels(*model.tables.value).bigrams) for model in (smaller, larger))
+    assert few < many
 
 
 def test_quality_is_learned_where_no_straight_line_separates_it(spark):
@@ -141,3 +161,15 @@ def test_isotonic_regression_pools_adjacent_violators(spark):
 
     assert calibration.scores == (0, 2, 4, 6)
     assert calibration(np.array([-1, 2, 4, 5, 9])) == pytest.approx([0, 1 / 3, 0.5, 0.75, 1])
+
+
+@pytest.mark.parametrize(
+    "calibration", [Calibration(), Calibration((0.0, 2.0, 3.0), (0.1, 0.5, 1.0))]
+)
+def test_spark_and_numpy_calibrate_alike(spark, calibration):
+    raw = [-1.0, 0.0, 0.5, 2.0, 2.9, 3.0, 7.0]
+    scores = frame(spark, "raw double", [(value,) for value in raw])
+
+    calibrated = scores.select(calibration.of(scores["raw"])).collect()
+
+    assert [row[0] for row in calibrated] == pytest.approx(calibration(np.array(raw)))
