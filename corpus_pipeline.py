@@ -4,7 +4,8 @@
 
 ``SOURCE`` holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage works on all
 that the one before kept, and its result is written as Parquet under ``spark.checkpoint.dir``
-before the next reads it, so a lost executor costs part of one stage at most.
+before the next reads it, so a lost executor costs part of one stage at most. Each such result is
+removed once the following one is stored, so no more than two exist at a time.
 
 In every stage a null text counts as empty, texts are read whole however long, further columns
 pass through whatever their names, and an empty table gives an empty one.
@@ -13,6 +14,7 @@ pass through whatever their names, and an empty table gives an empty one.
 from __future__ import annotations
 
 import argparse
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from tallyhouse.llm.queries import read_table, usual_curriculum, usual_toxicity_
 from tallyhouse.llm.simhash import drop_near_duplicates
 from tallyhouse.llm.toxicity import drop_toxic
 from tallyhouse.session import create_session
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, scratch_copy
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,10 +76,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES[:-1]:
-        docs = materialize(stage(spark, docs, sf_dir))
-    # Reading the last result back would lose its order, so it is left for the caller to write.
-    return STAGES[-1][1](spark, docs, sf_dir)
+    *early, last_stored, final = (stage for _, stage in STAGES)
+    with ExitStack() as newest:
+        for stage in early:
+            with newest.pop_all():
+                docs = newest.enter_context(scratch_copy(spark, stage(spark, docs, sf_dir)))
+        docs = materialize(last_stored(spark, docs, sf_dir))
+    # Reading the final result back would lose its order, so it is left for the caller to write.
+    return final(spark, docs, sf_dir)
 
 
 def main() -> None:

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import chats, credentials, curriculum, quality, simhash, toxicity, urls
 from tallyhouse.llm.decontamination import contamination
 from tallyhouse.llm.positional_index import build_index
+from tallyhouse.session import size_shuffles
+from tallyhouse.storage import files
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "org"),
@@ -26,7 +28,10 @@ FADING, RISING, PEAKING = (4, 3, 2), (0.5, 0.75, 2), (1, 3, 1)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{source.rstrip('/')}/{name}.parquet")
+    """Read a table, and give the session's shuffles enough partitions for it."""
+    path = f"{source.rstrip('/')}/{name}.parquet"
+    size_shuffles(spark, files.size(spark, path))
+    return spark.read.parquet(path)
 
 
 def usual_curriculum() -> curriculum.Curriculum:

@@ -1,8 +1,13 @@
 """The texts, the stand-in insult and the password here are made up for the tests."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from tallyhouse import session
+from tallyhouse.llm.queries import read_table
 from tallyhouse.storage.scratch import materialize
 from tests.compare import frame
 from tests.llm.corpus import prose, with_clashing_columns
@@ -48,6 +53,29 @@ def test_each_stage_acts_on_what_it_should_and_nothing_else(spark, write_corpus)
     assert rows.where("doc_id = 2").count() == 2
 
 
+def test_a_run_keeps_only_the_copy_of_the_corpus_that_its_result_reads(spark, write_corpus):
+    def stored_corpora():
+        stored = Path(spark.conf.get("spark.checkpoint.dir")).rglob("part-*.parquet")
+        return {file.parent for file in stored if "lang" in pq.read_schema(file).names}
+
+    source = write_corpus([(n, prose(n % 20), "a") for n in range(30)], [], [(1, prose(0))])
+    earlier = stored_corpora()
+
+    mix = corpus_pipeline.run(spark, source)
+
+    assert len(stored_corpora() - earlier) == 1
+    assert {row.doc_id for row in mix.collect()} == set(range(1, 20))
+
+
+def test_shuffles_are_sized_by_the_corpus(spark, write_corpus, monkeypatch):
+    monkeypatch.setattr(session, "PARQUET_BYTES_PER_PARTITION", 10)
+    source, fresh = write_corpus([(1, prose(1, 1000), "a")], [], []), spark.newSession()
+
+    read_table(fresh, source, "documents")
+
+    assert int(fresh.conf.get(session.INITIAL_PARTITIONS)) > 100
+
+
 def test_empty_tables_give_an_empty_mix(spark, write_corpus):
     mix = corpus_pipeline.run(spark, write_corpus([], [], []))
 
