@@ -176,7 +176,9 @@ def _joined_logs(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             pa.StructArray.from_arrays([bigrams, times], fields=list(_OCCURRENCE)),
         )
 
-    asked = docs.select(_digest(), F.inline(map_texts("text", not_held, pa.list_(_OCCURRENCE))))
+    # Selected beside the generator, a text's digest would be computed anew for each bigram.
+    digested = docs.select(_digest(), "text")
+    asked = digested.select("digest", F.inline(map_texts("text", not_held, pa.list_(_OCCURRENCE))))
     found = lookup(asked, model.other_lifts, "bigram", how="inner").distinct()
     return found.groupBy("digest").agg(
         *(F.sum(F.col("times") * F.log(name)).alias(name) for name in _CLASSES)
