@@ -131,26 +131,28 @@ def fit_secret_model(
     return SecretModel(formats, background)
 
 
-def secret_spans(text: Column | str, model: SecretModel) -> Column:
+def secret_spans(text: Column | str, model: SecretModel, whole_matches: bool = False) -> Column:
     """The array of ``(kind, start, end, log_odds)`` in a whole text, ordered by start.
 
     Each pattern and the formats report on their own, so spans may overlap. Ties go in the order
-    of ``PATTERNS``, then ``LEARNED``. Only learned spans have ``log_odds``.
+    of ``PATTERNS``, then ``LEARNED``. Only learned spans have ``log_odds``. A span covers the
+    secret alone; with ``whole_matches``, that of an assignment starts at the assigned name.
     """
 
     def spans(texts: pa.Array) -> pa.Array:
-        return pa.array([_judge(text, found, model) for text, found in _scan(texts)], _SPANS)
+        scanned = _scan(texts, whole_matches=whole_matches)
+        return pa.array([_judge(text, found, model) for text, found in scanned], _SPANS)
 
     return map_texts(text, spans, _SPANS)
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+def scan_secrets(docs: DataFrame, model: SecretModel, whole_matches: bool = False) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``, without the secrets themselves.
 
     Repeated rows and null ids are scanned like any, other columns are ignored, and an empty
     table gives an empty result. Nothing is shuffled.
     """
-    return docs.select("doc_id", secret_spans("text", model).alias("spans"))
+    return docs.select("doc_id", secret_spans("text", model, whole_matches).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "<SECRET>") -> DataFrame:
@@ -174,7 +176,9 @@ def redact_secrets(docs: DataFrame, model: SecretModel, marker: str = "<SECRET>"
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
-def _scan(texts: pa.Array, patterns: dict = _WITH_CANDIDATES) -> list[tuple[str, list[Span]]]:
+def _scan(
+    texts: pa.Array, patterns: dict = _WITH_CANDIDATES, whole_matches: bool = False
+) -> list[tuple[str, list[Span]]]:
     """Each text with its matches, kind by kind."""
     scanned = [(text, []) for text in texts.to_pylist()]
     for kind, (pattern, min_length) in patterns.items():
@@ -182,8 +186,11 @@ def _scan(texts: pa.Array, patterns: dict = _WITH_CANDIDATES) -> list[tuple[str,
         # Arrow tells quickly which texts hold a match, but not where.
         for index in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             text, spans = scanned[index]
-            places = (match.span(compiled.groups) for match in compiled.finditer(text))
-            spans += [Span(kind, start, end) for start, end in places if end - start >= min_length]
+            spans += [
+                Span(kind, *match.span(0 if whole_matches else compiled.groups))
+                for match in compiled.finditer(text)
+                if len(match[compiled.groups]) >= min_length
+            ]
     return scanned
 
 

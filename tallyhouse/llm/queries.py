@@ -114,8 +114,12 @@ def benchmark_overlap(spark: SparkSession, source: str) -> DataFrame:
 
 
 def secrets_found(spark: SparkSession, source: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end,...``, with counts and a digest by pattern."""
+    """Each document's secrets as ``kind:start:end,...``, with counts and a digest by pattern.
+
+    A pattern's span is its whole match, so that of an assignment includes the assigned name.
+    """
     docs = read_table(spark, source, "documents")
+    model = credentials.fit_secret_model(docs)
 
     def of_kind(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -124,7 +128,7 @@ def secrets_found(spark: SparkSession, source: str) -> DataFrame:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
     fields = "kind", "start", "end"
-    return credentials.scan_secrets(docs, credentials.fit_secret_model(docs)).select(
+    return credentials.scan_secrets(docs, model, whole_matches=True).select(
         "doc_id",
         *map(count, credentials.PATTERNS),
         F.sha2(_joined(of_kind(*credentials.PATTERNS), *fields), 256).alias("base_sha256"),

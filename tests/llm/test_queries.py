@@ -129,3 +129,23 @@ def test_learned_formats_agree_with_the_patterns_and_leave_prose_alone(spark, sa
         base = ",".join(span for span in row.spans.split(",") if not span.startswith("learned"))
         assert row.base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert row.n_learned == row.n_hex
+
+
+def test_found_secrets_span_their_whole_matches(spark, tmp_path):
+    # These credentials are made up for the test.
+    number, access = "0123456789ab" * 2, "AKIA" + "X" * 16
+    cases = {
+        None: "",
+        "password=short": "",
+        "é password=abcdef": "assign:2:17",
+        f"😀 ToKeN' : \"{number}\"": "assign:2:36,hex:12:36",
+        f"{access} apikey={access}": "access:0:20,assign:21:48,access:28:48",
+    }
+    docs = frame(spark, DOCUMENTS, list(enumerate(cases)))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+
+    found = by_id(queries.secrets_found(spark, str(tmp_path)))
+
+    for doc_id, spans in enumerate(cases.values()):
+        counts = [spans.count(kind) for kind in ("assign", "access", "hex")]
+        assert found[doc_id][1:6] == (*counts, hashlib.sha256(spans.encode()).hexdigest(), spans)
