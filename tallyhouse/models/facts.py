@@ -15,6 +15,7 @@ from tallyhouse.operators.neighbours import with_previous
 from tallyhouse.settings import Run
 
 LINE_MEASURES = ("line_items_count", "total_units", "items_net_amount", "distinct_products")
+IS_UNKNOWN = "_is_unknown"
 
 
 def fct_orders(
@@ -88,8 +89,14 @@ def fct_refunds(payment_deliveries: DataFrame, customers: DataFrame, run: Run) -
 
     Versions without a refunded amount are passed over. A payment's entries sum to its last one.
     """
-    versions = payment_deliveries.dropna(subset="amount_refunded").distinct()
-    refunded = F.col("amount_refunded")
+    refunded, payment = F.col("amount_refunded"), F.col("payment_id")
+    # A payment that never had a refund has no entry, so its versions needn't be compared.
+    ever_refunded = payment_deliveries.where(refunded != 0).select(payment.alias("_refunded_id"))
+    versions = (
+        payment_deliveries.dropna(subset="amount_refunded")
+        .join(ever_refunded.distinct(), payment.eqNullSafe(F.col("_refunded_id")), "left_semi")
+        .distinct()
+    )
     change = (refunded - or_zero("previous.amount_refunded")).cast(MONEY)
     compared = with_previous(versions, ["payment_id"], ["_loaded_at"], "amount_refunded")
     return with_customer_key(compared.where(change != 0), customers).select(
@@ -131,8 +138,23 @@ def fct_inventory(inventory: DataFrame, products: DataFrame, run: Run) -> DataFr
     )
 
 
+def unknown_customers(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """The customers that ``rows`` name in vain. For these rows, they can stand for ``customers``.
+
+    Being few, they can be broadcast long after the known ones have become too many.
+    """
+    named = rows.select("customer_id").dropna().distinct()
+    return named.join(customers, "customer_id", "left_anti").withColumn(IS_UNKNOWN, F.lit(True))
+
+
 def with_customer_key(rows: DataFrame, customers: DataFrame) -> DataFrame:
-    """The key is hashed again after the join, so that only ids are shuffled or broadcast."""
-    known = customers.select("customer_id", F.lit(True).alias("is_known"))
-    key = F.when(F.col("is_known"), surrogate_key("customer_id"))
-    return lookup(rows, known, "customer_id").withColumn("customer_key", key)
+    """The key is hashed again after the join, so that only ids are shuffled or broadcast.
+
+    ``customers`` are the known ones, or else the ``unknown_customers`` of these rows.
+    """
+    listed = customers.select("customer_id", F.lit(True).alias("is_listed"))
+    is_known = F.col("is_listed")
+    if IS_UNKNOWN in customers.columns:
+        is_known = F.isnotnull("customer_id") & F.isnull("is_listed")
+    key = F.when(is_known, surrogate_key("customer_id"))
+    return lookup(rows, listed, "customer_id").withColumn("customer_key", key)

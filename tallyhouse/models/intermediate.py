@@ -24,7 +24,7 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
         "total_units": F.sum("quantity"),
         "items_net_amount": total("net_amount"),
         "items_total_discount": total("item_discount"),
-        "distinct_products": F.count_distinct("product_id"),
+        "distinct_products": F.size(F.collect_set("product_id")).cast("bigint"),
     }
     per_order = items.groupBy("order_id").agg(*_named(measures))
     headers = orders.drop("item_count", "_loaded_at")
@@ -33,13 +33,26 @@ def orders_with_items(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def revenue_daily(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Sales per day of creation. Orders without a creation time share a row with a null date."""
-    sales = orders_with_items(orders.where(is_sale()), items)
-    return sales.groupBy(F.to_date("created_at").alias("revenue_date")).agg(
-        F.count("*").alias("orders_count"),
-        F.count_distinct("customer_id").alias("unique_customers"),
-        *_named(_revenue_measures()),
-        F.sum("total_units").alias("units_sold"),
-        mean("total_price").alias("avg_order_value"),
+    sales = orders_with_items(_dated_sales(orders), items)
+    return sales.groupBy("revenue_date").agg(*_named(_daily_measures()))
+
+
+def revenue_daily_in_passes(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """``revenue_daily`` for stored orders: reads them three times, but shuffles no amounts."""
+    sales, amounts = _dated_sales(orders), _daily_measures()
+    customers = {"unique_customers": amounts.pop("unique_customers")}
+    units = {"units_sold": amounts.pop("units_sold")}
+
+    def per_day(rows: DataFrame, measures: dict[str, Column]) -> DataFrame:
+        # Inside a struct, the null date joins like any other.
+        daily = rows.groupBy("revenue_date").agg(*_named(measures))
+        return daily.select(F.struct("revenue_date").alias("day"), *measures)
+
+    return (
+        per_day(sales, amounts)
+        .join(per_day(sales, customers), "day")
+        .join(per_day(orders_with_items(sales, items), units), "day")
+        .select("day.revenue_date", *_daily_measures())
     )
 
 
@@ -135,6 +148,20 @@ def zero_filled(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.withColumns({name: or_zero(name) for name in columns})
 
 
+def _dated_sales(orders: DataFrame) -> DataFrame:
+    return orders.where(is_sale()).withColumn("revenue_date", F.to_date("created_at"))
+
+
+def _daily_measures() -> dict[str, Column]:
+    return {
+        "orders_count": F.count("*"),
+        "unique_customers": F.count_distinct("customer_id"),
+        **_revenue_measures(),
+        "units_sold": F.sum("total_units"),
+        "avg_order_value": mean("total_price"),
+    }
+
+
 def _revenue_measures() -> dict[str, Column]:
     gross, discounts = total("total_price"), total("total_discount")
     return {

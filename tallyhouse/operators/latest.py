@@ -25,6 +25,7 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataF
 
 def _first_per_key(rows: DataFrame, keys: Sequence[str], order: list[Column]) -> DataFrame:
     # Spark sorts fastest when the first column tells rows apart, which a warehouse id doesn't.
-    leading = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    # Two bytes of a hash do so well enough, and add little to the shuffle.
+    leading = [F.xxhash64(*keys).bitwiseAND(0xFFFF)] if len(keys) > 1 else []
     position = F.row_number().over(Window.partitionBy(*leading, *keys).orderBy(*order))
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")

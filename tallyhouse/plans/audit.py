@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,7 +18,8 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.declared import CHECKS
-from tallyhouse.quality.failures import TableReader, count_failures, mark_failures
+from tallyhouse.quality.failures import TableReader, count_failures, mark_failures, passes_by_bitmap
+from tallyhouse.sources.schemas import FEEDS
 from tallyhouse.storage.tables import Layout, Table
 
 log = logging.getLogger(__name__)
@@ -72,10 +74,17 @@ def check_tables(
 ) -> list[Outcome]:
     """Check these tables as they stand, or as ``read`` gives them. One without checks passes."""
     declared = {name: CHECKS.get(name, []) for name in names}
-    counts = {}
-    if any(declared.values()):
-        results = count_failures(declared, read or warehouse.read, warehouse.run.started_at)
-        counts = {
+    read, counts, to_count = cache(read or warehouse.read), {}, {}
+    for name, checks in declared.items():
+        for check in checks:
+            # Sources nearly always hold copies, so their keys are counted at once.
+            if name not in FEEDS and passes_by_bitmap(read(name), check):
+                counts[name, check.column, check.name] = 0
+            else:
+                to_count.setdefault(name, []).append(check)
+    if to_count:
+        results = count_failures(to_count, read, warehouse.run.started_at)
+        counts |= {
             (row.table_name, row.column_name, row.check_name): row.failures
             for row in results.collect()
         }

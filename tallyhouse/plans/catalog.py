@@ -18,7 +18,7 @@ from tallyhouse.models.facts import (
     order_headers,
     payment_headers,
 )
-from tallyhouse.models.intermediate import latest_stock, revenue_daily
+from tallyhouse.models.intermediate import latest_stock, revenue_daily, revenue_daily_in_passes
 from tallyhouse.models.staging import stage_invoices, stage_payments
 from tallyhouse.plans import loads
 from tallyhouse.sources.lookups import LOOKUPS, Lookup
@@ -30,6 +30,13 @@ if TYPE_CHECKING:
 
 BY_CREATION_MONTH = by_month("created_at")
 BY_SNAPSHOT_DATE = Layout("snapshot_date")
+# The order of the rows within a partition, by layout.
+ROW_ORDERS = {
+    BY_CREATION_MONTH: ("created_at",),
+    BY_SNAPSHOT_DATE: ("product_code", "warehouse_id"),
+}
+# The facts' keys to the dimensions, and the columns that they are hashed from.
+DIMENSION_KEYS = {"customer_key": "customer_id", "product_key": "product_code"}
 
 
 @dataclass(frozen=True)
@@ -163,6 +170,11 @@ def _daily_revenue(warehouse: Warehouse) -> DataFrame:
     return revenue_daily(warehouse.staging.orders, warehouse.staging.order_items)
 
 
+def _load_daily_revenue(table: Table, warehouse: Warehouse) -> None:
+    staging = warehouse.staging
+    table.overwrite(revenue_daily_in_passes(staging.orders, staging.order_items))
+
+
 def _seed(lookup: Lookup) -> Model:
     def rows(warehouse: Warehouse) -> DataFrame:
         return lookup.read(warehouse.spark, warehouse.lookup_location or warehouse.feeds.location)
@@ -256,6 +268,12 @@ _MODELS = (
         load=_load_inventory_history,
         layout=BY_SNAPSHOT_DATE,
     ),
-    Model("revenue_daily", "analytics", ("stg_orders", "stg_order_items"), _daily_revenue),
+    Model(
+        "revenue_daily",
+        "analytics",
+        parents=("stg_orders", "stg_order_items"),
+        rows=_daily_revenue,
+        load=_load_daily_revenue,
+    ),
 )
 MODELS = {model.name: model for model in _MODELS}

@@ -9,13 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.models.facts import fct_inventory, fct_orders, fct_payments, fct_refunds
+from tallyhouse.models.facts import (
+    fct_inventory,
+    fct_orders,
+    fct_payments,
+    fct_refunds,
+    unknown_customers,
+)
 from tallyhouse.models.intermediate import latest_stock
 from tallyhouse.models.staging import Staging
 from tallyhouse.operators.merge import delete_insert, merge_columns
@@ -62,7 +67,8 @@ def load_payment_fact(
     """
     mark = _mark(table, "_loaded_at", run)
     if mark is None:
-        table.overwrite(fct_payments(payments, invoices, customers, run))
+        with scratch_copy(table.spark, unknown_customers(payments, customers)) as unknown:
+            table.overwrite(fct_payments(payments, invoices, unknown, run))
         return
     newer = where_recent(payments, F.col("_loaded_at") > timestamp(mark))
     with scratch_copy(table.spark, fct_payments(newer, invoices, customers, run)) as batch:
@@ -79,8 +85,11 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None,
     if mark is None:
         if _continues(table, run) and not table.read().isEmpty():
             log.warning("%s has no update time to continue from; repair it", table.path)
+        elif customers is None:
+            table.overwrite(fct_orders(staging.orders, staging.order_items, None, run))
         else:
-            table.overwrite(fct_orders(staging.orders, staging.order_items, customers, run))
+            with scratch_copy(table.spark, unknown_customers(staging.orders, customers)) as unknown:
+                table.overwrite(fct_orders(staging.orders, staging.order_items, unknown, run))
         return
     updated = staging.recent_orders(F.col("updated_at") > timestamp(mark))
     placed = table.read().select("order_id", "created_at")
@@ -91,7 +100,13 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None,
         # Stored orders keep their line measures, so only the new ones need their lines.
         items = staging.items_covering(orders.join(known, "order_id", "left_anti"))
         batch = fct_orders(orders, items, customers, run)
-        merge = partial(merge_columns, batch=batch, key="order_id", update=CHANGEABLE_ORDER_COLUMNS)
+
+        def merge(stored: DataFrame) -> DataFrame:
+            # A merge shuffles all that it is given, so the orders that stay as they are go past it.
+            changing = stored.join(known, "order_id", "left_semi")
+            merged = merge_columns(changing, batch, "order_id", CHANGEABLE_ORDER_COLUMNS)
+            return merged.unionByName(stored.join(known, "order_id", "left_anti"))
+
         rewrite(table, partitions_of(table, orders, known), merge)
 
 

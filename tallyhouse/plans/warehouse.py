@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.staging import Staging
-from tallyhouse.plans.catalog import MODELS
+from tallyhouse.plans.catalog import DIMENSION_KEYS, MODELS, ROW_ORDERS
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS
@@ -45,7 +45,8 @@ class Warehouse:
 
     def table_in(self, layer: str, name: str, layout: Layout | None = None) -> Table:
         path = f"{self.root}/{self.run.schema(layer)}/{name}"
-        return self._tables.setdefault(path, Table(self.spark, path, layout))
+        table = Table(self.spark, path, layout, ROW_ORDERS.get(layout, ()), DIMENSION_KEYS)
+        return self._tables.setdefault(path, table)
 
     def read(self, name: str) -> DataFrame:
         """The rows of a source, a staging view or a stored model."""

@@ -13,9 +13,10 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.quality.checks import ANY_VALUE, Check, Relationships, RowCheck, ValueCheck
+from tallyhouse.quality.checks import ANY_VALUE, Check, Relationships, RowCheck, Unique, ValueCheck
 from tallyhouse.sources.feeds import COPIES
 from tallyhouse.storage.scratch import materialize
 
@@ -45,6 +46,21 @@ def count_failures(
     )
 
 
+def passes_by_bitmap(rows: DataFrame, check: Check) -> bool:
+    """Whether this is a ``Unique`` check on whole numbers, and none of them repeats.
+
+    Each run of 64 numbers gets a bitmap, which has as many bits as rows exactly if all differ.
+    Where ids lie close together, far fewer rows are shuffled than for counting each one.
+    """
+    if not isinstance(check, Unique) or rows.select(check.column).schema[0].dataType != LongType():
+        return False
+    number = F.col(check.column)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    repeats = F.sum(_weight(rows)) - F.bit_count(F.bit_or(bit))
+    runs = rows.where(number.isNotNull()).groupBy(F.shiftright(number, 6))
+    return runs.agg(repeats.alias("repeats")).where("repeats > 0").count() == 0
+
+
 def mark_failures(
     table: str, checks: Sequence[Check], read: TableReader, checked_at: datetime
 ) -> DataFrame:
@@ -65,7 +81,7 @@ def mark_failures(
             values = offending.where(F.col("number") == number).select(
                 F.col("value").alias("_value"), F.lit(check.label).alias(label)
             )
-            counted = marked.withColumn("_value", check.counted_value(checked_at))
+            counted = marked.withColumn("_value", _packed(check.counted_value(checked_at)))
             marked = lookup(counted, values, "_value")
             labels.append(F.col(label))
     failed_checks = F.array_compact(F.array(*labels).cast("array<string>"))
@@ -98,21 +114,32 @@ def _failures_by_value(suite: Suite, read: TableReader, checked_at: datetime) ->
 
 
 def _counted_values(rows: DataFrame, values: Sequence[Column]) -> DataFrame:
-    """A tally for each row and check that counts it. A source's row stands for all its copies."""
-    weight = F.col(COPIES) if COPIES in rows.columns else F.lit(1)
-    wide = rows.select(weight.alias("weight"), *values)
+    """A tally for each row and check that counts it."""
+    wide = rows.select(_weight(rows).alias("weight"), *values)
     # Dropping uncounted rows first lets Spark filter a table with only key checks as it scans.
     counted = wide.dropna(how="all", subset=wide.columns[1:])
     long = counted.unpivot("weight", None, "number", "value").dropna(subset="value")
     return _tally(long, F.col("number"), F.col("value"), F.col("weight"))
 
 
+def _weight(rows: DataFrame) -> Column:
+    """A source's row stands for all its copies."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def _packed(text: Column) -> Column:
+    """Bytes that are equal exactly if the texts are. Ids and hashed keys take half the room."""
+    two_digits_a_byte = F.unhex(F.concat(F.lit("1"), text))
+    as_it_is = F.concat(F.lit(b"\0"), text.cast("binary"))
+    return F.when(text.rlike(r"\A[0-9a-f]*\z"), two_digits_a_byte).otherwise(as_it_is)
+
+
 def _tally(
     table: DataFrame, number: Column, value: Column, rows: Column | int = 0, in_parent: bool = False
 ) -> DataFrame:
     return table.select(
         number.cast("int").alias("number"),
-        value.alias("value"),
+        _packed(value).alias("value"),
         F.lit(rows).alias("rows"),
         F.lit(in_parent).alias("in_parent"),
     )

@@ -53,6 +53,11 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
+def parquet_codec(spark: SparkSession) -> str:
+    """What the warehouse compresses its files with: Zstandard, unless a codec has been chosen."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 class JobPool(ThreadPoolExecutor):
     """Threads whose Spark jobs keep the caller's job group, tags and scheduler pool."""
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, datetime
 from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.session import parquet_codec
 from tallyhouse.sources.schemas import FEEDS, Feed
 from tallyhouse.storage import files
 from tallyhouse.storage.pruning import where_recent
@@ -55,6 +56,9 @@ class Feeds:
     location: str
     loaded_before: date | None = None
     _scans: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
+    _stored: dict[str, tuple[datetime, DataFrame]] = field(
+        default_factory=dict, repr=False, compare=False
+    )
     _shared: dict[str, _SharedRows] = field(
         default_factory=dict, init=False, repr=False, compare=False
     )
@@ -87,7 +91,7 @@ class Feeds:
             return _current_rows(feed, self.deliveries(feed))
         with shared.lock:
             if shared.rows is None:
-                shared.rows = materialize(_current_rows(feed, self.deliveries(feed)))
+                shared.rows = self._with_details(feed, self._store_current(feed))
         return shared.rows
 
     def share_current(self, feed: Feed) -> None:
@@ -130,6 +134,36 @@ class Feeds:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path(feed))
 
+    def _store_current(self, feed: Feed) -> DataFrame:
+        """The current rows without their details, from storage.
+
+        If the same files have been resolved up to an earlier time, only the deliveries since
+        then are, and they replace the rows of their keys.
+        """
+        rows = self.deliveries(feed)
+        if self.loaded_before is None:
+            return _stored_current_rows(feed, rows)
+        until = datetime.fromisoformat(self.loaded_before.isoformat())
+        since, earlier = self._stored.get(feed.name, (None, None))
+        if since is None or since > until:
+            stored = _stored_current_rows(feed, rows)
+            self._stored[feed.name] = until, stored
+            return stored
+        newer = _stored_current_rows(feed, rows.where(F.col(feed.stamp) >= timestamp(since)))
+        replaced = newer.select(*(F.col(key).alias(f"_replaced_{key}") for key in feed.key))
+        same_key = [F.col(key).eqNullSafe(F.col(f"_replaced_{key}")) for key in feed.key]
+        return earlier.join(replaced, same_key, "left_anti").unionByName(newer)
+
+    def _with_details(self, feed: Feed, current: DataFrame) -> DataFrame:
+        """Join the details back on. Spark drops this join from a query that reads none of them."""
+        if not feed.details:
+            return current
+        rows, key = self.deliveries(feed), F.struct(*feed.key).alias("_key")
+        # Inside structs, null keys match and null stamps come first.
+        latest = [F.max_by(name, F.struct(feed.stamp)).alias(name) for name in feed.details]
+        details = rows.groupBy(key).agg(*latest)
+        return current.select("*", key).join(details, "_key", "left").select(rows.columns)
+
     def _current_among_recent(self, feed: Feed, is_recent: Column) -> DataFrame:
         rows = self.deliveries(feed)
         if files.is_file(self.spark, self.path(feed)):
@@ -137,5 +171,13 @@ class Feeds:
         return _current_rows(feed, where_recent(rows, is_recent))
 
 
+def _stored_current_rows(feed: Feed, rows: DataFrame) -> DataFrame:
+    current = _current_rows(feed, rows).drop(*feed.details)
+    if feed.grouped_by:
+        order = feed.grouped_by, *feed.key
+        current = current.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(current, parquet_codec(rows.sparkSession))
+
+
 def _current_rows(feed: Feed, rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, feed.key, feed.stamp) if feed.versioned else rows

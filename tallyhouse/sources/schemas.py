@@ -17,13 +17,22 @@ class System:
 
 @dataclass(frozen=True)
 class Feed:
-    """A raw table. A versioned one keeps every delivery, so a key has several rows."""
+    """A raw table. A versioned one keeps every delivery, so a key has several rows.
+
+    Two attributes make its shared current rows cheaper, and change no result.
+
+    Attributes:
+        details: Columns that builds and checks don't read, and so are fetched only on demand.
+        grouped_by: The column by which its rows are usually summed, and so kept together.
+    """
 
     name: str
     system: System
     key: tuple[str, ...]
     versioned: bool
     columns: str
+    details: tuple[str, ...] = ()
+    grouped_by: str | None = None
 
     @property
     def stamp(self) -> str:
@@ -49,6 +58,7 @@ SHOP_CUSTOMERS = Feed(
         orders_count bigint, total_spent bigint,
         accepts_marketing boolean, verified_email boolean, tax_exempt boolean, tags string,
         created_at timestamp_ntz, updated_at timestamp_ntz""",
+    details=("phone", "city", "province", "country", "total_spent", "tags", SHOP.stamp),
 )
 SHOP_ORDERS = Feed(
     "shop_orders",
@@ -63,6 +73,7 @@ SHOP_ORDERS = Feed(
         total_discounts decimal(18,2), total_line_items_price decimal(18,2),
         created_at timestamp_ntz, updated_at timestamp_ntz,
         cancelled_at timestamp_ntz, closed_at timestamp_ntz""",
+    details=("total_line_items_price", SHOP.stamp),
 )
 SHOP_ORDER_LINE = Feed(
     "shop_order_line",
@@ -74,6 +85,17 @@ SHOP_ORDER_LINE = Feed(
         title string, vendor string, sku string,
         quantity bigint, price bigint, total_discount bigint,
         fulfillment_status string, requires_shipping boolean, taxable boolean""",
+    details=(
+        "variant_id",
+        "title",
+        "vendor",
+        "sku",
+        "fulfillment_status",
+        "requires_shipping",
+        "taxable",
+        SHOP.stamp,
+    ),
+    grouped_by="order_id",
 )
 SHOP_PRODUCTS = Feed(
     "shop_products",

@@ -25,9 +25,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute ``rows`` once and return the stored result."""
-    return _store(rows.sparkSession, rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _store(rows.sparkSession, rows, f"{scratch_folder(rows.sparkSession)}/rows", codec)
 
 
 @contextmanager
@@ -41,8 +41,10 @@ def scratch_copy(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(location, True)
 
 
-def _store(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+def _store(
+    spark: SparkSession, rows: DataFrame, folder: str, codec: str | None = None
+) -> DataFrame:
+    rows.write.parquet(folder, compression=codec)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import fnmatch
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import unquote
@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.keys import surrogate_key
+from tallyhouse.session import parquet_codec
 from tallyhouse.storage import files
 
 # Written last, into a table or a staged copy: the folder is complete once this is readable.
@@ -58,12 +60,26 @@ def by_day(moment: str) -> Layout:
 
 
 class Table:
-    """A folder of Parquet files, optionally partitioned, that any Parquet reader can open."""
-
-    def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None) -> None:
+    """A folder of Parquet files, optionally partitioned, that any Parquet reader can open.
+
+    Two options make a partitioned table cheaper to write, and change no row. Its files are
+    ``sorted_by`` some columns, to compress better. ``hashed`` names the column from which each
+    surrogate key is derived, so that the long keys needn't be shuffled.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        layout: Layout | None = None,
+        sorted_by: Sequence[str] = (),
+        hashed: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
+        self.sorted_by = sorted_by
+        self.hashed = hashed or {}
         self._listed: tuple[str, DataFrame] | None = None
 
     def exists(self) -> bool:
@@ -169,11 +185,21 @@ class Table:
             return rows
         if self.layout.expression:
             rows = rows.select("*", self.layout.value())
+        columns, left_out, restored = rows.columns, {}, {}
+        for key, source in self.hashed.items():
+            if key in columns and source in columns:
+                is_hash = F.col(key).eqNullSafe(surrogate_key(source))
+                left_out |= {key: F.when(~is_hash, F.col(key)), f"_is_hash_{key}": is_hash}
+                hashed_again = F.when(F.col(f"_is_hash_{key}"), surrogate_key(source))
+                restored[key] = F.coalesce(key, hashed_again)
         # Gathers each partition into well-sized files, and spreads a large one over many tasks.
-        return rows.hint("rebalance", self.layout.column)
+        rows = rows.withColumns(left_out).hint("rebalance", self.layout.column)
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.layout.column, *self.sorted_by)
+        return rows.withColumns(restored).drop(*(f"_is_hash_{key}" for key in restored))
 
     def _create(self, folder: str, rows: DataFrame, description: dict[str, Any]) -> None:
-        self._writer(rows, "static").parquet(folder)
+        self._writer(rows, "static").parquet(folder, compression=parquet_codec(self.spark))
         files.write_json(self.spark, f"{folder}/{DESCRIPTION_FILE}", description)
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
