@@ -18,9 +18,10 @@ from tallyhouse.plans.selection import LABELS, parents_of, select_tables
 from tallyhouse.plans.snapshots import SNAPSHOTS, publish_histories, take_snapshot
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality.declared import CHECKS
+from tallyhouse.quality.failures import CHECK_TASK_BYTES
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.queries.index import QUERIES
-from tallyhouse.session import create_session, size_shuffles
+from tallyhouse.session import bounded_tasks, create_session, size_shuffles
 from tallyhouse.settings import Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.streaming.customers import CustomerHistory
@@ -59,11 +60,12 @@ def _build(args: Namespace) -> int:
 def _check(args: Namespace) -> int:
     """Check the tables as they are stored. Exits with 1 if any check fails."""
     warehouse = _warehouse(args)
-    outcomes = check_tables(warehouse, [name for name in _selected(args) if name in CHECKS])
-    record_outcomes(warehouse, outcomes)
-    if args.store_failures:
-        for outcome in outcomes:
-            store_failures(warehouse, outcome.table_name)
+    with bounded_tasks(warehouse.spark, warehouse.feeds.largest_size(), CHECK_TASK_BYTES):
+        outcomes = check_tables(warehouse, [name for name in _selected(args) if name in CHECKS])
+        record_outcomes(warehouse, outcomes)
+        if args.store_failures:
+            for outcome in outcomes:
+                store_failures(warehouse, outcome.table_name)
     _print_outcomes(outcomes)
     return _exit_status(outcomes)
 

@@ -11,11 +11,14 @@ from tallyhouse.plans.audit import Outcome, check_tables, record_outcomes
 from tallyhouse.plans.catalog import MODELS
 from tallyhouse.plans.selection import in_build_order, parents_of
 from tallyhouse.plans.warehouse import Warehouse
-from tallyhouse.session import PARQUET_BYTES_PER_PARTITION, JobPool, size_shuffles
+from tallyhouse.session import PARQUET_BYTES_PER_PARTITION, JobPool, bounded_tasks, size_shuffles
 from tallyhouse.sources.schemas import FEEDS
 
 log = logging.getLogger(__name__)
 
+# Small enough for the keys that a check counts to fit a task, large enough for well-sized files.
+BUILD_TASK_BYTES = 32 * 2**20
+
 
 class Checking(Enum):
     """What a build does about the declared checks."""
@@ -45,7 +48,10 @@ def build(
     if (largest := warehouse.feeds.largest_size()) > PARQUET_BYTES_PER_PARTITION:
         size_shuffles(warehouse.spark, largest)
     # Parents are submitted first, so a task only ever waits for ones that are under way.
-    with JobPool(warehouse.spark, threads) as pool:
+    with (
+        bounded_tasks(warehouse.spark, largest, BUILD_TASK_BYTES),
+        JobPool(warehouse.spark, threads) as pool,
+    ):
         tasks: dict[str, Future[Outcome]] = {}
         for name in names:
             parents = [tasks[parent] for parent in parents_of(name) if parent in tasks]

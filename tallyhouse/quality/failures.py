@@ -25,6 +25,9 @@ TableReader = Callable[[str], DataFrame]
 # Checks with the names of their tables. Within a query, a check goes by its position.
 Suite = Sequence[tuple[str, Check]]
 
+# What a task that counts keys should read at most: about a million of them.
+CHECK_TASK_BYTES = 8 * 2**20
+
 
 def count_failures(
     checks: Mapping[str, Sequence[Check]], read: TableReader, checked_at: datetime

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.audit import store_failures
 from tallyhouse.plans.selection import select_tables
+from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.quality import freshness, volume
 from tallyhouse.quality.checks import Recency
 from tallyhouse.quality.declared import CHECKS
-from tallyhouse.quality.failures import TableReader, count_failures
+from tallyhouse.quality.failures import CHECK_TASK_BYTES, TableReader, count_failures
 from tallyhouse.queries.workspace import open_warehouse
-from tallyhouse.session import JobPool
+from tallyhouse.session import JobPool, bounded_tasks
 from tallyhouse.settings import DEFAULT_RUN, Run
 from tallyhouse.sources.feeds import Feeds
 from tallyhouse.sources.schemas import FEEDS
@@ -40,22 +41,26 @@ def feed_volume_anomalies(spark: SparkSession, source: str, run: Run = DEFAULT_R
 
 def check_sources(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """Keys and foreign keys of the raw feeds. A row delivered twice counts twice."""
-    return _column_checks(FEEDS, open_warehouse(spark, source, run).read, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(warehouse, FEEDS, warehouse.read)
 
 
 def check_shop_staging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The staged shop customers, orders, order lines and products."""
-    return _column_checks(select_tables(["shop"]), open_warehouse(spark, source, run).compute, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(warehouse, select_tables(["shop"]), warehouse.compute)
 
 
 def check_pay_staging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The staged processor customers, payments and invoices."""
-    return _column_checks(select_tables(["pay"]), open_warehouse(spark, source, run).compute, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(warehouse, select_tables(["pay"]), warehouse.compute)
 
 
 def check_erp_staging(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The staged ERP products, inventory and suppliers."""
-    return _column_checks(select_tables(["erp"]), open_warehouse(spark, source, run).compute, run)
+    warehouse = open_warehouse(spark, source, run)
+    return _column_checks(warehouse, select_tables(["erp"]), warehouse.compute)
 
 
 def check_dimensions(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
@@ -63,19 +68,19 @@ def check_dimensions(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -
     warehouse = open_warehouse(spark, source, run)
     with JobPool(spark) as pool:
         built = dict(zip(DIMENSIONS, pool.map(warehouse.rebuild, DIMENSIONS), strict=True))
-    return _column_checks(DIMENSIONS, built.get, run)
+    return _column_checks(warehouse, DIMENSIONS, built.get)
 
 
 def check_core_facts(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the order and payment facts, and their keys to the dimensions."""
     warehouse = open_warehouse(spark, source, run)
-    return _column_checks(["fct_orders", "fct_payments"], warehouse.header, run)
+    return _column_checks(warehouse, ["fct_orders", "fct_payments"], warehouse.header)
 
 
 def check_inventory_fact(spark: SparkSession, source: str, run: Run = DEFAULT_RUN) -> DataFrame:
     """The columns of the inventory fact, and its key to the product dimension."""
     warehouse = open_warehouse(spark, source, run)
-    return _column_checks(["fct_inventory_snapshots"], warehouse.header, run)
+    return _column_checks(warehouse, ["fct_inventory_snapshots"], warehouse.header)
 
 
 def check_recency(
@@ -105,12 +110,16 @@ def store_failing_rows(
             F.col(rows.columns[0]).alias("record_id"),
         )
 
-    with JobPool(spark) as pool:
+    largest = warehouse.feeds.largest_size()
+    with bounded_tasks(spark, largest, CHECK_TASK_BYTES), JobPool(spark) as pool:
         return reduce(DataFrame.union, pool.map(stored_ids, TRANSACTION_TABLES))
 
 
-def _column_checks(tables: Iterable[str], read: TableReader, run: Run) -> DataFrame:
+def _column_checks(warehouse: Warehouse, tables: Iterable[str], read: TableReader) -> DataFrame:
+    """Run the checks now, while tasks are kept small. Only the row for each check is collected."""
     checks = {
         name: [check for check in CHECKS[name] if not isinstance(check, Recency)] for name in tables
     }
-    return count_failures(checks, read, run.started_at)
+    with bounded_tasks(warehouse.spark, warehouse.feeds.largest_size(), CHECK_TASK_BYTES):
+        counts = count_failures(checks, read, warehouse.run.started_at)
+        return warehouse.spark.createDataFrame(counts.toArrow(), counts.schema)

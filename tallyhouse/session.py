@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -29,6 +30,14 @@ PARQUET_BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, tracking shuffle blocks costs more than spilling larger partitions does.
 MAX_PARTITIONS = 100_000
 
+# How much a task reads of files, and of a shuffle.
+TASK_SIZES = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+# All feeds together shuffle up to about this many times the bytes of the largest one.
+SHUFFLED_PER_INPUT_BYTE = 4
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -53,6 +62,33 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
+@contextmanager
+def bounded_tasks(spark: SparkSession, input_bytes: int, task_bytes: int) -> Iterator[None]:
+    """Within the block, a larger input makes for more tasks of ``task_bytes``, not larger ones.
+
+    Spark sizes tasks by compressed bytes, but a key of a few such bytes takes about a hundred
+    in an aggregate's hash table. Settings that give smaller tasks stand. They are the session's,
+    so they also apply to its other threads until they are restored at the end.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    wanted = {name: min(as_bytes(spark.conf.get(name)), task_bytes) for name in TASK_SIZES}
+    needed = min(SHUFFLED_PER_INPUT_BYTE * input_bytes // task_bytes, MAX_PARTITIONS)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    if needed > int(spark.conf.get(INITIAL_PARTITIONS, None) or usual):
+        wanted[INITIAL_PARTITIONS] = needed
+    earlier = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def parquet_codec(spark: SparkSession) -> str:
     """What the warehouse compresses its files with: Zstandard, unless a codec has been chosen."""
     return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")

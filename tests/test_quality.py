@@ -1,9 +1,12 @@
 """What each kind of check counts, and how failures, freshness and volume are reported."""
 
+import re
 from datetime import date, datetime, timedelta
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.audit import store_failures
 from tallyhouse.quality.checks import (
@@ -17,9 +20,11 @@ from tallyhouse.quality.checks import (
 from tallyhouse.quality.failures import count_failures, mark_failures
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.volume import feed_volume_anomalies
+from tallyhouse.queries.checks import check_sources
 from tallyhouse.sources.feeds import Feeds
 from tests.compare import assert_rows, frame
 from tests.feeds import deliver
+from tests.plans import final_plan
 
 NOW = datetime(2025, 7, 1, 6)
 CHECKS = [
@@ -151,3 +156,23 @@ def test_the_usual_gaps_of_a_sparse_feed_are_no_outage(spark, source):
     deliver(source, "erp_suppliers", [{"loaded": str(day)} for day in days])
 
     assert feed_volume_anomalies(Feeds(spark, source), NOW.date()).isEmpty()
+
+
+def test_a_large_source_is_checked_in_many_tasks_however_large_spark_would_make_them(spark, source):
+    session, path = spark.newSession(), f"{source}/pay_customers.parquet"
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    columns = {name: F.lit(None).cast(kind) for name, kind in spark.read.parquet(path).dtypes}
+    customers = spark.range(2_000_000).withColumns(columns | {"id": F.xxhash64("id")})
+    customers.write.mode("append").parquet(path)
+    plans = []
+
+    def count_and_explain(*arguments):
+        counts = count_failures(*arguments)
+        plans.append(final_plan(counts))
+        return counts
+
+    with patch("tallyhouse.queries.checks.count_failures", count_and_explain):
+        assert [row.passed for row in check_sources(session, source).collect()] == [True] * 30
+
+    partitions = re.search(r"hashpartitioning\(number#\d+, value#\d+, (\d+)\)", plans[0])
+    assert int(partitions[1]) >= 4

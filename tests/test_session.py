@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyhouse.session import INITIAL_PARTITIONS, JobPool, size_shuffles
+from tallyhouse.session import INITIAL_PARTITIONS, TASK_SIZES, JobPool, bounded_tasks, size_shuffles
 
 TERABYTE = 2**40
 
@@ -36,6 +36,17 @@ def test_a_chosen_number_of_partitions_stands(spark):
     assert session.conf.get(INITIAL_PARTITIONS) == "77"
 
 
+def test_bounded_tasks_grow_in_number_and_leave_the_settings_as_they_were(spark):
+    session, names = spark.newSession(), (*TASK_SIZES, INITIAL_PARTITIONS)
+    session.conf.set(TASK_SIZES[0], "1k")
+
+    with pytest.raises(InterruptedError), bounded_tasks(session, 2**30, 2**20):
+        assert [session.conf.get(name) for name in names] == ["1024", "1048576", "4096"]
+        raise InterruptedError
+
+    assert [session.conf.get(name, None) for name in names] == ["1k", None, None]
+
+
 def test_pool_threads_inherit_spark_properties_without_sharing_them(spark):
     context = spark.sparkContext
 
