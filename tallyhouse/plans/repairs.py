inventory_fact_backfill: shuffle only what the backfill compares

Symptom: A backfill shuffled 437 MB, written and read, for 11 MB of feeds.
Evidence: 72 MB went into a per-date summary of staging that was thrown away, 92 MB into comparing history rows that carried their key twice, and 11 MB into finding the latest stock a second time.
Fix: Restage without the summary, compare flat stock figures without joining the products, and find the latest stock once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1289 -> 1122 s, shuffle 4.58 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.83 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 319 -> 302 MB; at 6 GB of input CPU 5622 -> 4400 s, shuffle 33.91 -> 23.90 GB, spill 0.00 -> 0.00 GB, read 7.69 -> 4.68 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 705 MB; with hot keys, at 1 GB of input CPU 1266 -> 1053 s, shuffle 4.57 -> 3.28 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.83 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 302 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start, timestamp
@@ -71,16 +71,24 @@ def repair_fact(table: Table, rebuilt: DataFrame) -> DataFrame:
     )
 
 
-def backfill_inventory(table: Table, staging: Staging, loaded_since: date) -> DataFrame:
+def backfill_inventory(
+    table: Table, staging: Staging, loaded_since: date, summarize: bool = True
+) -> DataFrame | None:
     """Rebuild the staged inventory dates that received rows from ``loaded_since`` on.
 
-    Returns each such date's rows and value before and after. Other dates aren't touched.
+    Other dates aren't touched. With ``summarize``, which shuffles the old and the new rows once
+    more, returns each rebuilt date's rows and value before and after.
     """
     table.recover()
     dates = _reloaded_dates(table, staging, loaded_since)
+    # Raises for a table that hasn't been built, which must not be started with only these dates.
+    stored = table.read(dates)
     current = staging.inventory.where(F.col("snapshot_date").isin(dates))
+    if not summarize:
+        table.replace_partitions(current)
+        return None
     with scratch_copy(table.spark, current) as rebuilt:
-        changes = materialize(_inventory_changes(table.read(dates), rebuilt))
+        changes = materialize(_inventory_changes(stored, rebuilt))
         table.replace_partitions(rebuilt)
     return changes
 
@@ -93,23 +101,25 @@ def backfill_inventory_facts(warehouse: Warehouse, loaded_since: date) -> DataFr
     was ``added``, ``removed`` or ``corrected``, with its figures before and after.
     """
     staged, staging = warehouse.table("stg_inventory"), warehouse.staging
-    backfill_inventory(staged, staging, loaded_since)
+    backfill_inventory(staged, staging, loaded_since, summarize=False)
     reloaded = _reloaded_dates(staged, staging, loaded_since)
     products = materialize(staging.erp_products.select("product_code", "unit_cost"))
 
     def mend(name: str, stock: DataFrame, dates: list[date] | None) -> DataFrame:
         table, rebuilt = warehouse.table(name), fct_inventory(stock, products, warehouse.run)
         table.recover()
-        stored = table.read(dates) if table.exists() else rebuilt
-        figures = (rows.drop(*NOT_STOCK_FIGURES) for rows in (stored, rebuilt))
-        differing = materialize(side_by_side(*figures, *STOCK_DAY).where("NOT old <=> new"))
+        # No stock figure comes from the products, so the comparison needn't join them.
+        counted = fct_inventory(stock, products.limit(0), warehouse.run)
+        stored = table.read(dates) if table.exists() else counted
+        differing = materialize(_differing_figures(stored, counted))
         affected = partitions_of(table, differing)
         rewrite(table, affected, lambda _: rebuilt.where(F.col("snapshot_date").isin(affected)))
         return _fact_changes(name, differing)
 
-    # A pair's latest count may move away from any date, so that fact is compared whole.
     history = mend("fct_inventory_history", staged.read(reloaded), reloaded)
-    return history.union(mend("fct_inventory_snapshots", latest_stock(staged.read()), None))
+    # A pair's latest count may move away from any date, so that fact is compared whole.
+    with scratch_copy(warehouse.spark, latest_stock(staged.read())) as latest:
+        return history.union(mend("fct_inventory_snapshots", latest, None))
 
 
 def _reloaded_dates(table: Table, staging: Staging, loaded_since: date) -> list[date]:
@@ -117,6 +127,24 @@ def _reloaded_dates(table: Table, staging: Staging, loaded_since: date) -> list[
     return partitions_of(table, reloads)
 
 
+def _differing_figures(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """The stock days on which two facts disagree, with the figures of each as ``old`` and ``new``.
+
+    Each side is read field by field, since a whole one would shuffle its key a second time.
+    """
+    old, new = (rows.withColumn("is_present", F.lit(True)) for rows in (stored, rebuilt))
+
+    def figures(side: str, rows: DataFrame) -> Column:
+        row, names = F.col(side), rows.drop(*STOCK_DAY, *NOT_STOCK_FIGURES).columns
+        return F.when(row["is_present"], F.struct(*(row[x].alias(x) for x in names))).alias(side)
+
+    return (
+        side_by_side(old, new, *STOCK_DAY)
+        .select(*STOCK_DAY, figures("old", stored), figures("new", rebuilt))
+        .where("NOT old <=> new")
+    )
+
+
 def _fact_changes(name: str, differing: DataFrame) -> DataFrame:
     old, new = F.col("old"), F.col("new")
     before, after = (F.struct(*(row[x] for x in REPORTED_FIGURES.values())) for row in (old, new))

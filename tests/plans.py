@@ -1,5 +1,10 @@
 """Look at how Spark ran a query."""
 
+from contextlib import contextmanager
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
+
 
 def final_plan(result):
     """Run the query, and return the plan that adaptive execution ended up with."""
@@ -11,3 +16,16 @@ def files_read(result):
     """How many files the query's only scan is left with after pruning."""
     scan = result._jdf.queryExecution().sparkPlan().collectLeaves().head()
     return scan.selectedPartitions().totalNumberOfFiles()
+
+
+@contextmanager
+def written_plans():
+    """Gather the physical plan of everything that is written to Parquet within the block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *args, **kwargs)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield plans

@@ -16,8 +16,10 @@ from tallyhouse.plans.repairs import (
 from tallyhouse.plans.selection import select_tables
 from tallyhouse.plans.snapshots import CUSTOMER_SNAPSHOT, take_snapshot
 from tallyhouse.settings import DEFAULT_RUN
+from tallyhouse.storage.tables import TableUnavailableError
 from tests.compare import assert_rows, data_files, rows_of
 from tests.feeds import deliver, stock_key
+from tests.plans import written_plans
 
 NEXT_DAY = DEFAULT_RUN.on(date(2025, 7, 2))
 
@@ -189,3 +191,45 @@ def test_a_backfill_carries_a_late_recount_into_both_facts_once(source, next_run
     mended = data_files(f"{warehouse.root}/prod_supply_chain")
     assert backfill_inventory_facts(warehouse, date(2025, 6, 30)).isEmpty()
     assert data_files(f"{warehouse.root}/prod_supply_chain") == mended
+
+
+def test_a_backfill_shuffles_only_the_figures_that_it_compares(source, next_run):
+    count = {**stock_key("2025-06-01"), "quantity_on_hand": 5, "quantity_reserved": 0}
+    deliver(source, "erp_inventory_snapshots", [count])
+    build(next_run(), select_tables(["supply_chain"], upstream=True), Checking.SKIP)
+    recount = {**count, "quantity_on_hand": 0, "loaded": "2025-06-30"}
+    deliver(source, "erp_inventory_snapshots", [recount])
+
+    with written_plans() as plans:
+        backfill_inventory_facts(next_run(), date(2025, 6, 30))
+
+    compared = [plan.partition("FullOuter")[2] for plan in plans if "FullOuter" in plan]
+    assert len(compared) == 2
+    assert not any("Join" in sides or "struct(" in sides for sides in compared)
+    assert sum("Window" in plan and "_batch_loaded_at" not in plan for plan in plans) == 1
+
+
+def test_a_backfill_of_copies_null_keys_and_null_figures(source, next_run):
+    blank, keyless = stock_key("2025-06-01"), stock_key("2025-06-02", None)
+    deliver(source, "erp_inventory_snapshots", [blank, blank, keyless])
+    build(next_run(), select_tables(["supply_chain"], upstream=True), Checking.SKIP)
+    late = [{**blank, "reorder_quantity": 9}, stock_key("2025-06-02"), stock_key("2025-06-02")]
+    deliver(source, "erp_inventory_snapshots", [{**row, "loaded": "2025-06-30"} for row in late])
+    warehouse = next_run()
+
+    changes = backfill_inventory_facts(warehouse, date(2025, 6, 30))
+
+    facts = "fct_inventory_history", "fct_inventory_snapshots"
+    in_both = [("A", 2, "added"), (None, 2, "added"), (None, 2, "removed")]
+    assert_rows(
+        changes.selectExpr("table_name", "product_code", "day(snapshot_date) AS day", "change"),
+        [(facts[1], "A", 1, "removed"), *((name, *row) for name in facts for row in in_both)],
+    )
+    assert_rows(warehouse.read(facts[0]).select("reorder_quantity"), [(9,), (None,), (None,)])
+
+
+def test_a_backfill_does_not_start_the_staged_table(clean_source, next_run):
+    with pytest.raises(TableUnavailableError):
+        backfill_inventory_facts(next_run(), date(2025, 6, 1))
+
+    assert not next_run().table("stg_inventory").exists()
