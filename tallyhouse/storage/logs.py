@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.storage import files
-from tallyhouse.storage.pruning import where_key_in
+from tallyhouse.storage.pruning import rows_covering, where_key_in
 from tallyhouse.storage.tables import TableUnavailableError
 
 # Written last into a partition of a keyed log, with the number of the batch that it holds.
@@ -65,9 +65,13 @@ class KeyedLog:
         files.write_json(self.spark, f"{self._folder(batch_id)}/{BATCH_FILE}", {"id": batch_id})
         return stored.where(F.col("_batch") == batch_id).drop("_batch")
 
-    def before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows as they stood before a batch, of those first keys that ``wanted`` has."""
-        rows = where_key_in(self._scan(batch_id - 1), wanted, self.keys[0])
+    def before(self, batch_id: int, wanted: DataFrame, exact: bool = True) -> DataFrame:
+        """The rows as they stood before a batch, of those first keys that ``wanted`` has.
+
+        Unless ``exact``, other keys come along where leaving them out would cost more.
+        """
+        pick = where_key_in if exact else rows_covering
+        rows = pick(self._scan(batch_id - 1), wanted, self.keys[0])
         return latest_per_key(rows, self.keys, "_batch").drop("_batch")
 
     def read(self) -> DataFrame:

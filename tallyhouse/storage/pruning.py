@@ -39,3 +39,24 @@ def where_key_in(scan: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     lowest, highest = batch.agg(F.min(key), F.max(key)).first()
     in_range = scan.where(F.col(key).between(lowest, highest))
     return lookup(in_range, batch.select(key).distinct(), key, how="left_semi")
+
+
+def rows_covering(scan: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``where_key_in``, but perhaps with other rows too, for a join to ``batch`` that drops them.
+
+    Picking rows by keys that are too many to broadcast takes three shuffles. They are spared if
+    the batch's key range holds no more rows than the batch itself.
+    """
+    if not _fits_a_broadcast(batch.select(key)):
+        lowest, highest, batch_rows = batch.agg(F.min(key), F.max(key), F.count(key)).first()
+        in_range = scan.where(F.col(key).between(lowest, highest))
+        if in_range.count() <= batch_rows:
+            return in_range
+    return where_key_in(scan, batch, key)
+
+
+def _fits_a_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would plan to broadcast these rows, by its own estimate and threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

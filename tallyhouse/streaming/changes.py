@@ -19,14 +19,21 @@ class Changes:
     added: DataFrame
     removed: DataFrame
 
-    def net_effect(self, group: Column, counted: Column, **measures: Column) -> DataFrame:
-        """By how much each group's sums of ``measures`` over the ``counted`` rows change."""
+    def net_effect(
+        self, group: Column, counted: Column, onto: DataFrame | None = None, **measures: Column
+    ) -> DataFrame:
+        """By how much each group's sums of ``measures`` over the ``counted`` rows change.
+
+        The rows of ``onto``, with a group and any of its sums, are added in the same shuffle.
+        """
         gained, lost = (
             rows.where(counted).select(
                 group, *((value * sign).alias(name) for name, value in measures.items())
             )
             for rows, sign in ((self.added, 1), (self.removed, -1))
         )
+        if onto is not None:
+            lost = lost.unionByName(onto, allowMissingColumns=True)
         return add_totals(lost, gained, gained.columns[0])
 
 
@@ -35,7 +42,11 @@ def record_changes(log: KeyedLog, batch: DataFrame, batch_id: int) -> Changes:
 
     Only earlier batches are consulted, so a repeated batch finds the same changes again.
     """
-    old = log.before(batch_id, batch).select("new.*") if batch_id > 0 else batch.limit(0)
+    old = batch.limit(0)
+    if batch_id > 0:
+        # With the log's own key columns, the join shares the shuffle that resolves its versions.
+        columns = [name if name in log.keys else f"new.{name}" for name in batch.columns]
+        old = log.before(batch_id, batch, exact=False).select(columns)
     new = latest_per_key(batch, log.keys, "_loaded_at")
     is_newer = "old IS NULL OR new._loaded_at > old._loaded_at"
     logged = log.write(batch_id, side_by_side(old, new, *log.keys).where(is_newer))

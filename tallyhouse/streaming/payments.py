@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +14,9 @@ from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.schemas import PAY_CUSTOMERS, PAY_PAYMENTS
 from tallyhouse.storage.incremental import upsert
 from tallyhouse.storage.logs import KeyedLog
+from tallyhouse.storage.scratch import scratch_copy
 from tallyhouse.storage.tables import Table, by_month
-from tallyhouse.streaming.changes import add_totals, one_if, record_changes
+from tallyhouse.streaming.changes import Changes, one_if, record_changes
 from tallyhouse.streaming.job import StreamJob
 
 
@@ -60,23 +61,36 @@ class CustomerTiers(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         log = self.keyed_log("payment_changes", "payment_id")
-        from_payments = record_changes(log, batch.dropna(subset="payment_id"), batch_id).net_effect(
-            F.col("customer_id"),
-            counted=F.col("customer_id").isNotNull(),
-            total_payments=F.lit(1).cast("bigint"),
-            successful_payments=one_if(is_successful_payment()),
-            lifetime_value=or_zero(F.when(is_successful_payment(), F.col("amount"))),
-        )
-        accounts = batch.where("payment_id IS NULL").selectExpr("customer_id", "1L AS accounts")
-        increments = from_payments.unionByName(accounts, allowMissingColumns=True)
-        stored = self.totals.before(batch_id, increments) if batch_id > 0 else increments.limit(0)
-        self.totals.write(batch_id, add_totals(stored, increments, "customer_id"))
+        changes = record_changes(log, batch.dropna(subset="payment_id"), batch_id)
+        delivered = batch.where("payment_id IS NULL").selectExpr("customer_id", "1L AS accounts")
+        # No filter reaches a batch's files, so each read of its accounts would decode all of them.
+        with scratch_copy(self.spark, delivered) as accounts:
+            totals = changes.net_effect(
+                F.col("customer_id"),
+                counted=F.col("customer_id").isNotNull(),
+                onto=self._with_stored_totals(accounts, changes, batch_id),
+                total_payments=F.lit(1).cast("bigint"),
+                successful_payments=one_if(is_successful_payment()),
+                lifetime_value=or_zero(F.when(is_successful_payment(), F.col("amount"))),
+                accounts=F.lit(None).cast("bigint"),
+            )
+            self.totals.write(batch_id, totals)
 
     def read(self) -> DataFrame:
         value = F.col("lifetime_value").cast(MONEY)
         payers = self.totals.read().where("accounts > 0 AND total_payments > 0").drop("accounts")
         return payers.withColumns({"lifetime_value": value, "customer_tier": customer_tier(value)})
 
+    def _with_stored_totals(
+        self, accounts: DataFrame, changes: Changes, batch_id: int
+    ) -> DataFrame:
+        """A batch's accounts, and the totals so far of all customers that the batch changes."""
+        if batch_id == 0:
+            return accounts
+        named = (rows.select("customer_id") for rows in (changes.added, changes.removed, accounts))
+        stored = self.totals.before(batch_id, reduce(DataFrame.union, named))
+        return stored.unionByName(accounts, allowMissingColumns=True)
+
 
 def _keep_last_loaded(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     return latest_per_key(stored.unionByName(batch), [key], "_loaded_at")

@@ -17,6 +17,7 @@ from tallyhouse.streaming.payments import CurrentPayments, CustomerTiers
 from tests.compare import assert_matches_sql, assert_rows, data_files
 from tests.crashes import crashing_after, crashing_at
 from tests.feeds import deliver, stock_key
+from tests.plans import written_plans
 
 
 def catch_up(job, source):
@@ -188,3 +189,40 @@ def test_a_batch_writes_only_its_own_customers(spark, source, tmp_path, kind, fe
 
     assert before < after
     assert sum(pq.read_metadata(file).num_rows for file in after - before) == 100 * rows_each
+
+
+def charge(number, customer, day, amount=60_00, status="succeeded"):
+    version = {"amount": amount, "status": status, "loaded": f"2025-01-0{day}"}
+    return {"id": number, "customer_id": customer, **version}
+
+
+def test_a_large_batch_is_shuffled_once_and_summed_once(spark, configure, source, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    job = CustomerTiers(spark, str(tmp_path / "job"))
+    deliver(source, "pay_payments", [charge(n, n, 1) for n in range(10)])
+    catch_up(job, source)
+    deliver(source, "pay_payments", [charge(n, n, 2) for n in (5, *range(10, 20))])
+
+    with written_plans() as plans:
+        catch_up(job, source)
+
+    changes, totals = plans[0], plans[-1]
+    assert changes.count("Exchange") == 2 and "LeftSemi" not in changes
+    assert sum("partial_sum" in step for step in totals.splitlines()) == 1
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_tiers_of_copies_nulls_and_moved_payments(spark, configure, source, tmp_path, threshold):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    job = CustomerTiers(spark, str(tmp_path / "job"))
+    first = [charge(1, 1, 2), charge(2, 1, 2), charge(3, 2, 2), charge(4, None, 2), charge(5, 3, 2)]
+    moved, outdated = charge(1, 2, 3), charge(3, 2, 1, status="failed")
+    second = [moved, moved, outdated, charge(6, 1, 3, amount=None), charge(None, None, 3)]
+    far_apart = [charge(0, 1, 4, status=None), charge(7, 9, 4)]
+
+    for payments, customers in ((first, [1, 2]), (second, [None]), (far_apart, []), ([], [3])):
+        deliver(source, "pay_payments", payments)
+        deliver(source, "pay_customers", [{"id": number} for number in customers])
+        catch_up(job, source)
+
+    assert_rows(job.read(), [(1, 3, 2, 60, "low"), (2, 2, 2, 120, "medium"), (3, 1, 1, 60, "low")])
