@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,11 +302,11 @@ class Staging:
     def recent_orders(self, is_recent: Column) -> DataFrame:
         """``orders.where(is_recent)``, cheaply, for a bound on ``created_at`` or ``updated_at``."""
         feed = schemas.SHOP_ORDERS
-        candidates = self.feeds.current_since(feed, self.feeds.deliveries(feed).where(is_recent))
+        candidates = self.feeds.current_since(feed, lambda rows: rows.where(is_recent))
         return stage_orders(candidates).where(is_recent)
 
     def items_covering(self, orders: DataFrame) -> DataFrame:
-        """All lines of these orders, along with those of others that are as recent."""
+        """All lines of these orders, perhaps with those of others that are as recent."""
         feed = schemas.SHOP_ORDER_LINE
-        ever_theirs = where_key_in(self.feeds.deliveries(feed), orders, "order_id")
+        ever_theirs = partial(where_key_in, batch=orders, key="order_id")
         return stage_order_items(self.feeds.current_since(feed, ever_theirs))

@@ -92,6 +92,8 @@ def load_order_fact(table: Table, staging: Staging, customers: DataFrame | None,
                 table.overwrite(fct_orders(staging.orders, staging.order_items, unknown, run))
         return
     updated = staging.recent_orders(F.col("updated_at") > timestamp(mark))
+    # The fact keeps neither column, and shared rows would go back to the feed for them.
+    updated = updated.drop("item_count", "_loaded_at")
     placed = table.read().select("order_id", "created_at")
     with (
         scratch_copy(table.spark, updated) as orders,
@@ -120,8 +122,11 @@ def load_refund_fact(table: Table, deliveries: DataFrame, customers: DataFrame,
         table.overwrite(fct_refunds(deliveries, customers, run))
         return
     recent = deliveries.where(F.col("_loaded_at") >= timestamp(mark)).select("payment_id")
-    with scratch_copy(table.spark, recent) as payments:
-        entries = fct_refunds(where_key_in(deliveries, payments, "payment_id"), customers, run)
+    with (
+        scratch_copy(table.spark, recent) as payments,
+        scratch_copy(table.spark, where_key_in(deliveries, payments, "payment_id")) as histories,
+    ):
+        entries = fct_refunds(histories, customers, run)
         known = where_key_in(table.read(), payments, "payment_id")
         with scratch_copy(table.spark, entries.join(known, "refund_key", "left_anti")) as batch:
             rewrite(table, partitions_of(table, batch), batch.unionByName)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 from threading import Lock
@@ -103,12 +104,23 @@ class Feeds:
         """The current rows that were loaded strictly after ``mark``."""
         return self._current_among_recent(feed, F.col(feed.stamp) > timestamp(mark))
 
-    def current_since(self, feed: Feed, some_deliveries: DataFrame) -> DataFrame:
+    def current_since(
+        self, feed: Feed, some_deliveries: DataFrame | Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
         """The current rows that were loaded no earlier than the first of ``some_deliveries``.
 
         They include every one of those that is still current. Filtering the feed down to
         them instead would revive the ones that a later delivery has superseded.
+
+        They may be given as a function that picks them. If a build shares the current rows, just
+        those that it picks are returned, and the feed isn't read again. That takes
+        ``loaded_before``, without which the shared rows may include some that have no load stamp.
         """
+        if callable(some_deliveries):
+            pick = some_deliveries
+            if feed.name in self._shared and self.loaded_before is not None:
+                return pick(self.current(feed))
+            some_deliveries = pick(self.deliveries(feed))
         first_load = some_deliveries.agg(F.min(feed.stamp)).first()[0]
         if first_load is None:
             return self.deliveries(feed).limit(0)

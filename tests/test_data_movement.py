@@ -8,15 +8,19 @@ import pytest
 from tallyhouse.models.facts import unknown_customers, with_customer_key
 from tallyhouse.models.intermediate import revenue_daily, revenue_daily_in_passes
 from tallyhouse.models.staging import Staging
+from tallyhouse.plans.build import Checking, build
+from tallyhouse.plans.loads import load_order_fact
+from tallyhouse.plans.selection import select_tables
 from tallyhouse.quality.checks import Unique
 from tallyhouse.quality.failures import count_failures, passes_by_bitmap
+from tallyhouse.queries.workspace import seeing_before
 from tallyhouse.settings import DEFAULT_RUN
 from tallyhouse.sources.feeds import Feeds
-from tallyhouse.sources.schemas import SHOP_ORDER_LINE
+from tallyhouse.sources.schemas import SHOP_ORDER_LINE, SHOP_ORDERS
 from tallyhouse.storage.tables import Layout, Table
 from tests.compare import assert_rows, frame, rows_of
 from tests.feeds import deliver
-from tests.plans import final_plan
+from tests.plans import final_plan, written_plans
 
 
 def shared_lines(feeds):
@@ -98,3 +102,53 @@ def test_bitmaps_notice_any_repeated_number(spark, again, passes):
     rows = frame(spark, "id bigint", [(number,) for number in numbers])
 
     assert passes_by_bitmap(rows, Unique("id")) is passes
+
+
+def test_a_later_build_loads_its_facts_from_rows_that_it_has_read(clean_source, next_run):
+    tables = select_tables(["fct_orders", "fct_refunds", "revenue_daily"], upstream=True)
+    refund = {"id": 1, "amount_refunded": 1_00, "loaded": "2025-07-01 12:00"}
+    deliver(clean_source, "pay_payments", [refund])
+    late = {"loaded": "2025-07-02"}
+    deliver(clean_source, "shop_orders", [{"id": 2, "updated_at": "2025-07-02", **late}])
+    deliver(clean_source, "shop_order_line", [{"id": 2, "order_id": 2, **late}])
+    raised = {"id": 1, "amount_refunded": 3_00, **late}
+    deliver(clean_source, "pay_payments", [raised, raised, {**raised, "id": None}])
+    warehouse = next_run()
+    build(seeing_before(warehouse, date(2025, 7, 2)), tables, Checking.SKIP)
+
+    with written_plans() as plans:
+        build(seeing_before(warehouse, date(2025, 7, 3)), tables, Checking.SKIP)
+
+    steps = [step for plan in plans for step in plan.splitlines()]
+    feed_scans = [step for step in steps if "FileScan" in step and "_fivetran_synced#" in step]
+    # Each feed is known by a column. Refunded amounts are read for staging and for the refunds.
+    expected = {"financial_status#": 1, "order_id#": 1, "amount_refunded#": 2}
+    assert {name: sum(name in scan for scan in feed_scans) for name in expected} == expected
+    assert_rows(warehouse.read("fct_refunds").select("refund_amount"), [(1,), (2,)])
+
+
+@pytest.mark.parametrize("cut_off", [date(2025, 2, 1), None])
+def test_a_merge_from_shared_rows_with_copies_nulls_and_moved_lines(source, next_run, cut_off):
+    def order(key, day, updated=None):
+        return {"id": key, "updated_at": f"2025-01-0{updated or day}", "loaded": f"2025-01-0{day}"}
+
+    def line(key, order_id, day):
+        return {"id": key, "order_id": order_id, "loaded": f"2025-01-0{day}"}
+
+    def merged(orders, lines):
+        deliver(source, "shop_orders", orders)
+        deliver(source, "shop_order_line", lines)
+        warehouse = seeing_before(next_run(), cut_off)
+        for feed in (SHOP_ORDERS, SHOP_ORDER_LINE):
+            warehouse.feeds.share_current(feed)
+        load_order_fact(warehouse.table("fct_orders"), warehouse.staging, None, warehouse.run)
+        return warehouse.read("fct_orders").select("order_id", "line_items_count")
+
+    merged([order(1, 2)], [line(1, 1, 2), line(2, 2, 2), line(3, 2, 2)])
+    taken_back, unstamped = [order(4, 3), order(4, 4, updated=1)], {**order(5, 3), "loaded": None}
+    orders = [order(1, 3), order(2, 3), order(2, 3), order(3, 3), order(None, 3)]
+    lines = [line(3, 3, 3), line(3, 3, 3), line(4, 1, 3), line(None, 3, 3), line(5, None, 3)]
+
+    expected = [(1, 1), (2, 1), (3, 2), (None, 0)]
+    assert_rows(merged([*orders, *taken_back, unstamped], lines), expected)
+    assert_rows(merged([], []), expected)
